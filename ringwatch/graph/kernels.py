@@ -1,0 +1,129 @@
+"""Array routines that finish a size-checked piece of a graph inside a task.
+
+The distributed algorithms shrink a graph until a further pass over the cluster would cost more than the
+work that is left. These routines do that last part. They import nothing from this package.
+"""
+
+from __future__ import annotations
+
+from collections import deque
+
+import numpy as np
+
+
+def _renumber(src: np.ndarray, dst: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The sorted node ids, and both ends of every link as positions among them."""
+    ids, positions = np.unique(np.concatenate([src, dst]), return_inverse=True)
+    return ids, positions[: len(src)], positions[len(src) :]
+
+
+def _adjacency(tails: np.ndarray, size: int, *columns: np.ndarray) -> tuple[list[int], ...]:
+    """Columns sorted by tail, after the offsets at which each tail's entries begin."""
+    order = np.lexsort((columns[0], tails))
+    starts = np.searchsorted(tails[order], np.arange(size + 1))
+    return starts.tolist(), *[column[order].tolist() for column in columns]
+
+
+def components(src: np.ndarray, dst: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each node with the smallest id it is connected to, by hooking trees together and flattening them."""
+    ids, left, right = _renumber(src, dst)
+    root = np.arange(len(ids))
+    while len(left):
+        np.minimum.at(root, np.maximum(left, right), np.minimum(left, right))
+        while not np.array_equal(root, flatter := root[root]):
+            root = flatter
+        apart = root[left] != root[right]
+        left, right = root[left[apart]], root[right[apart]]
+    return ids, ids[root]
+
+
+def core_links(src: np.ndarray, dst: np.ndarray, weight: np.ndarray, k: int) -> tuple[np.ndarray, ...]:
+    """The links that remain once nodes with fewer than ``k`` links have been peeled off, one after another."""
+    ids, left, right = _renumber(src, dst)
+    starts, partners = _adjacency(np.concatenate([left, right]), len(ids), np.concatenate([right, left]))
+    degree = np.diff(starts).tolist()
+    peeled = [node for node, links in enumerate(degree) if links < k]
+    while peeled:
+        node = peeled.pop()
+        for partner in partners[starts[node] : starts[node + 1]]:
+            degree[partner] -= 1
+            if degree[partner] == k - 1:
+                peeled.append(partner)
+    in_core = np.array(degree) >= k
+    kept = in_core[left] & in_core[right]
+    return src[kept], dst[kept], weight[kept]
+
+
+def nearest_sources(member: np.ndarray, group: np.ndarray, is_source: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Each reachable member, its distance in shared groups to a source, and the smallest source that near."""
+    ids, members = np.unique(member, return_inverse=True)
+    groups = np.unique(group, return_inverse=True)[1] + len(ids)
+    size = groups.max() + 1
+    starts, neighbours = _adjacency(np.concatenate([members, groups]), size, np.concatenate([groups, members]))
+    # Starting in id order keeps every layer of the search ordered by source, so the smallest one arrives first.
+    queue = deque(np.unique(members[is_source]).tolist())
+    reached = {node: (0, node) for node in queue}
+    while queue:
+        node = queue.popleft()
+        steps, source = reached[node]
+        for neighbour in neighbours[starts[node] : starts[node + 1]]:
+            if neighbour not in reached:
+                reached[neighbour] = (steps + 1, source)
+                queue.append(neighbour)
+    found = np.array([(node, *path) for node, path in reached.items() if node < len(ids)], np.int64).reshape(-1, 3)
+    return ids[found[:, 0]], found[:, 1] // 2, ids[found[:, 2]]
+
+
+def communities(
+    src: np.ndarray, dst: np.ndarray, weight: np.ndarray, src_degree: np.ndarray, dst_degree: np.ndarray, volume: float
+) -> tuple[np.ndarray, np.ndarray]:
+    """Louvain labels for a coarsened graph. ``volume`` is the sum of all degrees in the original one."""
+    ids, left, right = _renumber(src, dst)
+    degree = np.zeros(len(ids))
+    degree[left], degree[right] = src_degree, dst_degree
+    tails, heads = np.concatenate([left, right]), np.concatenate([right, left])
+    label = _merge_levels(tails, heads, np.tile(weight.astype(float), 2), degree, volume)
+    _, first_member, community = np.unique(label, return_index=True, return_inverse=True)
+    return ids, ids[first_member][community]
+
+
+def _merge_levels(
+    tails: np.ndarray, heads: np.ndarray, weight: np.ndarray, degree: np.ndarray, volume: float
+) -> np.ndarray:
+    adjacency = _adjacency(tails, len(degree), heads, weight)
+    names, label = np.unique(_settle(adjacency, degree, np.arange(len(degree)), volume), return_inverse=True)
+    size = len(names)
+    if size == len(degree):
+        return label
+    crossing = label[tails] != label[heads]
+    pairs, pair = np.unique(label[tails[crossing]] * size + label[heads[crossing]], return_inverse=True)
+    coarse = _merge_levels(
+        pairs // size, pairs % size, np.bincount(pair, weight[crossing]), np.bincount(label, degree), volume
+    )
+    return _settle(adjacency, degree, coarse[label], volume)
+
+
+def _settle(adjacency: tuple[list, ...], degrees: np.ndarray, labels: np.ndarray, volume: float) -> np.ndarray:
+    """Move one node at a time to its best community, revisiting only the neighbours of nodes that moved."""
+    starts, heads, weights = adjacency
+    total = np.bincount(labels, degrees).tolist()
+    label, degree = labels.tolist(), degrees.tolist()
+    queue = deque(np.argsort(degrees, kind="stable").tolist())
+    waiting = [True] * len(label)
+    while queue:
+        node = queue.popleft()
+        waiting[node] = False
+        span = slice(starts[node], starts[node + 1])
+        own = label[node]
+        pull = {own: 0.0}
+        for head, weight in zip(heads[span], weights[span]):
+            pull[label[head]] = pull.get(label[head], 0.0) + weight
+        total[own] -= degree[node]
+        label[node] = best = max(pull, key=lambda option: pull[option] * volume - degree[node] * total[option])
+        total[best] += degree[node]
+        if best != own:
+            for head in heads[span]:
+                if not waiting[head] and label[head] != best:
+                    waiting[head] = True
+                    queue.append(head)
+    return np.array(label)
