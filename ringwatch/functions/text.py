@@ -10,10 +10,12 @@ from pyspark.sql import functions as F
 
 def clean_identifier(text: Column | str) -> Column:
     """An account or tax number reduced to upper-case ASCII letters and digits; null if nothing is left."""
-    kept = F.regexp_replace(text, "[^A-Za-z0-9]+", "")
-    return F.nullif(F.translate(kept, ascii_lowercase, ascii_uppercase), F.lit(""))
+    return F.nullif(F.upper(F.regexp_replace(text, "[^A-Za-z0-9]+", "")), F.lit(""))
 
 
 def clean_label(text: Column | str) -> Column:
     """A platform or courier name without outer spaces and with A to Z lowered; null if nothing is left."""
-    return F.nullif(F.translate(F.trim(text), ascii_uppercase, ascii_lowercase), F.lit(""))
+    # Translating is many times slower than lowering, so it is kept for text that has other letters to spare.
+    is_ascii = F.octet_length(text) == F.length(text)
+    lowered = F.when(is_ascii, F.lower(text)).otherwise(F.translate(text, ascii_uppercase, ascii_lowercase))
+    return F.nullif(F.trim(lowered), F.lit(""))

@@ -11,7 +11,7 @@ from ringwatch.graph import kernels
 from ringwatch.graph.links import both_ways, join_both_ends, solve_partitions
 from ringwatch.graph.projection import Graph
 from ringwatch.runtime.limits import TASK_EDGES
-from ringwatch.runtime.scratch import materialize
+from ringwatch.runtime.scratch import Checkpoints
 
 
 def k_core(graph: Graph, k: int, min_weight: float = 1) -> DataFrame:
@@ -22,13 +22,11 @@ def k_core(graph: Graph, k: int, min_weight: float = 1) -> DataFrame:
     """
     task_edges = TASK_EDGES.of(graph.links.sparkSession)
     links = graph.links.where((F.col("weight") >= min_weight) & (F.col("src") != F.col("dst")))
-    links, link_count, kept = links.select("src", "dst", "weight"), graph.link_count, None
+    links, link_count, checkpoints = links.select("src", "dst", "weight"), graph.link_count, Checkpoints()
     while True:
         members = _partners(links).where(F.col("core_partners") >= k).select("id")
         remaining = join_both_ends(links, members, link_count, min(graph.vertex_count, 2 * link_count))
-        superseded, kept = kept, materialize(remaining.select("src", "dst", "weight"))
-        if superseded:
-            superseded.release()
+        kept = checkpoints.save(remaining.select("src", "dst", "weight"))
         links = kept.rows
         if kept.count == link_count:
             break

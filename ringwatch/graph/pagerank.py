@@ -2,17 +2,21 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ringwatch.graph.projection import Graph
+from ringwatch.graph.links import both_ways, join_both_ends
+from ringwatch.graph.projection import UNDIRECTED, Graph
 from ringwatch.operators.skew import SHARD, find_hot_keys, lookup_join
-from ringwatch.runtime.scratch import materialize
+from ringwatch.runtime.scratch import Checkpoints, materialize
 
 DAMPING = 0.85
 ITERATIONS = 20
 
-_ITERATIONS_PER_WRITE = 5
+_ITERATIONS_PER_WRITE = 7
 
 
 def base_rank(damping: float = DAMPING) -> float:
@@ -32,56 +36,91 @@ def page_rank(
     """
     if not 0 <= damping < 1 or iterations < 1:
         raise ValueError("PageRank needs 0 <= damping < 1 and at least one iteration.")
-    base = F.lit(base_rank(damping))
-    start = graph.vertices.select(
-        F.col("id").alias("src"), (base if seeds is None else F.when(seeds, base).otherwise(0.0)).alias("pagerank")
-    )
-    transitions = _transitions(graph, start, damping)
-    if graph.is_single_hop:
-        # No node both receives and sends, so the first update already reaches the fixed point.
-        sizes = {"lookup_count": graph.vertex_count, "row_count": graph.link_count}
-        ranks = _receive(lookup_join(transitions, start, "src", sample=graph.links, **sizes))
+    base = F.lit(float(base_rank(damping)))
+    if seeds is not None:
+        base = F.when(seeds, base).otherwise(0.0)
+    start = graph.vertices.select(F.col("id").alias("src"), base.alias("pagerank"))
+    if graph.is_bipartite and all(kind.orientation == UNDIRECTED for kind in graph.relationships.values()):
+        ranks = _alternate_sides(graph, start, damping, iterations)
     else:
-        ranks = _iterate(graph, transitions, start, iterations)
-    return graph.with_values(ranks.withColumnRenamed("src", "id"))
+        ranks = _update_all(graph, start, damping, iterations)
+    return graph.with_values(ranks.toDF("id", "pagerank")).withColumn("pagerank", F.coalesce("pagerank", base))
 
 
-def _transitions(graph: Graph, start: DataFrame, damping: float) -> DataFrame:
-    """``(src, dst, share, base)``, so that one update is one join and one sum.
+@contextmanager
+def _placed(edges: DataFrame, edge_count: int) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Partition, sort and cache stored edges by ``src``; yield a function that joins ranks to them.
 
-    A loop with no share brings each node its base value, which saves an outer join in every iteration.
+    An iteration then shuffles only pre-summed ranks, never the edges. The edges of a hub are dealt out over
+    several partitions, and its rank is sent to each of them.
     """
-    edges = graph.edges.select("src", "dst", "weight")
+    hubs = find_hot_keys(edges, ["src"], edge_count)
+    keys = ["src", SHARD] if hubs else ["src"]
+    cached = (hubs.spread(edges) if hubs else edges).repartition(*keys).sortWithinPartitions(*keys).persist()
+    try:
+        # The planner relies on the partitioning of a cache only once it is filled.
+        cached.count()
+        yield lambda ranks: cached.join((hubs.replicate(ranks) if hubs else ranks).hint("merge"), keys)
+    finally:
+        cached.unpersist()
+
+
+def _update_all(graph: Graph, ranks: DataFrame, damping: float, iterations: int) -> DataFrame:
+    """Any graph. A loop with no share brings each node its base value, so an update is one join and one sum."""
+    edges, edge_count = graph.edges.select("src", "dst", "weight"), 2 * graph.link_count
+    sizes = {"lookup_count": graph.vertex_count, "row_count": edge_count, "sample": edges}
     strength = edges.groupBy("src").agg(F.sum("weight").alias("strength"))
-    shares = lookup_join(edges, strength, "src", lookup_count=graph.vertex_count, row_count=2 * graph.link_count)
-    passed_on = shares.select("src", "dst", F.col("weight") / F.col("strength") * damping, F.lit(0.0))
-    return passed_on.union(start.select("src", "src", F.lit(0.0), "pagerank")).toDF("src", "dst", "share", "base")
+    transitions = (
+        lookup_join(edges, strength, "src", **sizes)
+        .selectExpr("src", "dst", f"{damping!r}D * (weight / strength) AS share", "0D AS base")
+        .union(ranks.selectExpr("src", "src", "0D", "pagerank"))
+    )
 
+    def receive(messages: DataFrame) -> DataFrame:
+        return messages.groupBy(F.expr("dst AS src")).agg(F.expr("sum(base + share * pagerank) AS pagerank"))
 
-def _receive(messages: DataFrame) -> DataFrame:
-    return messages.groupBy(F.expr("dst AS src")).agg(F.expr("sum(base + share * pagerank) AS pagerank"))
+    if graph.is_single_hop:
+        # No node both receives and sends, so the first update already reaches the fixed point.
+        return receive(lookup_join(transitions, ranks, "src", **sizes))
+    stored, checkpoints = materialize(transitions), Checkpoints()
+    with _placed(stored.rows, stored.count) as send:
+        for done in range(1, iterations + 1):
+            ranks = receive(send(ranks))
+            if done % _ITERATIONS_PER_WRITE == 0 or done == iterations:
+                ranks = checkpoints.save(ranks).rows
+    stored.release()
+    return ranks
 
 
-def _iterate(graph: Graph, transitions: DataFrame, ranks: DataFrame, iterations: int) -> DataFrame:
-    """The edges are partitioned, sorted and cached once; an iteration shuffles only pre-summed ranks.
+def _alternate_sides(graph: Graph, start: DataFrame, damping: float, iterations: int) -> DataFrame:
+    """An undirected bipartite graph, at half the cost and with the same result.
 
-    The edges of a hub are dealt out over several partitions, and its rank is sent to each of them.
+    Each side's ranks depend only on the other side's ranks of the step before. So one side's ranks of two
+    successive steps cross the links together and give the other side's next two: every link is followed once
+    per iteration, not twice. A last crossing brings the side that was left behind up to date.
     """
-    hubs = find_hot_keys(graph.edges, ["src"], row_count=graph.link_count)
-    keys = ["src", SHARD] if hubs else ["src"]
-    stored = materialize(hubs.spread(transitions) if hubs else transitions)
-    placed = stored.rows.repartition(*keys).sortWithinPartitions(*keys).persist()
-    written = None
-    try:
-        placed.count()
+    links = graph.links.select("src", "dst", "weight")
+    nodes = both_ways(links).groupBy("src").agg(F.sum("weight")).join(start, "src").toDF("id", "strength", "base")
+    stored = materialize(join_both_ends(links, nodes, graph.link_count, graph.vertex_count))
+    outward, back = [
+        stored.rows.selectExpr(
+            f"{tail} AS src", f"{head} AS dst", f"{damping!r}D * (weight / {tail}_strength) AS share", f"{head}_base AS base"
+        )
+        for tail, head in (("src", "dst"), ("dst", "src"))
+    ]
+    both_steps = [F.expr(f"max(base) + sum(share * {step}) AS {step}") for step in ("newest", "previous")]
+    ranks, checkpoints = start.selectExpr("src", "pagerank AS newest", "0D AS previous"), Checkpoints()
+    with _placed(outward, stored.count) as send_outward, _placed(back, stored.count) as send_back:
+
+        def cross(ranks: DataFrame, number: int) -> DataFrame:
+            messages = send_outward(ranks) if number % 2 else send_back(ranks)
+            return messages.groupBy(F.expr("dst AS src")).agg(*both_steps)
+
         for done in range(1, iterations + 1):
-            ranks = _receive(placed.join((hubs.replicate(ranks) if hubs else ranks).hint("merge"), keys))
+            ranks = cross(ranks, done)
             if done % _ITERATIONS_PER_WRITE == 0 or done == iterations:
-                superseded, written = written, materialize(ranks)
-                ranks = written.rows
-                if superseded:
-                    superseded.release()
-    finally:
-        placed.unpersist()
-        stored.release()
+                ranks = checkpoints.save(ranks).rows
+        other_side = cross(ranks, iterations + 1).select("src", "previous")
+        ranks = checkpoints.save(ranks.select("src", "newest").union(other_side)).rows
+    stored.release()
     return ranks

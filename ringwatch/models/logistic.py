@@ -6,8 +6,8 @@ import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import GeneralizedLinearRegression
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -27,6 +27,7 @@ class LogisticModel:
     intercept: float
     weights: dict[str, float]
     means: dict[str, float]
+    example_count: int
 
     def probability(self) -> Column:
         """Never null. Nine decimals hide the order in which the cluster happened to add things up."""
@@ -34,45 +35,45 @@ class LogisticModel:
         return F.round(1 / (1 + F.exp(-sum(terms, F.lit(self.intercept)))), 9)
 
     def as_table(self, spark: SparkSession) -> DataFrame:
-        terms = [(name, weight, self.means[name]) for name, weight in self.weights.items()]
-        rows = local_table(spark, [(INTERCEPT, self.intercept, None), *terms], "term string, weight double, mean double")
-        return rows.coalesce(1)
+        terms = {INTERCEPT: self.intercept, **self.weights}
+        rows = [(term, weight, self.means.get(term), self.example_count) for term, weight in terms.items()]
+        return local_table(spark, rows, "term string, weight double, mean double, example_count long").coalesce(1)
 
     @classmethod
     def from_table(cls, table: DataFrame) -> LogisticModel:
         terms = {row.term: row for row in table.collect()}
-        intercept = terms.pop(INTERCEPT).weight
-        return cls(intercept, {name: row.weight for name, row in terms.items()}, {name: row.mean for name, row in terms.items()})
+        intercept = terms.pop(INTERCEPT)
+        weights = {name: row.weight for name, row in terms.items()}
+        return cls(intercept.weight, weights, {name: row.mean for name, row in terms.items()}, intercept.example_count)
 
 
 def _centred(name: str, mean: float) -> Column:
     return F.coalesce(F.col(name).cast("double") - mean, F.lit(0.0))
 
 
-def fit_logistic(examples: DataFrame, inputs: Sequence[str], label: str, penalty: float = 10.0) -> LogisticModel:
-    """Fit by reweighted least squares, which needs about six passes over the examples.
+def fit_logistic(
+    examples: DataFrame, inputs: Sequence[str], label: str, penalty: float = 3.0, standardise: bool = True
+) -> LogisticModel:
+    """Minimise the summed log loss plus ``penalty / 2`` times the squared weights of the inputs.
 
-    ``penalty`` is a ridge term on the standardised inputs that fades as examples are added. Constant inputs are
-    left out. Unless both labels occur, the model predicts the smoothed share of positive examples.
+    With ``standardise`` the penalty applies to the weights of standardised inputs. Unless both labels occur,
+    the model has no weights and predicts the smoothed share of positive examples.
     """
     stored = materialize(
         examples.select(*[F.col(name).cast("double") for name in (*inputs, label)]),
         positives=sum_or_zero(label),
-        **{f"mean_{name}": F.avg(name) for name in inputs},
-        **{f"spread_{name}": F.stddev_pop(name) for name in inputs},
+        **{f"mean_{name}": F.coalesce(F.avg(name), F.lit(0.0)) for name in inputs},
     )
     try:
-        seen = stored.metrics
-        spreads = {name: seen[f"spread_{name}"] for name in inputs if (seen[f"spread_{name}"] or 0) > 1e-9}
-        if not spreads or not 0 < seen["positives"] < stored.count:
-            return LogisticModel(math.log((seen["positives"] + 0.5) / (stored.count - seen["positives"] + 0.5)), {}, {})
-        means = {name: seen[f"mean_{name}"] for name in spreads}
-        scaled = stored.rows.select(label, *[(_centred(name, means[name]) / spreads[name]).alias(name) for name in spreads])
-        vectors = VectorAssembler(inputCols=list(spreads), outputCol="features").transform(scaled)
-        solver = GeneralizedLinearRegression(family="binomial", labelCol=label, regParam=penalty / stored.count)
-        fitted = solver.fit(vectors)
-        weights = {name: float(weight) / spreads[name] for name, weight in zip(spreads, fitted.coefficients)}
-        return LogisticModel(fitted.intercept, weights, means)
+        count, positives = stored.count, stored.metrics["positives"]
+        if not 0 < positives < count:
+            return LogisticModel(math.log((positives + 0.5) / (count - positives + 0.5)), {}, {}, count)
+        means = {name: stored.metrics[f"mean_{name}"] for name in inputs}
+        features = array_to_vector(F.array(*[_centred(name, means[name]) for name in inputs]))
+        # MLlib averages the loss over the examples, so the penalty is divided likewise.
+        solver = LogisticRegression(labelCol=label, regParam=penalty / count, standardization=standardise)
+        fitted = solver.fit(stored.rows.select(label, features.alias("features")))
+        return LogisticModel(fitted.intercept, dict(zip(inputs, fitted.coefficients.toArray().tolist())), means, count)
     finally:
         stored.release()
 

@@ -2,16 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame
 
-from ringwatch.functions.aggregates import sum_or_zero
 from ringwatch.models.fraud import decided_cases
-from ringwatch.models.logistic import INTERCEPT
+from ringwatch.models.logistic import INTERCEPT, fit_logistic
 from ringwatch.operators.skew import lookup_join
 from ringwatch.runtime.literals import local_table
-from ringwatch.runtime.scratch import materialize
 
 INPUTS = ("return_rate", "pagerank", "fraud_flag")
 
@@ -23,17 +19,10 @@ def risk_weight_fit(current: DataFrame, pagerank: DataFrame, cases: DataFrame) -
     summed log loss plus half the squared input weights. The weights are null unless both outcomes occur.
     """
     usable = current.where("fraud_flag IS NOT NULL AND return_rate BETWEEN 0 AND 1").join(pagerank, "node_id")
-    examples = materialize(
-        lookup_join(decided_cases(cases), usable.select("node_id", *INPUTS), "node_id").select(*INPUTS, "confirmed_fraud"),
-        positives=sum_or_zero("confirmed_fraud"),
-    )
-    weights: list[float | None] = [None] * (len(INPUTS) + 1)
-    if 0 < examples.metrics["positives"] < examples.count:
-        vectors = VectorAssembler(inputCols=list(INPUTS), outputCol="features").transform(examples.rows)
-        # MLlib averages the loss over the examples, so the penalty is divided likewise.
-        solver = LogisticRegression(labelCol="confirmed_fraud", regParam=1 / examples.count, standardization=False)
-        fitted = solver.fit(vectors)
-        weights = [fitted.intercept, *map(float, fitted.coefficients)]
-    examples.release()
-    terms = [(term, weight, examples.count) for term, weight in zip((INTERCEPT, *INPUTS), weights)]
+    examples = lookup_join(decided_cases(cases), usable.select("node_id", *INPUTS), "node_id")
+    model = fit_logistic(examples, INPUTS, "confirmed_fraud", penalty=1.0, standardise=False)
+    weights = dict(model.weights)
+    if weights:
+        weights[INTERCEPT] = model.intercept - sum(model.weights[name] * model.means[name] for name in INPUTS)
+    terms = [(term, weights.get(term), model.example_count) for term in (INTERCEPT, *INPUTS)]
     return local_table(current.sparkSession, terms, "term string, weight double, example_count long")

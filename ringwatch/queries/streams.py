@@ -54,7 +54,7 @@ def stream_order_flows(spark: SparkSession, data_dir: str, store_dir: str | None
 def stream_order_upsert(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """One current row per order as repeats and corrections arrive; rows without an id are quarantined."""
     jobs = (orders.start_order_upsert, orders.start_order_quarantine)
-    return _replayed(spark, data_dir, store_dir, ORDERS, *jobs).read(orders.CURRENT_ORDERS)
+    return orders.current_orders(_replayed(spark, data_dir, store_dir, ORDERS, *jobs))
 
 
 def stream_return_bursts(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:

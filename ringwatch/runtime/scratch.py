@@ -79,6 +79,19 @@ def materialize(rows: DataFrame, **metrics: Column) -> Materialized:
     return Materialized(spark.read.schema(rows.schema).parquet(folder.path), observed["row_count"], observed, folder)
 
 
+class Checkpoints:
+    """The successive states of a loop. Saving one frees the one before it."""
+
+    def __init__(self) -> None:
+        self._latest: Materialized | None = None
+
+    def save(self, rows: DataFrame) -> Materialized:
+        superseded, self._latest = self._latest, materialize(rows)
+        if superseded:
+            superseded.release()
+        return self._latest
+
+
 @contextmanager
 def scratch_scope() -> Iterator[None]:
     """Release every table materialized inside the block, for jobs that store their results before leaving it."""

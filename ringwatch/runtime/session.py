@@ -16,6 +16,9 @@ SQL_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+    # Lets every iteration of a graph algorithm reuse one compiled class.
+    "spark.sql.codegen.useIdInClassName": "false",
 }
 
 STARTUP_SETTINGS = {

@@ -38,6 +38,7 @@ class Manifest:
     base: dict[str, int] = field(default_factory=dict)
     changes: dict[str, int] = field(default_factory=dict)
     keys: Sequence[str] = ()
+    combine: dict[str, str] = field(default_factory=dict)
     batch_id: int | None = None
     tags: dict[str, int] = field(default_factory=dict)
 
@@ -154,10 +155,22 @@ class Table(_Versioned):
 
     def add(self, rows: DataFrame, batch_id: int | None = None) -> None:
         """Append rows, all or none of them."""
-        self.upsert(rows, (), batch_id)
+        self._change(rows, batch_id)
 
-    def upsert(self, rows: DataFrame, keys: Sequence[str], batch_id: int | None = None, keep: str | None = None) -> None:
+    def upsert(
+        self, rows: DataFrame, keys: Sequence[str], batch_id: int | None = None, keep: str | None = None
+    ) -> None:
         """Insert or replace one row per key. If the extra column named by ``keep`` is false, delete the key."""
+        self._change(rows, batch_id, keep, keys=list(keys))
+
+    def accumulate(self, rows: DataFrame, combine: Mapping[str, str], batch_id: int | None = None) -> None:
+        """Fold one row per key into the table without reading it.
+
+        ``combine`` gives each value column its aggregate, ``sum``, ``min`` or ``max``. The others are the key.
+        """
+        self._change(rows, batch_id, keys=[name for name in rows.columns if name not in combine], combine=dict(combine))
+
+    def _change(self, rows: DataFrame, batch_id: int | None, keep: str | None = None, **merging) -> None:
         if self.has_batch(batch_id):
             return
         rows = rows.withColumnRenamed(keep, "_keep") if keep else rows.withColumn("_keep", F.lit(True))
@@ -166,10 +179,10 @@ class Table(_Versioned):
             self.replace(rows.where("_keep").drop("_keep"), batch_id)
             return
         version = previous.version + 1
-        change = self._write(rows.withColumn("_version", F.lit(version).cast("long")))
-        changes = {**previous.changes, **change}
-        manifest = replace(previous, version=version, changes=changes, keys=list(keys), batch_id=batch_id)
-        self._commit(self._compacted(manifest) if len(changes) > MAX_CHANGE_SETS else manifest)
+        changes = {**previous.changes, **self._write(rows.withColumn("_version", F.lit(version).cast("long")))}
+        filled = {folder: row_count for folder, row_count in changes.items() if row_count}
+        manifest = replace(previous, version=version, changes=filled, batch_id=batch_id, **merging)
+        self._commit(self._compacted(manifest) if len(filled) > MAX_CHANGE_SETS else manifest)
 
     def _write(self, rows: DataFrame) -> dict[str, int]:
         folder = self._new_folder()
@@ -187,6 +200,8 @@ class Table(_Versioned):
     def _net_changes(self, manifest: Manifest) -> DataFrame:
         schema = StructType.fromJson(manifest.schemas[self.name]).add("_version", "long").add("_keep", "boolean")
         changes = self._scan(manifest.changes, schema)
+        if manifest.combine:
+            return _combined(changes, manifest)
         overlap = manifest.keys and len(manifest.changes) > 1
         return latest_rows(changes, manifest.keys, "_version") if overlap else changes
 
@@ -194,12 +209,19 @@ class Table(_Versioned):
         rows = self._scan(manifest.base, StructType.fromJson(manifest.schemas[self.name]))
         if not manifest.changes:
             return rows
+        if manifest.combine:
+            return _combined(rows.union(self._scan(manifest.changes, rows.schema)), manifest).select(rows.columns)
         changes = self._net_changes(manifest)
         if manifest.keys:
             rows = rows.join(changes, [rows[key].eqNullSafe(changes[key]) for key in manifest.keys], "left_anti")
         return rows.unionByName(changes.where("_keep").select(rows.columns))
 
 
+def _combined(rows: DataFrame, manifest: Manifest) -> DataFrame:
+    values = [F.call_function(function, name).alias(name) for name, function in manifest.combine.items()]
+    return rows.groupBy(*manifest.keys).agg(*values)
+
+
 class Store:
     """A folder of append-only input tables, versioned result tables and stream checkpoints.
 

@@ -43,14 +43,24 @@ def start_order_flows(orders: DataFrame, store: Store, every: str | None = EVERY
 
 
 def start_order_upsert(orders: DataFrame, store: Store, every: str | None = EVERY_MINUTE) -> StreamingQuery:
-    """Keep the latest loaded row of each ``order_id``, whole, with the number of ``copies`` that were sent."""
-    current = (
-        orders.where("order_id IS NOT NULL")
-        .groupBy("order_id")
-        .agg(F.max(F.struct("loaded_at", *_ORDER_DETAILS)).alias("latest"), F.count("*").alias("copies"))
-        .select("order_id", *[f"latest.{name}" for name in (*_ORDER_DETAILS, "loaded_at")], "copies")
-    )
-    return maintain(current, store, CURRENT_ORDERS, ["order_id"], every)
+    """Keep the latest loaded row of each ``order_id``, whole, with the number of ``copies`` that were sent.
+
+    As stream state this would be a second copy of the largest table, so batches are folded into the table itself.
+    """
+
+    def fold(batch: DataFrame, batch_id: int) -> None:
+        arrived = batch.groupBy("order_id").agg(
+            F.max(F.struct("loaded_at", *_ORDER_DETAILS)).alias("latest"), F.count("*").alias("copies")
+        )
+        store.table(CURRENT_ORDERS).accumulate(arrived, {"latest": "max", "copies": "sum"}, batch_id)
+
+    return for_each_batch(orders.where("order_id IS NOT NULL"), fold, store, CURRENT_ORDERS, every)
+
+
+def current_orders(store: Store) -> DataFrame:
+    """The table that ``start_order_upsert`` keeps, with one column per order detail."""
+    details = [f"latest.{name}" for name in (*_ORDER_DETAILS, "loaded_at")]
+    return store.read(CURRENT_ORDERS).select("order_id", *details, "copies")
 
 
 def start_order_quarantine(orders: DataFrame, store: Store, every: str | None = EVERY_MINUTE) -> StreamingQuery:
