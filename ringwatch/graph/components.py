@@ -33,9 +33,8 @@ def component_labels(links: DataFrame, link_count: int) -> Materialized:
     for labels in reversed(merges):
         if above_count:
             spent.append(labels)
-            merged = lookup_join(
-                labels.rows, above.toDF("label", "final"), "label", "left", lookup_count=above_count, row_count=labels.count
-            )
+            sizes = {"lookup_count": above_count, "row_count": labels.count}
+            merged = lookup_join(labels.rows, above.toDF("label", "final"), "label", "left", **sizes)
             labels = materialize(merged.select("id", F.coalesce("final", "label").alias("label")))
         above, above_count = labels.rows, labels.count
     for table in spent:

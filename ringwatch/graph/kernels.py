@@ -6,7 +6,7 @@ work that is left. These routines do that last part. They import nothing from th
 
 from __future__ import annotations
 
-from collections import deque
+from collections import defaultdict, deque
 
 import numpy as np
 
@@ -115,9 +115,9 @@ def _settle(adjacency: tuple[list, ...], degrees: np.ndarray, labels: np.ndarray
         waiting[node] = False
         span = slice(starts[node], starts[node + 1])
         own = label[node]
-        pull = {own: 0.0}
+        pull = defaultdict(float, {own: 0.0})
         for head, weight in zip(heads[span], weights[span]):
-            pull[label[head]] = pull.get(label[head], 0.0) + weight
+            pull[label[head]] += weight
         total[own] -= degree[node]
         label[node] = best = max(pull, key=lambda option: pull[option] * volume - degree[node] * total[option])
         total[best] += degree[node]

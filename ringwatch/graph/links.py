@@ -25,10 +25,11 @@ def both_ways(links: DataFrame) -> DataFrame:
 
 def join_both_ends(links: DataFrame, nodes: DataFrame, link_count: int, node_count: int) -> DataFrame:
     """Keep the links whose two ends are in ``nodes``, adding its other columns as ``src_*`` and ``dst_*``."""
+    joined = links
     for end in ("src", "dst"):
         at_end = nodes.toDF(*[end if name == "id" else f"{end}_{name}" for name in nodes.columns])
-        links = lookup_join(links, at_end, end, lookup_count=node_count, row_count=link_count)
-    return links
+        joined = lookup_join(joined, at_end, end, lookup_count=node_count, row_count=link_count, sample=links)
+    return joined
 
 
 def between_groups(links: DataFrame, labels: DataFrame, link_count: int, label_count: int) -> DataFrame:

@@ -47,7 +47,9 @@ def louvain(graph: Graph, tolerance: float = 0.01, max_levels: int = 20, max_swe
     return consecutive_ids(labelled, "community", graph.node_order, row_count=members.count)
 
 
-def consecutive_ids(rows: DataFrame, column: str, order: Order = ("node_id",), row_count: int | None = None) -> DataFrame:
+def consecutive_ids(
+    rows: DataFrame, column: str, order: Order = ("node_id",), row_count: int | None = None
+) -> DataFrame:
     """Renumber the labels in ``column`` from 0 without gaps, by each label's first row in ``order``."""
     firsts = rows.dropna(subset=[column]).groupBy(column).agg(F.min(F.struct(*order)).alias("_first_row"))
     numbers = with_row_number(firsts, ["_first_row"], "_number").select(column, "_number")
@@ -129,13 +131,16 @@ class _Search:
     def _partition(self, level: _Level) -> DataFrame:
         """The nodes of a level with their final ``label``."""
         state = level.nodes.withColumn("label", F.col("id"))
-        for turn in range(1 if level.bipartite else _COARSENING_SWEEPS):
-            sweep = self._sweep(level, state, turn)
-            if self._is_settled(sweep):
-                if turn == 0:
-                    return state
-                break
-            state = sweep.state
+        if level.bipartite:
+            state = self._join_best_target(level)
+        else:
+            for turn in range(_COARSENING_SWEEPS):
+                sweep = self._sweep(level, state, turn)
+                if self._is_settled(sweep):
+                    if turn == 0:
+                        return state
+                    break
+                state = sweep.state
         if level.depth + 1 == self._max_levels:
             log.warning("Louvain stopped at its limit of %d levels.", self._max_levels)
             return self._refine(level, state)
@@ -144,6 +149,13 @@ class _Search:
         state = state.selectExpr("id", "degree", "side", "coalesce(merged, label) AS label")
         return self._refine(level, self._keep(state).rows)
 
+    def _join_best_target(self, level: _Level) -> DataFrame:
+        """The first sweep of a bipartite graph. All nodes are still alone, so each link is an option of its own."""
+        options = join_both_ends(level.links, level.nodes.select("id", "degree"), level.link_count, level.node_count)
+        loss = f"src_degree / {self._volume!r}D * dst_degree - weight"
+        sources = options.groupBy("src", "src_degree").agg(F.lit(0), F.expr(f"min(struct({loss} AS loss, dst)).dst"))
+        return self._keep(level.nodes.where("side = 1").withColumn("label", F.col("id")).union(sources)).rows
+
     def _merge_communities(self, level: _Level, state: DataFrame) -> DataFrame:
         """Partition the graph that has one node per community of ``state``; returns ``(id, label)``."""
         crossing = between_groups(level.links, state, level.link_count, level.node_count)
@@ -154,7 +166,15 @@ class _Search:
             remainder = remainder.select("src", "dst", "weight", "src_degree", "dst_degree").repartition(1)
             return solve_partitions(remainder, partial(kernels.communities, volume=self._volume), ["id", "label"])
         nodes = self._keep(nodes.withColumn("side", F.lit(0)))
-        coarser = _Level(level.depth + 1, nodes.rows, nodes.count, links.rows, links.count, links.metrics["weight"], False)
+        coarser = _Level(
+            depth=level.depth + 1,
+            nodes=nodes.rows,
+            node_count=nodes.count,
+            links=links.rows,
+            link_count=links.count,
+            link_weight=links.metrics["weight"],
+            bipartite=False,
+        )
         return self._partition(coarser).select("id", "label")
 
     def _refine(self, level: _Level, state: DataFrame) -> DataFrame:
@@ -175,12 +195,17 @@ class _Search:
     def _sweep(self, level: _Level, state: DataFrame, turn: int, thinning: int = 1) -> _Sweep:
         """Score every node's own and neighbouring communities, and move the nodes whose turn it is."""
         sizes = {"lookup_count": level.node_count, "row_count": max(level.link_count, level.node_count)}
-        neighbours = lookup_join(both_ways(level.links), state.selectExpr("id AS dst", "label"), "dst", **sizes)
-        offers = neighbours.selectExpr("src AS id", "label AS option", "weight").union(state.selectExpr("id", "label", "0"))
-        options = offers.groupBy("id", "option").agg(F.expr("sum(weight) AS pull"))
-        totals = state.groupBy(F.expr("label AS option")).agg(F.expr("sum(degree) AS total"))
-        options = lookup_join(options, totals, "option", sample=offers, **sizes)
-        options = lookup_join(options, state, "id", sample=offers, **sizes)
+        totals = state.groupBy("label").agg(F.expr("sum(degree) AS total"))
+        members = lookup_join(state, totals, "label", **sizes).selectExpr("id AS dst", "label AS option", "total")
+        edges = both_ways(level.links).withColumnRenamed("src", "id")
+        # A weightless link to itself makes staying an option for every node.
+        offers = edges.union(state.selectExpr("id", "id", "0"))
+        options = (
+            lookup_join(offers, members, "dst", **sizes)
+            .groupBy("id", "option", "total")
+            .agg(F.expr("sum(weight) AS pull"))
+        )
+        options = lookup_join(options, state, "id", sample=edges, **sizes)
 
         volume = f"{self._volume!r}D"
         one_in = thinning if level.bipartite else 2 * thinning

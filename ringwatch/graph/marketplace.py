@@ -11,6 +11,7 @@ from ringwatch.graph.metrics import degrees
 from ringwatch.graph.projection import NATURAL, UNDIRECTED, Graph, Relationship, project_graph
 from ringwatch.operators.history import latest_rows
 from ringwatch.operators.identity import shared_bank_edges
+from ringwatch.runtime.scratch import materialize
 from ringwatch.sources.tables import Marketplace
 
 SELLER, WAREHOUSE = "seller", "warehouse"
@@ -58,7 +59,8 @@ def logistics_graph(tables: Marketplace) -> Graph:
 
 
 def _shared_bank(tables: Marketplace) -> Relationship:
-    return Relationship(identity_edges(shared_bank_edges(tables.sellers)), SELLER, SELLER, UNDIRECTED)
+    pairs = materialize(identity_edges(shared_bank_edges(tables.sellers)))
+    return Relationship(pairs.rows, SELLER, SELLER, UNDIRECTED)
 
 
 def identity_graph(tables: Marketplace) -> Graph:

@@ -104,7 +104,10 @@ def _alternate_sides(graph: Graph, start: DataFrame, damping: float, iterations:
     stored = materialize(join_both_ends(links, nodes, graph.link_count, graph.vertex_count))
     outward, back = [
         stored.rows.selectExpr(
-            f"{tail} AS src", f"{head} AS dst", f"{damping!r}D * (weight / {tail}_strength) AS share", f"{head}_base AS base"
+            f"{tail} AS src",
+            f"{head} AS dst",
+            f"{damping!r}D * (weight / {tail}_strength) AS share",
+            f"{head}_base AS base",
         )
         for tail, head in (("src", "dst"), ("dst", "src"))
     ]

@@ -136,7 +136,8 @@ def _links(name: str, kind: Relationship, vertices: Materialized) -> DataFrame:
         rows = rows.where(F.col(kind.weight) > 0)
     weight = F.sum(kind.weight) if kind.weight else F.count("*")
     links = rows.groupBy("source_node_id", "target_node_id").agg(weight.alias("weight"))
-    for end, key, node_type in (("src", "source_node_id", kind.source_type), ("dst", "target_node_id", kind.target_type)):
+    ends = (("src", "source_node_id", kind.source_type), ("dst", "target_node_id", kind.target_type))
+    for end, key, node_type in ends:
         known = vertices.rows.where(F.col("node_type") == node_type).select("node_id", "id").toDF(key, end)
         links = lookup_join(links, known, key, lookup_count=vertices.count, sample=rows)
     return links.select(

@@ -71,19 +71,20 @@ def seller_features(tables: Marketplace) -> DataFrame:
 
 
 def _entity_features(sellers: DataFrame, current: DataFrame) -> DataFrame:
-    members = materialize(ring_members(identifier_holdings(sellers)).join(current.select("node_id", "flagged"), "node_id"))
+    rings = ring_members(identifier_holdings(sellers))
+    members = materialize(rings.join(current.select("node_id", "flagged"), "node_id"))
     flags = members.rows.groupBy("wcc_entity").agg(F.count_if("flagged").alias("flags"))
-    return lookup_join(members.rows, flags, "wcc_entity", lookup_count=members.count, row_count=members.count).selectExpr(
-        "node_id", "accounts", "flags - int(flagged) AS flagged_partners"
-    )
+    counted = lookup_join(members.rows, flags, "wcc_entity", lookup_count=members.count, row_count=members.count)
+    return counted.selectExpr("node_id", "accounts", "flags - int(flagged) AS flagged_partners")
 
 
 def _network_features(tables: Marketplace, current: DataFrame, seller_count: int) -> DataFrame:
     orders = tables.orders.selectExpr("source_node_id AS node_id", "target_node_id AS warehouse")
     routes = orders.groupBy("node_id", "warehouse").agg(F.count("*").alias("orders"))
-    routes = lookup_join(routes, current.select("node_id", "flagged"), "node_id", lookup_count=seller_count, sample=orders)
+    flags = current.select("node_id", "flagged")
+    routes = lookup_join(routes, flags, "node_id", lookup_count=seller_count, sample=orders)
     routes = lookup_join(routes, warehouse_vertices(tables.warehouses).toDF("warehouse"), "warehouse", sample=orders)
-    routes = materialize(routes.selectExpr("node_id", "warehouse", "orders", "if(flagged, orders, 0) AS flagged_orders"))
+    routes = materialize(routes.withColumn("flagged_orders", F.expr("if(flagged, orders, 0)")).drop("flagged"))
     traffic = routes.rows.groupBy("warehouse").agg(
         F.sum("orders").alias("all_orders"), F.sum("flagged_orders").alias("all_flagged")
     )

@@ -13,7 +13,8 @@ from ringwatch.operators.skew import lookup_join
 
 def decided_cases(cases: DataFrame) -> DataFrame:
     """``(node_id, closed_at, confirmed_fraud)`` of the investigations that confirmed or cleared a seller."""
-    return cases.where("confirmed_fraud IN (0, 1)").selectExpr("seller_node_id AS node_id", "closed_at", "confirmed_fraud")
+    decided = cases.where("confirmed_fraud IN (0, 1)")
+    return decided.selectExpr("seller_node_id AS node_id", "closed_at", "confirmed_fraud")
 
 
 def fraud_inputs(features: DataFrame) -> DataFrame:

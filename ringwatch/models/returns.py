@@ -15,7 +15,9 @@ from ringwatch.operators.history import latest_rows
 from ringwatch.operators.skew import lookup_join
 from ringwatch.runtime.scratch import materialize
 
-INPUTS = ("log_value", "delay", "deviated", "flagged", "declared_rate", "log_age", "evidence", "past_returns", "backed_rate")
+_OF_THE_ORDER = ("log_value", "delay", "deviated")
+_OF_THE_SELLER = ("flagged", "declared_rate", "log_age", "evidence", "past_returns", "backed_rate")
+INPUTS = _OF_THE_ORDER + _OF_THE_SELLER
 
 
 class ReturnHistory:

@@ -35,7 +35,7 @@ def seller_segments(sellers: DataFrame, orders: DataFrame, k: int = 6, restarts:
     profiles = materialize(
         behaviour.join(sellers.select("node_id").distinct(), "node_id"),
         **{f"mean_{at}": F.expr(f"avg({axis})") for at, axis in enumerate(_AXES)},
-        **{f"spread_{at}": F.expr(f"if(min({axis}) < max({axis}), stddev_pop({axis}), 0)") for at, axis in enumerate(_AXES)},
+        **{f"spread_{at}": F.expr(f"stddev_pop({axis})") for at, axis in enumerate(_AXES)},
     )
     seen = profiles.metrics
     point = F.array(

@@ -41,7 +41,8 @@ def top_communities(risk: DataFrame, k: int = 15) -> DataFrame:
 
 def community_members(risk: DataFrame) -> DataFrame:
     """The sellers of each community, numbered by id. It has a row per seller, so no community is too large."""
-    members = materialize(risk.dropna(subset=["louvain_community"]).select("louvain_community", "node_id", "seller_name"))
+    listed = risk.dropna(subset=["louvain_community"]).select("louvain_community", "node_id", "seller_name")
+    members = materialize(listed)
     numbered = with_row_number(members.rows, ["node_id"], "member_no", ["louvain_community"], members.count)
     sizes = members.rows.groupBy("louvain_community").agg(F.count("*").alias("seller_count"))
     return lookup_join(

@@ -25,7 +25,9 @@ def newer_rows(delivery: DataFrame, stored: DataFrame, key: str = "node_id", tim
 
     That older row is added as the struct ``replaced``, which is null for a new key.
     """
-    previous = stored.select(key, F.struct(*[name for name in stored.columns if name != key]).alias("replaced"))
+    # An outer join would shuffle all stored rows. Filtering them first lets Spark broadcast a small delivery.
+    touched = stored.join(delivery.select(key).distinct(), key, "left_semi")
+    previous = touched.select(key, F.struct(*[name for name in stored.columns if name != key]).alias("replaced"))
     compared = latest_rows(delivery, [key], time).join(previous, key, "left")
     return compared.where(F.coalesce(F.col(time) > F.col("replaced")[time], F.lit(True)))
 

@@ -42,14 +42,6 @@ def shared_holdings(holdings: DataFrame) -> DataFrame:
     return lookup_join(holdings, shared, "identifier").distinct()
 
 
-def linked_pairs(left: DataFrame, right: DataFrame) -> DataFrame:
-    """Each holder in ``left`` with every larger holder of the same account in ``right``. Both are distinct."""
-    sources = left.select(F.col("node_id").alias("source_node_id"), F.col("identifier").alias("shared_bank"))
-    targets = right.select(F.col("node_id").alias("target_node_id"), F.col("identifier").alias("shared_bank"))
-    pairs = tiled_join(sources, targets, "shared_bank", F.col("source_node_id") < F.col("target_node_id"))
-    return pairs.select("source_node_id", "target_node_id", "shared_bank")
-
-
 def shared_bank_edges(sellers: DataFrame) -> DataFrame:
     """Every pair of sellers that have held the same bank account, smaller id first, with that account.
 
@@ -57,7 +49,20 @@ def shared_bank_edges(sellers: DataFrame) -> DataFrame:
     tiles so that all tasks share the work. Entities, distances and pair counts are computed without it.
     """
     holders = materialize(shared_holdings(account_holdings(sellers))).rows
-    return linked_pairs(holders, holders)
+    sources, targets = [holders.selectExpr("identifier", f"node_id AS {end}_node_id") for end in ("source", "target")]
+    pairs = tiled_join(sources, targets, "identifier", F.expr("source_node_id < target_node_id"))
+    return pairs.selectExpr("source_node_id", "target_node_id", "identifier AS shared_bank")
+
+
+def new_bank_edges(holdings: DataFrame) -> DataFrame:
+    """The ``shared_bank_edges`` among stored, distinct holdings in which at least one holding ``is_new``."""
+    newcomers = holdings.where("is_new").selectExpr("identifier", "node_id AS newcomer")
+    pairs = tiled_join(newcomers, holdings, "identifier", F.expr("NOT is_new OR newcomer < node_id"))
+    return pairs.selectExpr(
+        "least(newcomer, node_id) AS source_node_id",
+        "greatest(newcomer, node_id) AS target_node_id",
+        "identifier AS shared_bank",
+    )
 
 
 def shared_pair_count(sellers: DataFrame) -> DataFrame:

@@ -44,10 +44,12 @@ def duplicate_identity_groups(risk: DataFrame, n_names: int = 3) -> DataFrame:
 def shared_bank_rescoring(risk: DataFrame, rings: DataFrame, policy: RiskPolicy = DEFAULT_POLICY) -> DataFrame:
     """How each unflagged seller in a ring would score if sharing an account set the fraud flag."""
     unflagged = risk.where(~is_set("fraud_flag")).selectExpr(
-        "node_id", "return_rate", "pagerank_score", "1 AS fraud_flag", "risk_score AS old_score", "risk_level AS old_level"
+        "node_id", "return_rate", "pagerank_score", "risk_score AS old_score", "risk_level AS old_level"
     )
-    return with_risk(rings.join(unflagged, "node_id"), policy).selectExpr(
-        "node_id", "wcc_entity", "accounts", "old_score", "old_level", "risk_score AS new_score", "risk_level AS new_level"
+    return (
+        with_risk(rings.join(unflagged, "node_id").withColumn("fraud_flag", F.lit(1)), policy)
+        .withColumnsRenamed({"risk_score": "new_score", "risk_level": "new_level"})
+        .select("node_id", "wcc_entity", "accounts", "old_score", "old_level", "new_score", "new_level")
     )
 
 
@@ -76,15 +78,15 @@ def _entity_of_source(rings: DataFrame) -> DataFrame:
 def ring_order_exposure(rings: DataFrame, orders: DataFrame) -> DataFrame:
     """The orders, returns, money and warehouses behind each ring, all 0 for one without orders."""
     members = materialize(rings)
-    placed = orders.select("source_node_id", "target_node_id", "order_value", "return_claimed")
+    routes = orders.groupBy("source_node_id", "target_node_id").agg(
+        *order_totals(), F.sum(F.when(is_set("return_claimed"), F.col("order_value"))).alias("returned_value")
+    )
+    sums = [F.sum(name).alias(name) for name in routes.columns[2:]]
+    owners = _entity_of_source(members.rows)
     totals = (
-        lookup_join(placed, _entity_of_source(members.rows), "source_node_id", lookup_count=members.count)
+        lookup_join(routes, owners, "source_node_id", lookup_count=members.count, sample=orders)
         .groupBy("wcc_entity")
-        .agg(
-            *order_totals(),
-            F.sum(F.when(is_set("return_claimed"), F.col("order_value"))).alias("returned_value"),
-            F.countDistinct("target_node_id").alias("warehouse_count"),
-        )
+        .agg(*sums, F.countDistinct("target_node_id").alias("warehouse_count"))
     )
     entities = members.rows.where("node_id = wcc_entity").join(totals, "wcc_entity", "left")
     return entities.select("wcc_entity", "accounts", *zero_filled(*totals.columns[1:]))

@@ -62,7 +62,8 @@ def _prefixes(routes: DataFrame, threshold: Fraction, min_shared: int, route_cou
     sets = routes.groupBy("node_id").agg(F.count("*").alias("size"), F.bit_xor(one_bit).alias("bits"))
     popularity = routes.groupBy("warehouse").agg(F.count("*").alias("popularity"))
     members = lookup_join(routes, popularity, "warehouse", row_count=route_count)
-    members = lookup_join(members, sets.where(F.col("size") >= min_shared), "node_id", row_count=route_count, sample=routes)
+    large_enough = sets.where(F.col("size") >= min_shared)
+    members = lookup_join(members, large_enough, "node_id", row_count=route_count, sample=routes)
     return (
         with_row_number(members, ["popularity", "warehouse"], "place", ["node_id"], route_count, sample=routes)
         .selectExpr("warehouse", "node_id", "size", "bits", "size - place + 1 AS remaining")

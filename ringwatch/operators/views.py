@@ -67,8 +67,8 @@ def network_nodes(risk: DataFrame, warehouses: DataFrame) -> DataFrame:
 
 
 def _with_connections(nodes: DataFrame, edges: DataFrame) -> DataFrame:
-    ends = edges.select(
-        F.stack(F.lit(2), F.lit(SELLER), "source_node_id", F.lit(WAREHOUSE), "target_node_id").alias("node_type", "node_id")
+    ends = edges.selectExpr(
+        f"stack(2, '{SELLER}', source_node_id, '{WAREHOUSE}', target_node_id) AS (node_type, node_id)"
     )
     counts = ends.groupBy("node_type", "node_id").agg(F.count("*").alias("connections"))
     return nodes.join(counts, ["node_type", "node_id"], "left").select(*nodes.columns, *zero_filled("connections"))

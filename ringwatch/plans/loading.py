@@ -65,22 +65,28 @@ def merged_sellers(store: Store, since_version: int = 0) -> DataFrame:
 
 
 def validate_edges(tables: Marketplace, store: Store) -> dict[str, DataFrame]:
-    """Publish the orders and transport legs whose two ends exist, and a quarantine with all the others.
+    """Store the orders and transport legs whose two ends exist apart from all others; see ``validated_edges``.
 
-    Quarantined rows are kept whole, with their ``table_name`` and the ``reason``.
+    Each table is read and written once, into an ``accepted`` and a ``quarantined`` partition.
     """
+    status = F.when(F.isnull("reason"), "accepted").otherwise("quarantined")
+    ids = [nodes.select("node_id").distinct() for nodes in (tables.sellers, tables.warehouses)]
     with scratch_scope():
-        sellers, warehouses = in_parallel(
-            store.spark,
-            *[partial(materialize, nodes.select("node_id").distinct()) for nodes in (tables.sellers, tables.warehouses)],
-        )
-        orders, legs = in_parallel(
-            store.spark,
-            lambda: materialize(with_edge_faults(tables.orders, sellers, warehouses)).rows,
-            lambda: materialize(with_edge_faults(tables.logistics, warehouses, warehouses)).rows,
-        )
-        checked = {ORDERS: orders, LOGISTICS: legs}
-        accepted = {name: rows.where("reason IS NULL").drop("reason") for name, rows in checked.items()}
-        failed = [rows.where("reason IS NOT NULL").withColumn("table_name", F.lit(name)) for name, rows in checked.items()]
-        quarantine = failed[0].unionByName(failed[1], allowMissingColumns=True)
-        return store.table_set(VALIDATED_EDGES).publish({**accepted, QUARANTINE: quarantine})
+        sellers, warehouses = in_parallel(store.spark, *[partial(materialize, rows) for rows in ids])
+        checked = {
+            ORDERS: with_edge_faults(tables.orders, sellers, warehouses).withColumn("status", status),
+            LOGISTICS: with_edge_faults(tables.logistics, warehouses, warehouses).withColumn("status", status),
+        }
+        store.table_set(VALIDATED_EDGES).publish(checked, partition_by=["status"])
+    return validated_edges(store)
+
+
+def validated_edges(store: Store) -> dict[str, DataFrame]:
+    """The accepted rows by table, and a quarantine of whole rows with their ``table_name`` and ``reason``."""
+    checked = store.table_set(VALIDATED_EDGES).read()
+    accepted = {name: rows.where("status = 'accepted'").select(SCHEMAS[name].names) for name, rows in checked.items()}
+    orders, legs = [
+        rows.where("status = 'quarantined'").drop("status").withColumn("table_name", F.lit(name))
+        for name, rows in checked.items()
+    ]
+    return {**accepted, QUARANTINE: orders.unionByName(legs, allowMissingColumns=True)}

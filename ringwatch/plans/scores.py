@@ -5,7 +5,7 @@ from __future__ import annotations
 import logging
 from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from ringwatch.functions.risk import DEFAULT_POLICY, RiskPolicy
 from ringwatch.graph.louvain import louvain
@@ -15,6 +15,7 @@ from ringwatch.graph.projection import NATURAL
 from ringwatch.operators.history import latest_rows
 from ringwatch.operators.identity import resolve_entities
 from ringwatch.operators.scoring import seller_risk_master
+from ringwatch.runtime.literals import empty_table
 from ringwatch.runtime.parallel import in_parallel
 from ringwatch.runtime.scratch import scratch_scope
 from ringwatch.sources.store import Store
@@ -58,6 +59,11 @@ def graph_scores(tables: Marketplace, orientation: str = NATURAL) -> dict[str, D
     return {**by_orders, ENTITIES: components}
 
 
+def no_scores(spark: SparkSession) -> dict[str, DataFrame]:
+    """The score tables as they are before the first refresh."""
+    return {name: empty_table(spark, schema) for name, schema in SCORE_SCHEMAS.items()}
+
+
 def score_sellers(
     current: DataFrame, scores: Mapping[str, DataFrame], policy: RiskPolicy = DEFAULT_POLICY, extra: Sequence[str] = ()
 ) -> DataFrame:

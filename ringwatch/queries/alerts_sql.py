@@ -31,7 +31,8 @@ WITH {RISK},
 alerted AS (
     SELECT seller_node_id, count(*) AS alert_count, min(alert_time) AS first_alert_time
     FROM fraud_alert_log WHERE seller_node_id IS NOT NULL GROUP BY seller_node_id)
-SELECT alerted.*, risk_score, risk_level, count(ordered_at) AS orders_since, coalesce(sum(order_value), 0) AS value_since
+SELECT alerted.*, risk_score, risk_level, count(ordered_at) AS orders_since,
+       coalesce(sum(order_value), 0) AS value_since
 FROM alerted
 LEFT JOIN risk ON node_id = seller_node_id
 LEFT JOIN seller_orders ON source_node_id = seller_node_id AND ordered_at > first_alert_time

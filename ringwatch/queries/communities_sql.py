@@ -20,7 +20,8 @@ SELECT * EXCLUDE (m), inner_edges / m - (degree_sum / (2 * m)) ** 2 AS modularit
 
 COMMUNITY_RISK = f"""
 WITH RECURSIVE {MASTER}
-SELECT louvain_community, count(*) AS seller_count, avg(risk_score) AS avg_risk, count(*) FILTER (raw > 60) AS high_risk,
+SELECT louvain_community, count(*) AS seller_count, avg(risk_score) AS avg_risk,
+       count(*) FILTER (raw > 60) AS high_risk,
        row_number() OVER (ORDER BY round(avg_risk, 6) DESC NULLS LAST, louvain_community) AS risk_rank
 FROM master GROUP BY louvain_community"""
 

@@ -74,7 +74,8 @@ FROM entities LEFT JOIN seller_orders ON source_node_id = node_id WHERE accounts
 
 RING_SHARED_WAREHOUSES = f"""
 WITH RECURSIVE {ENTITIES}, {KNOWN_ORDERS}
-SELECT wcc_entity, target_node_id AS warehouse_node_id, count(DISTINCT node_id) AS seller_count, count(*) AS order_count,
+SELECT wcc_entity, target_node_id AS warehouse_node_id, count(DISTINCT node_id) AS seller_count,
+       count(*) AS order_count,
        count(*) / sum(count(*)) OVER (PARTITION BY wcc_entity) AS ring_share,
        count(*) / sum(count(*)) OVER (PARTITION BY target_node_id) AS warehouse_share
 FROM entities JOIN known_orders ON source_node_id = node_id

@@ -71,5 +71,7 @@ def similar_seller_routes(spark: SparkSession, data_dir: str, min_similarity: fl
 def collusion_group_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """Small, overlapping groups of sellers that share no account but crowd into the same warehouses."""
     tables = Marketplace(spark, data_dir)
-    graph, rings = in_parallel(spark, lambda: order_graph(tables), lambda: ring_members(account_holdings(tables.sellers)))
+    graph, rings = in_parallel(
+        spark, lambda: order_graph(tables), lambda: ring_members(account_holdings(tables.sellers))
+    )
     return collusion.collusion_group_search(known_flows(graph), rings)

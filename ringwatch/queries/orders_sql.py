@@ -19,7 +19,8 @@ WITH {RISK},
 judged AS (SELECT seller_orders.*, risk_level = 'HIGH' AS high FROM seller_orders JOIN risk ON source_node_id = node_id)
 SELECT node_id, count(high) AS order_count, count(*) FILTER (high) AS high_orders,
        count(DISTINCT source_node_id) FILTER (high) AS high_sellers,
-       coalesce(sum(order_value) FILTER (high), 0) AS high_order_value, high_orders / nullif(order_count, 0) AS high_share
+       coalesce(sum(order_value) FILTER (high), 0) AS high_order_value,
+       high_orders / nullif(order_count, 0) AS high_share
 FROM (SELECT DISTINCT node_id FROM warehouses) LEFT JOIN judged ON target_node_id = node_id GROUP BY node_id"""
 
 DAILY_ORDERS_BY_RISK = f"""

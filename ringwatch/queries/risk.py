@@ -77,7 +77,8 @@ def top_pagerank_sellers(spark: SparkSession, data_dir: str, k: int = 10) -> Dat
     directed = order_graph(tables)
 
     def most_central(orientation: str, graph: Graph) -> DataFrame:
-        return reports.top_pagerank_sellers(_risk_on(graph, tables), k).select(F.lit(orientation).alias("orientation"), "*")
+        leaders = reports.top_pagerank_sellers(_risk_on(graph, tables), k)
+        return leaders.select(F.lit(orientation).alias("orientation"), "*")
 
     return most_central(NATURAL, directed).union(most_central(UNDIRECTED, directed.undirected()))
 

@@ -52,7 +52,8 @@ _BOTH_RISKS = f"{RISK}, {two_way_page_rank()}, undirected AS {scored(_WITH_TWO_W
 TOP_PAGERANK_SELLERS = f"""
 WITH {_BOTH_RISKS},
 oriented AS (
-    SELECT 'NATURAL' AS orientation, * FROM risk UNION ALL BY NAME SELECT 'UNDIRECTED' AS orientation, * FROM undirected)
+    SELECT 'NATURAL' AS orientation, * FROM risk
+    UNION ALL BY NAME SELECT 'UNDIRECTED' AS orientation, * FROM undirected)
 SELECT orientation,
        row_number() OVER (
            PARTITION BY orientation ORDER BY round(pagerank_score, 6) DESC, risk_score DESC NULLS LAST, node_id

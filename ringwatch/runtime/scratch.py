@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import tempfile
 import threading
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
 from dataclasses import dataclass
@@ -47,11 +47,13 @@ def scratch_folder(spark: SparkSession, prefix: str) -> OwnFolder:
         return OwnFolder(spark, _run_folders[run].path, prefix)
 
 
-def write_observed(rows: DataFrame, path: str, mode: str = "error", **metrics: Column) -> dict[str, Any]:
+def write_observed(
+    rows: DataFrame, path: str, mode: str = "error", partition_by: Sequence[str] = (), **metrics: Column
+) -> dict[str, Any]:
     """Write Parquet and return the given aggregates of what was written, with ``row_count`` among them."""
     observation = Observation()
     aggregates = [value.alias(name) for name, value in {"row_count": F.count("*"), **metrics}.items()]
-    rows.observe(observation, *aggregates).write.mode(mode).parquet(path)
+    rows.observe(observation, *aggregates).write.parquet(path, mode, list(partition_by) or None)
     return observation.get
 
 

@@ -57,12 +57,13 @@ class _Versioned:
 
     def version(self) -> int:
         """The newest complete version, counted from 1, or 0 if there is none."""
-        if not self._newest_seen:
-            names = files.list_names(self.spark, self.manifest_folder, "[0-9]*.json")
-            self._newest_seen = int(names[-1].removesuffix(".json")) if names else 0
-        newest = self._newest_seen
-        while files.exists(self.spark, files.join(self.manifest_folder, _manifest_name(newest + 1))):
-            newest += 1
+        newest, step = self._newest_seen, 1
+        # Versions have no gaps, so a doubling search finds the last one without listing a year of manifests.
+        while step:
+            if files.exists(self.spark, files.join(self.manifest_folder, _manifest_name(newest + step))):
+                newest, step = newest + step, 2 * step
+            else:
+                step //= 2
         self._newest_seen = newest
         return newest
 
@@ -102,12 +103,13 @@ def _manifest_name(version: int) -> str:
 class TableSet(_Versioned):
     """Tables that are published together, so that a reader never mixes the results of two runs."""
 
-    def publish(self, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+    def publish(self, tables: Mapping[str, DataFrame], partition_by: Sequence[str] = ()) -> dict[str, DataFrame]:
         """Write all tables as the next version and return them as stored."""
         version = self.version() + 1
         folder = self._new_folder()
+        write = partial(write_observed, partition_by=partition_by)
         written = in_parallel(
-            self.spark, *[partial(write_observed, rows, files.join(folder.path, name)) for name, rows in tables.items()]
+            self.spark, *[partial(write, rows, files.join(folder.path, name)) for name, rows in tables.items()]
         )
         schemas = {name: rows.schema.jsonValue() for name, rows in tables.items()}
         counts = {name: observed["row_count"] for name, observed in zip(tables, written)}

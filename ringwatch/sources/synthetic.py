@@ -16,13 +16,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ringwatch.functions.clock import instant
-from ringwatch.operators.ordering import with_row_number
+from ringwatch.operators.ordering import top_rows
 from ringwatch.operators.skew import lookup_join
 from ringwatch.sources.schemas import LOGISTICS, ORDERS, SELLERS, WAREHOUSES
 
 # Invented names.
 PLATFORMS = ("Bazaarly", "Cartwheel")
-CITIES = ("Aldmoor", "Brightsea", "Corvale", "Dunmere", "Eastwick", "Farrow", "Glenholt", "Highmarch", "Ironby", "Juniper")
+CITIES = ("Aldmoor", "Brightsea", "Corvale", "Dunmere", "Eastwick", "Farrow", "Glenholt", "Highby", "Ironby", "Jura")
 COURIERS = ("Arrowpost", "Boxline", "Carrywell", "Dashfreight", "Everhaul")
 TRADES = ("Textiles", "Tools", "Teas", "Lamps", "Cycles", "Audio", "Papers", "Toys")
 
@@ -90,12 +90,13 @@ def generate_tables(
 
     draws = _Draws(seed, SELLERS)
     letters = [draws.one_of(f"tax_letter/{place}", ascii_uppercase) for place in range(2)]
+    tax_number = F.format_string("27%s%s%08dZ%d", *letters, draws.below("tax", 10**8), draws.below("check", 10))
     sellers = spark.range(1, n_sellers + 1).select(
         F.col("id").alias("node_id"),
-        F.format_string("%s %s %d", draws.one_of("home", CITIES), draws.one_of("trade", TRADES), "id").alias("seller_name"),
+        F.concat_ws(" ", draws.one_of("home", CITIES), draws.one_of("trade", TRADES), "id").alias("seller_name"),
         draws.one_of("platform", PLATFORMS).alias("platform"),
         draws.one_of("city", CITIES).alias("city"),
-        F.format_string("27%s%s%08dZ%d", *letters, draws.below("tax", 10**8), draws.below("check", 10)).alias("gst_number"),
+        tax_number.alias("gst_number"),
         F.format_string("ACCT%014d", "id").alias("bank_account"),
         F.round(draws.beta("return_rate", 2, 8), 4).alias("return_rate"),
         (30 + draws.below("age", 1970)).alias("reg_days_ago"),
@@ -144,11 +145,8 @@ def inject_rings(sellers: DataFrame, n_rings: int = 10, ring_size: int = 5, seed
     Known rings in otherwise real data show whether detection and alerting still work from end to end.
     """
     shuffled = [F.xxhash64(F.lit(seed), "node_id"), "node_id"]
-    chosen = (
-        with_row_number(sellers.select("node_id").distinct(), shuffled, "_place")
-        .where(F.col("_place") <= n_rings * ring_size)
-        .selectExpr("node_id", f"(_place - 1) DIV {ring_size} AS _ring")
-    )
+    members = top_rows(sellers.select("node_id").distinct(), shuffled, n_rings * ring_size, "_place")
+    chosen = members.selectExpr("node_id", f"(_place - 1) DIV {ring_size} AS _ring")
     in_ring = F.col("_ring").isNotNull()
     planted = {
         "bank_account": F.when(in_ring, F.format_string("RING%014d", "_ring")).otherwise(F.col("bank_account")),

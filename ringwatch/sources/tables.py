@@ -14,7 +14,7 @@ from ringwatch.functions.clock import instant
 from ringwatch.runtime import files
 from ringwatch.runtime.scratch import write_observed
 from ringwatch.sources import schemas
-from ringwatch.sources.schemas import SCHEMAS, check_schema
+from ringwatch.sources.schemas import SCHEMAS, SchemaMismatch, check_schema
 
 
 def table_path(folder: str, name: str) -> str:

@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ringwatch.graph.components import component_labels
-from ringwatch.operators.identity import account_holdings, linked_pairs, shared_holdings
+from ringwatch.graph.links import between_groups
+from ringwatch.operators.identity import account_holdings, new_bank_edges
 from ringwatch.operators.skew import lookup_join
-from ringwatch.runtime.scratch import materialize
+from ringwatch.runtime.scratch import Materialized, materialize
 from ringwatch.sources.store import Store
 from ringwatch.streaming.sinks import EVERY_MINUTE, for_each_batch, maintain
 
@@ -38,14 +39,17 @@ def start_shared_bank_edges(sellers: DataFrame, store: Store, every: str | None
     """
 
     def link(batch: DataFrame, batch_id: int) -> None:
-        known = store.table(_HOLDINGS).read_or_empty("node_id long, identifier string")
-        new = materialize(account_holdings(batch).distinct().join(known, known.columns, "left_anti")).rows
-        earlier = lookup_join(known, new.select("identifier").distinct(), "identifier")
-        holdings = new.withColumn("is_new", F.lit(True)).unionByName(earlier.withColumn("is_new", F.lit(False)))
-        holders = materialize(shared_holdings(holdings)).rows
-        newcomers, others = holders.where("is_new"), holders.where("NOT is_new")
-        store.table(BANK_LINKS).add(linked_pairs(newcomers, holders).union(linked_pairs(others, newcomers)), batch_id)
-        store.table(_HOLDINGS).add(new, batch_id)
+        arrived = materialize(account_holdings(batch).distinct()).rows
+        known = store.table(_HOLDINGS).read_or_empty(arrived.schema)
+        earlier = lookup_join(known, arrived.select("identifier").distinct(), "identifier")
+        holdings = materialize(
+            arrived.withColumn("is_new", F.lit(True))
+            .unionByName(earlier.withColumn("is_new", F.lit(False)))
+            .groupBy("node_id", "identifier")
+            .agg(F.bool_and("is_new").alias("is_new"))
+        ).rows
+        store.table(BANK_LINKS).add(new_bank_edges(holdings), batch_id)
+        store.table(_HOLDINGS).add(holdings.where("is_new").drop("is_new"), batch_id)
 
     return for_each_batch(sellers.select("node_id", "bank_account"), link, store, _HOLDINGS, every)
 
@@ -59,44 +63,47 @@ def start_seller_entities(sellers: DataFrame, store: Store, every: str | None =
     """
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        rows = materialize(batch.distinct())
         stored = store.table(SELLER_ENTITIES).read_or_empty("node_id long, wcc_entity long, accounts long")
-        anchors = store.table(_ANCHORS).read_or_empty("identifier string, anchor long")
-        holdings = account_holdings(rows.rows)
-        accounts = materialize(
-            holdings.groupBy("identifier")
-            .agg(F.min("node_id").alias("first_holder"))
-            .join(anchors, "identifier", "left")
-            .selectExpr("identifier", "coalesce(anchor, first_holder) AS anchor", "anchor IS NULL AS is_new")
-        ).rows
-        stars = lookup_join(holdings, accounts, "identifier", row_count=rows.count).where("node_id <> anchor")
-        merged = _merged_entities(stars, rows.count, stored)
-        newcomers = rows.rows.select("node_id").distinct().join(stored, "node_id", "left_anti")
-        sizes = {"lookup_count": 2 * rows.count}
-        joined = lookup_join(stored.drop("accounts"), merged, "wcc_entity", **sizes)
-        arrived = newcomers.withColumn("wcc_entity", F.col("node_id")).join(merged, "wcc_entity", "left")
-        changes = joined.unionByName(arrived).selectExpr(
+        rows = materialize(_with_anchors(batch, store.table(_ANCHORS).read_or_empty("identifier string, anchor long")))
+        named = rows.rows.selectExpr("explode(array(node_id, coalesce(anchor, node_id))) AS node_id").distinct()
+        touched = materialize(
+            named.join(stored.join(named, "node_id", "left_semi"), "node_id", "left").selectExpr(
+                "node_id",
+                "coalesce(wcc_entity, node_id) AS wcc_entity",
+                "coalesce(accounts, 1) AS accounts",
+                "accounts IS NULL AS is_new",
+            )
+        )
+        merged = materialize(_merged_entities(rows, touched))
+        renamed = lookup_join(stored.drop("accounts"), merged.rows, "wcc_entity", lookup_count=merged.count)
+        arrived = touched.rows.where("is_new").select("node_id", "wcc_entity").join(merged.rows, "wcc_entity", "left")
+        changes = renamed.unionByName(arrived).selectExpr(
             "node_id", "coalesce(merged_entity, wcc_entity) AS wcc_entity", "coalesce(accounts, 1) AS accounts"
         )
         store.table(SELLER_ENTITIES).upsert(changes, ["node_id"], batch_id)
-        store.table(_ANCHORS).add(accounts.where("is_new").drop("is_new"), batch_id)
+        new_anchors = rows.rows.where("is_new AND node_id = anchor").select("identifier", "anchor")
+        store.table(_ANCHORS).add(new_anchors, batch_id)
 
-    return for_each_batch(sellers.select("node_id", "bank_account"), merge, store, _ANCHORS, every)
+    return for_each_batch(sellers.selectExpr("node_id", "bank_account AS identifier"), merge, store, _ANCHORS, every)
 
 
-def _merged_entities(stars: DataFrame, star_count: int, stored: DataFrame) -> DataFrame:
-    """``(wcc_entity, merged_entity, accounts)`` for each entity that the ``(node_id, anchor)`` links merge."""
-    links = stars.selectExpr("node_id AS src_seller", "anchor AS dst_seller")
-    for end in ("src", "dst"):
-        entities = stored.toDF(f"{end}_seller", end, f"{end}_accounts")
-        links = lookup_join(links, entities, f"{end}_seller", "left", row_count=star_count).withColumns(
-            {end: F.coalesce(end, f"{end}_seller"), f"{end}_accounts": F.coalesce(f"{end}_accounts", F.lit(1))}
-        )
-    bridges = materialize(links.where("src <> dst").select("src", "dst", "src_accounts", "dst_accounts").distinct())
+def _with_anchors(batch: DataFrame, anchors: DataFrame) -> DataFrame:
+    """The distinct rows with their account's ``anchor``. An account that ``is_new`` gets its smallest holder."""
+    firsts = batch.where("identifier IS NOT NULL").groupBy("identifier").agg(F.min("node_id").alias("first_holder"))
+    accounts = firsts.join(anchors.join(firsts, "identifier", "left_semi"), "identifier", "left").selectExpr(
+        "identifier", "coalesce(anchor, first_holder) AS anchor", "anchor IS NULL AS is_new"
+    )
+    return lookup_join(batch.distinct(), accounts, "identifier", "left", sample=batch)
+
+
+def _merged_entities(rows: Materialized, touched: Materialized) -> DataFrame:
+    """``(wcc_entity, merged_entity, accounts)`` for each entity that a link from seller to anchor merges."""
+    stars = rows.rows.where("node_id <> anchor").selectExpr("node_id AS src", "anchor AS dst")
+    entities = touched.rows.selectExpr("node_id AS id", "wcc_entity AS label")
+    bridges = materialize(between_groups(stars, entities, rows.count, touched.count).distinct())
     labels = component_labels(bridges.rows, bridges.count)
-    parts = bridges.rows.selectExpr("stack(2, src, src_accounts, dst, dst_accounts) AS (id, accounts)").distinct()
     wholes = (
-        parts.join(labels.rows, "id")
+        labels.rows.join(touched.rows.selectExpr("wcc_entity AS id", "accounts").distinct(), "id")
         .groupBy("label")
         .agg(F.min("id").alias("merged_entity"), F.sum("accounts").alias("accounts"))
     )

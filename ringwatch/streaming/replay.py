@@ -55,7 +55,8 @@ class Replay:
         append_table(in_period(self._history.table(name), since, before, _arrival_time(name)), self.inbox, name)
 
     def streams(self) -> list[DataFrame]:
-        return [read_stream(self._history.spark, self.inbox, name) for name in self._names]
+        """The tables as streams. A delivery is one batch, since its files are in no order of time."""
+        return [read_stream(self._history.spark, self.inbox, name, bounded=False) for name in self._names]
 
     def catch_up(self, store: Store, *jobs: Callable[..., StreamingQuery]) -> None:
         """Start each ``job(*streams, store)`` from its checkpoint, and stop it when it has read the inbox."""

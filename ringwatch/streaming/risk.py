@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -12,9 +13,8 @@ from ringwatch.functions.clock import instant
 from ringwatch.functions.risk import DEFAULT_POLICY, RiskPolicy
 from ringwatch.operators.history import latest_rows, newer_rows
 from ringwatch.operators.scoring import SELLER_DETAILS, with_directed_risk
-from ringwatch.plans.scores import GRAPH_SCORES, SCORE_SCHEMAS, score_sellers
+from ringwatch.plans.scores import GRAPH_SCORES, no_scores, score_sellers
 from ringwatch.runtime import files
-from ringwatch.runtime.literals import empty_table
 from ringwatch.runtime.scratch import materialize
 from ringwatch.sources.store import Store
 from ringwatch.streaming.sinks import EVERY_MINUTE, for_each_batch
@@ -42,23 +42,25 @@ def start_realtime_risk(
     risk, published = store.table(REALTIME_RISK), store.table_set(GRAPH_SCORES)
     versions = sellers.select(*SELLER_DETAILS, "loaded_at")
 
+    def scored(current: DataFrame, scores: Mapping[str, DataFrame]) -> DataFrame:
+        return score_sellers(current, scores, policy, extra=["loaded_at"]).withColumn("last_refreshed", instant(as_of))
+
     def refresh(batch: DataFrame, batch_id: int) -> None:
         version = published.version()
-        scores = published.read(version) if version else {name: empty_table(spark, ddl) for name, ddl in SCORE_SCHEMAS.items()}
+        scores = published.read(version) if version else no_scores(spark)
         stored = risk.read_or_empty(versions.schema).select(versions.columns)
-
-        def scored(current: DataFrame) -> DataFrame:
-            return score_sellers(current, scores, policy, extra=["loaded_at"]).withColumn("last_refreshed", instant(as_of))
-
         arrived = batch.where("node_id IS NOT NULL")
         if risk.manifest().tags.get("scores_version") != version:
-            risk.replace(scored(latest_rows(arrived.unionByName(stored))), batch_id, scores_version=version)
+            risk.replace(scored(latest_rows(arrived.unionByName(stored)), scores), batch_id, scores_version=version)
         else:
-            risk.upsert(scored(newer_rows(arrived, stored)), ["node_id"], batch_id)
+            changed = materialize(newer_rows(arrived, stored).drop("replaced")).rows
+            their_scores = {name: table.join(changed, "node_id", "left_semi") for name, table in scores.items()}
+            risk.upsert(scored(changed, their_scores), ["node_id"], batch_id)
 
     files.ensure_folder(spark, published.manifest_folder)
     publications = spark.readStream.text(published.manifest_folder).select()
-    return for_each_batch(versions.unionByName(publications, allowMissingColumns=True), refresh, store, REALTIME_RISK, every)
+    events = versions.unionByName(publications, allowMissingColumns=True)
+    return for_each_batch(events, refresh, store, REALTIME_RISK, every)
 
 
 def realtime_risk(store: Store) -> DataFrame:
@@ -74,9 +76,8 @@ def start_risk_counts(
 
     def recount(batch: DataFrame, batch_id: int) -> None:
         changed = materialize(newer_rows(batch, store.table(_SELLER_LEVELS).read_or_empty(levels.schema))).rows
-        moves = changed.selectExpr(
-            "stack(2, city, risk_level, 1L, replaced.city, replaced.risk_level, -1L) AS (city, risk_level, seller_count)"
-        )
+        moves = changed.selectExpr("stack(2, city, risk_level, 1L, replaced.city, replaced.risk_level, -1L)")
+        moves = moves.toDF("city", "risk_level", "seller_count")
         counts = (
             moves.where("city IS NOT NULL")
             .union(store.table(RISK_COUNTS).read_or_empty(moves.schema))

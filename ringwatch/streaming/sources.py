@@ -10,13 +10,13 @@ from ringwatch.sources.schemas import ALERT_LOG, ORDERS, SCHEMAS, SELLERS
 from ringwatch.sources.tables import table_path
 
 
-def read_stream(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Follow the folder of a table under its fixed schema. A backlog is worked off in batches of bounded size."""
+def read_stream(spark: SparkSession, folder: str, name: str, bounded: bool = True) -> DataFrame:
+    """Follow the folder of a table under its fixed schema. If ``bounded``, a backlog is split into several batches."""
     path = table_path(folder, name)
     files.ensure_folder(spark, path)
-    reader = spark.readStream.schema(SCHEMAS[name]).option("maxBytesPerTrigger", BATCH_BYTES.of(spark))
     # By default Spark skips a file that is a week older than the newest one, as a late delivery can be.
-    return reader.option("maxFileAge", "36500d").parquet(path)
+    reader = spark.readStream.schema(SCHEMAS[name]).option("maxFileAge", "36500d")
+    return (reader.option("maxBytesPerTrigger", BATCH_BYTES.of(spark)) if bounded else reader).parquet(path)
 
 
 def sellers_stream(spark: SparkSession, folder: str) -> DataFrame:

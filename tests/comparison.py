@@ -21,12 +21,11 @@ def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     return database
 
 
-def _plain(table: pa.Table) -> pa.Table:
-    """Timestamps in UTC, so that the time zone in which an engine shows them does not matter."""
-    return pa.table(
-        [column.cast(pa.timestamp("us", "UTC")) if pa.types.is_timestamp(column.type) else column for column in table.columns],
-        names=table.column_names,
-    )
+def _in_utc(rows: DataFrame | pa.Table) -> pa.Table:
+    """The time zone in which an engine shows its timestamps must not matter."""
+    table = rows.toArrow() if isinstance(rows, DataFrame) else rows
+    types = [pa.timestamp("us", "UTC") if pa.types.is_timestamp(kind) else kind for kind in table.schema.types]
+    return table.cast(pa.schema(zip(table.column_names, types)))
 
 
 def _sorted_rows(table: pa.Table) -> list[tuple]:
@@ -42,8 +41,8 @@ def _same(found: object, expected: object) -> bool:
 
 
 def assert_same_table(found: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
-    found, expected = [_plain(table.toArrow() if isinstance(table, DataFrame) else table) for table in (found, expected)]
-    assert [(field.name, field.type) for field in found.schema] == [(field.name, field.type) for field in expected.schema]
+    found, expected = _in_utc(found), _in_utc(expected)
+    assert (found.column_names, found.schema.types) == (expected.column_names, expected.schema.types)
     assert found.num_rows == expected.num_rows
     for found_row, expected_row in zip(_sorted_rows(found), _sorted_rows(expected)):
         assert all(map(_same, found_row, expected_row)), f"{found_row} != {expected_row}"

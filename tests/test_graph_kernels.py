@@ -1,0 +1,60 @@
+"""The in-task routines against brute force, on generated graphs."""
+
+import numpy as np
+from hypothesis import given, settings
+from hypothesis import strategies as st
+
+from ringwatch.graph import kernels
+from tests import brute_force
+
+examples = settings(max_examples=150, deadline=None, derandomize=True, database=None)
+nodes = st.integers(-8, 16)
+links = st.sets(st.tuples(nodes, st.integers(1, 12)).map(lambda pair: (pair[0], sum(pair))), min_size=1).map(sorted)
+
+
+def columns(rows):
+    return [np.array(column) for column in zip(*rows)]
+
+
+def find_communities(edges):
+    src, dst = columns(edges)
+    degree = np.vectorize(lambda node: (src == node).sum() + (dst == node).sum())
+    return dict(zip(*kernels.communities(src, dst, np.ones(len(edges)), degree(src), degree(dst), 2.0 * len(edges))))
+
+
+@examples
+@given(links)
+def test_components(edges):
+    assert dict(zip(*kernels.components(*columns(edges)))) == brute_force.components(edges)
+
+
+@examples
+@given(links, st.integers(1, 4))
+def test_core_links(edges, k):
+    src, dst, _ = kernels.core_links(*columns(edges), np.ones(len(edges)), k)
+    assert set(zip(src, dst)) == brute_force.core(edges, k)
+
+
+@examples
+@given(links, st.sets(nodes, max_size=5))
+def test_nearest_sources(memberships, sources):
+    edges = [(member, f"group {group}") for member, group in memberships]
+    members = {member for member, _ in memberships}
+    paths = [
+        (member, steps // 2, source)
+        for source in sources & members
+        for member, steps in brute_force.distances(edges, source).items()
+        if member in members
+    ]
+    expected = {path[0]: path for path in sorted(paths, reverse=True)}
+    found = kernels.nearest_sources(*columns([(*row, row[0] in sources) for row in memberships]))
+    assert sorted(zip(*found)) == sorted(expected.values())
+
+
+@examples
+@given(links)
+def test_communities_stay_in_their_component_and_ignore_row_order(edges):
+    label, component = find_communities(edges), brute_force.components(edges)
+    assert all(component[node] == component[name] for node, name in label.items())
+    assert brute_force.modularity(edges, label) >= brute_force.modularity(edges, component) - 1e-12
+    assert find_communities(edges[::-1]) == label
