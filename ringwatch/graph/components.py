@@ -13,23 +13,26 @@ from ringwatch.runtime.limits import TASK_EDGES
 from ringwatch.runtime.scratch import Materialized, materialize
 
 
-def component_labels(links: DataFrame, link_count: int) -> Materialized:
+def component_labels(links: DataFrame, link_count: int, min_passes: int = 1) -> Materialized:
     """``(id, label)`` for every end of the stored ``links``; the label is some member of the component.
 
     In each pass every node picks the neighbour, or itself, with the lowest hash, and nodes with the same pick
     merge. That shrinks any graph by a constant factor on average, long chains included, and is an aggregation
-    that a hub cannot unbalance. Passes go on until the links that are left fit one task.
+    that a hub cannot unbalance. Passes go on until the links that are left fit one task; a caller that has
+    contracted the graph itself may set ``min_passes`` to 0.
     """
     task_edges = TASK_EDGES.of(links.sparkSession)
     links = links.select("src", "dst")
     merges: list[Materialized] = []
     spent: list[Materialized] = []
-    while not merges or link_count > task_edges:
+    while len(merges) < min_passes or link_count > task_edges:
         merges.append(materialize(_picks(links, seed=len(merges))))
         spent.append(materialize(between_groups(links, merges[-1].rows, link_count, merges[-1].count).distinct()))
         links, link_count = spent[-1].rows, spent[-1].count
 
     above, above_count = solve_partitions(links.coalesce(1), kernels.components, ["id", "label"]), 2 * link_count
+    if not merges:
+        return materialize(above)
     for labels in reversed(merges):
         if above_count:
             spent.append(labels)

@@ -101,7 +101,7 @@ def _merged_entities(rows: Materialized, touched: Materialized) -> DataFrame:
     stars = rows.rows.where("node_id <> anchor").selectExpr("node_id AS src", "anchor AS dst")
     entities = touched.rows.selectExpr("node_id AS id", "wcc_entity AS label")
     bridges = materialize(between_groups(stars, entities, rows.count, touched.count).distinct())
-    labels = component_labels(bridges.rows, bridges.count)
+    labels = component_labels(bridges.rows, bridges.count, min_passes=0)
     wholes = (
         labels.rows.join(touched.rows.selectExpr("wcc_entity AS id", "accounts").distinct(), "id")
         .groupBy("label")
