@@ -6,10 +6,14 @@ work that is left. These routines do that last part. They import nothing from th
 
 from __future__ import annotations
 
-from collections import defaultdict, deque
+from collections import deque
+from itertools import pairwise
 
 import numpy as np
 
+_BATCHES_PER_PASS = 32
+_MAX_PASSES = 30
+
 
 def _renumber(src: np.ndarray, dst: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The sorted node ids, and both ends of every link as positions among them."""
@@ -17,11 +21,16 @@ def _renumber(src: np.ndarray, dst: np.ndarray) -> tuple[np.ndarray, np.ndarray,
     return ids, positions[: len(src)], positions[len(src) :]
 
 
-def _adjacency(tails: np.ndarray, size: int, *columns: np.ndarray) -> tuple[list[int], ...]:
-    """Columns sorted by tail, after the offsets at which each tail's entries begin."""
-    order = np.lexsort((columns[0], tails))
-    starts = np.searchsorted(tails[order], np.arange(size + 1))
-    return starts.tolist(), *[column[order].tolist() for column in columns]
+def _adjacency(tails: np.ndarray, size: int, *columns: np.ndarray) -> list[np.ndarray]:
+    """The offsets at which each tail's entries begin, followed by the columns sorted by tail."""
+    order = np.argsort(tails, kind="stable")
+    return [np.searchsorted(tails[order], np.arange(size + 1)), *[column[order] for column in columns]]
+
+
+def _neighbour_lists(left: np.ndarray, right: np.ndarray, size: int) -> list[list[int]]:
+    starts, heads = _adjacency(np.concatenate([left, right]), size, np.concatenate([right, left]))
+    heads = heads.tolist()
+    return [heads[start:end] for start, end in pairwise(starts.tolist())]
 
 
 def components(src: np.ndarray, dst: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -40,12 +49,11 @@ def components(src: np.ndarray, dst: np.ndarray) -> tuple[np.ndarray, np.ndarray
 def core_links(src: np.ndarray, dst: np.ndarray, weight: np.ndarray, k: int) -> tuple[np.ndarray, ...]:
     """The links that remain once nodes with fewer than ``k`` links have been peeled off, one after another."""
     ids, left, right = _renumber(src, dst)
-    starts, partners = _adjacency(np.concatenate([left, right]), len(ids), np.concatenate([right, left]))
-    degree = np.diff(starts).tolist()
+    partners = _neighbour_lists(left, right, len(ids))
+    degree = [len(others) for others in partners]
     peeled = [node for node, links in enumerate(degree) if links < k]
     while peeled:
-        node = peeled.pop()
-        for partner in partners[starts[node] : starts[node + 1]]:
+        for partner in partners[peeled.pop()]:
             degree[partner] -= 1
             if degree[partner] == k - 1:
                 peeled.append(partner)
@@ -58,15 +66,14 @@ def nearest_sources(member: np.ndarray, group: np.ndarray, is_source: np.ndarray
     """Each reachable member, its distance in shared groups to a source, and the smallest source that near."""
     ids, members = np.unique(member, return_inverse=True)
     groups = np.unique(group, return_inverse=True)[1] + len(ids)
-    size = groups.max() + 1
-    starts, neighbours = _adjacency(np.concatenate([members, groups]), size, np.concatenate([groups, members]))
+    neighbours = _neighbour_lists(members, groups, groups.max() + 1)
     # Starting in id order keeps every layer of the search ordered by source, so the smallest one arrives first.
     queue = deque(np.unique(members[is_source]).tolist())
     reached = {node: (0, node) for node in queue}
     while queue:
         node = queue.popleft()
         steps, source = reached[node]
-        for neighbour in neighbours[starts[node] : starts[node + 1]]:
+        for neighbour in neighbours[node]:
             if neighbour not in reached:
                 reached[neighbour] = (steps + 1, source)
                 queue.append(neighbour)
@@ -103,27 +110,34 @@ def _merge_levels(
     return _settle(adjacency, degree, coarse[label], volume)
 
 
-def _settle(adjacency: tuple[list, ...], degrees: np.ndarray, labels: np.ndarray, volume: float) -> np.ndarray:
-    """Move one node at a time to its best community, revisiting only the neighbours of nodes that moved."""
+def _settle(adjacency: list[np.ndarray], degree: np.ndarray, label: np.ndarray, volume: float) -> np.ndarray:
+    """Move nodes to their best communities, a few at a time, revisiting only the neighbours of those that moved."""
     starts, heads, weights = adjacency
-    total = np.bincount(labels, degrees).tolist()
-    label, degree = labels.tolist(), degrees.tolist()
-    queue = deque(np.argsort(degrees, kind="stable").tolist())
-    waiting = [True] * len(label)
-    while queue:
-        node = queue.popleft()
-        waiting[node] = False
-        span = slice(starts[node], starts[node + 1])
-        own = label[node]
-        pull = defaultdict(float, {own: 0.0})
-        for head, weight in zip(heads[span], weights[span]):
-            pull[label[head]] += weight
-        total[own] -= degree[node]
-        label[node] = best = max(pull, key=lambda option: pull[option] * volume - degree[node] * total[option])
-        total[best] += degree[node]
-        if best != own:
-            for head in heads[span]:
-                if not waiting[head] and label[head] != best:
-                    waiting[head] = True
-                    queue.append(head)
-    return np.array(label)
+    size = len(degree)
+    total = np.bincount(label, degree, size)
+    waiting = np.ones(size, bool)
+    shuffle = np.random.default_rng(0).permutation
+    for _ in range(_MAX_PASSES):
+        due = shuffle(np.flatnonzero(waiting))
+        for first in range(min(len(due), _BATCHES_PER_PASS)):
+            nodes = due[first::_BATCHES_PER_PASS]
+            waiting[nodes] = False
+            counts = starts[nodes + 1] - starts[nodes]
+            entries = np.repeat(starts[nodes + 1] - np.cumsum(counts), counts) + np.arange(counts.sum())
+            tails, neighbours = np.repeat(nodes, counts), heads[entries]
+
+            offers = np.concatenate([tails * size + label[neighbours], nodes * size + label[nodes]])
+            choices, choice = np.unique(offers, return_inverse=True)
+            node, option = np.divmod(choices, size)
+            stays = option == label[node]
+            pull = np.bincount(choice[: len(entries)], weights[entries], len(choices))
+            score = pull * volume - degree[node] * (total[option] - stays * degree[node])
+            _, begins, owner = np.unique(node, return_index=True, return_inverse=True)
+            better = (score == np.maximum.reduceat(score, begins)[owner]) & (score > score[stays][owner])
+            movers, best = np.unique(node[better], return_index=True)
+
+            np.subtract.at(total, label[movers], degree[movers])
+            label[movers] = option[better][best]
+            np.add.at(total, label[movers], degree[movers])
+            waiting[neighbours[np.isin(tails, movers) & (label[neighbours] != label[tails])]] = True
+    return label

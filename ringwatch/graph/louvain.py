@@ -37,8 +37,8 @@ _UNITS = 2.0**60
 def louvain(graph: Graph, tolerance: float = 0.01, max_levels: int = 20, max_sweeps: int = 16) -> DataFrame:
     """The vertices with their ``community``, numbered from 0 in the order of the communities' first members.
 
-    Direction is ignored, and a node without links stays alone. A level is settled once all the moves that are
-    still open would add less than ``tolerance`` times its modularity.
+    Direction is ignored, and a node without links stays alone. A level is settled once the moves that a sweep
+    finds would add less than ``tolerance`` times its modularity.
     """
     search = _Search(graph, tolerance, max_levels, max_sweeps)
     members = materialize(graph.with_values(search.labels()).withColumn("label", F.coalesce("label", "id")))
@@ -59,7 +59,10 @@ def consecutive_ids(
 
 @dataclass(frozen=True)
 class _Level:
-    """One graph of the hierarchy: ``nodes(id, degree, side)`` and ``links(src, dst, weight)`` without loops."""
+    """One graph of the hierarchy: ``nodes(id, degree)`` and ``links(src, dst, weight)`` without loops.
+
+    The nodes of a bipartite level also have a ``side``, 0 for sources and 1 for targets.
+    """
 
     depth: int
     nodes: DataFrame
@@ -130,7 +133,7 @@ class _Search:
 
     def _partition(self, level: _Level) -> DataFrame:
         """The nodes of a level with their final ``label``."""
-        state = level.nodes.withColumn("label", F.col("id"))
+        state = level.nodes.selectExpr("id", "degree", "id AS label")
         if level.bipartite:
             state = self._join_best_target(level)
         else:
@@ -146,15 +149,15 @@ class _Search:
             return self._refine(level, state)
         merged = self._merge_communities(level, state).toDF("label", "merged")
         state = lookup_join(state, merged, "label", "left", lookup_count=level.node_count, row_count=level.node_count)
-        state = state.selectExpr("id", "degree", "side", "coalesce(merged, label) AS label")
+        state = state.selectExpr("id", "degree", "coalesce(merged, label) AS label")
         return self._refine(level, self._keep(state).rows)
 
     def _join_best_target(self, level: _Level) -> DataFrame:
         """The first sweep of a bipartite graph. All nodes are still alone, so each link is an option of its own."""
         options = join_both_ends(level.links, level.nodes.select("id", "degree"), level.link_count, level.node_count)
         loss = f"src_degree / {self._volume!r}D * dst_degree - weight"
-        sources = options.groupBy("src", "src_degree").agg(F.lit(0), F.expr(f"min(struct({loss} AS loss, dst)).dst"))
-        return self._keep(level.nodes.where("side = 1").withColumn("label", F.col("id")).union(sources)).rows
+        sources = options.groupBy("src", "src_degree").agg(F.expr(f"min(struct({loss} AS loss, dst)).dst"))
+        return self._keep(level.nodes.where("side = 1").selectExpr("id", "degree", "id AS label").union(sources)).rows
 
     def _merge_communities(self, level: _Level, state: DataFrame) -> DataFrame:
         """Partition the graph that has one node per community of ``state``; returns ``(id, label)``."""
@@ -165,7 +168,7 @@ class _Search:
             remainder = join_both_ends(links.rows, nodes, links.count, level.node_count)
             remainder = remainder.select("src", "dst", "weight", "src_degree", "dst_degree").repartition(1)
             return solve_partitions(remainder, partial(kernels.communities, volume=self._volume), ["id", "label"])
-        nodes = self._keep(nodes.withColumn("side", F.lit(0)))
+        nodes = self._keep(nodes)
         coarser = _Level(
             depth=level.depth + 1,
             nodes=nodes.rows,
@@ -193,37 +196,30 @@ class _Search:
         return best_state
 
     def _sweep(self, level: _Level, state: DataFrame, turn: int, thinning: int = 1) -> _Sweep:
-        """Score every node's own and neighbouring communities, and move the nodes whose turn it is."""
-        sizes = {"lookup_count": level.node_count, "row_count": max(level.link_count, level.node_count)}
-        totals = state.groupBy("label").agg(F.expr("sum(degree) AS total"))
-        members = lookup_join(state, totals, "label", **sizes).selectExpr("id AS dst", "label AS option", "total")
-        edges = both_ways(level.links).withColumnRenamed("src", "id")
-        # A weightless link to itself makes staying an option for every node.
-        offers = edges.union(state.selectExpr("id", "id", "0"))
-        options = (
-            lookup_join(offers, members, "dst", **sizes)
-            .groupBy("id", "option", "total")
-            .agg(F.expr("sum(weight) AS pull"))
-        )
-        options = lookup_join(options, state, "id", sample=edges, **sizes)
-
-        volume = f"{self._volume!r}D"
-        one_in = thinning if level.bipartite else 2 * thinning
-        moves = f"pmod(xxhash64(id, {level.depth}, {turn}), {one_in}) = 0"
+        """Score each node's own and neighbouring communities, and move the nodes whose turn it is."""
         if level.bipartite:
-            moves += f" AND side = {turn % 2}"
+            edges = level.links.select(*(["dst", "src"] if turn % 2 else ["src", "dst"]), "weight")
+            ends_per_edge, one_in = 2, thinning
+        else:
+            edges, ends_per_edge, one_in = both_ways(level.links), 1, 2 * thinning
+        volume = f"{self._volume!r}D"
         score = f"pull - degree / {volume} * (total - if(option = label, degree, 0))"
-        chosen = options.groupBy("id", "degree", "side", "label").agg(
-            F.expr(f"min(struct(-({score}) AS loss, option <> label AS leaves, option)) AS best"),
-            F.expr(f"max(if(option = label, {score}, NULL)) AS own_score"),
+        share = f"({ends_per_edge} * pull - degree / {volume} * total) / {volume}"
+        chosen = (
+            self._options(level, state, edges.toDF("id", "neighbour", "weight"))
+            .groupBy("id", "degree", "label")
+            .agg(
+                F.expr(f"min(struct(-({score}) AS loss, option <> label AS leaves, option)) AS best"),
+                F.expr(f"max(if(option = label, {score}, NULL)) AS own_score"),
+                F.expr(f"max(if(option = label, {share}, NULL)) AS modularity"),
+            )
         )
         swept = self._keep(
             chosen.selectExpr(
                 "id",
                 "degree",
-                "side",
-                f"if({moves}, best.option, label) AS label",
-                f"(own_score - degree / {volume} * degree) / {volume} AS modularity",
+                f"if(pmod(xxhash64(id, {level.depth}, {turn}), {one_in}) = 0, best.option, label) AS label",
+                "modularity",
                 f"2 * (-best.loss - own_score) / {volume} AS open_gain",
             ),
             modularity=F.sum((F.col("modularity") * _UNITS).cast("long")),
@@ -231,7 +227,18 @@ class _Search:
         )
         inside_nodes = 1 - 2 * level.link_weight / self._volume
         return _Sweep(
-            swept.rows.select("id", "degree", "side", "label"),
+            swept.rows.select("id", "degree", "label"),
             inside_nodes + swept.metrics["modularity"] / _UNITS,
             swept.metrics["open_gain"] / _UNITS,
         )
+
+    @staticmethod
+    def _options(level: _Level, state: DataFrame, edges: DataFrame) -> DataFrame:
+        """Each node's state with every ``option`` open to it, its ``pull`` there and that community's ``total``."""
+        sizes = {"lookup_count": level.node_count, "row_count": max(level.link_count, level.node_count)}
+        totals = state.groupBy("label").agg(F.expr("sum(degree) AS total"))
+        members = lookup_join(state, totals, "label", **sizes).selectExpr("id AS neighbour", "label AS option", "total")
+        # A weightless link to itself makes staying an option for every node.
+        offers = lookup_join(edges.union(state.selectExpr("id", "id", "0")), members, "neighbour", **sizes)
+        options = offers.groupBy("id", "option", "total").agg(F.expr("sum(weight) AS pull"))
+        return lookup_join(options, state, "id", sample=edges, **sizes)

@@ -17,7 +17,7 @@ from ringwatch.runtime.scratch import materialize
 
 INTERCEPT = "intercept"
 
-_AUC_DECIMALS = 5
+_AUC_DECIMALS = 4
 
 
 @dataclass(frozen=True)
@@ -81,7 +81,7 @@ def fit_logistic(
 def evaluate(scored: DataFrame, probability: str, label: str) -> DataFrame:
     """One row on the rows labelled 0 or 1: ``positives``, ``negatives``, ``mean_probability`` and ``roc_auc``.
 
-    Probabilities are counted in 100,001 bins, so the running sum spans the bins and not the rows.
+    Probabilities are counted in 10,001 bins, so the running sum spans the bins and not the rows.
     """
     bins = (
         scored.where(F.col(label).isin(0, 1))

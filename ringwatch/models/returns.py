@@ -28,8 +28,8 @@ class ReturnHistory:
 
     def __init__(self, sellers: DataFrame, orders: DataFrame, cutoff: datetime) -> None:
         is_training = (F.col("ordered_at") < instant(cutoff)) & F.col("return_claimed").isin(0, 1)
-        self._training = orders.where(is_training)
-        self._others = orders.where(~F.coalesce(is_training, F.lit(False)))
+        self._training = orders.where(is_training).drop("order_id", "target_node_id", "loaded_at")
+        self._others = orders.where(~F.coalesce(is_training, F.lit(False))).drop("loaded_at")
         past = self._training.groupBy("source_node_id").agg(
             F.count("*").alias("past_orders"), F.sum("return_claimed").alias("past_claims")
         )

@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ringwatch.operators.skew import find_hot_keys
+from ringwatch.operators.skew import find_hot_keys, spread_by
 from ringwatch.runtime.scratch import materialize
 
 Order = Sequence[Column | str]
@@ -86,7 +86,8 @@ def with_previous(
     last_value = F.max_by(value, F.when(F.col(value).isNotNull(), F.col("_position")))
     summary = sliced.groupBy(*keys, "_slice").agg(last_value.alias("_last"))
     carried = F.last("_last", ignorenulls=True).over(_earlier_slices(keys))
-    filled = _with_summary(sliced.withColumn(name, previous(*keys, "_slice")), summary, keys, carried)
+    within_slice = spread_by(sliced, *keys, "_slice").withColumn(name, previous(*keys, "_slice"))
+    filled = _with_summary(within_slice, summary, keys, carried)
     filled = filled.select(*rows.columns, F.coalesce(name, "_earlier").alias(name))
     return ordinary.withColumn(name, previous(*keys)).unionByName(filled)
 

@@ -7,7 +7,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, DateType, DoubleType, IntegralType, TimestampType
+from pyspark.sql.types import BooleanType, DateType, DoubleType, IntegralType, StringType, TimestampType
 
 from ringwatch.runtime.limits import BROADCAST_BYTES, HOT_KEY_ROWS, TILE_ROWS
 from ringwatch.runtime.scratch import materialize
@@ -18,6 +18,7 @@ SHARD = "_shard"
 _MAX_HOT_KEYS = 10_000
 _SAMPLED_ROWS_PER_SHARD = 100
 _FIXED_WIDTH = (IntegralType, DoubleType, BooleanType, DateType, TimestampType)
+_EXACT = (IntegralType, StringType, TimestampType)
 
 
 @dataclass(frozen=True)
@@ -35,10 +36,11 @@ class HotKeys:
     def spread(self, rows: DataFrame) -> DataFrame:
         """Add a shard number that deals out the rows of each hot key.
 
-        It follows the input partition. Unlike a hash of the row that also separates identical rows, and unlike
-        a random number it is the same when a lost task runs again.
+        It is a hash of the row and its input partition, which also separates identical rows. It must be the same
+        when a lost task runs again, so it uses no random number and no floating-point column.
         """
-        shard = F.pmod(F.spark_partition_id(), F.coalesce("_shards", F.lit(1)))
+        stable = [field.name for field in rows.schema if isinstance(field.dataType, _EXACT)]
+        shard = F.pmod(F.hash(F.spark_partition_id(), *stable), F.coalesce("_shards", F.lit(1)))
         return self._with_shard_count(rows).withColumn(SHARD, shard).drop("_shards")
 
     def replicate(self, lookup: DataFrame) -> DataFrame:
@@ -109,6 +111,11 @@ def lookup_join(
     return hot.spread(rows).join(hot.replicate(lookup), [*keys, SHARD], how).drop(SHARD)
 
 
+def spread_by(rows: DataFrame, *keys: str) -> DataFrame:
+    """Hash rows into all shuffle partitions. Adaptive execution would merge those that are small but hard work."""
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+
+
 def tiled_join(left: DataFrame, right: DataFrame, key: str, condition: Column | None = None) -> DataFrame:
     """A many-to-many inner join on ``key``, filtered by ``condition``; other column names must differ.
 
@@ -116,8 +123,7 @@ def tiled_join(left: DataFrame, right: DataFrame, key: str, condition: Column |
     can balance. So each side of a large key is cut into blocks, and every pairing of a left with a right block
     is a join key of its own. Both inputs are read twice, so they should be cheap to scan.
     """
-    spark = left.sparkSession
-    tile_rows = TILE_ROWS.of(spark)
+    tile_rows = TILE_ROWS.of(left.sparkSession)
     sides = left.select(key, F.lit(True).alias("_left")).unionByName(right.select(key, F.lit(False).alias("_left")))
     large = materialize(
         sides.groupBy(key)
@@ -140,7 +146,5 @@ def tiled_join(left: DataFrame, right: DataFrame, key: str, condition: Column |
     if large.count:
         left, right = tiled(left, "_rows", "_columns"), tiled(right, "_columns", "_rows")
         tile += ["_rows", "_columns"]
-    # A fixed partition count stops adaptive execution from merging partitions that are small only before the join.
-    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    matches = left.repartition(partitions, *tile).join(right.repartition(partitions, *tile), tile)
+    matches = spread_by(left, *tile).join(spread_by(right, *tile), tile)
     return (matches if condition is None else matches.where(condition)).drop("_rows", "_columns")
