@@ -12,6 +12,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from ringwatch.functions.risk import DEFAULT_POLICY, RiskPolicy
+from ringwatch.graph.marketplace import order_graph
 from ringwatch.graph.projection import NATURAL, UNDIRECTED
 from ringwatch.operators.reports import risk_distribution
 from ringwatch.plans import alerting, dashboards, graph_tables, loading, scores, training
@@ -88,7 +89,8 @@ def export_graphs(store: Store, args: argparse.Namespace) -> DataFrame:
 
 def refresh(store: Store, args: argparse.Namespace) -> DataFrame:
     """Publish a new version of the PageRank, community and entity tables (every 15 minutes)."""
-    return table_row_counts(scores.refresh_graph_scores(partial(_tables, store, args), store, args.orientation))
+    project = partial(order_graph, orientation=args.orientation)
+    return table_row_counts(scores.refresh_graph_scores(partial(_tables, store, args), store, project))
 
 
 def score(store: Store, args: argparse.Namespace) -> DataFrame:

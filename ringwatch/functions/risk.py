@@ -8,6 +8,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 HIGH, MEDIUM, LOW = "HIGH", "MEDIUM", "LOW"
+LEVELS = (HIGH, MEDIUM, LOW)
 
 
 @dataclass(frozen=True)

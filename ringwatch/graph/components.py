@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ringwatch.graph import kernels
 from ringwatch.graph.links import between_groups, both_ways, solve_partitions
 from ringwatch.graph.projection import Graph
-from ringwatch.operators.skew import lookup_join
+from ringwatch.operators.skew import lookup_join, with_group_totals
 from ringwatch.runtime.limits import TASK_EDGES
 from ringwatch.runtime.scratch import Materialized, materialize
 
@@ -59,9 +59,6 @@ def wcc(graph: Graph) -> DataFrame:
     """
     labels = component_labels(graph.links, graph.link_count)
     members = graph.with_values(labels.rows).withColumn("label", F.coalesce("label", "id"))
-    summary = members.groupBy("label").agg(
-        F.min(F.when(F.col("node_type") == graph.node_types[0], F.col("node_id"))).alias("component"),
-        *[F.count_if(F.col("node_type") == kind).alias(f"{kind}_count") for kind in graph.node_types],
-    )
-    sizes = {"lookup_count": graph.vertex_count, "row_count": labels.count}
-    return lookup_join(members, summary, "label", sample=labels.rows, **sizes).drop("label")
+    name = F.min(F.when(F.col("node_type") == graph.node_types[0], F.col("node_id"))).alias("component")
+    counts = [F.count_if(F.col("node_type") == kind).alias(f"{kind}_count") for kind in graph.node_types]
+    return with_group_totals(members, "label", name, *counts, row_count=graph.vertex_count).drop("label")

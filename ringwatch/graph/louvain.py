@@ -23,7 +23,7 @@ from ringwatch.graph import kernels
 from ringwatch.graph.links import between_groups, both_ways, join_both_ends, solve_partitions
 from ringwatch.graph.projection import Graph
 from ringwatch.operators.ordering import Order, with_row_number
-from ringwatch.operators.skew import lookup_join
+from ringwatch.operators.skew import lookup_join, with_group_totals
 from ringwatch.runtime.limits import TASK_EDGES
 from ringwatch.runtime.scratch import Materialized, materialize
 
@@ -236,8 +236,8 @@ class _Search:
     def _options(level: _Level, state: DataFrame, edges: DataFrame) -> DataFrame:
         """Each node's state with every ``option`` open to it, its ``pull`` there and that community's ``total``."""
         sizes = {"lookup_count": level.node_count, "row_count": max(level.link_count, level.node_count)}
-        totals = state.groupBy("label").agg(F.expr("sum(degree) AS total"))
-        members = lookup_join(state, totals, "label", **sizes).selectExpr("id AS neighbour", "label AS option", "total")
+        members = with_group_totals(state, "label", F.expr("sum(degree) AS total"), row_count=level.node_count)
+        members = members.selectExpr("id AS neighbour", "label AS option", "total")
         # A weightless link to itself makes staying an option for every node.
         offers = lookup_join(edges.union(state.selectExpr("id", "id", "0")), members, "neighbour", **sizes)
         options = offers.groupBy("id", "option", "total").agg(F.expr("sum(weight) AS pull"))

@@ -52,6 +52,12 @@ def order_graph(
     return project_graph(nodes, {"orders": orders})
 
 
+def flow_graph(tables: Marketplace, flows: DataFrame) -> Graph:
+    """The directed ``order_graph``, from flows that already hold each pair's ``order_count``. No order is read."""
+    nodes = {SELLER: _nodes(tables.sellers), WAREHOUSE: _nodes(tables.warehouses)}
+    return project_graph(nodes, {"orders": Relationship(flows, SELLER, WAREHOUSE, weight="order_count")})
+
+
 def logistics_graph(tables: Marketplace) -> Graph:
     """Warehouses joined by transport legs."""
     legs = Relationship(tables.logistics, WAREHOUSE, WAREHOUSE)

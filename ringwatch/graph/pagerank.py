@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from ringwatch.graph.links import both_ways, join_both_ends
 from ringwatch.graph.projection import UNDIRECTED, Graph
-from ringwatch.operators.skew import SHARD, find_hot_keys, lookup_join
+from ringwatch.operators.skew import SHARD, find_hot_keys, lookup_join, with_group_totals
 from ringwatch.runtime.scratch import Checkpoints, materialize
 
 DAMPING = 0.85
@@ -68,10 +68,9 @@ def _placed(edges: DataFrame, edge_count: int) -> Iterator[Callable[[DataFrame],
 def _update_all(graph: Graph, ranks: DataFrame, damping: float, iterations: int) -> DataFrame:
     """Any graph. A loop with no share brings each node its base value, so an update is one join and one sum."""
     edges, edge_count = graph.edges.select("src", "dst", "weight"), 2 * graph.link_count
-    sizes = {"lookup_count": graph.vertex_count, "row_count": edge_count, "sample": edges}
-    strength = edges.groupBy("src").agg(F.sum("weight").alias("strength"))
+    strength = F.sum("weight").alias("strength")
     transitions = (
-        lookup_join(edges, strength, "src", **sizes)
+        with_group_totals(edges, "src", strength, row_count=edge_count, group_count=graph.vertex_count)
         .selectExpr("src", "dst", f"{damping!r}D * (weight / strength) AS share", "0D AS base")
         .union(ranks.selectExpr("src", "src", "0D", "pagerank"))
     )
@@ -81,7 +80,7 @@ def _update_all(graph: Graph, ranks: DataFrame, damping: float, iterations: int)
 
     if graph.is_single_hop:
         # No node both receives and sends, so the first update already reaches the fixed point.
-        return receive(lookup_join(transitions, ranks, "src", **sizes))
+        return receive(lookup_join(transitions, ranks, "src", lookup_count=graph.vertex_count, sample=edges))
     stored, checkpoints = materialize(transitions), Checkpoints()
     with _placed(stored.rows, stored.count) as send:
         for done in range(1, iterations + 1):

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ringwatch.models.features import ORDER_MEANS, PRIOR_ORDERS
+from ringwatch.models.scaling import moments, standardised
 from ringwatch.operators.ordering import with_row_number
 from ringwatch.runtime.scratch import materialize
 
@@ -43,19 +44,11 @@ def seller_anomaly_scores(features: DataFrame) -> DataFrame:
     signals = _signals(sellers.metrics)
     measured = materialize(
         sellers.rows.select("node_id", "order_count", *[value.alias(name) for name, value in signals.items()]),
-        **{f"mean_{name}": F.avg(name) for name in signals},
-        **{f"spread_{name}": F.stddev_pop(name) for name in signals},
+        **moments(signals),
     )
     sellers.release()
-    seen = measured.metrics
-    deviations = measured.rows.withColumns(
-        {
-            name: F.greatest((F.col(name) - seen[f"mean_{name}"]) / seen[f"spread_{name}"], F.lit(0.0))
-            if (seen[f"spread_{name}"] or 0) > 1e-9
-            else F.lit(0.0)
-            for name in signals
-        }
-    )
+    above_mean = {name: F.greatest(standardised(measured, name), F.lit(0.0)) for name in signals}
+    deviations = measured.rows.withColumns(above_mean)
     length = F.sqrt(sum((_SOFT_LIMIT * F.asinh(F.col(name) / _SOFT_LIMIT)) ** 2 for name in signals))
     main = F.greatest(*[F.struct(F.round(name, 6).alias("deviation"), F.lit(name).alias("signal")) for name in signals])
     scored = deviations.withColumn("main", main).select(

@@ -9,9 +9,9 @@ from ringwatch.functions.aggregates import is_set
 from ringwatch.graph.marketplace import warehouse_vertices
 from ringwatch.operators.history import latest_rows
 from ringwatch.operators.identity import identifier_holdings, ring_members
-from ringwatch.operators.skew import lookup_join
+from ringwatch.operators.skew import lookup_join, with_group_totals
 from ringwatch.runtime.parallel import in_parallel
-from ringwatch.runtime.scratch import materialize
+from ringwatch.runtime.scratch import Materialized, materialize
 from ringwatch.sources.tables import Marketplace
 
 # How many average orders are mixed into a seller's own, so that one return in one order is not a rate of 100%.
@@ -50,22 +50,14 @@ def seller_features(tables: Marketplace) -> DataFrame:
             "node_id", is_set("fraud_flag").alias("flagged"), declared_rate().alias("declared_rate"), "reg_days_ago"
         )
     )
-    entities, company = in_parallel(
+    entities, trade = in_parallel(
         tables.spark,
         lambda: _entity_features(tables.sellers, current.rows),
-        lambda: _network_features(tables, current.rows, current.count),
-    )
-    behaviour = tables.orders.groupBy(F.col("source_node_id").alias("node_id")).agg(
-        F.count("*").alias("order_count"),
-        F.avg(is_set("return_claimed").cast("int")).alias("return_share"),
-        F.avg(is_set("route_deviation").cast("int")).alias("deviation_share"),
-        F.avg(log_value()).alias("log_value"),
-        F.avg(delay()).alias("delay"),
+        lambda: _trade_features(_routes(tables, current)),
     )
     return (
-        current.rows.join(behaviour, "node_id", "left")
+        current.rows.join(trade, "node_id", "left")
         .join(entities, "node_id", "left")
-        .join(company, "node_id", "left")
         .fillna({"order_count": 0, "accounts": 1, "flagged_partners": 0, "warehouse_count": 0})
     )
 
@@ -73,29 +65,42 @@ def seller_features(tables: Marketplace) -> DataFrame:
 def _entity_features(sellers: DataFrame, current: DataFrame) -> DataFrame:
     rings = ring_members(identifier_holdings(sellers))
     members = materialize(rings.join(current.select("node_id", "flagged"), "node_id"))
-    flags = members.rows.groupBy("wcc_entity").agg(F.count_if("flagged").alias("flags"))
-    counted = lookup_join(members.rows, flags, "wcc_entity", lookup_count=members.count, row_count=members.count)
+    flags = F.count_if("flagged").alias("flags")
+    counted = with_group_totals(members.rows, "wcc_entity", flags, row_count=members.count)
     return counted.selectExpr("node_id", "accounts", "flags - int(flagged) AS flagged_partners")
 
 
-def _network_features(tables: Marketplace, current: DataFrame, seller_count: int) -> DataFrame:
-    orders = tables.orders.selectExpr("source_node_id AS node_id", "target_node_id AS warehouse")
-    routes = orders.groupBy("node_id", "warehouse").agg(F.count("*").alias("orders"))
-    flags = current.select("node_id", "flagged")
-    routes = lookup_join(routes, flags, "node_id", lookup_count=seller_count, sample=orders)
-    routes = lookup_join(routes, warehouse_vertices(tables.warehouses).toDF("warehouse"), "warehouse", sample=orders)
-    routes = materialize(routes.withColumn("flagged_orders", F.expr("if(flagged, orders, 0)")).drop("flagged"))
-    traffic = routes.rows.groupBy("warehouse").agg(
-        F.sum("orders").alias("all_orders"), F.sum("flagged_orders").alias("all_flagged")
+def _routes(tables: Marketplace, current: Materialized) -> Materialized:
+    """The only pass over the orders: sums and counts per known seller and warehouse, null if that is unknown."""
+    measures = [is_set("return_claimed").cast("int"), is_set("route_deviation").cast("int"), log_value(), delay()]
+    orders = tables.orders.withColumnRenamed("source_node_id", "node_id")
+    routes = orders.groupBy("node_id", "target_node_id").agg(
+        F.count("*").alias("orders"),
+        *[F.sum(value).alias(f"sum_{name}") for name, value in zip(ORDER_MEANS, measures)],
+        *[F.count(value).alias(f"count_{name}") for name, value in zip(ORDER_MEANS, measures)],
     )
-    return (
-        lookup_join(routes.rows, traffic, "warehouse", lookup_count=routes.count, row_count=routes.count)
+    flags = current.rows.select("node_id", "flagged")
+    known = warehouse_vertices(tables.warehouses).selectExpr("node_id AS target_node_id", "node_id AS warehouse")
+    routes = lookup_join(routes, flags, "node_id", lookup_count=current.count, sample=orders)
+    routes = lookup_join(routes, known, "target_node_id", "left", sample=orders)
+    return materialize(routes.withColumn("flagged_orders", F.expr("if(flagged, orders, 0)")))
+
+
+def _trade_features(routes: Materialized) -> DataFrame:
+    behaviour = routes.rows.groupBy("node_id").agg(
+        F.sum("orders").alias("order_count"),
+        *[F.expr(f"try_divide(sum(sum_{name}), sum(count_{name}))").alias(name) for name in ORDER_MEANS],
+    )
+    known = routes.rows.where("warehouse IS NOT NULL").select("node_id", "warehouse", "orders", "flagged_orders")
+    traffic = [F.sum("orders").alias("all_orders"), F.sum("flagged_orders").alias("all_flagged")]
+    per_route = {
+        "flagged_traffic": "(all_flagged - flagged_orders) / (all_orders - orders + 1)",
+        "warehouse_dominance": "orders / all_orders",
+    }
+    means = [F.expr(f"sum(orders * ({share})) / sum(orders)").alias(name) for name, share in per_route.items()]
+    company = (
+        with_group_totals(known, "warehouse", *traffic, row_count=routes.count)
         .groupBy("node_id")
-        .agg(
-            F.count("*").alias("warehouse_count"),
-            F.expr(
-                "sum(orders * ((all_flagged - flagged_orders) / (all_orders - orders + 1))) / sum(orders)"
-            ).alias("flagged_traffic"),
-            F.expr("sum(orders * (orders / all_orders)) / sum(orders)").alias("warehouse_dominance"),
-        )
+        .agg(F.count("*").alias("warehouse_count"), *means)
     )
+    return behaviour.join(company, "node_id", "left")

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ringwatch.functions.aggregates import sum_or_zero
+from ringwatch.models.scaling import centred, mean_of, moments
 from ringwatch.runtime.literals import local_table
 from ringwatch.runtime.scratch import materialize
 
@@ -31,7 +32,10 @@ class LogisticModel:
 
     def probability(self) -> Column:
         """Never null. Nine decimals hide the order in which the cluster happened to add things up."""
-        terms = [_centred(name, self.means[name]) * weight for name, weight in sorted(self.weights.items())]
+        terms = [
+            weight * F.coalesce(F.col(name).cast("double") - self.means[name], F.lit(0.0))
+            for name, weight in sorted(self.weights.items())
+        ]
         return F.round(1 / (1 + F.exp(-sum(terms, F.lit(self.intercept)))), 9)
 
     def as_table(self, spark: SparkSession) -> DataFrame:
@@ -47,10 +51,6 @@ class LogisticModel:
         return cls(intercept.weight, weights, {name: row.mean for name, row in terms.items()}, intercept.example_count)
 
 
-def _centred(name: str, mean: float) -> Column:
-    return F.coalesce(F.col(name).cast("double") - mean, F.lit(0.0))
-
-
 def fit_logistic(
     examples: DataFrame, inputs: Sequence[str], label: str, penalty: float = 3.0, standardise: bool = True
 ) -> LogisticModel:
@@ -62,14 +62,14 @@ def fit_logistic(
     stored = materialize(
         examples.select(*[F.col(name).cast("double") for name in (*inputs, label)]),
         positives=sum_or_zero(label),
-        **{f"mean_{name}": F.coalesce(F.avg(name), F.lit(0.0)) for name in inputs},
+        **moments(inputs),
     )
     try:
         count, positives = stored.count, stored.metrics["positives"]
         if not 0 < positives < count:
             return LogisticModel(math.log((positives + 0.5) / (count - positives + 0.5)), {}, {}, count)
-        means = {name: stored.metrics[f"mean_{name}"] for name in inputs}
-        features = array_to_vector(F.array(*[_centred(name, means[name]) for name in inputs]))
+        means = {name: mean_of(stored, name) for name in inputs}
+        features = array_to_vector(F.array(*[centred(stored, name) for name in inputs]))
         # MLlib averages the loss over the examples, so the penalty is divided likewise.
         solver = LogisticRegression(labelCol=label, regParam=penalty / count, standardization=standardise)
         fitted = solver.fit(stored.rows.select(label, features.alias("features")))

@@ -11,10 +11,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ringwatch.functions.aggregates import is_set
+from ringwatch.models.scaling import moments, standardised
 from ringwatch.runtime.parallel import in_parallel
 from ringwatch.runtime.scratch import materialize
 
-_AXES = ("log1p(order_count)", "log1p(warehouse_count)", "return_share", "deviation_share")
+_AXES = {
+    "volume": "log1p(order_count)",
+    "reach": "log1p(warehouse_count)",
+    "returns": "return_share",
+    "deviations": "deviation_share",
+}
 
 Point = tuple[float, ...]
 
@@ -32,19 +38,9 @@ def seller_segments(sellers: DataFrame, orders: DataFrame, k: int = 6, restarts:
         (F.count_if(is_set("return_claimed")) / F.count("*")).alias("return_share"),
         (F.count_if(is_set("route_deviation")) / F.count("*")).alias("deviation_share"),
     )
-    profiles = materialize(
-        behaviour.join(sellers.select("node_id").distinct(), "node_id"),
-        **{f"mean_{at}": F.expr(f"avg({axis})") for at, axis in enumerate(_AXES)},
-        **{f"spread_{at}": F.expr(f"stddev_pop({axis})") for at, axis in enumerate(_AXES)},
-    )
-    seen = profiles.metrics
-    point = F.array(
-        *[
-            (F.expr(axis) - seen[f"mean_{at}"]) / seen[f"spread_{at}"] if seen[f"spread_{at}"] else F.lit(0.0)
-            for at, axis in enumerate(_AXES)
-        ]
-    )
-    placed = profiles.rows.withColumn("point", point)
+    known = behaviour.join(sellers.select("node_id").distinct(), "node_id")
+    profiles = materialize(known.withColumns({name: F.expr(axis) for name, axis in _AXES.items()}), **moments(_AXES))
+    placed = profiles.rows.withColumn("point", F.array(*[standardised(profiles, name) for name in _AXES]))
     points = materialize(placed.groupBy("point").agg(F.count("*").cast("double").alias("weight")))
     if points.count <= k:
         centres = [tuple(row.point) for row in points.rows.collect()] or [(0.0,) * len(_AXES)]

@@ -13,7 +13,8 @@ from ringwatch.functions.text import clean_identifier
 from ringwatch.graph.components import component_labels
 from ringwatch.graph.paths import nearest_sources
 from ringwatch.operators.history import latest_rows
-from ringwatch.operators.skew import lookup_join, tiled_join
+from ringwatch.operators.ordering import with_previous
+from ringwatch.operators.skew import lookup_join, tiled_join, with_group_totals
 from ringwatch.runtime.scratch import materialize
 
 
@@ -75,8 +76,8 @@ def _rings(shared: DataFrame, shared_count: int) -> DataFrame:
     """Joining each holder to its anchor connects the same sellers as joining all pairs, with far fewer links."""
     stars = shared.where("node_id <> anchor").select(F.col("node_id").alias("src"), F.col("anchor").alias("dst"))
     labels = component_labels(stars, shared_count)
-    summary = labels.rows.groupBy("label").agg(F.min("id").alias("wcc_entity"), F.count("*").alias("accounts"))
-    members = lookup_join(labels.rows, summary, "label", lookup_count=labels.count, row_count=labels.count)
+    entity = [F.min("id").alias("wcc_entity"), F.count("*").alias("accounts")]
+    members = with_group_totals(labels.rows, "label", *entity, row_count=labels.count)
     return members.select(F.col("id").alias("node_id"), "wcc_entity", "accounts")
 
 
@@ -122,6 +123,26 @@ def multi_tax_accounts(sellers: DataFrame) -> DataFrame:
     )
 
 
+def account_switches(sellers: DataFrame) -> DataFrame:
+    """Every load that moved a seller's payouts to another account, and whether someone else had held that first.
+
+    A switch to an account that ``first_holder``, another seller, used earlier suggests a takeover or a sale of the
+    shop. Accounts are cleaned, so a new spelling is no switch, and loads without an account are passed over.
+    """
+    held = sellers.select("node_id", "loaded_at", clean_identifier("bank_account").alias("new_account"))
+    held = materialize(held.where("new_account IS NOT NULL"))
+    history = with_previous(held.rows, ["node_id"], ["loaded_at"], "new_account", "old_account")
+    openers = held.rows.groupBy("new_account").agg(F.expr("min(struct(loaded_at, node_id)) AS opener"))
+    switches = history.where("old_account <> new_account")
+    return lookup_join(switches, openers, "new_account", row_count=held.count, sample=held.rows).selectExpr(
+        "node_id",
+        "loaded_at AS switched_at",
+        "old_account",
+        "new_account",
+        "nullif(opener.node_id, node_id) AS first_holder",
+    )
+
+
 def hops_to_flagged_seller(sellers: DataFrame) -> DataFrame:
     """Every seller with the fewest shared-account ``hops`` to a flagged seller, and which seller that is.
 

@@ -7,9 +7,11 @@ corrected from a summary with one row per slice and hot group.
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from ringwatch.operators.skew import find_hot_keys, spread_by
@@ -24,24 +26,29 @@ def _sliced(rows: DataFrame, keys: Sequence[str], order: Order) -> DataFrame:
     return materialize(rows.orderBy(*keys, *order).withColumns(places)).rows
 
 
-def _earlier_slices(keys: Sequence[str]):
+def _earlier_slices(keys: Sequence[str]) -> WindowSpec:
     return Window.partitionBy(*keys).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
 
 
-def _with_summary(sliced: DataFrame, summary: DataFrame, keys: Sequence[str], value: Column) -> DataFrame:
-    """Attach ``value`` as ``_earlier``. The summary is bounded by the number of partitions plus hot keys."""
+def _with_summary(sliced: DataFrame, summary: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Attach the summary's ``_earlier``. Its rows are bounded by the number of partitions plus hot keys."""
     matched = {name: f"_summary_{name}" for name in (*keys, "_slice")}
-    summary = summary.select(*matched, value.alias("_earlier")).withColumnsRenamed(matched)
     same_slice = [F.col(name).eqNullSafe(F.col(other)) for name, other in matched.items()]
-    return sliced.join(F.broadcast(summary), same_slice)
+    return sliced.join(F.broadcast(summary.select(*matched, "_earlier").withColumnsRenamed(matched)), same_slice)
 
 
 def _number_in_slices(rows: DataFrame, keys: Sequence[str], order: Order, name: str) -> DataFrame:
+    """Positions count up within a slice, so each slice needs just one offset to turn them into row numbers."""
     sliced = _sliced(rows, keys, order)
     summary = sliced.groupBy(*keys, "_slice").agg(F.count("*").alias("_size"), F.min("_position").alias("_first"))
-    offset = F.coalesce(F.sum("_size").over(_earlier_slices(keys)), F.lit(0)) - F.col("_first") + 1
-    number = F.col("_position") + F.col("_earlier")
-    return _with_summary(sliced, summary, keys, offset).select(*rows.columns, number.alias(name))
+    parts = summary.toArrow().sort_by("_first")
+    numbered, offsets = Counter(), []
+    for part in parts.to_pylist():
+        group = tuple(part[key] for key in keys)
+        offsets.append(numbered[group] + 1 - part["_first"])
+        numbered[group] += part["_size"]
+    summary = rows.sparkSession.createDataFrame(parts.append_column("_earlier", pa.array(offsets, pa.int64())))
+    return _with_summary(sliced, summary, keys).select(*rows.columns, F.expr("_position + _earlier").alias(name))
 
 
 def with_row_number(
@@ -87,7 +94,7 @@ def with_previous(
     summary = sliced.groupBy(*keys, "_slice").agg(last_value.alias("_last"))
     carried = F.last("_last", ignorenulls=True).over(_earlier_slices(keys))
     within_slice = spread_by(sliced, *keys, "_slice").withColumn(name, previous(*keys, "_slice"))
-    filled = _with_summary(within_slice, summary, keys, carried)
+    filled = _with_summary(within_slice, summary.withColumn("_earlier", carried), keys)
     filled = filled.select(*rows.columns, F.coalesce(name, "_earlier").alias(name))
     return ordinary.withColumn(name, previous(*keys)).unionByName(filled)
 

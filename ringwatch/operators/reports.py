@@ -9,11 +9,11 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ringwatch.functions.aggregates import sum_or_zero
-from ringwatch.functions.risk import HIGH, LOW, MEDIUM
+from ringwatch.functions.risk import HIGH, LEVELS, MEDIUM
 from ringwatch.operators.identity import shared_pair_count
 from ringwatch.operators.ordering import top_rows, with_row_number
 from ringwatch.operators.skew import lookup_join
@@ -106,16 +106,17 @@ def risk_by_city(risk: DataFrame) -> DataFrame:
 
 
 def risk_distribution(risk: DataFrame) -> DataFrame:
-    """The number and share of sellers per level. The window spans three rows at most."""
-    counts = risk.groupBy("risk_level").agg(F.count("*").alias("seller_count"))
-    return counts.withColumn("share", F.col("seller_count") / F.sum("seller_count").over(Window.partitionBy()))
+    """The number and share of sellers at each level that has any."""
+    totals = level_totals(risk).withColumnsRenamed({f"{level.lower()}_risk": level for level in LEVELS})
+    counts = totals.unpivot("total_sellers", list(LEVELS), "risk_level", "seller_count").where("seller_count > 0")
+    return counts.selectExpr("risk_level", "seller_count", "seller_count / total_sellers AS share")
 
 
 def level_totals(risk: DataFrame) -> DataFrame:
     """One row: all sellers, those at each level, and the flagged ones."""
     return risk.agg(
         F.count("*").alias("total_sellers"),
-        *[F.count_if(F.col("risk_level") == level).alias(f"{level.lower()}_risk") for level in (HIGH, MEDIUM, LOW)],
+        *[F.count_if(F.col("risk_level") == level).alias(f"{level.lower()}_risk") for level in LEVELS],
         sum_or_zero("fraud_flag").alias("fraud_count"),
     )
 

@@ -15,7 +15,7 @@ from ringwatch.functions.text import clean_label
 from ringwatch.operators.communities import most_common
 from ringwatch.operators.reports import riskiest_first
 from ringwatch.operators.scoring import with_risk
-from ringwatch.operators.skew import lookup_join
+from ringwatch.operators.skew import lookup_join, with_group_totals
 from ringwatch.runtime.scratch import materialize
 
 
@@ -54,7 +54,10 @@ def shared_bank_rescoring(risk: DataFrame, rings: DataFrame, policy: RiskPolicy
 
 
 def cross_platform_entities(current: DataFrame, rings: DataFrame) -> DataFrame:
-    """The entities whose sellers are now on more than one platform, spelling aside."""
+    """The entities whose sellers are now on more than one platform, spelling aside.
+
+    Sellers are counted per platform first, so only an entity's distinct platform names are ever gathered.
+    """
     per_platform = (
         rings.join(current.select("node_id", "platform", "fraud_flag"), "node_id")
         .groupBy("wcc_entity", "accounts", clean_label("platform").alias("platform"))
@@ -118,6 +121,30 @@ def ring_shared_warehouses(rings: DataFrame, flows: DataFrame) -> DataFrame:
     )
 
 
+def alert_evasion(sellers: DataFrame, rings: DataFrame, log: DataFrame) -> DataFrame:
+    """Sellers that first appeared after another account of their entity was alerted, and were never alerted.
+
+    Opening a new account is the cheapest way to shake off an alert, and the new account starts with a clean score.
+    Each comes with its entity's first alert and the seller that this was for, the smallest if there are several.
+    """
+    first_seen = sellers.groupBy("node_id").agg(F.min("loaded_at").alias("first_loaded_at"))
+    first_alerts = log.groupBy(F.col("seller_node_id").alias("node_id")).agg(F.min("alert_time").alias("alert_time"))
+    members = materialize(rings.join(first_seen, "node_id").join(first_alerts, "node_id", "left"))
+    earliest = F.expr("min(if(alert_time IS NULL, NULL, struct(alert_time, node_id))) AS earliest")
+    return (
+        with_group_totals(members.rows, "wcc_entity", earliest, row_count=members.count)
+        .where("alert_time IS NULL AND first_loaded_at > earliest.alert_time")
+        .selectExpr(
+            "node_id",
+            "wcc_entity",
+            "accounts",
+            "first_loaded_at",
+            "earliest.node_id AS alerted_node_id",
+            "earliest.alert_time AS first_alert_time",
+        )
+    )
+
+
 def ring_community_overlap(rings: DataFrame, communities: DataFrame) -> DataFrame:
     """How far the sellers of each ring also trade in one community; ``communities`` is keyed by ``node_id``."""
     return most_common(rings.join(communities, "node_id"), "wcc_entity", "community").select(

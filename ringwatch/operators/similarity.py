@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ringwatch.operators.ordering import with_row_number
-from ringwatch.operators.skew import lookup_join, tiled_join
+from ringwatch.operators.skew import lookup_join, tiled_join, with_group_totals
 from ringwatch.runtime.scratch import materialize
 
 
@@ -60,8 +60,7 @@ def _prefixes(routes: DataFrame, threshold: Fraction, min_shared: int, route_cou
     """The rarest warehouses of each seller, with the number ``remaining`` in its set from that one on."""
     one_bit = F.expr("shiftleft(1L, int(pmod(xxhash64(warehouse), 64)))")
     sets = routes.groupBy("node_id").agg(F.count("*").alias("size"), F.bit_xor(one_bit).alias("bits"))
-    popularity = routes.groupBy("warehouse").agg(F.count("*").alias("popularity"))
-    members = lookup_join(routes, popularity, "warehouse", row_count=route_count)
+    members = with_group_totals(routes, "warehouse", F.count("*").alias("popularity"), row_count=route_count)
     large_enough = sets.where(F.col("size") >= min_shared)
     members = lookup_join(members, large_enough, "node_id", row_count=route_count, sample=routes)
     return (

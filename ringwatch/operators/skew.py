@@ -111,6 +111,17 @@ def lookup_join(
     return hot.spread(rows).join(hot.replicate(lookup), [*keys, SHARD], how).drop(SHARD)
 
 
+def with_group_totals(
+    rows: DataFrame, key: str, *aggregates: Column, row_count: int | None = None, group_count: int | None = None
+) -> DataFrame:
+    """Give each row with a key the aggregates of its group, as a window would, but with no group in one task.
+
+    The rows are read twice, so they should be cheap to scan. The counts are upper bounds, if known.
+    """
+    totals = rows.groupBy(key).agg(*aggregates)
+    return lookup_join(rows, totals, key, lookup_count=group_count or row_count, row_count=row_count)
+
+
 def spread_by(rows: DataFrame, *keys: str) -> DataFrame:
     """Hash rows into all shuffle partitions. Adaptive execution would merge those that are small but hard work."""
     return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Callable, Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,7 +12,7 @@ from ringwatch.functions.risk import DEFAULT_POLICY, RiskPolicy
 from ringwatch.graph.louvain import louvain
 from ringwatch.graph.marketplace import SELLER, of_type, order_graph
 from ringwatch.graph.pagerank import page_rank
-from ringwatch.graph.projection import NATURAL
+from ringwatch.graph.projection import NATURAL, Graph
 from ringwatch.operators.history import latest_rows
 from ringwatch.operators.identity import resolve_entities
 from ringwatch.operators.scoring import seller_risk_master
@@ -33,6 +34,8 @@ SCORE_SCHEMAS = {
     ENTITIES: "node_id long, component long",
 }
 
+Projection = Callable[[Marketplace], Graph]
+
 
 def write_node_results(result: DataFrame, node_type: str, column: str, store: Store, name: str) -> DataFrame:
     """Store an algorithm's ``column`` for one type of node, in place of any earlier result."""
@@ -44,17 +47,16 @@ def seller_components(sellers: DataFrame) -> DataFrame:
     return resolve_entities(sellers).selectExpr("node_id", "wcc_entity AS component")
 
 
-def order_graph_scores(tables: Marketplace, orientation: str = NATURAL) -> dict[str, DataFrame]:
+def order_graph_scores(graph: Graph) -> dict[str, DataFrame]:
     """The sellers' PageRank and community, from one projection of the order graph."""
-    graph = order_graph(tables, orientation)
-    ranks, communities = in_parallel(tables.spark, lambda: page_rank(graph), lambda: louvain(graph))
+    ranks, communities = in_parallel(graph.links.sparkSession, lambda: page_rank(graph), lambda: louvain(graph))
     return {PAGERANK: of_type(ranks, SELLER, "pagerank"), COMMUNITIES: of_type(communities, SELLER, "community")}
 
 
-def graph_scores(tables: Marketplace, orientation: str = NATURAL) -> dict[str, DataFrame]:
+def graph_scores(tables: Marketplace, project: Projection = order_graph) -> dict[str, DataFrame]:
     """The three score tables. The order graph and the shared-bank graph are worked on side by side."""
     by_orders, components = in_parallel(
-        tables.spark, lambda: order_graph_scores(tables, orientation), lambda: seller_components(tables.sellers)
+        tables.spark, lambda: order_graph_scores(project(tables)), lambda: seller_components(tables.sellers)
     )
     return {**by_orders, ENTITIES: components}
 
@@ -73,11 +75,12 @@ def score_sellers(
 
 def risk_table(tables: Marketplace, entities: bool = True) -> DataFrame:
     """The risk table computed on the spot and not stored, optionally without resolving entities."""
-    return score_sellers(latest_rows(tables.sellers), graph_scores(tables) if entities else order_graph_scores(tables))
+    scores = graph_scores(tables) if entities else order_graph_scores(order_graph(tables))
+    return score_sellers(latest_rows(tables.sellers), scores)
 
 
 def refresh_graph_scores(
-    open_tables: Callable[[], Marketplace], store: Store, orientation: str = NATURAL, retries: int = 1
+    open_tables: Callable[[], Marketplace], store: Store, project: Projection = order_graph, retries: int = 1
 ) -> dict[str, DataFrame]:
     """Rebuild the graphs and publish the three score tables as one new version; meant to run every 15 minutes.
 
@@ -87,7 +90,7 @@ def refresh_graph_scores(
     while True:
         try:
             with scratch_scope():
-                return store.table_set(GRAPH_SCORES).publish(graph_scores(open_tables(), orientation))
+                return store.table_set(GRAPH_SCORES).publish(graph_scores(open_tables(), project))
         except Exception as error:
             if retries <= 0:
                 raise
@@ -99,5 +102,5 @@ def build_risk_master(
     tables: Marketplace, store: Store, policy: RiskPolicy = DEFAULT_POLICY, orientation: str = NATURAL
 ) -> DataFrame:
     """The whole batch job: publish the score tables, replace the risk table, and return it as stored."""
-    scores = refresh_graph_scores(lambda: tables, store, orientation, retries=0)
+    scores = refresh_graph_scores(lambda: tables, store, partial(order_graph, orientation=orientation), retries=0)
     return store.replace_table(RISK_MASTER, score_sellers(latest_rows(tables.sellers), scores, policy))

@@ -40,6 +40,11 @@ def multi_tax_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     return identity.multi_tax_accounts(Marketplace(spark, data_dir).sellers)
 
 
+def account_switches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every change of a seller's payout account, with the other seller that held the new account first, if any."""
+    return identity.account_switches(Marketplace(spark, data_dir).sellers)
+
+
 def hops_to_flagged_seller(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many shared accounts separate each seller from the nearest flagged one."""
     return identity.hops_to_flagged_seller(Marketplace(spark, data_dir).sellers)
@@ -63,6 +68,12 @@ def cross_platform_entities(spark: SparkSession, data_dir: str) -> DataFrame:
     return rings.cross_platform_entities(latest_rows(tables.sellers), _rings(tables))
 
 
+def alert_evasion(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Unalerted sellers that an entity opened after one of its other accounts had been alerted."""
+    tables = Marketplace(spark, data_dir)
+    return rings.alert_evasion(tables.sellers, _rings(tables), tables.alert_log)
+
+
 def ring_order_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
     """The orders, returns and money behind each entity with several accounts."""
     tables = Marketplace(spark, data_dir)

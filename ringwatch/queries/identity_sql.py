@@ -29,6 +29,13 @@ SELECT {clean_identifier("bank_account")} AS account, count(DISTINCT node_id) AS
        min(loaded_at) AS first_seen, max(loaded_at) AS last_seen
 FROM sellers WHERE account IS NOT NULL GROUP BY account HAVING seller_count > 1 AND tax_number_count > 1"""
 
+ACCOUNT_SWITCHES = f"""
+WITH held AS (SELECT DISTINCT node_id, loaded_at, {clean_identifier("bank_account")} AS account FROM sellers)
+SELECT node_id, loaded_at AS switched_at, lag(account) OVER (PARTITION BY node_id ORDER BY loaded_at) AS old_account,
+       account AS new_account,
+       nullif(first(node_id) OVER (PARTITION BY account ORDER BY loaded_at, node_id), node_id) AS first_holder
+FROM held WHERE account IS NOT NULL QUALIFY old_account <> account"""
+
 HOPS_TO_FLAGGED_SELLER = f"""
 WITH RECURSIVE {RISK}, {ENTITIES},
 walks(node_id, origin, hops) AS (
@@ -63,6 +70,18 @@ SELECT wcc_entity, accounts, count(*) FILTER (fraud_flag = 1) AS flagged_account
        count(DISTINCT cleaned) AS platform_count, string_agg(DISTINCT cleaned, ',' ORDER BY cleaned) AS platforms
 FROM members GROUP BY wcc_entity, accounts HAVING platform_count > 1"""
 
+ALERT_EVASION = f"""
+WITH RECURSIVE {ENTITIES},
+first_alerts AS (
+    SELECT wcc_entity, first(node_id ORDER BY alert_time, node_id) AS alerted_node_id,
+           min(alert_time) AS first_alert_time
+    FROM entities JOIN (SELECT seller_node_id AS node_id, alert_time FROM fraud_alert_log) USING (node_id)
+    GROUP BY wcc_entity)
+SELECT node_id, wcc_entity, accounts, min(loaded_at) AS first_loaded_at, alerted_node_id, first_alert_time
+FROM sellers JOIN entities USING (node_id) JOIN first_alerts USING (wcc_entity)
+WHERE NOT EXISTS (FROM fraud_alert_log WHERE seller_node_id = node_id)
+GROUP BY ALL HAVING first_loaded_at > first_alert_time"""
+
 RING_ORDER_EXPOSURE = f"""
 WITH RECURSIVE {ENTITIES}
 SELECT wcc_entity, accounts, count(source_node_id) AS order_count,

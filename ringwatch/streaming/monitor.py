@@ -3,16 +3,19 @@
 from __future__ import annotations
 
 from datetime import datetime
+from functools import partial
 
 from ringwatch.functions.clock import as_utc
 from ringwatch.functions.risk import DEFAULT_POLICY, RiskPolicy
+from ringwatch.graph.marketplace import flow_graph
 from ringwatch.operators.history import latest_rows
 from ringwatch.plans.alerting import compose_digest, log_new_alerts
 from ringwatch.plans.scores import RISK_MASTER, refresh_graph_scores, score_sellers
 from ringwatch.sources.schemas import ORDERS, SELLERS
 from ringwatch.sources.store import Store
+from ringwatch.streaming.orders import ORDER_FLOWS, start_order_flows
 from ringwatch.streaming.sinks import CATCH_UP, await_all, capture
-from ringwatch.streaming.sources import read_stream
+from ringwatch.streaming.sources import orders_stream, read_stream
 
 
 def run_cycle(inbox: str, store: Store, as_of: datetime | None = None, policy: RiskPolicy = DEFAULT_POLICY) -> int:
@@ -20,10 +23,12 @@ def run_cycle(inbox: str, store: Store, as_of: datetime | None = None, policy: R
 
     Warehouses and the alert log are those in the store. Returns the number of new alerts. Everything a cycle
     needs is stored, so after a stop at any point the next cycle carries on without losing or doubling a row.
+    New orders are added to running totals per seller and warehouse, so a cycle never reads the old ones again.
     """
     as_of = as_utc(as_of)
     await_all(*[capture(read_stream(store.spark, inbox, name), store, name, CATCH_UP) for name in (SELLERS, ORDERS)])
-    scores = refresh_graph_scores(store.marketplace, store)
+    await_all(start_order_flows(orders_stream(store.spark, store.root), store, CATCH_UP))
+    scores = refresh_graph_scores(store.marketplace, store, partial(flow_graph, flows=store.read(ORDER_FLOWS)))
     risk = store.replace_table(RISK_MASTER, score_sellers(latest_rows(store.read(SELLERS)), scores, policy))
     new_alerts = log_new_alerts(risk, store, as_of)
     compose_digest(store, as_of)

@@ -33,13 +33,18 @@ _ORDER_DETAILS = (
 
 def start_order_flows(orders: DataFrame, store: Store, every: str | None = EVERY_MINUTE) -> StreamingQuery:
     """Keep the weighted edges of the order graph: count, value and latest order per seller and warehouse."""
-    pair = ["source_node_id", "target_node_id"]
-    flows = orders.groupBy(*pair).agg(
-        F.count("*").alias("order_count"),
-        F.sum("order_value").alias("total_order_value"),
-        F.max("ordered_at").alias("last_ordered_at"),
-    )
-    return maintain(flows, store, ORDER_FLOWS, pair, every)
+
+    def fold(batch: DataFrame, batch_id: int) -> None:
+        flows = batch.groupBy("source_node_id", "target_node_id").agg(
+            F.count("*").alias("order_count"),
+            F.sum("order_value").alias("total_order_value"),
+            F.max("ordered_at").alias("last_ordered_at"),
+        )
+        combine = {"order_count": "sum", "total_order_value": "sum", "last_ordered_at": "max"}
+        store.table(ORDER_FLOWS).accumulate(flows, combine, batch_id)
+
+    placed = orders.select("source_node_id", "target_node_id", "order_value", "ordered_at")
+    return for_each_batch(placed, fold, store, ORDER_FLOWS, every)
 
 
 def start_order_upsert(orders: DataFrame, store: Store, every: str | None = EVERY_MINUTE) -> StreamingQuery:

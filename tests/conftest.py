@@ -22,6 +22,7 @@ def spark() -> Iterator[SparkSession]:
         "spark.sql.shuffle.partitions": "4",
         "spark.driver.memory": "6g",
         "spark.buffer.pageSize": "1m",
+        "spark.stage.maxConsecutiveAttempts": "100",
         "spark.sql.ui.explainMode": "simple",
         "spark.ui.showConsoleProgress": "false",
         # Not UTC and not a whole hour off it, so that any use of the session's zone shows.

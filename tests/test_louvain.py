@@ -5,7 +5,7 @@ import random
 import pytest
 
 from ringwatch.graph.louvain import consecutive_ids, louvain
-from ringwatch.graph.marketplace import order_graph
+from ringwatch.graph.marketplace import logistics_graph, order_graph
 from ringwatch.graph.metrics import modularity_by_group
 from ringwatch.runtime.literals import local_table
 from ringwatch.sources.tables import Marketplace
@@ -57,8 +57,9 @@ def test_hard_graphs_reach_the_sequential_modularity(spark, shape):
     assert_as_good_as_sequential(edges, communities(two_sided_graph(spark, edges)))
 
 
-def test_the_sample_marketplace_reaches_the_sequential_modularity(spark, sample_data):
-    graph = order_graph(Marketplace(spark, str(sample_data / "sf0.01")))
+@pytest.mark.parametrize("project", [order_graph, logistics_graph])
+def test_the_sample_marketplace_reaches_the_sequential_modularity(spark, sample_data, project):
+    graph = project(Marketplace(spark, str(sample_data / "sf0.01")))
     edges = [(src, dst) for src, dst, weight in rows_of(graph.links, "src", "dst", "weight") for _ in range(weight)]
     label = dict(rows_of(louvain(graph), "id", "community"))
     assert_as_good_as_sequential(edges, label)
