@@ -156,6 +156,12 @@ def query(store: Store, args: argparse.Namespace) -> DataFrame:
     return store.replace_table(f"reports/{args.name}", QUERIES[args.name](store.spark, args.input or store.root))
 
 
+def superseded(store: Store, args: argparse.Namespace) -> None:
+    """Print the data folders of a stored result that its last 30 versions do not use. Nothing is deleted."""
+    for path in store.table(args.name).superseded_folders():
+        print(path)
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="ringwatch", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="command")
@@ -204,6 +210,7 @@ def _parser() -> argparse.ArgumentParser:
     command(train, "model", "--input").add_argument("--cutoff", type=datetime.fromisoformat, required=True)
     command(predict, "model", "--input").add_argument("--cutoff", type=datetime.fromisoformat)
     command(query, "--input").add_argument("name", choices=list(QUERIES), metavar="name", help=", ".join(QUERIES))
+    command(superseded).add_argument("name", help="a stored result, such as graph_scores")
     return parser
 
 

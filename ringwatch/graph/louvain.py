@@ -34,7 +34,7 @@ _COARSENING_SWEEPS = 3
 _UNITS = 2.0**60
 
 
-def louvain(graph: Graph, tolerance: float = 0.01, max_levels: int = 20, max_sweeps: int = 16) -> DataFrame:
+def louvain(graph: Graph, tolerance: float = 0.01, max_levels: int = 40, max_sweeps: int = 16) -> DataFrame:
     """The vertices with their ``community``, numbered from 0 in the order of the communities' first members.
 
     Direction is ignored, and a node without links stays alone. A level is settled once the moves that a sweep
@@ -83,6 +83,8 @@ class _Sweep:
 
 
 class _Search:
+    """One run over a graph. A ``state`` is a stored table of ``(id, degree, label)`` for the nodes of a level."""
+
     def __init__(self, graph: Graph, tolerance: float, max_levels: int, max_sweeps: int) -> None:
         self._graph = graph
         self._tolerance = tolerance
@@ -137,13 +139,12 @@ class _Search:
         if level.bipartite:
             state = self._join_best_target(level)
         else:
-            for turn in range(_COARSENING_SWEEPS):
-                sweep = self._sweep(level, state, turn)
-                if self._is_settled(sweep):
-                    if turn == 0:
-                        return state
-                    break
-                state = sweep.state
+            first = self._sweep(level, state, turn=0)
+            if self._is_settled(first):
+                return state
+            state = first.state
+            for turn in range(1, _COARSENING_SWEEPS):
+                state = self._sweep(level, state, turn, measure=False).state
         if level.depth + 1 == self._max_levels:
             log.warning("Louvain stopped at its limit of %d levels.", self._max_levels)
             return self._refine(level, state)
@@ -195,18 +196,23 @@ class _Search:
         log.warning("Louvain level %d stopped at its limit of %d sweeps.", level.depth, self._max_sweeps)
         return best_state
 
-    def _sweep(self, level: _Level, state: DataFrame, turn: int, thinning: int = 1) -> _Sweep:
-        """Score each node's own and neighbouring communities, and move the nodes whose turn it is."""
+    def _sweep(self, level: _Level, state: DataFrame, turn: int, thinning: int = 1, measure: bool = True) -> _Sweep:
+        """Score each node's own and neighbouring communities, and move the nodes whose turn it is.
+
+        Without ``measure`` only the links of those nodes are read, and the sweep's two figures mean nothing.
+        """
         if level.bipartite:
             edges = level.links.select(*(["dst", "src"] if turn % 2 else ["src", "dst"]), "weight")
             ends_per_edge, one_in = 2, thinning
         else:
             edges, ends_per_edge, one_in = both_ways(level.links), 1, 2 * thinning
+        has_turn = f"pmod(xxhash64(id, {level.depth}, {turn}), {one_in}) = 0"
+        edges = edges.toDF("id", "neighbour", "weight")
         volume = f"{self._volume!r}D"
         score = f"pull - degree / {volume} * (total - if(option = label, degree, 0))"
         share = f"({ends_per_edge} * pull - degree / {volume} * total) / {volume}"
         chosen = (
-            self._options(level, state, edges.toDF("id", "neighbour", "weight"))
+            self._options(level, state, edges if measure else edges.where(has_turn))
             .groupBy("id", "degree", "label")
             .agg(
                 F.expr(f"min(struct(-({score}) AS loss, option <> label AS leaves, option)) AS best"),
@@ -218,7 +224,7 @@ class _Search:
             chosen.selectExpr(
                 "id",
                 "degree",
-                f"if(pmod(xxhash64(id, {level.depth}, {turn}), {one_in}) = 0, best.option, label) AS label",
+                f"if({has_turn}, best.option, label) AS label",
                 "modularity",
                 f"2 * (-best.loss - own_score) / {volume} AS open_gain",
             ),

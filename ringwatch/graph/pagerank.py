@@ -4,13 +4,15 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from itertools import cycle
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ringwatch.graph.links import both_ways, join_both_ends
+from ringwatch.graph.links import join_both_ends
 from ringwatch.graph.projection import UNDIRECTED, Graph
-from ringwatch.operators.skew import SHARD, find_hot_keys, lookup_join, with_group_totals
+from ringwatch.operators.skew import SHARD, find_hot_keys, fits_broadcast, lookup_join, with_group_totals
+from ringwatch.runtime.limits import shuffle_partitions
 from ringwatch.runtime.scratch import Checkpoints, materialize
 
 DAMPING = 0.85
@@ -39,28 +41,36 @@ def page_rank(
     base = F.lit(float(base_rank(damping)))
     if seeds is not None:
         base = F.when(seeds, base).otherwise(0.0)
-    start = graph.vertices.select(F.col("id").alias("src"), base.alias("pagerank"))
+    bases = graph.vertices.select("id", base.alias("base"))
     if graph.is_bipartite and all(kind.orientation == UNDIRECTED for kind in graph.relationships.values()):
-        ranks = _alternate_sides(graph, start, damping, iterations)
+        links = graph.links.select("src", "dst", "weight")
+        if seeds is None:
+            links = links.withColumns({"src_base": base, "dst_base": base})
+        else:
+            links = materialize(join_both_ends(links, bases, graph.link_count, graph.vertex_count)).rows
+        ranks = _alternate_sides(graph, links, damping, iterations)
     else:
-        ranks = _update_all(graph, start, damping, iterations)
+        ranks = _update_all(graph, bases.toDF("src", "pagerank"), damping, iterations)
     return graph.with_values(ranks.toDF("id", "pagerank")).withColumn("pagerank", F.coalesce("pagerank", base))
 
 
 @contextmanager
-def _placed(edges: DataFrame, edge_count: int) -> Iterator[Callable[[DataFrame], DataFrame]]:
-    """Partition, sort and cache stored edges by ``src``; yield a function that joins ranks to them.
+def _placed(graph: Graph, edges: DataFrame) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Partition and cache stored edges by ``src``; yield a function that joins ranks to them.
 
     An iteration then shuffles only pre-summed ranks, never the edges. The edges of a hub are dealt out over
     several partitions, and its rank is sent to each of them.
     """
-    hubs = find_hot_keys(edges, ["src"], edge_count)
+    hubs = find_hot_keys(edges, ["src"], graph.link_count)
     keys = ["src", SHARD] if hubs else ["src"]
-    cached = (hubs.spread(edges) if hubs else edges).repartition(*keys).sortWithinPartitions(*keys).persist()
+    # If one partition's ranks fit in memory, the edges can be ordered by target, which makes the sums much faster.
+    ranks_fit = fits_broadcast(edges, graph.vertex_count // shuffle_partitions(edges.sparkSession) + 1)
+    strategy, order = ("shuffle_hash", ["dst"]) if ranks_fit else ("merge", keys)
+    cached = (hubs.spread(edges) if hubs else edges).repartition(*keys).sortWithinPartitions(*order).persist()
     try:
         # The planner relies on the partitioning of a cache only once it is filled.
         cached.count()
-        yield lambda ranks: cached.join((hubs.replicate(ranks) if hubs else ranks).hint("merge"), keys)
+        yield lambda ranks: cached.join((hubs.replicate(ranks) if hubs else ranks).hint(strategy), keys)
     finally:
         cached.unpersist()
 
@@ -82,7 +92,7 @@ def _update_all(graph: Graph, ranks: DataFrame, damping: float, iterations: int)
         # No node both receives and sends, so the first update already reaches the fixed point.
         return receive(lookup_join(transitions, ranks, "src", lookup_count=graph.vertex_count, sample=edges))
     stored, checkpoints = materialize(transitions), Checkpoints()
-    with _placed(stored.rows, stored.count) as send:
+    with _placed(graph, stored.rows) as send:
         for done in range(1, iterations + 1):
             ranks = receive(send(ranks))
             if done % _ITERATIONS_PER_WRITE == 0 or done == iterations:
@@ -91,38 +101,32 @@ def _update_all(graph: Graph, ranks: DataFrame, damping: float, iterations: int)
     return ranks
 
 
-def _alternate_sides(graph: Graph, start: DataFrame, damping: float, iterations: int) -> DataFrame:
+def _alternate_sides(graph: Graph, links: DataFrame, damping: float, iterations: int) -> DataFrame:
     """An undirected bipartite graph, at half the cost and with the same result.
 
     Each side's ranks depend only on the other side's ranks of the step before. So one side's ranks of two
     successive steps cross the links together and give the other side's next two: every link is followed once
     per iteration, not twice. A last crossing brings the side that was left behind up to date.
+
+    ``links`` carries the base value of both ends. A node sends along the links it receives from, so each crossing
+    also adds up the ``strength`` that the next one divides by.
     """
-    links = graph.links.select("src", "dst", "weight")
-    nodes = both_ways(links).groupBy("src").agg(F.sum("weight")).join(start, "src").toDF("id", "strength", "base")
-    stored = materialize(join_both_ends(links, nodes, graph.link_count, graph.vertex_count))
-    outward, back = [
-        stored.rows.selectExpr(
-            f"{tail} AS src",
-            f"{head} AS dst",
-            f"{damping!r}D * (weight / {tail}_strength) AS share",
-            f"{head}_base AS base",
-        )
-        for tail, head in (("src", "dst"), ("dst", "src"))
-    ]
-    both_steps = [F.expr(f"max(base) + sum(share * {step}) AS {step}") for step in ("newest", "previous")]
-    ranks, checkpoints = start.selectExpr("src", "pagerank AS newest", "0D AS previous"), Checkpoints()
-    with _placed(outward, stored.count) as send_outward, _placed(back, stored.count) as send_back:
-
-        def cross(ranks: DataFrame, number: int) -> DataFrame:
-            messages = send_outward(ranks) if number % 2 else send_back(ranks)
-            return messages.groupBy(F.expr("dst AS src")).agg(*both_steps)
+    outward = links.selectExpr("src", "dst", "weight", "dst_base AS base")
+    back = links.selectExpr("dst AS src", "src AS dst", "weight", "src_base AS base")
+    steps = [f"max(base) + {damping!r}D * sum(weight / strength * {step}) AS {step}" for step in ("newest", "previous")]
+
+    def receive(messages: DataFrame) -> DataFrame:
+        return messages.groupBy(F.expr("dst AS src")).agg(*map(F.expr, steps), F.expr("sum(weight) AS strength"))
 
+    ranks = links.groupBy("src").agg(
+        F.expr("max(src_base) AS newest"), F.expr("0D AS previous"), F.expr("sum(weight) AS strength")
+    )
+    checkpoints = Checkpoints()
+    with _placed(graph, outward) as send_outward, _placed(graph, back) as send_back:
+        crossings = cycle([send_outward, send_back])
         for done in range(1, iterations + 1):
-            ranks = cross(ranks, done)
+            ranks = receive(next(crossings)(ranks))
             if done % _ITERATIONS_PER_WRITE == 0 or done == iterations:
                 ranks = checkpoints.save(ranks).rows
-        other_side = cross(ranks, iterations + 1).select("src", "previous")
-        ranks = checkpoints.save(ranks.select("src", "newest").union(other_side)).rows
-    stored.release()
-    return ranks
+        other_side = receive(next(crossings)(ranks)).select("src", "previous")
+        return checkpoints.save(ranks.select("src", "newest").union(other_side)).rows

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DateType, DoubleType, IntegralType, StringType, TimestampType
 
-from ringwatch.runtime.limits import BROADCAST_BYTES, HOT_KEY_ROWS, TILE_ROWS
+from ringwatch.runtime.limits import BROADCAST_BYTES, HOT_KEY_ROWS, TILE_ROWS, shuffle_partitions
 from ringwatch.runtime.scratch import materialize
 
 SHARD = "_shard"
@@ -124,7 +124,7 @@ def with_group_totals(
 
 def spread_by(rows: DataFrame, *keys: str) -> DataFrame:
     """Hash rows into all shuffle partitions. Adaptive execution would merge those that are small but hard work."""
-    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+    return rows.repartition(shuffle_partitions(rows.sparkSession), *keys)
 
 
 def tiled_join(left: DataFrame, right: DataFrame, key: str, condition: Column | None = None) -> DataFrame:

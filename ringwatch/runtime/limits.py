@@ -25,10 +25,14 @@ BROADCAST_BYTES = Limit("spark.ringwatch.broadcastBytes", 32 * 1024 * 1024)
 HOT_KEY_ROWS = Limit("spark.ringwatch.hotKeyRows", 250_000)
 
 # The most edges that one task holds in memory to finish a piece of a graph that Spark has already shrunk.
-TASK_EDGES = Limit("spark.ringwatch.taskEdges", 500_000)
+TASK_EDGES = Limit("spark.ringwatch.taskEdges", 1_000_000)
 
 # When rows that share a key are compared with each other, a tile takes about this many from each side.
 TILE_ROWS = Limit("spark.ringwatch.tileRows", 1_000)
 
 # The most input that a stream takes into one micro-batch.
 BATCH_BYTES = Limit("spark.ringwatch.batchBytes", 16 * 1024**3)
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))

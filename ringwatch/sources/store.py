@@ -42,6 +42,10 @@ class Manifest:
     batch_id: int | None = None
     tags: dict[str, int] = field(default_factory=dict)
 
+    @property
+    def folders(self) -> list[str]:
+        return [*self.base, *self.changes]
+
 
 class _Versioned:
     """The numbered manifests of one stored name."""
@@ -74,6 +78,13 @@ class _Versioned:
         text = files.read_text(self.spark, files.join(self.manifest_folder, _manifest_name(version)))
         return Manifest(**json.loads(text))
 
+    def superseded_folders(self) -> list[str]:
+        """The data folders that no recent version uses, for an operator to delete. Writes under way are left out."""
+        oldest = max(self.version() - KEPT_VERSIONS + 1, 0)
+        in_use = self.manifest(oldest).folders
+        names = files.list_names(self.spark, self.path, "data-*")
+        return [files.join(self.path, name) for name in names if _written_for(name) <= oldest and name not in in_use]
+
     def _existing(self, version: int | None) -> Manifest:
         manifest = self.manifest(version)
         if not manifest.version:
@@ -81,16 +92,16 @@ class _Versioned:
         return manifest
 
     def _new_folder(self) -> files.OwnFolder:
-        self._own_folders.append(files.OwnFolder(self.spark, self.path, "data"))
+        self._own_folders.append(files.OwnFolder(self.spark, self.path, f"data-{self.version() + 1}"))
         return self._own_folders[-1]
 
     def _commit(self, manifest: Manifest) -> None:
         """Make a version visible, then drop the folders this object wrote that no recent version uses."""
+        self._recent.append(manifest)
         files.create_text(
             self.spark, self.manifest_folder, _manifest_name(manifest.version), json.dumps(asdict(manifest))
         )
-        self._recent.append(manifest)
-        in_use = {name for recent in self._recent for name in (*recent.base, *recent.changes)}
+        in_use = {name for recent in self._recent for name in recent.folders}
         for folder in [folder for folder in self._own_folders if folder.name not in in_use]:
             folder.remove()
             self._own_folders.remove(folder)
@@ -100,6 +111,10 @@ def _manifest_name(version: int) -> str:
     return f"{version:010d}.json"
 
 
+def _written_for(folder: str) -> int:
+    return int(folder.split("-")[1])
+
+
 class TableSet(_Versioned):
     """Tables that are published together, so that a reader never mixes the results of two runs."""
 

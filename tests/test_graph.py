@@ -61,9 +61,10 @@ def test_page_rank_with_loops_dead_ends_and_a_hub(cramped, orientation):
 
 
 @pytest.mark.parametrize("iterations", [1, 2, 7])
-def test_alternating_sides_equals_updating_all_nodes_at_once(spark, iterations):
+def test_alternating_sides_equals_updating_all_nodes_at_once(either, iterations):
     edges = [(a, 100 + b) for a, b in random_edges(120, 30, 10)]
-    ranks = page_rank(two_sided_graph(spark, edges, UNDIRECTED), iterations=iterations, seeds=F.col("node_id") % 3 == 1)
+    graph = two_sided_graph(either, edges, UNDIRECTED)
+    ranks = page_rank(graph, iterations=iterations, seeds=F.col("node_id") % 3 == 1)
     base = {node: 0.15 * (node % 3 == 1) for edge in edges for node in edge}
     expected = brute_force.page_rank(base, edges + [edge[::-1] for edge in edges], iterations=iterations)
     assert dict(rows_of(ranks, "node_id", "pagerank")) == pytest.approx(expected)

@@ -103,3 +103,14 @@ def test_a_writer_expires_only_the_versions_it_wrote_itself(spark, store, monkey
         store.replace_table("scores", pairs(spark, (1, value)))
     assert len(list(Path(store.root, "scores").glob("data-*"))) == 3
     assert rows_of(earlier_run) == [(0, 0)]
+
+
+def test_superseded_folders_exclude_an_old_base_that_is_still_in_use(spark, store, monkeypatch):
+    monkeypatch.setattr(store_module, "KEPT_VERSIONS", 2)
+    assert store.table("scores").superseded_folders() == []
+    for value in range(2):
+        Store(spark, store.root).replace_table("scores", pairs(spark, (0, value)))
+    for key in range(3):
+        Store(spark, store.root).table("scores").add(pairs(spark, (key, 0)))
+    (listed,) = store.table("scores").superseded_folders()
+    assert Path(listed).name in store.table("scores").manifest(1).base
