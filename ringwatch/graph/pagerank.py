@@ -18,7 +18,8 @@ from ringwatch.runtime.scratch import Checkpoints, materialize
 DAMPING = 0.85
 ITERATIONS = 20
 
-_ITERATIONS_PER_WRITE = 7
+# Even, so that every stretch between two writes has the same plan and reuses its compiled code.
+_ITERATIONS_PER_WRITE = 4
 
 
 def base_rank(damping: float = DAMPING) -> float:

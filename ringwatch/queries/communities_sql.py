@@ -40,6 +40,18 @@ SELECT louvain_community, row_number() OVER (PARTITION BY louvain_community ORDE
        node_id, seller_name, count(*) OVER (PARTITION BY louvain_community) AS seller_count
 FROM master"""
 
+COMMUNITY_TRACKING = """
+WITH followed AS (
+    SELECT node_id, earlier.community IS NULL AS is_new, earlier.community AS old_community,
+           later.community AS new_community
+    FROM communities later LEFT JOIN earlier_communities earlier USING (node_type, node_id) WHERE node_type = 'seller'),
+origins AS (
+    SELECT new_community, old_community AS predecessor FROM followed WHERE NOT is_new
+    GROUP BY new_community, old_community
+    QUALIFY row_number() OVER (PARTITION BY new_community ORDER BY count(*) DESC, old_community) = 1)
+SELECT followed.*, predecessor, NOT is_new AND old_community <> predecessor AS moved
+FROM followed LEFT JOIN origins USING (new_community)"""
+
 RING_COMMUNITY_OVERLAP = f"""
 WITH RECURSIVE {MASTER},
 parts AS (

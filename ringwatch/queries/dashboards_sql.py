@@ -2,9 +2,17 @@
 
 from ringwatch.queries.risk_sql import RISK_KPIS
 from ringwatch.queries.shared_sql import BANK_PAIRS, KNOWN_ORDERS, MASTER, RISK
+from ringwatch.queries.streams_sql import SELLER_RISK_REALTIME
 
 SNAPSHOT_DASHBOARD = RISK_KPIS
 
+# Without last_refreshed, which is the time of the run.
+LIVE_DASHBOARD = f"""
+SELECT count(*) AS total_sellers, count(*) FILTER (risk_level = 'HIGH') AS high_risk,
+       count(*) FILTER (risk_level = 'MEDIUM') AS medium_risk, count(*) FILTER (risk_level = 'LOW') AS low_risk,
+       (SELECT least(count(*), 50) FROM fraud_alert_log) AS alerts_shown
+FROM ({SELLER_RISK_REALTIME})"""
+
 NETWORK_VIEW = f"""
 WITH RECURSIVE {MASTER}, {KNOWN_ORDERS}
 SELECT 'seller' AS node_type, node_id, seller_name AS label, city, platform, risk_level, risk_score, pagerank_score,

@@ -1,13 +1,13 @@
 """The results of the loading queries in DuckDB SQL."""
 
-from ringwatch.queries.shared_sql import BANK_PAIRS, latest
+from ringwatch.queries.shared_sql import BANK_PAIRS, MARCH, latest
 from ringwatch.sources.schemas import BASE_TABLES, SCHEMAS
 
 LOAD_BASE_TABLES = " UNION ALL ".join(
     f"""
 SELECT '{name}' AS table_name,
-       count(*) FILTER (loaded_at < TIMESTAMPTZ '2025-03-01 00:00:00+00') AS first_rows,
-       count(*) FILTER (loaded_at >= TIMESTAMPTZ '2025-03-01 00:00:00+00') AS second_rows,
+       count(*) FILTER (loaded_at < {MARCH}) AS first_rows,
+       count(*) FILTER (loaded_at >= {MARCH}) AS second_rows,
        count(*) AS row_count
 FROM {name}"""
     for name in BASE_TABLES

@@ -72,12 +72,15 @@ def clean_label(column: str) -> str:
     return f"nullif(translate(trim({column}, ' '), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'), '')"
 
 
+MARCH = "TIMESTAMPTZ '2025-03-01 00:00:00+00'"
+
 RISK = f"risk AS {scored(latest('sellers'))}"
 
 ENTITIES = entities("SELECT node_id, bank_account FROM sellers")
 
 # Which partition Louvain finds is open, so statements that use this block take it from a view of the library's
-# own result: communities(node_type, node_id, community).
+# own result: communities(node_type, node_id, community). The view earlier_communities is the same for the rows
+# loaded before March.
 MASTER = f"""{RISK}, {ENTITIES},
 master AS (
     SELECT risk.*, community AS louvain_community, wcc_entity, accounts

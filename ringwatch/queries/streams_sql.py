@@ -2,7 +2,7 @@
 
 from ringwatch.queries.identity_sql import SHARED_BANK_EDGES
 from ringwatch.queries.risk_sql import RISK_BY_CITY
-from ringwatch.queries.shared_sql import DIGEST_MESSAGE, ENTITIES, RISK, scored
+from ringwatch.queries.shared_sql import DIGEST_MESSAGE, ENTITIES, MARCH, MASTER, RISK, entities, latest, scored
 
 ORDERS_STREAM = """
 SELECT (loaded_at AT TIME ZONE 'UTC')::DATE AS load_date, count(*) AS row_count, sum(order_value) AS total_order_value
@@ -56,3 +56,26 @@ ticks AS (
     FROM alerts)
 SELECT make_timestamp(tick) AT TIME ZONE 'UTC' AS digest_time, count(micros) AS alert_count, {DIGEST_MESSAGE} AS message
 FROM ticks LEFT JOIN alerts ON micros BETWEEN tick - 600000000 AND tick GROUP BY tick"""
+
+_WITH_EARLIER_SCORES = f"""{latest("sellers")}
+    LEFT JOIN (FROM earlier_communities JOIN entities USING (node_id) WHERE node_type = 'seller') USING (node_id)"""
+
+# Without last_refreshed, which is the time of the run.
+SELLER_RISK_REALTIME = f"""
+WITH RECURSIVE {entities(f"SELECT node_id, bank_account FROM sellers WHERE loaded_at < {MARCH}")}
+SELECT node_id, seller_name, platform, city, return_rate, fraud_flag, bank_account, pagerank_score,
+       community AS louvain_community, wcc_entity, risk_score, risk_level
+FROM {scored(_WITH_EARLIER_SCORES, "if(community IS NULL, NULL, 0.15::DOUBLE)")}"""
+
+CONTINUOUS_FRAUD_MONITOR = f"""
+WITH RECURSIVE {MASTER},
+cycles(number, ends_at) AS (
+    VALUES (1::BIGINT, TIMESTAMPTZ '2025-02-01 00:00:00+00'), (2, {MARCH}), (3, TIMESTAMPTZ 'infinity')),
+levels AS (
+    SELECT node_id, number, arg_max(risk_level, loaded_at) AS level
+    FROM {scored("sellers")} JOIN cycles ON loaded_at < ends_at GROUP BY node_id, number),
+alerted AS (
+    SELECT node_id, min(number) AS alert_cycle
+    FROM levels ANTI JOIN fraud_alert_log ON seller_node_id = node_id WHERE level = 'HIGH' GROUP BY node_id)
+SELECT node_id, louvain_community, wcc_entity, risk_score, risk_level, alert_cycle
+FROM master LEFT JOIN alerted USING (node_id)"""

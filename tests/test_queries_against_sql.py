@@ -5,11 +5,16 @@ from __future__ import annotations
 import importlib
 import importlib.util
 from concurrent.futures import ThreadPoolExecutor
+from datetime import datetime
 
 import pyarrow as pa
 import pytest
 
+from ringwatch.graph.louvain import louvain
+from ringwatch.graph.marketplace import order_graph
 from ringwatch.queries.catalog import QUERIES
+from ringwatch.queries.quarter import LAST_MONTH
+from ringwatch.sources.tables import Marketplace
 from tests.builders import awkward_tables, write_tables
 from tests.comparison import assert_same_table, connect
 
@@ -33,15 +38,20 @@ def outcomes(request, spark, cramped, sample_data, tmp_path_factory):
 
     def run(name: str) -> pa.Table:
         # Louvain has its own tests under cramped limits, where it is too slow to repeat for every report.
-        squeezed = request.param == "awkward" and name in STATEMENTS and "communities" not in STATEMENTS[name]
+        squeezed = request.param == "awkward" and "communities" not in STATEMENTS[name]
         return QUERIES[name](cramped if squeezed else spark, folder).toArrow()
 
+    def communities(before: datetime | None) -> pa.Table:
+        return louvain(order_graph(Marketplace(spark, folder, before=before))).drop("id").toArrow()
+
     chosen = [item.callspec.params for item in request.session.items if item.module is request.module]
-    names = ["order_graph_communities", *[params["name"] for params in chosen if params["outcomes"] == request.param]]
+    names = [params["name"] for params in chosen if params["outcomes"] == request.param]
     pool = ThreadPoolExecutor(4)
+    partitions = pool.map(communities, [None, LAST_MONTH])
     results = {name: pool.submit(run, name) for name in names}
     database = connect(folder)
-    database.register("communities", results["order_graph_communities"].result())
+    for view, rows in zip(["communities", "earlier_communities"], partitions):
+        database.register(view, rows)
     yield database, results
     pool.shutdown(cancel_futures=True)
 
@@ -49,4 +59,7 @@ def outcomes(request, spark, cramped, sample_data, tmp_path_factory):
 @pytest.mark.parametrize("name", STATEMENTS)
 def test_query_matches_its_sql(outcomes, name):
     database, results = outcomes
-    assert_same_table(results[name].result(), database.sql(STATEMENTS[name]).to_arrow_table())
+    found = results[name].result()
+    if "last_refreshed" in found.column_names:
+        found = found.drop_columns("last_refreshed")
+    assert_same_table(found, database.sql(STATEMENTS[name]).to_arrow_table())
