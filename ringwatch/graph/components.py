@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ringwatch.graph import kernels
-from ringwatch.graph.links import between_groups, both_ways, solve_partitions
+from ringwatch.graph.links import between_groups, both_ways, solve_remainder
 from ringwatch.graph.projection import Graph
 from ringwatch.operators.skew import lookup_join, with_group_totals
 from ringwatch.runtime.limits import TASK_EDGES
@@ -30,7 +30,7 @@ def component_labels(links: DataFrame, link_count: int, min_passes: int = 1) ->
         spent.append(materialize(between_groups(links, merges[-1].rows, link_count, merges[-1].count).distinct()))
         links, link_count = spent[-1].rows, spent[-1].count
 
-    above, above_count = solve_partitions(links.coalesce(1), kernels.components, ["id", "label"]), 2 * link_count
+    above, above_count = solve_remainder(links, link_count, kernels.components, ["id", "label"]), 2 * link_count
     if not merges:
         return materialize(above)
     for labels in reversed(merges):

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ringwatch.graph import kernels
-from ringwatch.graph.links import both_ways, join_both_ends, solve_partitions
+from ringwatch.graph.links import both_ways, join_both_ends, solve_remainder
 from ringwatch.graph.projection import Graph
 from ringwatch.runtime.limits import TASK_EDGES
 from ringwatch.runtime.scratch import Checkpoints
@@ -31,7 +31,7 @@ def k_core(graph: Graph, k: int, min_weight: float = 1) -> DataFrame:
         if kept.count == link_count:
             break
         if kept.count <= task_edges:
-            links = solve_partitions(links.coalesce(1), partial(kernels.core_links, k=k), links.columns)
+            links = solve_remainder(links, kept.count, partial(kernels.core_links, k=k), links.columns)
             break
         link_count = kept.count
     return graph.vertices.join(_partners(links), "id")

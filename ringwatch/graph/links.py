@@ -12,6 +12,9 @@ from pyspark.sql import functions as F
 
 from ringwatch.graph import kernels
 from ringwatch.operators.skew import lookup_join
+from ringwatch.runtime.limits import TASK_EDGES
+
+Kernel = Callable[..., Sequence[np.ndarray]]
 
 # The kernels travel inside the task, so executors need numpy but no copy of this package.
 cloudpickle.register_pickle_by_value(kernels)
@@ -42,7 +45,7 @@ def between_groups(links: DataFrame, labels: DataFrame, link_count: int, label_c
     )
 
 
-def solve_partitions(rows: DataFrame, kernel: Callable[..., Sequence[np.ndarray]], columns: Sequence[str]) -> DataFrame:
+def solve_partitions(rows: DataFrame, kernel: Kernel, columns: Sequence[str]) -> DataFrame:
     """Call ``kernel`` with one array per column of each partition; it returns the whole-number ``columns``.
 
     A partition is held in memory, so the caller must have bounded its size.
@@ -55,3 +58,10 @@ def solve_partitions(rows: DataFrame, kernel: Callable[..., Sequence[np.ndarray]
             yield pa.record_batch([pa.array(values, pa.int64()) for values in results], names=names)
 
     return rows.mapInArrow(solve, ", ".join(f"{name} long" for name in names))
+
+
+def solve_remainder(links: DataFrame, link_count: int, kernel: Kernel, columns: Sequence[str]) -> DataFrame:
+    """Finish what is left of a shrunken graph in one task. Refuses anything larger than the task limit."""
+    if link_count > TASK_EDGES.of(links.sparkSession):
+        raise ValueError(f"{link_count} links are more than {TASK_EDGES.setting} allows in one task.")
+    return solve_partitions(links.repartition(1), kernel, columns)

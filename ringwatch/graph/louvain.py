@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ringwatch.graph import kernels
-from ringwatch.graph.links import between_groups, both_ways, join_both_ends, solve_partitions
+from ringwatch.graph.links import between_groups, both_ways, join_both_ends, solve_remainder
 from ringwatch.graph.projection import Graph
 from ringwatch.operators.ordering import Order, with_row_number
 from ringwatch.operators.skew import lookup_join, with_group_totals
@@ -167,8 +167,9 @@ class _Search:
         nodes = state.groupBy(F.expr("label AS id")).agg(F.expr("sum(degree) AS degree"))
         if links.count <= self._task_edges:
             remainder = join_both_ends(links.rows, nodes, links.count, level.node_count)
-            remainder = remainder.select("src", "dst", "weight", "src_degree", "dst_degree").repartition(1)
-            return solve_partitions(remainder, partial(kernels.communities, volume=self._volume), ["id", "label"])
+            remainder = remainder.select("src", "dst", "weight", "src_degree", "dst_degree")
+            kernel = partial(kernels.communities, volume=self._volume)
+            return solve_remainder(remainder, links.count, kernel, ["id", "label"])
         nodes = self._keep(nodes)
         coarser = _Level(
             depth=level.depth + 1,

@@ -1,10 +1,11 @@
-"""Joins that stay balanced when one seller, warehouse or account holds a large share of the rows."""
+"""Joins and shuffles that stay balanced when one seller, warehouse or account holds a large share of the rows."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DateType, DoubleType, IntegralType, StringType, TimestampType
@@ -122,6 +123,19 @@ def with_group_totals(
     return lookup_join(rows, totals, key, lookup_count=group_count or row_count, row_count=row_count)
 
 
+def thin_out_copies(rows: DataFrame) -> DataFrame:
+    """Drop repeated rows within each Arrow batch, without a shuffle.
+
+    A stream's ``dropDuplicates`` has no partial step, so a flood of copies would otherwise all reach one task.
+    """
+
+    def distinct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([]).to_batches()
+
+    return rows.mapInArrow(distinct, rows.schema.toNullable())
+
+
 def spread_by(rows: DataFrame, *keys: str) -> DataFrame:
     """Hash rows into all shuffle partitions. Adaptive execution would merge those that are small but hard work."""
     return rows.repartition(shuffle_partitions(rows.sparkSession), *keys)

@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from ringwatch.runtime.files import OwnFolder
+from ringwatch.runtime.session import is_local
 
 _run_folders: dict[tuple[str, str], OwnFolder] = {}
 _run_folders_lock = threading.Lock()
@@ -30,7 +31,7 @@ def shared_root(spark: SparkSession) -> str:
     configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if configured:
         return configured
-    if context.master.partition("[")[0] != "local":
+    if not is_local(spark):
         raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach.")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="ringwatch-"))
     return context.getCheckpointDir()

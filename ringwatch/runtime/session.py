@@ -11,12 +11,6 @@ SQL_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Spark's default timestamp encoding has no usable statistics, so time filters could not skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-    # Stream state never expires here, so it belongs on disk rather than on the heap.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
     # Lets every iteration of a graph algorithm reuse one compiled class.
     "spark.sql.codegen.useIdInClassName": "false",
 }
@@ -35,8 +29,21 @@ def build_session(
     """Return a session. SQL settings given to ``spark-submit`` or in ``settings`` win over the defaults."""
     builder = SparkSession.builder.appName(app_name).config(map={**STARTUP_SETTINGS, **(settings or {})})
     spark = (builder.master(master) if master else builder).getOrCreate()
-    chosen = spark.sparkContext.getConf()
-    for name, value in SQL_SETTINGS.items():
-        if not chosen.contains(name):
-            spark.conf.set(name, value)
+    for name, value in unset_among(spark, {**SQL_SETTINGS, **local_settings(spark)}).items():
+        spark.conf.set(name, value)
     return spark
+
+
+def is_local(spark: SparkSession) -> bool:
+    """Whether all tasks run inside this one process."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
+def local_settings(spark: SparkSession) -> dict[str, str]:
+    """On one machine, one shuffle partition per core instead of Spark's 200; on a cluster, nothing."""
+    return {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)} if is_local(spark) else {}
+
+
+def unset_among(spark: SparkSession, settings: Mapping[str, str]) -> dict[str, str]:
+    """The given settings for which the session's owner has made no choice."""
+    return {name: value for name, value in settings.items() if spark.conf.get(name, None) is None}

@@ -10,6 +10,7 @@ from ringwatch.functions.aggregates import is_set, sum_or_zero
 from ringwatch.functions.clock import utc_hour
 from ringwatch.functions.risk import DEFAULT_POLICY, HIGH, RiskPolicy
 from ringwatch.operators.scoring import with_directed_risk
+from ringwatch.operators.skew import thin_out_copies
 from ringwatch.sources.store import Store
 from ringwatch.streaming.sinks import EVERY_MINUTE, for_each_batch, maintain
 
@@ -83,18 +84,16 @@ def start_return_bursts(
     order was placed and that it was returned; dropping repeated facts turns both distinct counts into sums.
     """
     group = ["source_node_id", "hour_start"]
-    facts = (
-        orders.where("source_node_id IS NOT NULL AND order_id IS NOT NULL AND ordered_at IS NOT NULL")
-        .select(
-            "source_node_id",
-            utc_hour("ordered_at").alias("hour_start"),
-            "order_id",
-            F.expr("explode(if(return_claimed = 1, array(false, true), array(false)))").alias("is_return"),
-        )
-        .dropDuplicates()
+    facts = orders.where("source_node_id IS NOT NULL AND order_id IS NOT NULL AND ordered_at IS NOT NULL").select(
+        "source_node_id",
+        utc_hour("ordered_at").alias("hour_start"),
+        "order_id",
+        F.expr("explode(if(return_claimed = 1, array(false, true), array(false)))").alias("is_return"),
     )
     hours = (
-        facts.groupBy(*group)
+        thin_out_copies(facts)
+        .dropDuplicates()
+        .groupBy(*group)
         .agg(F.count_if(~F.col("is_return")).alias("order_count"), F.count_if("is_return").alias("returned_orders"))
         .where(F.col("returned_orders") >= min_returns)
         .withColumn("is_burst", F.col("returned_orders") >= min_share * F.col("order_count"))

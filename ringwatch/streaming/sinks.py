@@ -6,6 +6,7 @@ that a scheduler starts.
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
@@ -13,6 +14,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from ringwatch.runtime import files
 from ringwatch.runtime.scratch import scratch_scope
+from ringwatch.runtime.session import local_settings, unset_among
 from ringwatch.sources.schemas import check_schema
 from ringwatch.sources.store import Store
 from ringwatch.sources.tables import is_stream_owned, table_path
@@ -20,10 +22,29 @@ from ringwatch.sources.tables import is_stream_owned, table_path
 EVERY_MINUTE = "1 minute"
 CATCH_UP = None
 
+# State never expires here, so it belongs on disk and not on the heap, unless the session says otherwise.
+_STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
+_starting = threading.Lock()
+
 
 def _start(writer: DataStreamWriter, store: Store, job: str, every: str | None) -> StreamingQuery:
+    """A query copies the session's settings as it starts, so the defaults for streams are set only for that moment."""
     writer = writer.trigger(availableNow=True) if every is CATCH_UP else writer.trigger(processingTime=every)
-    return writer.option("checkpointLocation", store.checkpoint_path(job)).start()
+    with _starting:
+        borrowed = unset_among(store.spark, {**_STATE_SETTINGS, **local_settings(store.spark)})
+        try:
+            for name, value in borrowed.items():
+                store.spark.conf.set(name, value)
+            return writer.option("checkpointLocation", store.checkpoint_path(job)).start()
+        finally:
+            for name in borrowed:
+                store.spark.conf.unset(name)
 
 
 def capture(stream: DataFrame, store: Store, name: str, every: str | None = EVERY_MINUTE) -> StreamingQuery:

@@ -6,7 +6,14 @@ from pyspark.sql import functions as F
 
 from ringwatch.operators.history import as_of_join, latest_rows, newer_rows
 from ringwatch.operators.ordering import top_rows, with_previous, with_row_number
-from ringwatch.operators.skew import find_hot_keys, fits_broadcast, lookup_join, tiled_join
+from ringwatch.operators.skew import (
+    find_hot_keys,
+    fits_broadcast,
+    lookup_join,
+    thin_out_copies,
+    tiled_join,
+    with_group_totals,
+)
 from ringwatch.runtime.literals import local_table
 from tests.builders import rows_of
 
@@ -49,6 +56,17 @@ def test_a_salted_join_spreads_even_identical_rows(cramped):
     assert largest_share(lookup_join(copies, lookup, "key")) < 0.5
 
 
+def test_group_totals_equal_those_of_a_window(cramped):
+    rows = skewed(cramped).where("key IS NOT NULL")
+    expected = rows.withColumn("total", F.sum("id").over(Window.partitionBy("key")))
+    assert rows_of(with_group_totals(rows, "key", F.sum("id"))) == rows_of(expected)
+
+
+def test_copies_are_thinned_out_before_any_shuffle_and_no_row_is_lost(spark):
+    copies = spark.range(0, 900, 1, 2).selectExpr("nullif(id % 3, 0) AS key", "'text' AS text")
+    assert rows_of(thin_out_copies(copies)) == [(key, "text") for key in (1, 1, 2, 2, None, None)]
+
+
 def test_a_tiled_join_forms_each_pair_once_and_shares_the_work(cramped):
     rows = skewed(cramped)
     left, right = rows.selectExpr("key", "id AS a"), rows.where("id < 90").selectExpr("key", "id AS b")

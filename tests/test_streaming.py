@@ -73,6 +73,12 @@ def test_arrival_order_and_replays_do_not_change_the_final_table(shuffled_run, t
     assert_same_table(found, database.sql(EXPECTED[table]).to_arrow_table())
 
 
+def test_state_is_kept_on_disk_and_the_session_is_left_as_it_was(spark, shuffled_run):
+    store, _ = shuffled_run
+    assert "RocksDB" in Path(store.checkpoint_path(orders.RETURN_BURSTS), "offsets", "0").read_text()
+    assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
+
+
 @pytest.fixture
 def feed(spark, store, tmp_path):
     """Deliver rows of one table, and let a job catch up with them."""
