@@ -11,7 +11,7 @@ from ringwatch.graph import kernels
 from ringwatch.graph.links import solve_partitions
 from ringwatch.operators.skew import lookup_join
 from ringwatch.runtime.limits import TASK_EDGES
-from ringwatch.runtime.scratch import Materialized, materialize
+from ringwatch.runtime.scratch import Checkpoints, Materialized, materialize
 
 _LAYERS_PER_TABLE = 16
 
@@ -42,23 +42,24 @@ def nearest_sources(memberships: DataFrame) -> DataFrame:
 
 
 def _search_by_layer(memberships: Materialized) -> DataFrame:
-    rows = memberships.rows.select("id", "group")
-    sources = memberships.rows.where("is_source").selectExpr("id", "0L AS hops", "id AS source").distinct()
-    layer = materialize(sources)
-    before, found, hops = layer.rows, [layer.rows], 0
+    """Each step drops the members just reached, so the long tail of a huge component is searched on its own."""
+    unreached, row_count = memberships.rows.select("id", "group"), memberships.count
+    layer = materialize(memberships.rows.where("is_source").selectExpr("id", "0L AS hops", "id AS source").distinct())
+    found, checkpoints = [layer.rows], Checkpoints()
     while layer.count:
-        hops += 1
-        entered = lookup_join(rows, layer.rows, "id", lookup_count=layer.count, row_count=memberships.count)
-        groups = entered.groupBy("group").agg(F.min("source").alias("source"))
-        reached = (
-            lookup_join(rows, groups, "group", row_count=memberships.count)
-            .groupBy("id")
-            .agg(F.lit(hops).cast("long").alias("hops"), F.min("source").alias("source"))
+        marked = checkpoints.save(
+            lookup_join(unreached, layer.rows, "id", "left", lookup_count=layer.count, row_count=row_count)
         )
-        # A neighbour of this layer that was reached earlier can only lie in this layer or in the one before it.
-        seen = layer.rows.union(before).select("id")
-        before, layer = layer.rows, materialize(reached.join(seen, "id", "left_anti"))
+        unreached, row_count = marked.rows.where("source IS NULL").select("id", "group"), marked.count
+        entered = _nearest_per(marked.rows.where("source IS NOT NULL"), "group")
+        offers = lookup_join(unreached, entered, "group", row_count=row_count).withColumn("hops", F.col("hops") + 1)
+        layer = materialize(_nearest_per(offers, "id"))
         found.append(layer.rows)
         if len(found) > _LAYERS_PER_TABLE:
             found = [materialize(reduce(DataFrame.union, found)).rows]
     return reduce(DataFrame.union, found)
+
+
+def _nearest_per(paths: DataFrame, key: str) -> DataFrame:
+    """The paths of one layer are equally long, so the smallest source decides."""
+    return paths.groupBy(key, "hops").agg(F.min("source").alias("source"))

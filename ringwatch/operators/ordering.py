@@ -73,19 +73,14 @@ def with_row_number(
     return ordinary.withColumn(name, number).unionByName(_number_in_slices(crowded, keys, order, name))
 
 
-def with_previous(
-    rows: DataFrame, keys: Sequence[str], order: Order, value: str, name: str, sample: DataFrame | None = None
-) -> DataFrame:
-    """Add the last non-null ``value`` among the earlier rows of each group.
-
-    ``sample`` is a cheaper table with the same keys in which to look for hot groups.
-    """
+def with_previous(rows: DataFrame, keys: Sequence[str], order: Order, value: str, name: str) -> DataFrame:
+    """Add the last non-null ``value`` among the earlier rows of each group, as the column ``name``."""
 
     def previous(*group: str) -> Column:
         earlier = Window.partitionBy(*group).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
         return F.last(value, ignorenulls=True).over(earlier)
 
-    hot = find_hot_keys(rows if sample is None else sample, keys)
+    hot = find_hot_keys(rows, keys)
     if hot is None:
         return rows.withColumn(name, previous(*keys))
     ordinary, crowded = hot.split(rows)

@@ -18,6 +18,7 @@ SHARD = "_shard"
 # Any key beyond the hottest 10,000 holds under a ten-thousandth of the rows, and is joined in the plain way.
 _MAX_HOT_KEYS = 10_000
 _SAMPLED_ROWS_PER_SHARD = 100
+_SHARDS_PER_PARTITION = 8
 _FIXED_WIDTH = (IntegralType, DoubleType, BooleanType, DateType, TimestampType)
 _EXACT = (IntegralType, StringType, TimestampType)
 
@@ -65,11 +66,12 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str], row_count: int | None =
     if row_count is not None and row_count <= limit:
         return None
     fraction = min(1.0, _SAMPLED_ROWS_PER_SHARD / limit)
+    most_shards = _SHARDS_PER_PARTITION * shuffle_partitions(spark)
     hottest = (
         rows.select(*keys)
         .sample(fraction=fraction, seed=0)
         .groupBy(*keys)
-        .agg(F.ceil(F.count("*") / (fraction * limit)).cast("int").alias("_shards"))
+        .agg(F.least(F.ceil(F.count("*") / (fraction * limit)), F.lit(most_shards)).cast("int").alias("_shards"))
         .where("_shards > 1")
         .orderBy(F.desc("_shards"))
         .limit(_MAX_HOT_KEYS)

@@ -75,8 +75,7 @@ def stream_shared_bank_edges(spark: SparkSession, data_dir: str, store_dir: str
 
 def stream_seller_entities(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Each seller's entity, with stored entities merged whenever a new row bridges them."""
-    store = _replayed(spark, data_dir, store_dir, SELLERS, identity.start_seller_entities)
-    return store.read(identity.SELLER_ENTITIES)
+    return identity.current_entities(_replayed(spark, data_dir, store_dir, SELLERS, identity.start_seller_entities))
 
 
 def stream_risk_counts(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from ringwatch.graph.components import component_labels
 from ringwatch.graph.links import between_groups
 from ringwatch.operators.identity import account_holdings, new_bank_edges
-from ringwatch.operators.skew import lookup_join
+from ringwatch.operators.skew import lookup_join, with_group_totals
 from ringwatch.runtime.scratch import Materialized, materialize
 from ringwatch.sources.store import Store
 from ringwatch.streaming.sinks import EVERY_MINUTE, for_each_batch, maintain
@@ -55,31 +55,26 @@ def start_shared_bank_edges(sellers: DataFrame, store: Store, every: str | None
 
 
 def start_seller_entities(sellers: DataFrame, store: Store, every: str | None = EVERY_MINUTE) -> StreamingQuery:
-    """Keep each seller's ``wcc_entity`` and its number of ``accounts``, merging entities that a new row bridges.
+    """Keep each seller's ``wcc_entity``, merging stored entities when a new row bridges them.
 
     One holder of each account is remembered as its anchor. A batch links the entity of each of its sellers to
-    that of the anchor, so components are searched among the touched entities only, and only the sellers of
-    merged entities are written again.
+    that of the anchor, so components are searched among the touched entities only. Only new sellers and those
+    whose entity gets another name are written, so a huge entity that gains a member is not written again.
     """
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        stored = store.table(SELLER_ENTITIES).read_or_empty("node_id long, wcc_entity long, accounts long")
+        stored = store.table(SELLER_ENTITIES).read_or_empty("node_id long, wcc_entity long")
         rows = materialize(_with_anchors(batch, store.table(_ANCHORS).read_or_empty("identifier string, anchor long")))
         named = rows.rows.selectExpr("explode(array(node_id, coalesce(anchor, node_id))) AS node_id").distinct()
         touched = materialize(
             named.join(stored.join(named, "node_id", "left_semi"), "node_id", "left").selectExpr(
-                "node_id",
-                "coalesce(wcc_entity, node_id) AS wcc_entity",
-                "coalesce(accounts, 1) AS accounts",
-                "accounts IS NULL AS is_new",
+                "node_id", "coalesce(wcc_entity, node_id) AS wcc_entity", "wcc_entity IS NULL AS is_new"
             )
         )
-        merged = materialize(_merged_entities(rows, touched))
-        renamed = lookup_join(stored.drop("accounts"), merged.rows, "wcc_entity", lookup_count=merged.count)
-        arrived = touched.rows.where("is_new").select("node_id", "wcc_entity").join(merged.rows, "wcc_entity", "left")
-        changes = renamed.unionByName(arrived).selectExpr(
-            "node_id", "coalesce(merged_entity, wcc_entity) AS wcc_entity", "coalesce(accounts, 1) AS accounts"
-        )
+        names = materialize(_new_names(rows, touched))
+        renamed = lookup_join(stored, names.rows, "wcc_entity", lookup_count=names.count)
+        arrived = touched.rows.where("is_new").drop("is_new").join(names.rows, "wcc_entity", "left")
+        changes = renamed.unionByName(arrived).selectExpr("node_id", "coalesce(new_name, wcc_entity) AS wcc_entity")
         store.table(SELLER_ENTITIES).upsert(changes, ["node_id"], batch_id)
         new_anchors = rows.rows.where("is_new AND node_id = anchor").select("identifier", "anchor")
         store.table(_ANCHORS).add(new_anchors, batch_id)
@@ -87,6 +82,12 @@ def start_seller_entities(sellers: DataFrame, store: Store, every: str | None =
     return for_each_batch(sellers.selectExpr("node_id", "bank_account AS identifier"), merge, store, _ANCHORS, every)
 
 
+def current_entities(store: Store) -> DataFrame:
+    """The table that ``start_seller_entities`` keeps, with the number of ``accounts`` in each seller's entity."""
+    members = with_group_totals(store.read(SELLER_ENTITIES), "wcc_entity", F.count("*").alias("accounts"))
+    return members.select("node_id", "wcc_entity", "accounts")
+
+
 def _with_anchors(batch: DataFrame, anchors: DataFrame) -> DataFrame:
     """The distinct rows with their account's ``anchor``. An account that ``is_new`` gets its smallest holder."""
     firsts = batch.where("identifier IS NOT NULL").groupBy("identifier").agg(F.min("node_id").alias("first_holder"))
@@ -96,16 +97,11 @@ def _with_anchors(batch: DataFrame, anchors: DataFrame) -> DataFrame:
     return lookup_join(batch.distinct(), accounts, "identifier", "left", sample=batch)
 
 
-def _merged_entities(rows: Materialized, touched: Materialized) -> DataFrame:
-    """``(wcc_entity, merged_entity, accounts)`` for each entity that a link from seller to anchor merges."""
+def _new_names(rows: Materialized, touched: Materialized) -> DataFrame:
+    """``(wcc_entity, new_name)`` for each entity that the batch merges into one with a smaller name."""
     stars = rows.rows.where("node_id <> anchor").selectExpr("node_id AS src", "anchor AS dst")
     entities = touched.rows.selectExpr("node_id AS id", "wcc_entity AS label")
     bridges = materialize(between_groups(stars, entities, rows.count, touched.count).distinct())
     labels = component_labels(bridges.rows, bridges.count, min_passes=0)
-    wholes = (
-        labels.rows.join(touched.rows.selectExpr("wcc_entity AS id", "accounts").distinct(), "id")
-        .groupBy("label")
-        .agg(F.min("id").alias("merged_entity"), F.sum("accounts").alias("accounts"))
-    )
-    merged = lookup_join(labels.rows, wholes, "label", lookup_count=labels.count, row_count=labels.count)
-    return merged.selectExpr("id AS wcc_entity", "merged_entity", "accounts")
+    merged = with_group_totals(labels.rows, "label", F.min("id").alias("new_name"), row_count=labels.count)
+    return merged.where("new_name < id").selectExpr("id AS wcc_entity", "new_name")

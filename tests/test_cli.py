@@ -1,9 +1,13 @@
 """The commands, in the order in which an operator would use them."""
 
+import re
+from pathlib import Path
+
 import pytest
 
 from ringwatch.cli import main
 from ringwatch.plans.dashboards import HEADLINE, LIVE_DASHBOARD
+from ringwatch.queries.catalog import QUERIES
 from tests.builders import day, rows_of
 
 
@@ -31,3 +35,8 @@ def test_an_unknown_query_is_refused_before_spark_starts(capsys):
     with pytest.raises(SystemExit):
         main(["query", "nothing", "--store", "unused"])
     assert "invalid choice" in capsys.readouterr().err
+
+
+def test_the_documentation_lists_every_query():
+    listing = (Path(__file__).parents[1] / "docs" / "queries.md").read_text()
+    assert re.findall(r"^\| `(\w+)`", listing, re.MULTILINE) == list(QUERIES)

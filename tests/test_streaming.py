@@ -42,6 +42,7 @@ EXPECTED = {
     alerts.DIGEST_SERIES: streams_sql.STREAM_ALERT_DIGESTS,
     "seller_orders": "FROM seller_orders",
 }
+READERS = {orders.CURRENT_ORDERS: orders.current_orders, identity.SELLER_ENTITIES: identity.current_entities}
 
 
 def forget_last_commits(store):
@@ -69,7 +70,7 @@ def shuffled_run(spark, tmp_path_factory):
 @pytest.mark.parametrize("table", EXPECTED)
 def test_arrival_order_and_replays_do_not_change_the_final_table(shuffled_run, table):
     store, database = shuffled_run
-    found = orders.current_orders(store) if table == orders.CURRENT_ORDERS else store.read(table)
+    found = READERS[table](store) if table in READERS else store.read(table)
     assert_same_table(found, database.sql(EXPECTED[table]).to_arrow_table())
 
 
@@ -106,13 +107,13 @@ def test_late_orders_withdraw_a_burst_and_corrections_restore_it(feed, store):
         assert rows_of(store.read(orders.RETURN_BURSTS), "order_count", "returned_orders") == expected
 
 
-def test_a_bridge_rewrites_only_the_entities_it_merges(feed, store):
+def test_a_bridge_rewrites_only_the_sellers_it_renames(feed, store):
     first = [seller(5, "A"), seller(6, "A"), seller(3, "B"), seller(4, "B"), seller(8, "C"), seller(9, "C")]
     feed(identity.start_seller_entities, "sellers", first)
     feed(identity.start_seller_entities, "sellers", [seller(6, "B", loaded_at=day(1)), seller(9, "C")])
     expected = [*[(node, 3, 4) for node in (3, 4, 5, 6)], (8, 8, 2), (9, 8, 2)]
-    assert rows_of(store.read(identity.SELLER_ENTITIES)) == expected
-    assert list(store.table(identity.SELLER_ENTITIES).manifest().changes.values()) == [4]
+    assert rows_of(identity.current_entities(store)) == expected
+    assert list(store.table(identity.SELLER_ENTITIES).manifest().changes.values()) == [2]
 
 
 def test_an_instant_alert_outlives_the_high_row_and_is_never_repeated(feed, store):
