@@ -12,6 +12,7 @@ def is_set(flag: str) -> Column:
 
 
 def sum_or_zero(value: Column | str) -> Column:
+    """The sum of the non-null values, 0 if there is none."""
     return F.coalesce(F.sum(value), F.lit(0))
 
 

@@ -36,6 +36,7 @@ def period_start(number: Column, length: timedelta) -> Column:
 
 
 def utc_date(time: Column | str) -> Column:
+    """The UTC date of a timestamp."""
     return F.date_from_unix_date(period_number(time, timedelta(days=1)).cast("int"))
 
 

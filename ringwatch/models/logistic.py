@@ -39,12 +39,14 @@ class LogisticModel:
         return F.round(1 / (1 + F.exp(-sum(terms, F.lit(self.intercept)))), 9)
 
     def as_table(self, spark: SparkSession) -> DataFrame:
+        """One row per term, for storing."""
         terms = {INTERCEPT: self.intercept, **self.weights}
         rows = [(term, weight, self.means.get(term), self.example_count) for term, weight in terms.items()]
         return local_table(spark, rows, "term string, weight double, mean double, example_count long").coalesce(1)
 
     @classmethod
     def from_table(cls, table: DataFrame) -> LogisticModel:
+        """The model that ``as_table`` described."""
         terms = {row.term: row for row in table.collect()}
         intercept = terms.pop(INTERCEPT)
         weights = {name: row.weight for name, row in terms.items()}

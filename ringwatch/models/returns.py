@@ -42,6 +42,7 @@ class ReturnHistory:
         self._sellers = materialize(details.join(past, "source_node_id", "full"))
 
     def fit(self) -> LogisticModel:
+        """Fit on the labelled orders placed before the cutoff."""
         return fit_logistic(self._inputs(self._training, 1, F.col("return_claimed")), INPUTS, "return_claimed")
 
     def score(self, model: LogisticModel) -> DataFrame:

@@ -41,6 +41,7 @@ def as_alerts(risk: DataFrame, as_of: datetime | None = None) -> DataFrame:
 
 
 def digest_message(alert_count: Column | str) -> Column:
+    """The body of a digest for a number of alerts."""
     return F.format_string(DIGEST_MESSAGE, alert_count)
 
 

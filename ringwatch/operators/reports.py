@@ -37,6 +37,7 @@ PUBLIC_COLUMNS = (
 
 
 def riskiest_first() -> list[Column]:
+    """The order of every seller ranking: by displayed score, then by id."""
     return [F.desc_nulls_last("risk_score"), F.asc("node_id")]
 
 

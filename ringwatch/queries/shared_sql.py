@@ -57,6 +57,7 @@ ranks AS (FROM ranks_20)"""
 
 
 def two_way_page_rank(base: str = "0.15", weight: str = "1") -> str:
+    """``page_rank`` on the undirected order graph, with expressions for base value and order weight."""
     edges = f"""
     SELECT 'seller', source_node_id, 'warehouse', target_node_id, {weight} FROM known_orders WHERE {weight} > 0
     UNION ALL

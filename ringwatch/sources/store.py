@@ -136,6 +136,7 @@ class TableSet(_Versioned):
         return self._existing(version).tags
 
     def read(self, version: int | None = None) -> dict[str, DataFrame]:
+        """The tables of one version, by default the newest."""
         manifest = self._existing(version)
         (folder,) = manifest.base
         return {
@@ -151,9 +152,11 @@ class Table(_Versioned):
     """
 
     def read(self, version: int | None = None) -> DataFrame:
+        """The rows of one version, by default the newest. Later writes do not affect the result."""
         return self._rows(self._existing(version))
 
     def read_or_empty(self, schema: StructType | str) -> DataFrame:
+        """The newest rows, or none under ``schema`` if nothing has been stored yet."""
         manifest = self.manifest()
         return self._rows(manifest) if manifest.version else empty_table(self.spark, schema)
 
@@ -252,9 +255,11 @@ class Store:
         self._sets: dict[str, TableSet] = {}
 
     def table(self, name: str) -> Table:
+        """A versioned result, whether or not it has been written yet."""
         return self._tables.setdefault(name, Table(self.spark, self.root, name))
 
     def table_set(self, name: str) -> TableSet:
+        """A versioned group of results that are published together."""
         return self._sets.setdefault(name, TableSet(self.spark, self.root, name))
 
     def read(self, name: str) -> DataFrame:
@@ -287,4 +292,5 @@ class Store:
         return self.table(name).read()
 
     def checkpoint_path(self, job: str) -> str:
+        """Where a streaming job keeps its offsets and state, beside the tables they belong to."""
         return files.join(self.root, "checkpoints", job)

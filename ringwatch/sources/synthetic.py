@@ -33,6 +33,19 @@ LOSS_COUNTS = {0: 0.5, 1: 0.25, 2: 0.125, 3: 0.125}
 # The shares of flagged sellers, returned orders and diverted parcels.
 FRAUD_SHARE, RETURN_SHARE, DEVIATION_SHARE = 0.08, 0.15, 0.10
 
+# Return rates follow a beta distribution (a, b) and order values a log-normal one (mu, sigma).
+RETURN_RATE_BETA = (2, 8)
+ORDER_VALUE_LOG_NORMAL = (8, 1.2)
+
+# Days since a seller registered, and days that a transport leg takes.
+REGISTRATION_DAYS = range(30, 2000)
+TRANSIT_DAYS = range(1, 15)
+
+# The formats of tax numbers, warehouse names and order ids.
+TAX_NUMBER_FORMAT = "27%s%s%08dZ%d"
+WAREHOUSE_NAME_FORMAT = "WH-%s-%d"
+ORDER_ID_FORMAT = "ORD%07d"
+
 _START = datetime(2025, 1, 1, tzinfo=timezone.utc)
 
 
@@ -45,6 +58,9 @@ class _Draws:
     def below(self, name: str, bound: int) -> Column:
         return F.pmod(F.xxhash64(F.lit(f"{self._stream}/{name}"), "id"), F.lit(bound))
 
+    def within(self, name: str, values: range) -> Column:
+        return values.start + self.below(name, len(values))
+
     def uniform(self, name: str) -> Column:
         """Strictly between 0 and 1."""
         return (self.below(name, 2**52) + 0.5) / 2**52
@@ -83,23 +99,24 @@ def generate_tables(
 
     No two sellers share an account; ``inject_rings`` adds that.
     """
-    first_warehouse = 10 * n_sellers + 1
+    seller_ids = range(1, n_sellers + 1)
+    warehouse_ids = range(10 * n_sellers + 1, 10 * n_sellers + 1 + n_warehouses)
 
     def moment(draws: _Draws) -> Column:
         return F.timestamp_seconds(F.unix_seconds(instant(start)) + draws.below("time", int(span.total_seconds())))
 
     draws = _Draws(seed, SELLERS)
     letters = [draws.one_of(f"tax_letter/{place}", ascii_uppercase) for place in range(2)]
-    tax_number = F.format_string("27%s%s%08dZ%d", *letters, draws.below("tax", 10**8), draws.below("check", 10))
-    sellers = spark.range(1, n_sellers + 1).select(
+    tax_number = F.format_string(TAX_NUMBER_FORMAT, *letters, draws.below("tax", 10**8), draws.below("check", 10))
+    sellers = spark.range(seller_ids.start, seller_ids.stop).select(
         F.col("id").alias("node_id"),
         F.concat_ws(" ", draws.one_of("home", CITIES), draws.one_of("trade", TRADES), "id").alias("seller_name"),
         draws.one_of("platform", PLATFORMS).alias("platform"),
         draws.one_of("city", CITIES).alias("city"),
         tax_number.alias("gst_number"),
         F.format_string("ACCT%014d", "id").alias("bank_account"),
-        F.round(draws.beta("return_rate", 2, 8), 4).alias("return_rate"),
-        (30 + draws.below("age", 1970)).alias("reg_days_ago"),
+        F.round(draws.beta("return_rate", *RETURN_RATE_BETA), 4).alias("return_rate"),
+        draws.within("age", REGISTRATION_DAYS).alias("reg_days_ago"),
         draws.flag("fraud", FRAUD_SHARE).alias("fraud_flag"),
         instant(start).alias("loaded_at"),
     )
@@ -107,8 +124,8 @@ def generate_tables(
     draws = _Draws(seed, WAREHOUSES)
     city = draws.one_of("city", CITIES)
     warehouses = spark.range(n_warehouses).select(
-        (first_warehouse + F.col("id")).alias("node_id"),
-        F.format_string("WH-%s-%d", F.upper(F.substring(city, 1, 3)), "id").alias("warehouse_name"),
+        (warehouse_ids.start + F.col("id")).alias("node_id"),
+        F.format_string(WAREHOUSE_NAME_FORMAT, F.upper(F.substring(city, 1, 3)), "id").alias("warehouse_name"),
         city.alias("city"),
         F.format_string("%06d", draws.below("pin_code", 10**6)).alias("pin_code"),
         instant(start).alias("loaded_at"),
@@ -116,10 +133,10 @@ def generate_tables(
 
     draws = _Draws(seed, ORDERS)
     orders = spark.range(n_orders).select(
-        (1 + draws.below("source", n_sellers)).alias("source_node_id"),
-        (first_warehouse + draws.below("target", n_warehouses)).alias("target_node_id"),
-        F.format_string("ORD%07d", "id").alias("order_id"),
-        F.round(draws.log_normal("value", 8, 1.2), 2).alias("order_value"),
+        draws.within("source", seller_ids).alias("source_node_id"),
+        draws.within("target", warehouse_ids).alias("target_node_id"),
+        F.format_string(ORDER_ID_FORMAT, "id").alias("order_id"),
+        F.round(draws.log_normal("value", *ORDER_VALUE_LOG_NORMAL), 2).alias("order_value"),
         draws.weighted("delay", DELIVERY_DELAYS).alias("delivery_delay"),
         draws.flag("return", RETURN_SHARE).alias("return_claimed"),
         draws.flag("deviation", DEVIATION_SHARE).alias("route_deviation"),
@@ -129,10 +146,10 @@ def generate_tables(
 
     draws = _Draws(seed, LOGISTICS)
     logistics = spark.range(n_logistics).select(
-        (first_warehouse + draws.below("source", n_warehouses)).alias("source_node_id"),
-        (first_warehouse + draws.below("target", n_warehouses)).alias("target_node_id"),
+        draws.within("source", warehouse_ids).alias("source_node_id"),
+        draws.within("target", warehouse_ids).alias("target_node_id"),
         draws.one_of("courier", COURIERS).alias("courier"),
-        (1 + draws.below("transit", 14)).alias("transit_days"),
+        draws.within("transit", TRANSIT_DAYS).alias("transit_days"),
         draws.weighted("losses", LOSS_COUNTS).alias("loss_count"),
         moment(draws).alias("loaded_at"),
     )

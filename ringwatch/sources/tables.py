@@ -86,6 +86,7 @@ class Marketplace:
         self._opened: dict[str, DataFrame] = {}
 
     def table(self, name: str) -> DataFrame:
+        """A table by name. The period applies to the four base tables."""
         if name not in self._opened:
             rows = read_table(self.spark, self.folder, name)
             self._opened.setdefault(name, in_period(rows, *self._period) if name in schemas.BASE_TABLES else rows)

@@ -21,6 +21,7 @@ def spark() -> Iterator[SparkSession]:
     settings = {
         "spark.sql.shuffle.partitions": "4",
         "spark.driver.memory": "6g",
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
         "spark.buffer.pageSize": "1m",
         "spark.stage.maxConsecutiveAttempts": "100",
         "spark.sql.ui.explainMode": "simple",
