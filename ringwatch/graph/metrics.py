@@ -6,28 +6,34 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ringwatch.functions.aggregates import sum_or_zero, zero_filled
-from ringwatch.graph.links import both_ways, join_both_ends
+from ringwatch.graph.links import join_both_ends
 from ringwatch.graph.projection import Graph
 from ringwatch.runtime.scratch import materialize
 
 
-def _distinct_pairs(graph: Graph) -> DataFrame:
-    if graph.is_bipartite and len(graph.relationships) == 1:
-        return graph.links.select("src", "dst")
-    return graph.links.select(F.least("src", "dst").alias("src"), F.greatest("src", "dst").alias("dst")).distinct()
+def _links_each_pair_once(graph: Graph) -> bool:
+    return graph.is_bipartite and len(graph.relationships) == 1
 
 
 def graph_size(graph: Graph) -> DataFrame:
     """One row: ``node_count``, and ``edge_count``, the linked pairs of nodes regardless of direction."""
-    node_count = F.lit(graph.vertex_count).cast("long")
-    return _distinct_pairs(graph).agg(node_count.alias("node_count"), F.count("*").alias("edge_count"))
+    pairs = graph.links
+    if not _links_each_pair_once(graph):
+        pairs = pairs.select(F.least("src", "dst"), F.greatest("src", "dst")).distinct()
+    return pairs.agg(F.lit(graph.vertex_count).cast("long").alias("node_count"), F.count("*").alias("edge_count"))
 
 
 def degrees(graph: Graph) -> DataFrame:
-    """The vertices with ``connections``, their number of distinct other nodes at the end of a link."""
-    ends = both_ways(_distinct_pairs(graph).where("src <> dst"))
-    counts = ends.groupBy(F.col("src").alias("id")).agg(F.count("*").alias("connections"))
-    return graph.with_values(counts).select(*graph.vertices.columns, *zero_filled("connections"))
+    """The vertices with ``connections``, their number of distinct other nodes at the end of a link.
+
+    The type is part of the join key, so a filter on it also spares counting the other types.
+    """
+    ends = graph.undirected().edges.where("src <> dst").selectExpr("source_type AS node_type", "src AS id", "dst")
+    if not _links_each_pair_once(graph):
+        ends = ends.distinct()
+    counts = ends.groupBy("node_type", "id").agg(F.count("*").alias("connections"))
+    counted = graph.vertices.join(counts, ["node_type", "id"], "left")
+    return counted.select(*graph.vertices.columns, *zero_filled("connections"))
 
 
 def modularity_by_group(graph: Graph, groups: DataFrame, column: str) -> DataFrame:
