@@ -5,44 +5,41 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ringwatch.graph import kernels
-from ringwatch.graph.links import between_groups, both_ways, solve_remainder
+from ringwatch.graph.links import Links, both_ways
 from ringwatch.graph.projection import Graph
 from ringwatch.operators.skew import lookup_join, with_group_totals
-from ringwatch.runtime.limits import TASK_EDGES
-from ringwatch.runtime.scratch import Materialized, materialize
+from ringwatch.runtime.scratch import Checkpoints, Materialized, materialize
 
 
-def component_labels(links: DataFrame, link_count: int, min_passes: int = 1) -> Materialized:
+def component_labels(links: DataFrame, link_count: int) -> Materialized:
     """``(id, label)`` for every end of the stored ``links``; the label is some member of the component.
 
-    In each pass every node picks the neighbour, or itself, with the lowest hash, and nodes with the same pick
-    merge. That shrinks any graph by a constant factor on average, long chains included, and is an aggregation
-    that a hub cannot unbalance. Passes go on until the links that are left fit one task; a caller that has
-    contracted the graph itself may set ``min_passes`` to 0.
+    In each pass every node picks the neighbour, or itself, with the lowest hash, and nodes whose picks have the
+    same pick merge. That shrinks any graph by a constant factor on average, long chains included, and is an
+    aggregation that a hub cannot unbalance. Passes go on until no link is left.
     """
-    task_edges = TASK_EDGES.of(links.sparkSession)
-    links = links.select("src", "dst")
-    merges: list[Materialized] = []
-    spent: list[Materialized] = []
-    while len(merges) < min_passes or link_count > task_edges:
-        merges.append(materialize(_picks(links, seed=len(merges))))
-        spent.append(materialize(between_groups(links, merges[-1].rows, link_count, merges[-1].count).distinct()))
-        links, link_count = spent[-1].rows, spent[-1].count
-
-    above, above_count = solve_remainder(links, link_count, kernels.components, ["id", "label"]), 2 * link_count
-    if not merges:
-        return materialize(above)
-    for labels in reversed(merges):
-        if above_count:
-            spent.append(labels)
-            sizes = {"lookup_count": above_count, "row_count": labels.count}
-            merged = lookup_join(labels.rows, above.toDF("label", "final"), "label", "left", **sizes)
-            labels = materialize(merged.select("id", F.coalesce("final", "label").alias("label")))
-        above, above_count = labels.rows, labels.count
-    for table in spent:
+    remaining, checkpoints = Links(links.select("src", "dst"), link_count), Checkpoints()
+    passes: list[tuple[Materialized, DataFrame]] = []
+    while remaining.count or not passes:
+        picks = materialize(_picks(remaining.rows, seed=len(passes)))
+        passes.append((picks, _followed(picks.rows, picks.count, picks.rows, picks.count)))
+        contracted = checkpoints.save(remaining.between_groups(passes[-1][1], picks.count))
+        remaining = Links(contracted.rows, contracted.count)
+
+    above, labels = passes[-1]
+    for picks, merges in reversed(passes[:-1]):
+        above, labels = picks, _followed(merges, picks.count, labels, above.count)
+    stored = materialize(labels)
+    for table in (contracted, *[picks for picks, _ in passes]):
         table.release()
-    return labels
+    return stored
+
+
+def _followed(labels: DataFrame, label_count: int, onward: DataFrame, onward_count: int) -> DataFrame:
+    """Replace each label by its own label in ``onward``, if it has one there."""
+    sizes = {"lookup_count": onward_count, "row_count": label_count}
+    joined = lookup_join(labels, onward.toDF("label", "next"), "label", "left", **sizes)
+    return joined.selectExpr("id", "coalesce(next, label) AS label")
 
 
 def _picks(links: DataFrame, seed: int) -> DataFrame:

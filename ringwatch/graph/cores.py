@@ -2,41 +2,37 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ringwatch.graph import kernels
-from ringwatch.graph.links import both_ways, join_both_ends, solve_remainder
+from ringwatch.graph.links import PlacedEdges, both_ways
 from ringwatch.graph.projection import Graph
-from ringwatch.runtime.limits import TASK_EDGES
 from ringwatch.runtime.scratch import Checkpoints
 
 
 def k_core(graph: Graph, k: int, min_weight: float = 1) -> DataFrame:
     """The vertices of the core, with their ``core_partners`` and the ``core_weight`` of the links to them.
 
-    Two nodes are partners if their link weighs at least ``min_weight``; the graph must hold each pair once.
-    Every pass removes all nodes with too few partners, until none goes or the rest fits one task.
+    Two nodes are partners if their link weighs at least ``min_weight``; the graph must hold each pair once. Each pass
+    removes all nodes with too few partners and tells only their partners of the loss. The links are never rewritten.
     """
-    task_edges = TASK_EDGES.of(graph.links.sparkSession)
     links = graph.links.where((F.col("weight") >= min_weight) & (F.col("src") != F.col("dst")))
-    links, link_count, checkpoints = links.select("src", "dst", "weight"), graph.link_count, Checkpoints()
-    while True:
-        members = _partners(links).where(F.col("core_partners") >= k).select("id")
-        remaining = join_both_ends(links, members, link_count, min(graph.vertex_count, 2 * link_count))
-        kept = checkpoints.save(remaining.select("src", "dst", "weight"))
-        links = kept.rows
-        if kept.count == link_count:
-            break
-        if kept.count <= task_edges:
-            links = solve_remainder(links, kept.count, partial(kernels.core_links, k=k), links.columns)
-            break
-        link_count = kept.count
-    return graph.vertices.join(_partners(links), "id")
-
-
-def _partners(links: DataFrame) -> DataFrame:
-    per_node = both_ways(links).groupBy(F.col("src").alias("id"))
-    return per_node.agg(F.count("*").alias("core_partners"), F.sum("weight").alias("core_weight"))
+    edges, checkpoints = both_ways(links.select("src", "dst", "weight")), Checkpoints()
+    is_weak = F.col("core_partners") < k
+    nodes = checkpoints.save(_totals(edges, "core"), weak=F.count_if(is_weak))
+    with PlacedEdges(edges, 2 * graph.link_count, graph.vertex_count) as placed:
+        while leaving := nodes.metrics["weak"]:
+            losses = _totals(placed.join(nodes.rows.where(is_weak).selectExpr("id AS src"), leaving), "lost")
+            staying = nodes.rows.where(~is_weak).join(losses, "id", "left")
+            staying = staying.selectExpr(
+                "id",
+                "core_partners - coalesce(lost_partners, 0) AS core_partners",
+                "core_weight - coalesce(lost_weight, 0) AS core_weight",
+            )
+            nodes = checkpoints.save(staying, weak=F.count_if(is_weak))
+    return graph.vertices.join(nodes.rows, "id")
+
+
+def _totals(edges: DataFrame, prefix: str) -> DataFrame:
+    per_target = edges.groupBy(F.col("dst").alias("id"))
+    return per_target.agg(F.count("*").alias(f"{prefix}_partners"), F.sum("weight").alias(f"{prefix}_weight"))

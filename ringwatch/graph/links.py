@@ -1,67 +1,92 @@
-"""Steps on plain ``(src, dst)`` tables that the iterative algorithms share."""
+"""Steps on stored ``(src, dst)`` tables that the iterative algorithms share."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
+from functools import cached_property
 
-import numpy as np
-import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ringwatch.graph import kernels
-from ringwatch.operators.skew import lookup_join
-from ringwatch.runtime.limits import TASK_EDGES
-
-Kernel = Callable[..., Sequence[np.ndarray]]
-
-# The kernels travel inside the task, so executors need numpy but no copy of this package.
-cloudpickle.register_pickle_by_value(kernels)
+from ringwatch.operators.skew import SHARD, HotKeys, find_hot_keys, fits_broadcast
+from ringwatch.runtime.limits import shuffle_partitions
 
 
 def both_ways(links: DataFrame) -> DataFrame:
-    """Each link seen from both of its ends, in one scan."""
-    ends = F.expr("inline(array(struct(src, dst), struct(dst AS src, src AS dst)))")
-    return links.select(ends, *[name for name in links.columns if name not in ("src", "dst")])
-
-
-def join_both_ends(links: DataFrame, nodes: DataFrame, link_count: int, node_count: int) -> DataFrame:
-    """Keep the links whose two ends are in ``nodes``, adding its other columns as ``src_*`` and ``dst_*``."""
-    joined = links
-    for end in ("src", "dst"):
-        at_end = nodes.toDF(*[end if name == "id" else f"{end}_{name}" for name in nodes.columns])
-        joined = lookup_join(joined, at_end, end, lookup_count=node_count, row_count=link_count, sample=links)
-    return joined
-
-
-def between_groups(links: DataFrame, labels: DataFrame, link_count: int, label_count: int) -> DataFrame:
-    """Replace both ends by their ``label``, smaller first, and drop the links that stay inside one group."""
-    return (
-        join_both_ends(links, labels.select("id", "label"), link_count, label_count)
-        .where("src_label <> dst_label")
-        .withColumns({"src": F.least("src_label", "dst_label"), "dst": F.greatest("src_label", "dst_label")})
-        .select(links.columns)
-    )
-
-
-def solve_partitions(rows: DataFrame, kernel: Kernel, columns: Sequence[str]) -> DataFrame:
-    """Call ``kernel`` with one array per column of each partition; it returns the whole-number ``columns``.
-
-    A partition is held in memory, so the caller must have bounded its size.
+    """Each link seen from both of its ends, in one scan. Columns named ``src_*`` and ``dst_*`` swap with their end."""
+    other_end = {"src": "dst", "dst": "src"}
+    opposite = {name: other_end[name[:3]] + name[3:] for name in links.columns if name[:3] in other_end}
+    forth, back = ", ".join(opposite), ", ".join(f"{other} AS {name}" for name, other in opposite.items())
+    shared = [name for name in links.columns if name not in opposite]
+    return links.selectExpr(f"inline(array(struct({forth}), struct({back})))", *shared)
+
+
+class Links:
+    """Stored links with an upper bound on their number. Their hubs are looked for at most once."""
+
+    def __init__(self, rows: DataFrame, count: int) -> None:
+        self.rows = rows
+        self.count = count
+
+    @cached_property
+    def hubs(self) -> HotKeys | None:
+        """The nodes with too many links for one task, at either end."""
+        return find_hot_keys(self.rows.selectExpr("explode(array(src, dst)) AS src"), ["src"], self.count)
+
+    def with_ends(self, nodes: DataFrame, node_count: int) -> DataFrame:
+        """The links whose two ends are in ``nodes``, with its other columns as ``src_*`` and ``dst_*``."""
+        joined = self.rows
+        for end in ("src", "dst"):
+            at_end = nodes.toDF(*[end if name == "id" else f"{end}_{name}" for name in nodes.columns])
+            if fits_broadcast(at_end, node_count):
+                joined = joined.join(F.broadcast(at_end), end)
+            else:
+                joined = self.hubs.named(end).join(joined, at_end) if self.hubs else joined.join(at_end, end)
+        return joined
+
+    def between_groups(self, labels: DataFrame, label_count: int) -> DataFrame:
+        """The distinct pairs of different ``label`` that the links join, smaller first."""
+        crossing = self.with_ends(labels.select("id", "label"), label_count).where("src_label <> dst_label")
+        return crossing.selectExpr("least(src_label, dst_label) src", "greatest(src_label, dst_label) dst").distinct()
+
+
+class PlacedEdges:
+    """Stored edges that a loop joins to new values of their ``key`` again and again; use it as a context manager.
+
+    Values that are known to be few are broadcast. For others the edges are partitioned and cached once, so that a
+    join shuffles only the values. The edges of a hub are dealt out over several partitions.
     """
-    names = list(columns)
-
-    def solve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        if filled := [batch for batch in batches if batch.num_rows]:
-            results = kernel(*[column.to_numpy() for column in pa.Table.from_batches(filled).columns])
-            yield pa.record_batch([pa.array(values, pa.int64()) for values in results], names=names)
-
-    return rows.mapInArrow(solve, ", ".join(f"{name} long" for name in names))
-
 
-def solve_remainder(links: DataFrame, link_count: int, kernel: Kernel, columns: Sequence[str]) -> DataFrame:
-    """Finish what is left of a shrunken graph in one task. Refuses anything larger than the task limit."""
-    if link_count > TASK_EDGES.of(links.sparkSession):
-        raise ValueError(f"{link_count} links are more than {TASK_EDGES.setting} allows in one task.")
-    return solve_partitions(links.repartition(1), kernel, columns)
+    def __init__(self, edges: DataFrame, edge_count: int, node_count: int, key: str = "src", by: str = "dst") -> None:
+        self._edges, self._edge_count, self._key, self._by = edges, edge_count, key, by
+        self._values_fit = fits_broadcast(edges, node_count // shuffle_partitions(edges.sparkSession) + 1)
+        self._cached: DataFrame | None = None
+        self._hubs: HotKeys | None = None
+
+    def __enter__(self) -> PlacedEdges:
+        return self
+
+    def __exit__(self, *_: object) -> None:
+        if self._cached is not None:
+            self._cached.unpersist()
+
+    def join(self, values: DataFrame, value_count: int | None = None) -> DataFrame:
+        """The edges of the nodes in ``values``, with its other columns."""
+        if fits_broadcast(values, value_count):
+            return self._edges.join(F.broadcast(values), self._key)
+        if self._cached is None:
+            self._place()
+        sent = self._hubs.replicate(values) if self._hubs else values
+        return self._cached.join(sent.hint("shuffle_hash" if self._values_fit else "merge"), self._keys).drop(SHARD)
+
+    @property
+    def _keys(self) -> list[str]:
+        return [self._key, SHARD] if self._hubs else [self._key]
+
+    def _place(self) -> None:
+        self._hubs = find_hot_keys(self._edges, [self._key], self._edge_count)
+        edges = self._hubs.spread(self._edges) if self._hubs else self._edges
+        # If one partition's values fit in memory, the edges can be in the order of the sums, which is much faster.
+        order = [self._by] if self._values_fit else self._keys
+        self._cached = edges.repartition(*self._keys).sortWithinPartitions(*order).persist()
+        # The planner relies on the partitioning of a cache only once it is filled.
+        self._cached.count()

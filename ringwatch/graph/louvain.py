@@ -1,47 +1,50 @@
 """Louvain communities (Blondel et al., 2008), with simultaneous moves and refinement at every level.
 
-Going up, nodes join the neighbouring community that gains most modularity, and each community becomes one node
-of a smaller graph. Once a coarsened graph fits one task it is finished there. Going back down, every level
-starts from the communities found above it and moves nodes again until little is left to gain. That repairs the
-early decisions, so each level needs only a few passes over its links.
+Going up, every node joins the neighbour with which it gains most modularity, and each community becomes one node
+of a smaller graph. Going back down, every level starts from the communities found above it and moves nodes again
+until little is left to gain. That repairs the early decisions, so each level needs only a few passes over its links.
+Every level is a set of Spark jobs, whatever its size, and its links are placed once for all its sweeps.
 
 Nodes that move together can chase each other. In a bipartite graph the two sides therefore take turns, and in
 any other a hashed half of the nodes moves. With whole-number weights every figure that steers the search is
-exact, so the result depends on neither row order nor partitioning.
+exact, so the result depends neither on row order nor on partitioning or any size limit.
 """
 
 from __future__ import annotations
 
-import logging
+from contextlib import ExitStack
 from dataclasses import dataclass
 from functools import partial
+from itertools import cycle
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ringwatch.graph import kernels
-from ringwatch.graph.links import between_groups, both_ways, join_both_ends, solve_remainder
+from ringwatch.graph.links import Links, PlacedEdges, both_ways
 from ringwatch.graph.projection import Graph
 from ringwatch.operators.ordering import Order, with_row_number
-from ringwatch.operators.skew import lookup_join, with_group_totals
-from ringwatch.runtime.limits import TASK_EDGES
+from ringwatch.operators.skew import lookup_join, with_group_sum
+from ringwatch.runtime.parallel import in_parallel
 from ringwatch.runtime.scratch import Materialized, materialize
 
-log = logging.getLogger(__name__)
+# Safety bounds, far beyond what any graph has needed. Reaching one is an error, never a result.
+MAX_LEVELS, MAX_SWEEPS = 100, 500
 
-_COARSENING_SWEEPS = 3
+# A node is heavy if chance alone would link two of its size by more than this share of its pull.
+_HEAVY_SHARE = 0.2
+_ROUNDING = 1e-12
 # Shares of modularity are added up as whole multiples of 1 / _UNITS, because sums of integers have no order.
-_UNITS = 2.0**60
+_UNITS = 2**60
 
 
-def louvain(graph: Graph, tolerance: float = 0.01, max_levels: int = 40, max_sweeps: int = 16) -> DataFrame:
+def louvain(graph: Graph, tolerance: float = 0.01) -> DataFrame:
     """The vertices with their ``community``, numbered from 0 in the order of the communities' first members.
 
     Direction is ignored, and a node without links stays alone. A level is settled once the moves that a sweep
     finds would add less than ``tolerance`` times its modularity.
     """
-    search = _Search(graph, tolerance, max_levels, max_sweeps)
-    members = materialize(graph.with_values(search.labels()).withColumn("label", F.coalesce("label", "id")))
+    search = _Search(tolerance)
+    members = materialize(graph.with_values(search.labels(graph)).withColumn("label", F.coalesce("label", "id")))
     search.release()
     labelled = members.rows.withColumnRenamed("label", "community")
     return consecutive_ids(labelled, "community", graph.node_order, row_count=members.count)
@@ -59,7 +62,7 @@ def consecutive_ids(
 
 @dataclass(frozen=True)
 class _Level:
-    """One graph of the hierarchy: ``nodes(id, degree)`` and ``links(src, dst, weight)`` without loops.
+    """One graph of the hierarchy: ``nodes(id, degree)``, and links without loops that carry both ends' degrees.
 
     The nodes of a bipartite level also have a ``side``, 0 for sources and 1 for targets.
     """
@@ -67,60 +70,56 @@ class _Level:
     depth: int
     nodes: DataFrame
     node_count: int
-    links: DataFrame
-    link_count: int
+    links: Links
     link_weight: float
     bipartite: bool
 
+    @staticmethod
+    def of(depth: int, nodes: Materialized, links: Materialized, bipartite: bool = False) -> _Level:
+        if depth == MAX_LEVELS:
+            raise RuntimeError(f"Louvain has not settled after {MAX_LEVELS} levels.")
+        link_weight = links.metrics["weight"] or 0
+        return _Level(depth, nodes.rows, nodes.count, Links(links.rows, links.count), link_weight, bipartite)
+
+    def edges_by_side(self) -> list[DataFrame]:
+        """For each side that takes turns, the edges that bring the label of their ``src`` to a ``dst`` on that side."""
+        if not self.bipartite:
+            return [both_ways(self.links.rows).drop("src_degree")]
+        to_sources = self.links.rows.selectExpr("dst AS src", "src AS dst", "weight", "src_degree AS dst_degree")
+        return [to_sources, self.links.rows.drop("src_degree")]
+
 
 @dataclass(frozen=True)
 class _Sweep:
-    """The labels after one sweep, and the modularity and open gain of the labels it started from."""
+    """The stored labels ``before`` and ``after`` one sweep, and the modularity and open gain of those before."""
 
-    state: DataFrame
+    rows: DataFrame
     modularity: float
     open_gain: float
 
+    def state(self, when: str) -> DataFrame:
+        return self.rows.selectExpr("id", "degree", f"{when} AS label")
+
 
 class _Search:
-    """One run over a graph. A ``state`` is a stored table of ``(id, degree, label)`` for the nodes of a level."""
+    """One run over a graph. A ``state`` is a table of ``(id, degree, label)`` for the nodes of a level."""
 
-    def __init__(self, graph: Graph, tolerance: float, max_levels: int, max_sweeps: int) -> None:
-        self._graph = graph
+    def __init__(self, tolerance: float) -> None:
         self._tolerance = tolerance
-        self._max_levels = max_levels
-        self._max_sweeps = max_sweeps
-        self._task_edges = TASK_EDGES.of(graph.links.sparkSession)
         self._volume = 0.0
         self._tables: list[Materialized] = []
 
-    def labels(self) -> DataFrame:
+    def labels(self, graph: Graph) -> DataFrame:
         """``(id, label)`` for every node with a link."""
-        graph = self._graph
         links = graph.links.select("src", "dst", "weight")
-        ends = links.selectExpr("posexplode(array(src, dst)) AS (side, id)", "weight", "src <> dst AS outward")
-        nodes = self._keep(
-            ends.groupBy("id").agg(
-                F.expr("sum(weight) AS degree"),
-                F.expr("min(side) AS side"),
-                F.expr("sum(if(outward, weight, 0)) AS outward"),
-            ),
-            volume=F.sum("degree"),
-            outward=F.sum("outward"),
-        )
+        ends = links.selectExpr("posexplode(array(src, dst)) AS (side, id)", "weight")
+        nodes = ends.groupBy("id").agg(F.expr("sum(weight) AS degree"), F.expr("min(side) AS side"))
+        nodes = self._keep(nodes, volume=F.sum("degree"))
         if not nodes.count:
             return nodes.rows.selectExpr("id", "id AS label")
         self._volume = float(nodes.metrics["volume"])
-        finest = _Level(
-            depth=0,
-            nodes=nodes.rows.drop("outward"),
-            node_count=nodes.count,
-            links=links.where("src <> dst"),
-            link_count=graph.link_count,
-            link_weight=nodes.metrics["outward"] / 2,
-            bipartite=graph.is_bipartite,
-        )
-        return self._partition(finest).select("id", "label")
+        links = Links(links.where("src <> dst"), graph.link_count).with_ends(nodes.rows.drop("side"), nodes.count)
+        return self._partition(_Level.of(0, nodes, self._keep_links(links), graph.is_bipartite)).drop("degree")
 
     def release(self) -> None:
         for table in self._tables:
@@ -130,122 +129,120 @@ class _Search:
         self._tables.append(materialize(rows, **metrics))
         return self._tables[-1]
 
+    def _keep_links(self, links: DataFrame) -> Materialized:
+        return self._keep(links, weight=F.sum("weight"))
+
     def _is_settled(self, sweep: _Sweep) -> bool:
-        return sweep.open_gain <= self._tolerance * abs(sweep.modularity)
+        return sweep.open_gain <= max(self._tolerance * abs(sweep.modularity), _ROUNDING)
 
     def _partition(self, level: _Level) -> DataFrame:
-        """The nodes of a level with their final ``label``."""
-        state = level.nodes.selectExpr("id", "degree", "id AS label")
+        """The settled state of a level."""
         if level.bipartite:
-            state = self._join_best_target(level)
-        else:
-            first = self._sweep(level, state, turn=0)
-            if self._is_settled(first):
-                return state
-            state = first.state
-            for turn in range(1, _COARSENING_SWEEPS):
-                state = self._sweep(level, state, turn, measure=False).state
-        if level.depth + 1 == self._max_levels:
-            log.warning("Louvain stopped at its limit of %d levels.", self._max_levels)
-            return self._refine(level, state)
-        merged = self._merge_communities(level, state).toDF("label", "merged")
-        state = lookup_join(state, merged, "label", "left", lookup_count=level.node_count, row_count=level.node_count)
-        state = state.selectExpr("id", "degree", "coalesce(merged, label) AS label")
-        return self._refine(level, self._keep(state).rows)
+            return self._refine(level, self._merge_communities(level, self._join_best_target(level)))
+        opening = self._opening_sweep(level)
+        if self._is_settled(opening):
+            return opening.state("before")
+        return self._refine(level, self._merge_communities(level, self._follow_picks(level, opening)))
+
+    def _opening_sweep(self, level: _Level) -> _Sweep:
+        """While every node is alone, a link says all about the community at its other end, and no join is needed."""
+        offers = both_ways(level.links.rows).withColumnsRenamed({"src": "label", "src_degree": "total"})
+        return self._move(level, level.nodes.selectExpr("id", "degree", "id AS label", "degree AS total"), offers)
+
+    def _follow_picks(self, level: _Level, opening: _Sweep) -> DataFrame:
+        """Send each node where its pick is going. Two nodes that picked each other meet at the smaller.
+
+        Heavy nodes would lose much if they met by accident, so they move only if their pick is mutual.
+        """
+        sizes = {"lookup_count": level.node_count, "row_count": level.node_count, "sample": opening.rows}
+        goals = lookup_join(opening.rows, opening.rows.selectExpr("id AS after", "after AS next"), "after", **sizes)
+        goal = "CASE WHEN next = id THEN least(id, after) WHEN is_heavy THEN id ELSE after END AS after"
+        goals = goals.selectExpr("id", "degree", goal)
+        state = lookup_join(goals, goals.selectExpr("id AS after", "after AS label"), "after", **sizes)
+        return self._keep(state.select("id", "degree", "label")).rows
 
     def _join_best_target(self, level: _Level) -> DataFrame:
         """The first sweep of a bipartite graph. All nodes are still alone, so each link is an option of its own."""
-        options = join_both_ends(level.links, level.nodes.select("id", "degree"), level.link_count, level.node_count)
         loss = f"src_degree / {self._volume!r}D * dst_degree - weight"
-        sources = options.groupBy("src", "src_degree").agg(F.expr(f"min(struct({loss} AS loss, dst)).dst"))
+        sources = level.links.rows.groupBy("src", "src_degree").agg(F.expr(f"min(struct({loss} AS loss, dst)).dst"))
         return self._keep(level.nodes.where("side = 1").selectExpr("id", "degree", "id AS label").union(sources)).rows
 
     def _merge_communities(self, level: _Level, state: DataFrame) -> DataFrame:
-        """Partition the graph that has one node per community of ``state``; returns ``(id, label)``."""
-        crossing = between_groups(level.links, state, level.link_count, level.node_count)
-        links = self._keep(crossing.groupBy("src", "dst").agg(F.expr("sum(weight) AS weight")), weight=F.sum("weight"))
-        nodes = state.groupBy(F.expr("label AS id")).agg(F.expr("sum(degree) AS degree"))
-        if links.count <= self._task_edges:
-            remainder = join_both_ends(links.rows, nodes, links.count, level.node_count)
-            remainder = remainder.select("src", "dst", "weight", "src_degree", "dst_degree")
-            kernel = partial(kernels.communities, volume=self._volume)
-            return solve_remainder(remainder, links.count, kernel, ["id", "label"])
-        nodes = self._keep(nodes)
-        coarser = _Level(
-            depth=level.depth + 1,
-            nodes=nodes.rows,
-            node_count=nodes.count,
-            links=links.rows,
-            link_count=links.count,
-            link_weight=links.metrics["weight"],
-            bipartite=False,
+        """The state after partitioning the graph that has one node for each of its communities."""
+        ends = level.links.with_ends(_with_totals(level, state).drop("degree"), level.node_count)
+        links = (
+            ends.where("src_label <> dst_label")
+            .selectExpr(
+                "least(src_label, dst_label) AS src",
+                "greatest(src_label, dst_label) AS dst",
+                "if(src_label < dst_label, src_total, dst_total) AS src_degree",
+                "if(src_label < dst_label, dst_total, src_total) AS dst_degree",
+                "weight",
+            )
+            .groupBy("src", "dst", "src_degree", "dst_degree")
+            .agg(F.expr("sum(weight) AS weight"))
         )
-        return self._partition(coarser).select("id", "label")
+        nodes = state.groupBy(F.expr("label AS id")).agg(F.expr("sum(degree) AS degree"))
+        nodes, links = in_parallel(state.sparkSession, partial(self._keep, nodes), partial(self._keep_links, links))
+        if not links.count:
+            return state
+        merged = self._partition(_Level.of(level.depth + 1, nodes, links))
+        sizes = {"lookup_count": nodes.count, "row_count": level.node_count}
+        relabelled = lookup_join(state, merged.selectExpr("id AS label", "label AS merged"), "label", **sizes)
+        return relabelled.selectExpr("id", "degree", "merged AS label")
 
     def _refine(self, level: _Level, state: DataFrame) -> DataFrame:
         """Sweep until settled. A sweep that lost modularity is undone, and fewer nodes move from then on."""
-        best_state, best_modularity, thinning = state, float("-inf"), 1
-        for turn in range(self._max_sweeps):
-            sweep = self._sweep(level, state, turn, thinning)
-            if sweep.modularity < best_modularity:
-                state, thinning = best_state, 2 * thinning
-            elif self._is_settled(sweep):
-                log.info("Louvain level %d settled at modularity %.4f.", level.depth, sweep.modularity)
-                return state
-            else:
-                best_state, best_modularity, state = state, sweep.modularity, sweep.state
-        log.warning("Louvain level %d stopped at its limit of %d sweeps.", level.depth, self._max_sweeps)
-        return best_state
-
-    def _sweep(self, level: _Level, state: DataFrame, turn: int, thinning: int = 1, measure: bool = True) -> _Sweep:
-        """Score each node's own and neighbouring communities, and move the nodes whose turn it is.
-
-        Without ``measure`` only the links of those nodes are read, and the sweep's two figures mean nothing.
-        """
-        if level.bipartite:
-            edges = level.links.select(*(["dst", "src"] if turn % 2 else ["src", "dst"]), "weight")
-            ends_per_edge, one_in = 2, thinning
-        else:
-            edges, ends_per_edge, one_in = both_ways(level.links), 1, 2 * thinning
-        has_turn = f"pmod(xxhash64(id, {level.depth}, {turn}), {one_in}) = 0"
-        edges = edges.toDF("id", "neighbour", "weight")
+        best_state, best_modularity, one_in = state, float("-inf"), 1 if level.bipartite else 2
+        with ExitStack() as caches:
+            sizes = (2 * level.links.count, level.node_count)
+            sides = cycle([caches.enter_context(PlacedEdges(edges, *sizes)) for edges in level.edges_by_side()])
+            for turn in range(MAX_SWEEPS):
+                members = _with_totals(level, state)
+                offers = next(sides).join(members.selectExpr("id AS src", "label", "total"), level.node_count)
+                sweep = self._move(level, members, offers, f"pmod(xxhash64(id, {level.depth}, {turn}), {one_in}) = 0")
+                if sweep.modularity < best_modularity - _ROUNDING:
+                    state, one_in = best_state, 2 * one_in
+                elif self._is_settled(sweep):
+                    return sweep.state("before")
+                else:
+                    best_state, best_modularity, state = sweep.state("before"), sweep.modularity, sweep.state("after")
+        raise RuntimeError(f"Level {level.depth} of Louvain has not settled after {MAX_SWEEPS} sweeps.")
+
+    def _move(self, level: _Level, members: DataFrame, offers: DataFrame, has_turn: str = "true") -> _Sweep:
+        """Score every ``option`` of a node by its ``pull`` there and that community's ``total`` degree."""
         volume = f"{self._volume!r}D"
-        score = f"pull - degree / {volume} * (total - if(option = label, degree, 0))"
-        share = f"({ends_per_edge} * pull - degree / {volume} * total) / {volume}"
+        score = f"pull - double(degree) * (total - if(is_own, degree, 0)) / {volume}"
+        share = f"({2 if level.bipartite else 1} * pull - degree / {volume} * total) / {volume}"
+        # A weightless offer to itself makes staying an option for every node.
         chosen = (
-            self._options(level, state, edges if measure else edges.where(has_turn))
-            .groupBy("id", "degree", "label")
+            members.selectExpr("id", "degree", "label AS option", "total", "0 AS weight", "true AS is_own")
+            .union(offers.selectExpr("dst", "dst_degree", "label", "total", "weight", "false"))
+            .groupBy("id", "degree", "option", "total")
+            .agg(F.expr("sum(weight) AS pull"), F.expr("max(is_own) AS is_own"))
+            .groupBy("id", "degree")
             .agg(
-                F.expr(f"min(struct(-({score}) AS loss, option <> label AS leaves, option)) AS best"),
-                F.expr(f"max(if(option = label, {score}, NULL)) AS own_score"),
-                F.expr(f"max(if(option = label, {share}, NULL)) AS modularity"),
+                F.expr(f"min(struct(-({score}) AS loss, NOT is_own, xxhash64(option), option, pull)) AS best"),
+                F.expr(f"max(if(is_own, struct(option, {score} AS score, {share} AS share), NULL)) AS own"),
             )
         )
         swept = self._keep(
             chosen.selectExpr(
                 "id",
                 "degree",
-                f"if({has_turn}, best.option, label) AS label",
-                "modularity",
-                f"2 * (-best.loss - own_score) / {volume} AS open_gain",
+                "own.option AS before",
+                f"if({has_turn}, best.option, own.option) AS after",
+                f"double(degree) * degree / {volume} > {_HEAVY_SHARE} * best.pull AS is_heavy",
+                f"bigint(own.share * {_UNITS}) AS modularity",
+                f"bigint(2 * (-best.loss - own.score) / {volume} * {_UNITS}) AS open_gain",
             ),
-            modularity=F.sum((F.col("modularity") * _UNITS).cast("long")),
-            open_gain=F.sum((F.col("open_gain") * _UNITS).cast("long")),
-        )
-        inside_nodes = 1 - 2 * level.link_weight / self._volume
-        return _Sweep(
-            swept.rows.select("id", "degree", "label"),
-            inside_nodes + swept.metrics["modularity"] / _UNITS,
-            swept.metrics["open_gain"] / _UNITS,
+            modularity=F.sum("modularity"),
+            open_gain=F.sum("open_gain"),
         )
+        modularity = 1 - 2 * level.link_weight / self._volume + swept.metrics["modularity"] / _UNITS
+        return _Sweep(swept.rows, modularity, swept.metrics["open_gain"] / _UNITS)
 
-    @staticmethod
-    def _options(level: _Level, state: DataFrame, edges: DataFrame) -> DataFrame:
-        """Each node's state with every ``option`` open to it, its ``pull`` there and that community's ``total``."""
-        sizes = {"lookup_count": level.node_count, "row_count": max(level.link_count, level.node_count)}
-        members = with_group_totals(state, "label", F.expr("sum(degree) AS total"), row_count=level.node_count)
-        members = members.selectExpr("id AS neighbour", "label AS option", "total")
-        # A weightless link to itself makes staying an option for every node.
-        offers = lookup_join(edges.union(state.selectExpr("id", "id", "0")), members, "neighbour", **sizes)
-        options = offers.groupBy("id", "option", "total").agg(F.expr("sum(weight) AS pull"))
-        return lookup_join(options, state, "id", sample=edges, **sizes)
+
+def _with_totals(level: _Level, state: DataFrame) -> DataFrame:
+    """Each node with the ``total`` degree of its community."""
+    return with_group_sum(state, "label", "degree", "total", F.col("id"), level.node_count)

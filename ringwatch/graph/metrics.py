@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ringwatch.functions.aggregates import sum_or_zero, zero_filled
-from ringwatch.graph.links import join_both_ends
+from ringwatch.graph.links import Links
 from ringwatch.graph.projection import Graph
 from ringwatch.runtime.scratch import materialize
 
@@ -42,7 +42,7 @@ def modularity_by_group(graph: Graph, groups: DataFrame, column: str) -> DataFra
     Returns ``node_count``, ``inner_edges``, ``degree_sum`` and ``modularity``. Null is a group like any other.
     """
     groups = groups.select("id", F.col(column).alias("group"))
-    links = join_both_ends(graph.links.select("src", "dst", "weight"), groups, graph.link_count, graph.vertex_count)
+    links = Links(graph.links.select("src", "dst", "weight"), graph.link_count).with_ends(groups, graph.vertex_count)
     ends = links.selectExpr(
         "posexplode(array(src_group, dst_group)) AS (end, group)", "weight", "src_group <=> dst_group AS is_inner"
     )

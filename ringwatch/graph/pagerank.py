@@ -2,17 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
 from itertools import cycle
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ringwatch.graph.links import join_both_ends
+from ringwatch.graph.links import Links, PlacedEdges
 from ringwatch.graph.projection import UNDIRECTED, Graph
-from ringwatch.operators.skew import SHARD, find_hot_keys, fits_broadcast, lookup_join, with_group_totals
-from ringwatch.runtime.limits import shuffle_partitions
+from ringwatch.operators.skew import lookup_join, with_group_totals
 from ringwatch.runtime.scratch import Checkpoints, materialize
 
 DAMPING = 0.85
@@ -48,34 +45,13 @@ def page_rank(
         if seeds is None:
             links = links.withColumns({"src_base": base, "dst_base": base})
         else:
-            links = materialize(join_both_ends(links, bases, graph.link_count, graph.vertex_count)).rows
+            links = materialize(Links(links, graph.link_count).with_ends(bases, graph.vertex_count)).rows
         ranks = _alternate_sides(graph, links, damping, iterations)
     else:
         ranks = _update_all(graph, bases.toDF("src", "pagerank"), damping, iterations)
     return graph.with_values(ranks.toDF("id", "pagerank")).withColumn("pagerank", F.coalesce("pagerank", base))
 
 
-@contextmanager
-def _placed(graph: Graph, edges: DataFrame) -> Iterator[Callable[[DataFrame], DataFrame]]:
-    """Partition and cache stored edges by ``src``; yield a function that joins ranks to them.
-
-    An iteration then shuffles only pre-summed ranks, never the edges. The edges of a hub are dealt out over
-    several partitions, and its rank is sent to each of them.
-    """
-    hubs = find_hot_keys(edges, ["src"], graph.link_count)
-    keys = ["src", SHARD] if hubs else ["src"]
-    # If one partition's ranks fit in memory, the edges can be ordered by target, which makes the sums much faster.
-    ranks_fit = fits_broadcast(edges, graph.vertex_count // shuffle_partitions(edges.sparkSession) + 1)
-    strategy, order = ("shuffle_hash", ["dst"]) if ranks_fit else ("merge", keys)
-    cached = (hubs.spread(edges) if hubs else edges).repartition(*keys).sortWithinPartitions(*order).persist()
-    try:
-        # The planner relies on the partitioning of a cache only once it is filled.
-        cached.count()
-        yield lambda ranks: cached.join((hubs.replicate(ranks) if hubs else ranks).hint(strategy), keys)
-    finally:
-        cached.unpersist()
-
-
 def _update_all(graph: Graph, ranks: DataFrame, damping: float, iterations: int) -> DataFrame:
     """Any graph. A loop with no share brings each node its base value, so an update is one join and one sum."""
     edges, edge_count = graph.edges.select("src", "dst", "weight"), 2 * graph.link_count
@@ -93,9 +69,9 @@ def _update_all(graph: Graph, ranks: DataFrame, damping: float, iterations: int)
         # No node both receives and sends, so the first update already reaches the fixed point.
         return receive(lookup_join(transitions, ranks, "src", lookup_count=graph.vertex_count, sample=edges))
     stored, checkpoints = materialize(transitions), Checkpoints()
-    with _placed(graph, stored.rows) as send:
+    with PlacedEdges(stored.rows, stored.count, graph.vertex_count) as placed:
         for done in range(1, iterations + 1):
-            ranks = receive(send(ranks))
+            ranks = receive(placed.join(ranks))
             if done % _ITERATIONS_PER_WRITE == 0 or done == iterations:
                 ranks = checkpoints.save(ranks).rows
     stored.release()
@@ -122,9 +98,9 @@ def _alternate_sides(graph: Graph, links: DataFrame, damping: float, iterations:
     ranks = links.groupBy("src").agg(
         F.expr("max(src_base) AS newest"), F.expr("0D AS previous"), F.expr("sum(weight) AS strength")
     )
-    checkpoints = Checkpoints()
-    with _placed(graph, outward) as send_outward, _placed(graph, back) as send_back:
-        crossings = cycle([send_outward, send_back])
+    checkpoints, sizes = Checkpoints(), (graph.link_count, graph.vertex_count)
+    with PlacedEdges(outward, *sizes) as placed_outward, PlacedEdges(back, *sizes) as placed_back:
+        crossings = cycle([placed_outward.join, placed_back.join])
         for done in range(1, iterations + 1):
             ranks = receive(next(crossings)(ranks))
             if done % _ITERATIONS_PER_WRITE == 0 or done == iterations:

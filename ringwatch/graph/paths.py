@@ -2,64 +2,34 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ringwatch.graph import kernels
-from ringwatch.graph.links import solve_partitions
-from ringwatch.operators.skew import lookup_join
-from ringwatch.runtime.limits import TASK_EDGES
-from ringwatch.runtime.scratch import Checkpoints, Materialized, materialize
-
-_LAYERS_PER_TABLE = 16
+from ringwatch.graph.links import PlacedEdges
+from ringwatch.runtime.scratch import materialize
 
 
-def nearest_sources(memberships: DataFrame) -> DataFrame:
-    """``(id, hops, source)`` for every member that can reach a source, at any distance.
+def nearest_sources(memberships: DataFrame, membership_count: int, sources: DataFrame) -> DataFrame:
+    """``(id, hops, source)`` for the ``sources`` and every member that can reach one, at any distance.
 
-    ``memberships`` has ``id``, ``group``, ``is_source`` and the ``component`` that the member belongs to. Two
-    members of a group are one hop apart, and of equally near sources the smallest wins. Paths go through the
-    groups, so the pairs within a group are never formed.
+    ``memberships`` is a stored table of ``(id, group)``. Two members of a group are one hop apart, and of equally near
+    sources the smallest wins. Paths go through the groups, so the pairs within a group are never formed.
 
-    No path leaves its component. Small components are therefore dealt out to tasks and searched side by side,
-    however long their chains are. Those too large for a task are searched layer by layer across the cluster.
+    A hop follows only the newest layer and writes only the next. The neighbours of a layer lie in the one before it,
+    in itself or in the next, so no older layer is read again.
     """
-    spark = memberships.sparkSession
-    task_edges = TASK_EDGES.of(spark)
-    stored = materialize(memberships)
-    large = materialize(stored.rows.groupBy("component").count().where(F.col("count") > task_edges).drop("count"))
-
-    def rows_of_large(how: str) -> DataFrame:
-        rows = lookup_join(stored.rows, large.rows, "component", how, lookup_count=large.count, row_count=stored.count)
-        return rows.select("component", "id", "group", "is_source")
-
-    tasks = max(spark.sparkContext.defaultParallelism, stored.count // max(task_edges, 1000))
-    small = rows_of_large("left_anti").repartition(tasks, "component").drop("component")
-    found = solve_partitions(small, kernels.nearest_sources, ["id", "hops", "source"])
-    return found.union(_search_by_layer(materialize(rows_of_large("left_semi")))) if large.count else found
-
-
-def _search_by_layer(memberships: Materialized) -> DataFrame:
-    """Each step drops the members just reached, so the long tail of a huge component is searched on its own."""
-    unreached, row_count = memberships.rows.select("id", "group"), memberships.count
-    layer = materialize(memberships.rows.where("is_source").selectExpr("id", "0L AS hops", "id AS source").distinct())
-    found, checkpoints = [layer.rows], Checkpoints()
-    while layer.count:
-        marked = checkpoints.save(
-            lookup_join(unreached, layer.rows, "id", "left", lookup_count=layer.count, row_count=row_count)
-        )
-        unreached, row_count = marked.rows.where("source IS NULL").select("id", "group"), marked.count
-        entered = _nearest_per(marked.rows.where("source IS NOT NULL"), "group")
-        offers = lookup_join(unreached, entered, "group", row_count=row_count).withColumn("hops", F.col("hops") + 1)
-        layer = materialize(_nearest_per(offers, "id"))
-        found.append(layer.rows)
-        if len(found) > _LAYERS_PER_TABLE:
-            found = [materialize(reduce(DataFrame.union, found)).rows]
-    return reduce(DataFrame.union, found)
-
-
-def _nearest_per(paths: DataFrame, key: str) -> DataFrame:
-    """The paths of one layer are equally long, so the smallest source decides."""
-    return paths.groupBy(key, "hops").agg(F.min("source").alias("source"))
+    layers = [materialize(sources.selectExpr("id", "0L AS hops", "id AS source"))]
+    sizes = (membership_count, membership_count)
+    with (
+        PlacedEdges(memberships, *sizes, key="id", by="group") as groups_of,
+        PlacedEdges(memberships, *sizes, key="group", by="id") as members_of,
+    ):
+        while (newest := layers[-1]).count:
+            hops = len(layers)
+            entered = groups_of.join(newest.rows, newest.count).groupBy("group").agg(F.min("source").alias("source"))
+            paths = members_of.join(entered).selectExpr("id", f"{hops}L AS hops", "source")
+            for known in layers[-2:]:
+                paths = paths.union(known.rows)
+            shortest = paths.groupBy("id").agg(F.min("hops").alias("hops"), F.min("source").alias("source"))
+            layers.append(materialize(shortest.where(F.col("hops") == hops)))
+    return sources.sparkSession.read.schema(newest.rows.schema).parquet(*[layer.folder.path for layer in layers])

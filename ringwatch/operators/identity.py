@@ -72,15 +72,6 @@ def shared_pair_count(sellers: DataFrame) -> DataFrame:
     return sizes.agg(sum_or_zero(F.expr("holders * (holders - 1) DIV 2")).alias("suspicious_pairs"))
 
 
-def _rings(shared: DataFrame, shared_count: int) -> DataFrame:
-    """Joining each holder to its anchor connects the same sellers as joining all pairs, with far fewer links."""
-    stars = shared.where("node_id <> anchor").select(F.col("node_id").alias("src"), F.col("anchor").alias("dst"))
-    labels = component_labels(stars, shared_count)
-    entity = [F.min("id").alias("wcc_entity"), F.count("*").alias("accounts")]
-    members = with_group_totals(labels.rows, "label", *entity, row_count=labels.count)
-    return members.select(F.col("id").alias("node_id"), "wcc_entity", "accounts")
-
-
 def ring_members(holdings: DataFrame) -> DataFrame:
     """``(node_id, wcc_entity, accounts)`` for the sellers of every entity that runs several accounts.
 
@@ -88,7 +79,12 @@ def ring_members(holdings: DataFrame) -> DataFrame:
     after its smallest seller id, and ``accounts`` is its number of sellers.
     """
     shared = materialize(shared_holdings(holdings))
-    return _rings(shared.rows, shared.count)
+    # Joining each holder to its anchor connects the same sellers as joining all pairs, with far fewer links.
+    stars = shared.rows.where("node_id <> anchor").selectExpr("node_id AS src", "anchor AS dst")
+    labels = component_labels(stars, shared.count)
+    entity = [F.min("id").alias("wcc_entity"), F.count("*").alias("accounts")]
+    members = with_group_totals(labels.rows, "label", *entity, row_count=labels.count)
+    return members.select(F.col("id").alias("node_id"), "wcc_entity", "accounts")
 
 
 def resolve_entities(sellers: DataFrame, holdings: DataFrame | None = None) -> DataFrame:
@@ -148,13 +144,7 @@ def hops_to_flagged_seller(sellers: DataFrame) -> DataFrame:
 
     A flagged seller is 0 hops from itself. Both columns are null if no flagged seller can be reached.
     """
-    flags = latest_rows(sellers).select("node_id", is_set("fraud_flag").alias("is_source"))
-    shared = materialize(shared_holdings(account_holdings(sellers)))
-    members = _rings(shared.rows, shared.count).join(flags, "node_id")
-    memberships = lookup_join(shared.rows, members, "node_id", row_count=shared.count).selectExpr(
-        "node_id AS id", "identifier AS group", "is_source", "wcc_entity AS component"
-    )
-    paths = nearest_sources(memberships).withColumnRenamed("id", "node_id")
-    return flags.join(paths, "node_id", "left").selectExpr(
-        "node_id", "if(is_source, 0, hops) AS hops", "if(is_source, node_id, source) AS nearest_flagged_id"
-    )
+    flags = materialize(latest_rows(sellers).select(F.col("node_id").alias("id"), "fraud_flag")).rows
+    shared = materialize(shared_holdings(account_holdings(sellers)).selectExpr("node_id AS id", "identifier AS group"))
+    paths = nearest_sources(shared.rows, shared.count, flags.where(is_set("fraud_flag")))
+    return flags.join(paths, "id", "left").selectExpr("id AS node_id", "hops", "source AS nearest_flagged_id")

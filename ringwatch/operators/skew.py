@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DateType, DoubleType, IntegralType, StringType, TimestampType
 
@@ -21,6 +21,7 @@ _SAMPLED_ROWS_PER_SHARD = 100
 _SHARDS_PER_PARTITION = 8
 _FIXED_WIDTH = (IntegralType, DoubleType, BooleanType, DateType, TimestampType)
 _EXACT = (IntegralType, StringType, TimestampType)
+_ENDS = ("source", "target")
 
 
 @dataclass(frozen=True)
@@ -50,6 +51,14 @@ class HotKeys:
         shards = F.sequence(F.lit(0), F.coalesce("_shards", F.lit(1)) - 1)
         return self._with_shard_count(lookup).withColumn(SHARD, F.explode(shards)).drop("_shards")
 
+    def named(self, *keys: str) -> HotKeys:
+        """The same hot values, in other columns."""
+        return HotKeys(keys, self.table)
+
+    def join(self, rows: DataFrame, lookup: DataFrame, how: str = "inner") -> DataFrame:
+        """Join on the keys, with the rows of each hot key dealt out."""
+        return self.spread(rows).join(self.replicate(lookup), [*self.keys, SHARD], how).drop(SHARD)
+
     def split(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
         """The rows of ordinary keys and the rows of hot keys."""
         return self._with_shard_count(rows, "left_anti"), self._with_shard_count(rows, "left_semi")
@@ -109,9 +118,28 @@ def lookup_join(
     if fits_broadcast(lookup, lookup_count):
         return rows.join(F.broadcast(lookup), keys, how)
     hot = find_hot_keys(rows if sample is None else sample, keys, row_count)
-    if hot is None:
-        return rows.join(lookup, keys, how)
-    return hot.spread(rows).join(hot.replicate(lookup), [*keys, SHARD], how).drop(SHARD)
+    return hot.join(rows, lookup, how) if hot else rows.join(lookup, keys, how)
+
+
+class Lookup(NamedTuple):
+    """The arguments of one ``lookup_join``."""
+
+    table: DataFrame
+    on: str
+    how: str = "inner"
+    count: int | None = None
+
+
+def join_aggregate(aggregate: DataFrame, *lookups: Lookup) -> DataFrame:
+    """Join an aggregate of a huge table to lookups, and read that table only once.
+
+    Unless every lookup is broadcast, the aggregate is stored first, and the hot keys are looked for there.
+    """
+    stored = None if all(fits_broadcast(lookup.table, lookup.count) for lookup in lookups) else materialize(aggregate)
+    joined, sizes = (stored.rows, {"row_count": stored.count, "sample": stored.rows}) if stored else (aggregate, {})
+    for table, on, how, count in lookups:
+        joined = lookup_join(joined, table, on, how, lookup_count=count, **sizes)
+    return joined
 
 
 def with_group_totals(
@@ -125,17 +153,17 @@ def with_group_totals(
     return lookup_join(rows, totals, key, lookup_count=group_count or row_count, row_count=row_count)
 
 
-def thin_out_copies(rows: DataFrame) -> DataFrame:
-    """Drop repeated rows within each Arrow batch, without a shuffle.
+def with_group_sum(rows: DataFrame, key: str, value: str, name: str, salt: Column, row_count: int) -> DataFrame:
+    """``with_group_totals`` for one sum in a loop whose groups keep changing: no job looks for hot keys.
 
-    A stream's ``dropDuplicates`` has no partial step, so a flood of copies would otherwise all reach one task.
+    Sums too many to broadcast are taken per shard of the ``salt``, and then added up over each key's shards.
     """
-
-    def distinct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield from pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([]).to_batches()
-
-    return rows.mapInArrow(distinct, rows.schema.toNullable())
+    totals = rows.groupBy(key).agg(F.sum(value).alias(name))
+    if fits_broadcast(totals, row_count):
+        return rows.join(F.broadcast(totals), key)
+    sharded = rows.withColumn(SHARD, F.pmod(F.xxhash64(salt), F.lit(shuffle_partitions(rows.sparkSession))))
+    totals = sharded.groupBy(key, SHARD).agg(F.sum(F.sum(value)).over(Window.partitionBy(key)).alias(name))
+    return sharded.join(totals, [key, SHARD]).drop(SHARD)
 
 
 def spread_by(rows: DataFrame, *keys: str) -> DataFrame:
@@ -175,3 +203,24 @@ def tiled_join(left: DataFrame, right: DataFrame, key: str, condition: Column |
         tile += ["_rows", "_columns"]
     matches = spread_by(left, *tile).join(spread_by(right, *tile), tile)
     return (matches if condition is None else matches.where(condition)).drop("_rows", "_columns")
+
+
+def distinct_pairs(members: DataFrame, key: str, node: str) -> DataFrame:
+    """Each pair of nodes that share a ``key``, once and smaller first, with the ``weight`` of keys that they share.
+
+    ``members`` holds each key and node once. Its other columns describe the node, and come back as ``source_*`` and
+    ``target_*``. Only a pair of nodes that both have several keys can repeat, so no other pair is shuffled.
+    """
+    details = [name for name in members.columns if name != key]
+    stored = materialize(members)
+    several = (F.count("*") > 1).alias("several")
+    marked = materialize(with_group_totals(stored.rows, node, several, row_count=stored.count)).rows
+    stored.release()
+
+    def pairs(rows: DataFrame, condition: str) -> DataFrame:
+        sides = [rows.toDF(*[name if name == key else f"{end}_{name}" for name in rows.columns]) for end in _ENDS]
+        matches = tiled_join(*sides, key, F.expr(f"source_{node} < target_{node} AND {condition}"))
+        return matches.select(*[f"{end}_{name}" for end in _ENDS for name in details])
+
+    single, repeated = pairs(marked, "NOT (source_several AND target_several)"), pairs(marked.where("several"), "true")
+    return single.withColumn("weight", F.lit(1).cast("long")).union(repeated.groupBy(repeated.columns).count())

@@ -1,4 +1,4 @@
-"""Size limits at which an operator switches strategy. Each can be set in the Spark configuration."""
+"""Size limits that decide where rows are processed, never the result. Each is a Spark setting."""
 
 from __future__ import annotations
 
@@ -24,9 +24,6 @@ BROADCAST_BYTES = Limit("spark.ringwatch.broadcastBytes", 32 * 1024 * 1024)
 # A key with more rows than this is hot, and its rows are spread over several tasks.
 HOT_KEY_ROWS = Limit("spark.ringwatch.hotKeyRows", 250_000)
 
-# The most edges that one task holds in memory to finish a piece of a graph that Spark has already shrunk.
-TASK_EDGES = Limit("spark.ringwatch.taskEdges", 1_000_000)
-
 # When rows that share a key are compared with each other, a tile takes about this many from each side.
 TILE_ROWS = Limit("spark.ringwatch.tileRows", 1_000)
 

@@ -88,8 +88,8 @@ class Checkpoints:
     def __init__(self) -> None:
         self._latest: Materialized | None = None
 
-    def save(self, rows: DataFrame) -> Materialized:
-        superseded, self._latest = self._latest, materialize(rows)
+    def save(self, rows: DataFrame, **metrics: Column) -> Materialized:
+        superseded, self._latest = self._latest, materialize(rows, **metrics)
         if superseded:
             superseded.release()
         return self._latest

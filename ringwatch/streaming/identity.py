@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ringwatch.graph.components import component_labels
-from ringwatch.graph.links import between_groups
+from ringwatch.graph.links import Links
 from ringwatch.operators.identity import account_holdings, new_bank_edges
 from ringwatch.operators.skew import lookup_join, with_group_totals
 from ringwatch.runtime.scratch import Materialized, materialize
@@ -101,7 +101,7 @@ def _new_names(rows: Materialized, touched: Materialized) -> DataFrame:
     """``(wcc_entity, new_name)`` for each entity that the batch merges into one with a smaller name."""
     stars = rows.rows.where("node_id <> anchor").selectExpr("node_id AS src", "anchor AS dst")
     entities = touched.rows.selectExpr("node_id AS id", "wcc_entity AS label")
-    bridges = materialize(between_groups(stars, entities, rows.count, touched.count).distinct())
-    labels = component_labels(bridges.rows, bridges.count, min_passes=0)
+    bridges = materialize(Links(stars, rows.count).between_groups(entities, touched.count))
+    labels = component_labels(bridges.rows, bridges.count)
     merged = with_group_totals(labels.rows, "label", F.min("id").alias("new_name"), row_count=labels.count)
     return merged.where("new_name < id").selectExpr("id AS wcc_entity", "new_name")

@@ -10,14 +10,13 @@ from ringwatch.functions.aggregates import is_set, sum_or_zero
 from ringwatch.functions.clock import utc_hour
 from ringwatch.functions.risk import DEFAULT_POLICY, HIGH, RiskPolicy
 from ringwatch.operators.scoring import with_directed_risk
-from ringwatch.operators.skew import thin_out_copies
 from ringwatch.sources.store import Store
 from ringwatch.streaming.sinks import EVERY_MINUTE, for_each_batch, maintain
 
 ORDER_FLOWS = "order_flows"
 CURRENT_ORDERS = "orders_current"
 UNIDENTIFIED_ORDERS = "orders_without_id"
-RETURN_BURSTS = "return_bursts"
+HOURLY_RETURNS = "hourly_returns"
 HIGH_RISK_EXPOSURE = "high_risk_exposure"
 
 # Of the copies of an order in one load, the greatest by these columns wins.
@@ -75,30 +74,36 @@ def start_order_quarantine(orders: DataFrame, store: Store, every: str | None =
     return for_each_batch(orders.where("order_id IS NULL"), table.add, store, UNIDENTIFIED_ORDERS, every)
 
 
-def start_return_bursts(
-    orders: DataFrame, store: Store, every: str | None = EVERY_MINUTE, min_returns: int = 3, min_share: float = 0.5
-) -> StreamingQuery:
-    """Keep the UTC hours in which at least ``min_returns`` and ``min_share`` of a seller's orders were returned.
+def start_return_bursts(orders: DataFrame, store: Store, every: str | None = EVERY_MINUTE) -> StreamingQuery:
+    """Keep how many orders each seller had in each UTC hour, and how many were returned; see ``return_bursts``.
 
     Orders count once per ``order_id``, as returned if any copy says so. A row states one or two facts, that the
-    order was placed and that it was returned; dropping repeated facts turns both distinct counts into sums.
+    order was placed and that it was returned. The state holds the times of the first and last batch that stated a
+    fact, so a fact is new just if they are equal. Copies are merged before the shuffle, and only the new facts are
+    folded into the stored hours.
     """
-    group = ["source_node_id", "hour_start"]
+    hour = ["source_node_id", "hour_start"]
     facts = orders.where("source_node_id IS NOT NULL AND order_id IS NOT NULL AND ordered_at IS NOT NULL").select(
         "source_node_id",
         utc_hour("ordered_at").alias("hour_start"),
         "order_id",
         F.expr("explode(if(return_claimed = 1, array(false, true), array(false)))").alias("is_return"),
     )
-    hours = (
-        thin_out_copies(facts)
-        .dropDuplicates()
-        .groupBy(*group)
-        .agg(F.count_if(~F.col("is_return")).alias("order_count"), F.count_if("is_return").alias("returned_orders"))
-        .where(F.col("returned_orders") >= min_returns)
-        .withColumn("is_burst", F.col("returned_orders") >= min_share * F.col("order_count"))
-    )
-    return maintain(hours, store, RETURN_BURSTS, group, every, keep="is_burst")
+    stated = facts.withColumn("batch_time", F.current_timestamp()).groupBy(facts.columns)
+    new_facts = stated.agg((F.min("batch_time") == F.max("batch_time")).alias("is_new")).where("is_new")
+
+    def fold(batch: DataFrame, batch_id: int) -> None:
+        counts = {"order_count": F.count_if(~F.col("is_return")), "returned_orders": F.count_if("is_return")}
+        changes = batch.groupBy(*hour).agg(*[count.alias(name) for name, count in counts.items()])
+        store.table(HOURLY_RETURNS).accumulate(changes, dict.fromkeys(counts, "sum"), batch_id)
+
+    return for_each_batch(new_facts, fold, store, HOURLY_RETURNS, every, "update")
+
+
+def return_bursts(store: Store, min_returns: int = 3, min_share: float = 0.5) -> DataFrame:
+    """The stored hours in which at least ``min_returns`` and ``min_share`` of a seller's orders were returned."""
+    needed = F.greatest(F.lit(min_returns), min_share * F.col("order_count"))
+    return store.read(HOURLY_RETURNS).where(F.col("returned_orders") >= needed)
 
 
 def start_high_risk_exposure(

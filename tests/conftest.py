@@ -9,7 +9,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from ringwatch.runtime import limits
+from ringwatch.runtime import limits, scratch
 from ringwatch.runtime.session import build_session
 from ringwatch.sources.store import Store
 
@@ -42,7 +42,6 @@ def cramped(spark: SparkSession) -> SparkSession:
     for name, value in {
         limits.BROADCAST_BYTES.setting: 0,
         limits.HOT_KEY_ROWS.setting: 10,
-        limits.TASK_EDGES.setting: 20,
         limits.TILE_ROWS.setting: 4,
         "spark.sql.autoBroadcastJoinThreshold": -1,
         "spark.sql.adaptive.coalescePartitions.enabled": "false",
@@ -62,7 +61,23 @@ def store(spark: SparkSession, tmp_path: Path) -> Store:
     return Store(spark, str(tmp_path / "store"))
 
 
+@pytest.fixture
+def written(monkeypatch: pytest.MonkeyPatch) -> list[int]:
+    """The row counts of the intermediate tables that the test writes, in order."""
+    counts, write = [], scratch.write_observed
+
+    def counted(*arguments, **options):
+        observed = write(*arguments, **options)
+        counts.append(observed["row_count"])
+        return observed
+
+    monkeypatch.setattr(scratch, "write_observed", counted)
+    return counts
+
+
 @pytest.fixture(scope="session")
 def sample_data() -> Path:
     """The folder that holds the sample marketplaces sf0.001, sf0.01 and sf0.1."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])

@@ -1,6 +1,7 @@
-"""Projection, PageRank, components, cores and distances, with default limits and fully distributed."""
+"""Projection, PageRank, components, cores and distances, with and without broadcasts."""
 
 import random
+from itertools import combinations
 
 import pytest
 from pyspark.sql import functions as F
@@ -10,6 +11,7 @@ from ringwatch.graph.cores import k_core
 from ringwatch.graph.marketplace import identity_graph
 from ringwatch.graph.metrics import degrees, graph_size
 from ringwatch.graph.pagerank import page_rank
+from ringwatch.graph.paths import nearest_sources
 from ringwatch.graph.projection import NATURAL, UNDIRECTED, Relationship, project_graph
 from ringwatch.operators.identity import hops_to_flagged_seller, resolve_entities
 from ringwatch.runtime.literals import local_table
@@ -93,6 +95,29 @@ def test_the_core_survives_a_cascade_of_removals(either):
     assert rows_of(k_core(two_sided_graph(either, edges), 3), "node_id", "core_partners") == expected
 
 
+def test_peeling_a_long_tail_never_rewrites_the_links(spark, written):
+    graph = plain_graph(spark, [*combinations(range(30), 2), *[(node, node + 1) for node in range(29, 41)]])
+    written.clear()
+    assert rows_of(k_core(graph, 2), "node_id", "core_partners") == [(node, 29) for node in range(30)]
+    assert written == list(range(42, 29, -1))
+
+
+def test_distances_equal_brute_force_and_each_member_is_written_once(cramped, written):
+    memberships, sources = sorted(set(random_edges(110, 70, 60))), [3, 17, 40, 99]
+    edges = [(member, f"group {group}") for member, group in memberships]
+    paths = [
+        (node, steps // 2, source)
+        for source in sources
+        for node, steps in brute_force.distances(edges, source).items()
+        if steps % 2 == 0
+    ]
+    expected = {path[0]: path for path in sorted(paths, reverse=True)}
+    table = local_table(cramped, memberships, "id long, group long")
+    found = nearest_sources(table, len(memberships), local_table(cramped, zip(sources), "id long"))
+    assert rows_of(found) == sorted(expected.values())
+    assert sum(written) == len(expected) > 20
+
+
 def test_hops_run_along_changed_accounts_and_ties_go_to_the_smaller_seller(either):
     chain = [
         seller(node, f"A{node + step}", flag=int(node in (0, 36)), loaded_at=day(step))

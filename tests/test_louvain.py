@@ -1,6 +1,7 @@
 """Communities must be as good as those of sequential Louvain, repeatable, and numbered without gaps."""
 
 import random
+from itertools import combinations
 
 import pytest
 
@@ -67,12 +68,21 @@ def test_the_sample_marketplace_reaches_the_sequential_modularity(spark, sample_
     assert len({(name, component.get(node, node)) for node, name in label.items()}) == len(set(label.values()))
 
 
-def test_row_order_and_partitioning_do_not_matter(spark):
-    edges = regional_orders(stray_share=0.8)
-    other = spark.newSession()
-    other.conf.set("spark.sql.shuffle.partitions", "3")
-    other.conf.set("spark.sql.adaptive.enabled", "false")
-    assert communities(two_sided_graph(spark, edges)) == communities(two_sided_graph(other, edges[::-1]))
+def test_row_order_partitioning_and_size_limits_do_not_matter(spark, cramped):
+    edges = regional_orders(hub_share=0.2, stray_share=0.6)
+    assert communities(two_sided_graph(spark, edges)) == communities(two_sided_graph(cramped, edges[::-1]))
+
+
+def test_a_ring_of_cliques_and_a_grid_reach_the_sequential_modularity(spark):
+    ring = [(5 * at + a, (5 * at + b) % 200) for at in range(40) for a, b in [*combinations(range(5), 2), (4, 5)]]
+    grid = [(node, node + step) for node in range(1000, 1400) for step in (1, 20) if step == 20 or node % 20 < 19]
+    assert_as_good_as_sequential(ring + grid, communities(plain_graph(spark, ring + grid)))
+
+
+def test_reaching_a_safety_bound_is_an_error(spark, monkeypatch):
+    monkeypatch.setattr("ringwatch.graph.louvain.MAX_LEVELS", 1)
+    with pytest.raises(RuntimeError, match="has not settled"):
+        louvain(two_sided_graph(spark, regional_orders()))
 
 
 def test_labels_are_renumbered_by_their_first_member(either):

@@ -1,5 +1,7 @@
 """Salted joins, tiled joins and sliced windows give the plain results, and really spread a hot key."""
 
+from collections import Counter
+
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
@@ -7,11 +9,12 @@ from pyspark.sql import functions as F
 from ringwatch.operators.history import as_of_join, latest_rows, newer_rows
 from ringwatch.operators.ordering import top_rows, with_previous, with_row_number
 from ringwatch.operators.skew import (
+    distinct_pairs,
     find_hot_keys,
     fits_broadcast,
     lookup_join,
-    thin_out_copies,
     tiled_join,
+    with_group_sum,
     with_group_totals,
 )
 from ringwatch.runtime.literals import local_table
@@ -62,9 +65,17 @@ def test_group_totals_equal_those_of_a_window(cramped):
     assert rows_of(with_group_totals(rows, "key", F.sum("id"))) == rows_of(expected)
 
 
-def test_copies_are_thinned_out_before_any_shuffle_and_no_row_is_lost(spark):
-    copies = spark.range(0, 900, 1, 2).selectExpr("nullif(id % 3, 0) AS key", "'text' AS text")
-    assert rows_of(thin_out_copies(copies)) == [(key, "text") for key in (1, 1, 2, 2, None, None)]
+def test_sharded_group_sums_equal_those_of_a_window(either):
+    rows = skewed(either).where("key IS NOT NULL")
+    expected = rows.withColumn("total", F.sum("id").over(Window.partitionBy("key")))
+    assert rows_of(with_group_sum(rows, "key", "id", "total", F.col("id"), 600)) == rows_of(expected)
+
+
+def test_nodes_that_share_several_keys_are_paired_once(cramped):
+    held = [*[("A", node) for node in range(12)], ("B", 1), ("B", 2), ("B", 20), ("C", 1), ("C", 2), ("D", 3)]
+    expected = Counter((a, b) for key, a in held for other, b in held if key == other and a < b)
+    found = distinct_pairs(local_table(cramped, held, "key string, node long"), "key", "node")
+    assert rows_of(found) == sorted((*pair, weight) for pair, weight in expected.items())
 
 
 def test_a_tiled_join_forms_each_pair_once_and_shares_the_work(cramped):
