@@ -8,10 +8,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ringwatch.graph.metrics import degrees
-from ringwatch.graph.projection import NATURAL, UNDIRECTED, Graph, Relationship, project_graph
+from ringwatch.graph.projection import NATURAL, UNDIRECTED, Graph, Relationship, export_graph, project_graph
 from ringwatch.operators.history import latest_rows
-from ringwatch.operators.identity import shared_bank_edges
-from ringwatch.runtime.scratch import materialize
+from ringwatch.operators.identity import account_holdings, shared_holdings
 from ringwatch.sources.tables import Marketplace
 
 SELLER, WAREHOUSE = "seller", "warehouse"
@@ -65,8 +64,8 @@ def logistics_graph(tables: Marketplace) -> Graph:
 
 
 def _shared_bank(tables: Marketplace) -> Relationship:
-    pairs = materialize(identity_edges(shared_bank_edges(tables.sellers)))
-    return Relationship(pairs.rows, SELLER, SELLER, UNDIRECTED)
+    holdings = shared_holdings(account_holdings(tables.sellers))
+    return Relationship(holdings, SELLER, SELLER, UNDIRECTED, through="identifier")
 
 
 def identity_graph(tables: Marketplace) -> Graph:
@@ -74,9 +73,9 @@ def identity_graph(tables: Marketplace) -> Graph:
     return project_graph({SELLER: _nodes(tables.sellers)}, {"shared_bank": _shared_bank(tables)})
 
 
-def full_graph(tables: Marketplace) -> Graph:
-    """Both types of node with all three relationships."""
-    return project_graph(
+def property_graph(tables: Marketplace) -> dict[str, DataFrame]:
+    """The ``nodes`` of both types, and the weighted ``edges`` of all three relationships."""
+    return export_graph(
         {SELLER: _nodes(tables.sellers), WAREHOUSE: _nodes(tables.warehouses)},
         {
             "orders": Relationship(order_edges(tables.orders), SELLER, WAREHOUSE),

@@ -10,12 +10,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ringwatch.operators.ordering import with_row_number
-from ringwatch.operators.skew import lookup_join
+from ringwatch.operators.skew import Lookup, distinct_pairs, join_aggregate
 from ringwatch.runtime.scratch import Materialized, materialize
 
 NATURAL, UNDIRECTED = "NATURAL", "UNDIRECTED"
 
 _OPPOSITE_ENDS = (("src", "dst"), ("source_type", "target_type"), ("source_node_id", "target_node_id"))
+_OPPOSITE = {one: other for ends in _OPPOSITE_ENDS for one, other in (ends, ends[::-1])}
 
 
 @dataclass(frozen=True)
@@ -23,6 +24,8 @@ class Relationship:
     """Rows with ``source_node_id`` and ``target_node_id``, each one edge between two types of node.
 
     An edge weighs 1, or the value of the column named by ``weight``; it is dropped unless that is positive.
+    With ``through``, the rows instead hold distinct pairs of that column and ``node_id``, and there is an edge
+    between two nodes of the source type for every value that they share.
     """
 
     rows: DataFrame
@@ -30,6 +33,7 @@ class Relationship:
     target_type: str
     orientation: str = NATURAL
     weight: str | None = None
+    through: str | None = None
 
     def __post_init__(self) -> None:
         if self.orientation not in (NATURAL, UNDIRECTED):
@@ -55,11 +59,10 @@ class Graph:
     @property
     def edges(self) -> DataFrame:
         """The links in every direction they can be followed."""
-        two_way = [name for name, kind in self.relationships.items() if kind.orientation == UNDIRECTED]
+        two_way = _two_way(self.relationships)
         if not two_way:
             return self.links
-        opposite = {one: other for ends in _OPPOSITE_ENDS for one, other in (ends, ends[::-1])}
-        backwards = self.links.toDF(*[opposite.get(name, name) for name in self.links.columns])
+        backwards = self.links.toDF(*[_OPPOSITE.get(name, name) for name in self.links.columns])
         return self.links.unionByName(backwards.where(F.col("relationship").isin(two_way)))
 
     @property
@@ -92,16 +95,38 @@ def project_graph(node_tables: Mapping[str, DataFrame], relationships: Mapping[s
     """Build and store a graph. Edges with a null or unknown end are dropped; isolated nodes stay.
 
     Each node table must hold every ``node_id`` once and never null. Edge rows are reduced to one per pair
-    before they meet the node tables, so the largest input is shuffled only once, and pre-aggregated.
+    before they meet the node tables, so the largest input is read once, and shuffled once and pre-aggregated.
     """
+    vertices, links = _project(node_tables, relationships)
+    stored = materialize(links)
+    return Graph(vertices.rows, stored.rows, vertices.count, stored.count, tuple(node_tables), dict(relationships))
+
+
+def export_graph(
+    node_tables: Mapping[str, DataFrame], relationships: Mapping[str, Relationship]
+) -> dict[str, DataFrame]:
+    """The ``nodes`` and ``edges`` of the same graph, for a writer. The edges are formed once, as they are written."""
+    vertices, links = _project(node_tables, relationships)
+    ends = ["source_type", "source_node_id", "target_type", "target_node_id"]
+    forth, back = F.struct(*ends), F.struct(*[F.col(_OPPOSITE[name]).alias(name) for name in ends])
+    is_two_way = F.col("relationship").isin(_two_way(relationships))
+    directions = F.inline(F.when(is_two_way, F.array(forth, back)).otherwise(F.array(forth)))
+    return {"nodes": vertices.rows.drop("id"), "edges": links.select("relationship", directions, "weight")}
+
+
+def _two_way(relationships: Mapping[str, Relationship]) -> list[str]:
+    return [name for name, kind in relationships.items() if kind.orientation == UNDIRECTED]
+
+
+def _project(
+    node_tables: Mapping[str, DataFrame], relationships: Mapping[str, Relationship]
+) -> tuple[Materialized, DataFrame]:
     for name, kind in relationships.items():
         if unknown := {kind.source_type, kind.target_type} - set(node_tables):
             raise ValueError(f"Relationship {name} needs the missing node tables {sorted(unknown)}.")
     vertices = _vertices(node_tables)
-    links = materialize(
-        reduce(DataFrame.unionByName, [_links(name, kind, vertices) for name, kind in relationships.items()])
-    )
-    return Graph(vertices.rows, links.rows, vertices.count, links.count, tuple(node_tables), dict(relationships))
+    links = [_links(name, kind, vertices) for name, kind in relationships.items()]
+    return vertices, reduce(DataFrame.unionByName, links)
 
 
 def _type_index(node_types: tuple[str, ...]) -> Column:
@@ -130,16 +155,32 @@ def _vertices(node_tables: Mapping[str, DataFrame]) -> Materialized:
     return replace(vertices, rows=vertices.rows.drop("_copies"))
 
 
-def _links(name: str, kind: Relationship, vertices: Materialized) -> DataFrame:
+def _known(vertices: Materialized, node_type: str, key: str, end: str) -> Lookup:
+    of_type = vertices.rows.where(F.col("node_type") == node_type)
+    return Lookup(of_type.select("node_id", "id").toDF(key, end), key, count=vertices.count)
+
+
+def _merged_edges(kind: Relationship, vertices: Materialized) -> DataFrame:
     rows = kind.rows.dropna(subset=["source_node_id", "target_node_id"])
     if kind.weight:
         rows = rows.where(F.col(kind.weight) > 0)
     weight = F.sum(kind.weight) if kind.weight else F.count("*")
-    links = rows.groupBy("source_node_id", "target_node_id").agg(weight.alias("weight"))
-    ends = (("src", "source_node_id", kind.source_type), ("dst", "target_node_id", kind.target_type))
-    for end, key, node_type in ends:
-        known = vertices.rows.where(F.col("node_type") == node_type).select("node_id", "id").toDF(key, end)
-        links = lookup_join(links, known, key, lookup_count=vertices.count, sample=rows)
+    return join_aggregate(
+        rows.groupBy("source_node_id", "target_node_id").agg(weight.alias("weight")),
+        _known(vertices, kind.source_type, "source_node_id", "src"),
+        _known(vertices, kind.target_type, "target_node_id", "dst"),
+    )
+
+
+def _paired_holders(kind: Relationship, vertices: Materialized) -> DataFrame:
+    """The holders meet the node table before they are paired, so the far longer list of pairs joins nothing."""
+    known = _known(vertices, kind.source_type, "node_id", "id")
+    holders = join_aggregate(kind.rows.select(kind.through, "node_id"), known)
+    return distinct_pairs(holders, kind.through, "node_id").withColumnsRenamed({"source_id": "src", "target_id": "dst"})
+
+
+def _links(name: str, kind: Relationship, vertices: Materialized) -> DataFrame:
+    links = _paired_holders(kind, vertices) if kind.through else _merged_edges(kind, vertices)
     return links.select(
         F.lit(name).alias("relationship"),
         "src",

@@ -9,7 +9,7 @@ from ringwatch.functions.aggregates import is_set
 from ringwatch.graph.marketplace import warehouse_vertices
 from ringwatch.operators.history import latest_rows
 from ringwatch.operators.identity import identifier_holdings, ring_members
-from ringwatch.operators.skew import lookup_join, with_group_totals
+from ringwatch.operators.skew import Lookup, join_aggregate, with_group_totals
 from ringwatch.runtime.parallel import in_parallel
 from ringwatch.runtime.scratch import Materialized, materialize
 from ringwatch.sources.tables import Marketplace
@@ -81,8 +81,8 @@ def _routes(tables: Marketplace, current: Materialized) -> Materialized:
     )
     flags = current.rows.select("node_id", "flagged")
     known = warehouse_vertices(tables.warehouses).selectExpr("node_id AS target_node_id", "node_id AS warehouse")
-    routes = lookup_join(routes, flags, "node_id", lookup_count=current.count, sample=orders)
-    routes = lookup_join(routes, known, "target_node_id", "left", sample=orders)
+    ends = (Lookup(flags, "node_id", count=current.count), Lookup(known, "target_node_id", "left"))
+    routes = join_aggregate(routes, *ends)
     return materialize(routes.withColumn("flagged_orders", F.expr("if(flagged, orders, 0)")))
 
 

@@ -11,7 +11,7 @@ from ringwatch.functions.risk import DEFAULT_POLICY, HIGH, RiskPolicy
 from ringwatch.functions.text import clean_label
 from ringwatch.operators.history import as_of_join
 from ringwatch.operators.scoring import with_directed_risk
-from ringwatch.operators.skew import lookup_join
+from ringwatch.operators.skew import Lookup, join_aggregate
 
 UNKNOWN = "UNKNOWN"
 
@@ -54,7 +54,7 @@ def warehouse_risk_exposure(risk: DataFrame, warehouses: DataFrame, orders: Data
     """How much of each warehouse's traffic from known sellers comes from HIGH ones."""
     levels = risk.select(F.col("node_id").alias("source_node_id"), (F.col("risk_level") == HIGH).alias("high"))
     totals = (
-        lookup_join(order_flows(orders), levels, "source_node_id", sample=orders)
+        join_aggregate(order_flows(orders), Lookup(levels, "source_node_id"))
         .groupBy(F.col("target_node_id").alias("node_id"))
         .agg(
             F.sum("order_count").alias("order_count"),

@@ -13,9 +13,10 @@ from ringwatch.functions.aggregates import is_set, order_totals, sum_or_zero, ze
 from ringwatch.functions.risk import DEFAULT_POLICY, RiskPolicy
 from ringwatch.functions.text import clean_label
 from ringwatch.operators.communities import most_common
+from ringwatch.operators.ordering import with_row_number
 from ringwatch.operators.reports import riskiest_first
 from ringwatch.operators.scoring import with_risk
-from ringwatch.operators.skew import lookup_join, with_group_totals
+from ringwatch.operators.skew import Lookup, join_aggregate, lookup_join, with_group_totals
 from ringwatch.runtime.scratch import materialize
 
 
@@ -41,6 +42,13 @@ def duplicate_identity_groups(risk: DataFrame, n_names: int = 3) -> DataFrame:
     return totals.where("accounts > 1").join(names, "wcc_entity")
 
 
+def ranked_identity_groups(risk: DataFrame) -> DataFrame:
+    """``duplicate_identity_groups`` with a ``display_rank`` by fraud count, highest first, and ``groups_shown``."""
+    groups = materialize(duplicate_identity_groups(risk))
+    ranked = with_row_number(groups.rows, [F.desc("fraud_count"), "wcc_entity"], "display_rank")
+    return ranked.select("display_rank", F.lit(groups.count).cast("long").alias("groups_shown"), *groups.rows.columns)
+
+
 def shared_bank_rescoring(risk: DataFrame, rings: DataFrame, policy: RiskPolicy = DEFAULT_POLICY) -> DataFrame:
     """How each unflagged seller in a ring would score if sharing an account set the fraud flag."""
     unflagged = risk.where(~is_set("fraud_flag")).selectExpr(
@@ -87,7 +95,7 @@ def ring_order_exposure(rings: DataFrame, orders: DataFrame) -> DataFrame:
     sums = [F.sum(name).alias(name) for name in routes.columns[2:]]
     owners = _entity_of_source(members.rows)
     totals = (
-        lookup_join(routes, owners, "source_node_id", lookup_count=members.count, sample=orders)
+        join_aggregate(routes, Lookup(owners, "source_node_id", count=members.count))
         .groupBy("wcc_entity")
         .agg(*sums, F.countDistinct("target_node_id").alias("warehouse_count"))
     )

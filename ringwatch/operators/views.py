@@ -8,11 +8,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ringwatch.functions.aggregates import zero_filled
-from ringwatch.graph.marketplace import SELLER, WAREHOUSE, identity_edges, warehouse_vertices
-from ringwatch.operators.identity import shared_bank_edges
+from ringwatch.graph.marketplace import SELLER, WAREHOUSE, warehouse_vertices
+from ringwatch.operators.identity import account_holdings, shared_holdings
 from ringwatch.operators.orders import order_flows
 from ringwatch.operators.reports import flagged_sellers, top_risk_sellers
-from ringwatch.operators.skew import lookup_join
+from ringwatch.operators.skew import Lookup, distinct_pairs, join_aggregate, lookup_join
 from ringwatch.runtime.scratch import materialize
 
 SHORT_NAME_LENGTH = 14
@@ -33,18 +33,14 @@ class View(NamedTuple):
         return rows.select(*keys, *[name for name in rows.columns if name not in keys])
 
 
-def induced_edges(
-    edges: DataFrame, sources: DataFrame, targets: DataFrame | None = None, sample: DataFrame | None = None
-) -> DataFrame:
+def induced_edges(edges: DataFrame, sources: DataFrame, targets: DataFrame | None = None) -> DataFrame:
     """The distinct edges with both ends among the given nodes, which hold each ``node_id`` once.
 
-    ``targets`` defaults to ``sources``. ``sample`` is a cheaper table than ``edges`` in which to find hubs.
+    ``targets`` defaults to ``sources``.
     """
-    kept = edges.distinct()
-    for key, nodes in (("source_node_id", sources), ("target_node_id", sources if targets is None else targets)):
-        ids = nodes.select(F.col("node_id").alias(key))
-        kept = lookup_join(kept, ids, key, sample=edges if sample is None else sample)
-    return kept.select(edges.columns)
+    ends = {"source_node_id": sources, "target_node_id": sources if targets is None else targets}
+    known = [Lookup(nodes.select(F.col("node_id").alias(key)), key) for key, nodes in ends.items()]
+    return join_aggregate(edges.distinct(), *known).select(edges.columns)
 
 
 def network_nodes(risk: DataFrame, warehouses: DataFrame) -> DataFrame:
@@ -76,7 +72,7 @@ def _with_connections(nodes: DataFrame, edges: DataFrame) -> DataFrame:
 
 def network_view(risk: DataFrame, warehouses: DataFrame, orders: DataFrame) -> View:
     """All sellers and warehouses with their ``connections``, and the order flows between them."""
-    flows = induced_edges(order_flows(orders), risk, warehouse_vertices(warehouses), sample=orders)
+    flows = induced_edges(order_flows(orders), risk, warehouse_vertices(warehouses))
     edges = materialize(flows).rows
     return View(_with_connections(network_nodes(risk, warehouses), edges), edges)
 
@@ -116,4 +112,5 @@ def fraud_ring_subgraph(risk: DataFrame, sellers: DataFrame) -> View:
     nodes = materialize(nodes)
     accounts = sellers.select("node_id", "bank_account")
     held = lookup_join(accounts, nodes.rows.select("node_id"), "node_id", lookup_count=nodes.count)
-    return View(nodes.rows, identity_edges(shared_bank_edges(held)).distinct())
+    shared = shared_holdings(account_holdings(held)).drop("anchor")
+    return View(nodes.rows, distinct_pairs(shared, "identifier", "node_id").drop("weight"))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from ringwatch.graph.marketplace import full_graph, identity_edges, order_edges, seller_vertices, warehouse_vertices
+from ringwatch.graph import marketplace
 from ringwatch.operators.identity import shared_bank_edges
 from ringwatch.runtime.scratch import scratch_scope
 from ringwatch.sources.store import Store
@@ -17,23 +17,18 @@ PROPERTY_GRAPH = "property_graph"
 def build_graph_tables(tables: Marketplace, store: Store) -> dict[str, DataFrame]:
     """Publish the numeric node tables, the order edges and the shared-bank links with and without the account."""
     with scratch_scope():
-        pairs = shared_bank_edges(tables.sellers)
         return store.table_set(GRAPH_TABLES).publish(
             {
-                "sellers_graph": seller_vertices(tables.sellers),
-                "warehouses_graph": warehouse_vertices(tables.warehouses),
-                "orders_graph": order_edges(tables.orders),
-                "shared_bank_edges": pairs,
-                "shared_bank_edges_graph": identity_edges(pairs),
-            }
+                "sellers_graph": marketplace.seller_vertices(tables.sellers),
+                "warehouses_graph": marketplace.warehouse_vertices(tables.warehouses),
+                "orders_graph": marketplace.order_edges(tables.orders),
+                "shared_bank_edges": shared_bank_edges(tables.sellers),
+            },
+            derived={"shared_bank_edges_graph": ("shared_bank_edges", marketplace.identity_edges)},
         )
 
 
 def export_property_graph(tables: Marketplace, store: Store) -> dict[str, DataFrame]:
     """Publish the labelled ``nodes`` and weighted ``edges`` of the graph of orders, transport and bank links."""
     with scratch_scope():
-        graph = full_graph(tables)
-        edges = graph.edges.select(
-            "relationship", "source_type", "source_node_id", "target_type", "target_node_id", "weight"
-        )
-        return store.table_set(PROPERTY_GRAPH).publish({"nodes": graph.vertices.drop("id"), "edges": edges})
+        return store.table_set(PROPERTY_GRAPH).publish(marketplace.property_graph(tables))

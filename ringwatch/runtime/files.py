@@ -61,6 +61,13 @@ def create_text(spark: SparkSession, folder: str, name: str, text: str) -> None:
         raise FileExistsError(join(folder, name))
 
 
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Give a file another path on the same file system. Fails if that path is taken."""
+    system, location = _locate(spark, target)
+    if system.exists(location) or not system.rename(_locate(spark, source)[1], location):
+        raise OSError(f"Cannot move {source} to {target}.")
+
+
 class OwnFolder:
     """A folder with a fresh random name, made by this process. Nothing else is ever deleted by the library."""
 

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import json
 from collections import deque
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
 from functools import partial
 
@@ -28,6 +28,8 @@ from ringwatch.sources.tables import Marketplace, append_table, read_table, tabl
 KEPT_VERSIONS = 30
 MAX_CHANGE_SETS = 16
 
+Tag = int | float | str
+
 
 @dataclass(frozen=True)
 class Manifest:
@@ -40,7 +42,7 @@ class Manifest:
     keys: Sequence[str] = ()
     combine: dict[str, str] = field(default_factory=dict)
     batch_id: int | None = None
-    tags: dict[str, int] = field(default_factory=dict)
+    tags: dict[str, Tag] = field(default_factory=dict)
 
     @property
     def folders(self) -> list[str]:
@@ -118,22 +120,35 @@ def _written_for(folder: str) -> int:
 class TableSet(_Versioned):
     """Tables that are published together, so that a reader never mixes the results of two runs."""
 
-    def publish(self, tables: Mapping[str, DataFrame], partition_by: Sequence[str] = ()) -> dict[str, DataFrame]:
-        """Write all tables as the next version and return them as stored."""
-        version = self.version() + 1
-        folder = self._new_folder()
-        write = partial(write_observed, partition_by=partition_by)
-        written = in_parallel(
-            self.spark, *[partial(write, rows, files.join(folder.path, name)) for name, rows in tables.items()]
-        )
+    def publish(
+        self,
+        tables: Mapping[str, DataFrame],
+        partition_by: Sequence[str] = (),
+        derived: Mapping[str, tuple[str, Callable[[DataFrame], DataFrame]]] | None = None,
+        **tags: Tag,
+    ) -> dict[str, DataFrame]:
+        """Write all tables as the next version and return them as stored.
+
+        A ``derived`` table is a function of the written rows of the table that it names, which is thus computed once.
+        """
+        version, folder, tables = self.version() + 1, self._new_folder(), dict(tables)
+
+        def write(name: str) -> int:
+            return write_observed(tables[name], files.join(folder.path, name), partition_by=partition_by)["row_count"]
+
+        counts = dict(zip(tables, in_parallel(self.spark, *[partial(write, name) for name in tables])))
+        for name, (source, derive) in (derived or {}).items():
+            written = self.spark.read.schema(tables[source].schema).parquet(files.join(folder.path, source))
+            tables[name] = derive(written)
+            counts[name] = write(name)
         schemas = {name: rows.schema.jsonValue() for name, rows in tables.items()}
-        counts = {name: observed["row_count"] for name, observed in zip(tables, written)}
-        self._commit(Manifest(version, schemas, {folder.name: sum(counts.values())}, tags=counts))
+        self._commit(Manifest(version, schemas, {folder.name: sum(counts.values())}, tags={**tags, **counts}))
         return self.read(version)
 
     def row_counts(self, version: int | None = None) -> dict[str, int]:
         """The number of rows that were written to each table."""
-        return self._existing(version).tags
+        manifest = self._existing(version)
+        return {name: manifest.tags[name] for name in manifest.schemas}
 
     def read(self, version: int | None = None) -> dict[str, DataFrame]:
         """The tables of one version, by default the newest."""
@@ -167,7 +182,7 @@ class Table(_Versioned):
             raise RuntimeError(f"{self.path} holds batch {stored}, but the stream is at {batch_id}: wrong checkpoint?")
         return stored is not None and batch_id == stored
 
-    def replace(self, rows: DataFrame, batch_id: int | None = None, **tags: int) -> None:
+    def replace(self, rows: DataFrame, batch_id: int | None = None, **tags: Tag) -> None:
         """Make ``rows`` the whole table. ``tags`` stay in the manifests until the next replacement."""
         if not self.has_batch(batch_id):
             schemas = {self.name: rows.schema.jsonValue()}
@@ -229,12 +244,16 @@ class Table(_Versioned):
         rows = self._scan(manifest.base, StructType.fromJson(manifest.schemas[self.name]))
         if not manifest.changes:
             return rows
+        if not manifest.keys:
+            return rows.union(self._scan(manifest.changes, rows.schema))
+        # Spark knows the size of a plain scan, and broadcasts small changes instead of shuffling the base.
+        changes = self._scan(manifest.changes, rows.schema)
+        is_changed = [rows[key].eqNullSafe(changes[key]) for key in manifest.keys]
         if manifest.combine:
-            return _combined(rows.union(self._scan(manifest.changes, rows.schema)), manifest).select(rows.columns)
-        changes = self._net_changes(manifest)
-        if manifest.keys:
-            rows = rows.join(changes, [rows[key].eqNullSafe(changes[key]) for key in manifest.keys], "left_anti")
-        return rows.unionByName(changes.where("_keep").select(rows.columns))
+            touched = _combined(rows.join(changes, is_changed, "left_semi").union(changes), manifest)
+        else:
+            touched = self._net_changes(manifest).where("_keep")
+        return rows.join(changes, is_changed, "left_anti").union(touched.select(rows.columns))
 
 
 def _combined(rows: DataFrame, manifest: Manifest) -> DataFrame:
@@ -277,9 +296,9 @@ class Store:
             tables = tables.with_table(name, self.read(name))
         return tables
 
-    def append_table(self, name: str, rows: DataFrame) -> int:
-        """Append to one of the tables with a fixed schema and return the number of rows written."""
-        return append_table(rows, self.root, name)
+    def append_table(self, name: str, rows: DataFrame, delivery_id: str | None = None) -> int:
+        """Append to one of the tables with a fixed schema, once per ``delivery_id``, and return the number of rows."""
+        return append_table(rows, self.root, name, delivery_id)
 
     def seed_table(self, name: str, rows: DataFrame) -> None:
         """Start a table with a fixed schema from existing rows, unless it has rows already."""

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Mapping
 from datetime import datetime
 from functools import reduce
+from urllib.parse import quote
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
@@ -45,12 +47,31 @@ def is_stream_owned(spark: SparkSession, folder: str, name: str) -> bool:
     return files.exists(spark, files.join(table_path(folder, name), "_spark_metadata"))
 
 
-def append_table(rows: DataFrame, folder: str, name: str) -> int:
-    """Append rows as they are, repeats included, and return how many were written."""
+def append_table(rows: DataFrame, folder: str, name: str, delivery_id: str | None = None) -> int:
+    """Append rows as they are, repeats included, and return how many they were.
+
+    With a ``delivery_id`` they are appended once, however often the call is repeated and wherever it fails. They are
+    written aside, a receipt names that folder, and only then do its files move into the table. A later call that
+    finds the receipt just moves what is left.
+    """
+    spark, table = rows.sparkSession, table_path(folder, name)
     check_schema(rows.schema, name)
-    if is_stream_owned(rows.sparkSession, folder, name):
-        raise ValueError(f"A stream writes {table_path(folder, name)}; deliver the rows to its input instead.")
-    return write_observed(rows.select(SCHEMAS[name].names), table_path(folder, name), "append")["row_count"]
+    if is_stream_owned(spark, folder, name):
+        raise ValueError(f"A stream writes {table}; deliver the rows to its input instead.")
+    rows = rows.select(SCHEMAS[name].names)
+    if delivery_id is None:
+        return write_observed(rows, table, "append")["row_count"]
+
+    receipts, receipt_name = files.join(folder, "deliveries", name), f"delivery-{quote(delivery_id, safe='')}.json"
+    if not files.exists(spark, files.join(receipts, receipt_name)):
+        aside = files.OwnFolder(spark, receipts, "rows")
+        written = write_observed(rows, aside.path)
+        files.create_text(spark, receipts, receipt_name, json.dumps({"folder": aside.name, **written}))
+    receipt = json.loads(files.read_text(spark, files.join(receipts, receipt_name)))
+    files.ensure_folder(spark, table)
+    for part in files.list_names(spark, files.join(receipts, receipt["folder"]), "part-*"):
+        files.move(spark, files.join(receipts, receipt["folder"], part), files.join(table, part))
+    return receipt["row_count"]
 
 
 def table_row_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -99,6 +120,17 @@ class Marketplace:
         other._opened = {**self._opened, name: rows}
         return other
 
+    def on_channel(self, name: str) -> Marketplace:
+        """The same tables, with the orders of another sales channel, from the table ``name`` in the same folder."""
+        orders = self.spark.read.schema(SCHEMAS[schemas.ORDERS]).parquet(table_path(self.folder, name))
+        return self.with_table(schemas.ORDERS, in_period(orders, *self._period))
+
+    def fingerprint(self, name: str) -> str:
+        """A digest of the period, and of the path, size and time of each of a table's files. No row is read."""
+        listing = self.spark.read.format("binaryFile").load(table_path(self.folder, name))
+        digest = F.bit_xor(F.xxhash64(F.lit(str(self._period)), "path", "length", "modificationTime"))
+        return listing.agg(F.hex(F.coalesce(digest, F.lit(0)))).first()[0]
+
     @property
     def sellers(self) -> DataFrame:
         """Every loaded version of every seller."""
