@@ -1,124 +1,190 @@
-"""Small groups of unrelated sellers that crowd into the same few warehouses.
+"""Groups of unrelated sellers that crowd into the same warehouses.
 
-Communities are large and disjoint, and entities need a shared account. This search covers what both miss. It
-looks for complete blocks of sellers and warehouses by shingling (Gibson, Kumar and Tomkins, 2005): sellers are
-grouped by each pair and triple of their habitual warehouses, so no seller is ever compared with another.
+Communities are large and disjoint, and entities need a shared account. This search covers what both miss: dense,
+possibly overlapping blocks of sellers and warehouses, of any size. Pairs of warehouses that several sellers favour
+are the seeds (Gibson, Kumar and Tomkins, 2005). From there a block takes the warehouses that most of its sellers
+use, then the sellers that use most of those, and so on until nothing changes. Seeds of one block soon coincide and
+are merged. No seller is ever compared with another, and no block is gathered in one row.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ringwatch.operators.ordering import with_row_number
-from ringwatch.operators.skew import lookup_join
-from ringwatch.runtime.scratch import materialize
+from ringwatch.operators.skew import lookup_join, tiled_join, with_group_totals
+from ringwatch.runtime.scratch import Checkpoints, Materialized, materialize
+
+# A seller's warehouses are ordered by use, and each forms a seed with this many of the next ones.
+_SEED_REACH = 6
 
 
 @dataclass(frozen=True)
 class CollusionRule:
-    """What counts as a habit, and as a suspicious group.
+    """What counts as a dense block, and as a suspicious one.
 
-    A warehouse is a seller's habit if it gets ``min_orders`` orders and ``min_habit_share`` of all its orders, so
-    a seller has at most ``1 / min_habit_share`` habits. A group's members all have the same two or more habits,
-    send ``min_seller_share`` of their orders there, and ``min_lift`` times as many as chance would. Warehouses
-    that more than ``max_sellers`` have in common are a popular route and not a small group.
+    A link is regular from ``min_orders`` orders on. A seller or warehouse belongs to a block if it has regular links
+    to ``min_density`` of the other side, and at least ``min_intensity`` times the orders of the block's core there,
+    which keeps bystanders out. A block is reported if ``min_sellers`` unrelated sellers send ``min_seller_share`` of
+    their orders through two or more of its warehouses, and ``min_lift`` times as many as chance would.
     """
 
     min_orders: int = 3
-    min_habit_share: float = 0.1
+    min_density: float = 0.6
+    min_intensity: float = 0.35
     min_sellers: int = 3
-    max_sellers: int = 20
-    min_seller_share: float = 0.5
-    min_lift: float = 3.0
+    min_seller_share: float = 0.4
+    min_lift: float = 1.5
 
 
 def collusion_group_search(flows: DataFrame, rings: DataFrame, rule: CollusionRule = CollusionRule()) -> DataFrame:
-    """One row per group and member, the most surprising group first. A seller can be in several groups.
+    """One row for each seller and each warehouse of every group. A node can be in several groups.
 
-    ``flows`` has the ``order_count`` of each seller and warehouse. Of the sellers in one entity of ``rings`` a
-    group holds only the busiest, so no two members share an account. ``lift`` is the block's orders over those
-    expected if sellers chose warehouses by market share alone, and ``surprise`` is the Poisson log-likelihood
-    ratio of the two. ``seller_share`` and ``warehouse_share`` say how much of each side's traffic the block is.
+    ``flows`` is a stored table with the ``order_count`` of each seller and warehouse. Of the sellers in one entity of
+    ``rings`` a group holds only the busiest, so no two members share an account. ``lift`` is the block's orders over
+    those expected if sellers chose warehouses by market share alone. ``surprise`` is the Poisson log-likelihood ratio
+    of the two for a typical member, and ``group_rank`` follows it. A route that is merely popular has a large market
+    share and so ranks low. ``seller_share`` and ``warehouse_share`` say how much of each side's traffic the block is.
     """
-    traffic = materialize(
-        flows.groupBy("target_node_id").agg(F.sum("order_count").alias("traffic")), orders=F.sum("traffic")
-    )
-    members = _candidate_members(_habits(flows, traffic.rows, traffic.count, rule), rings)
-    expected = F.col("seller_orders") * (F.col("traffic") / (traffic.metrics["orders"] or 1))
-    groups = (
-        _blocks(members, rule)
-        .withColumn("lift", F.col("order_count") / expected)
-        .selectExpr(
-            "members",
-            "bigint(size(members)) AS seller_count",
-            "array_join(warehouses, ',') AS warehouses",
-            "order_count",
-            "order_count / seller_orders AS seller_share",
-            "order_count / traffic AS warehouse_share",
-            "lift",
-            "order_count * (ln(lift) - 1 + 1 / lift) AS surprise",
+    links = _regular_links(flows, rule)
+    search = _Search(links, rule)
+    sellers, seen = search.seeds(), set()
+    # Blocks nearly always come to rest, but a few may alternate between two shapes.
+    while True:
+        warehouses = search.warehouses_of(sellers)
+        if (state := (sellers.count, sellers.metrics["digest"])) in seen or not warehouses.count:
+            return _report(search.members_of(warehouses), warehouses, rings, rule)
+        seen.add(state)
+        sellers = search.sellers_of(warehouses)
+
+
+def _regular_links(flows: DataFrame, rule: CollusionRule) -> Materialized:
+    """The regular links, each with all ``seller_orders``, and the warehouse's ``traffic`` and ``market_share``."""
+    flows = flows.selectExpr("source_node_id AS seller", "target_node_id AS warehouse", "order_count AS orders")
+    traffic = materialize(flows.groupBy("warehouse").agg(F.sum("orders").alias("traffic")), orders=F.sum("traffic"))
+    totals = flows.groupBy("seller").agg(F.sum("orders").alias("seller_orders"))
+    regular = flows.where(F.col("orders") >= rule.min_orders)
+    links = lookup_join(regular, totals, "seller")
+    links = lookup_join(links, traffic.rows, "warehouse", lookup_count=traffic.count, sample=regular)
+    return materialize(links.withColumn("market_share", F.col("traffic") / (traffic.metrics["orders"] or 1)))
+
+
+class _Search:
+    """Alternates between the two sides of all blocks. A side is a stored table of ``block`` and node."""
+
+    def __init__(self, links: Materialized, rule: CollusionRule) -> None:
+        self._links, self._rule = links, rule
+        self._sides = {"seller": Checkpoints(), "warehouse": Checkpoints()}
+
+    def seeds(self) -> Materialized:
+        """The sellers of each pair of warehouses that they all use more than chance would have it."""
+        favoured = self._links.rows.where("orders > seller_orders * market_share")
+        by_use = with_row_number(favoured, [F.desc("orders"), "warehouse"], "place", ["seller"], self._links.count)
+        next_places = f"explode(sequence(place + 1, place + {_SEED_REACH})) AS place"
+        first = by_use.selectExpr("seller", "warehouse AS other", "orders AS more", next_places)
+        pair = "xxhash64(least(warehouse, other), greatest(warehouse, other)) AS block"
+        pairs = first.join(by_use, ["seller", "place"]).selectExpr(pair, "seller", "orders + more AS orders")
+        return self._distinct(self._intense(pairs, self._rule.min_sellers), "seller")
+
+    def warehouses_of(self, sellers: Materialized) -> Materialized:
+        """The warehouses that most sellers of each block use."""
+        used = tiled_join(sellers.rows, self._links.rows, "seller")
+        return self._distinct(self._intense(self._dense(used, "warehouse", "traffic", "market_share"), 2), "warehouse")
+
+    def sellers_of(self, warehouses: Materialized) -> Materialized:
+        return self._distinct(self.members_of(warehouses), "seller")
+
+    def members_of(self, warehouses: Materialized) -> Materialized:
+        """The sellers that use most warehouses of each block, with their ``orders`` there.
+
+        A member uses at least two, so the busiest warehouse need not bring candidates. It is only looked up for the
+        sellers that the others bring, and a hub does not multiply its sellers by its blocks.
+        """
+        busiest = F.expr("max_by(warehouse, (traffic, warehouse)) AS busiest")
+        sides = with_group_totals(warehouses.rows, "block", busiest, row_count=warehouses.count)
+        quiet = sides.where("warehouse <> busiest").select("block", "size", "busiest", "warehouse")
+        brought = tiled_join(quiet, self._links.rows, "warehouse").groupBy(
+            "block", "size", "seller", "seller_orders", F.col("busiest").alias("warehouse")
         )
-        .where((F.col("seller_share") >= rule.min_seller_share) & (F.col("lift") >= rule.min_lift))
-    )
-    # The same sellers can meet under several sets of warehouses; the most surprising set describes them.
-    best = F.max_by(F.struct(*groups.columns), F.struct("surprise", "warehouses"))
-    distinct = groups.groupBy("members.node_id").agg(best.alias("group")).select("group.*")
-    return (
-        with_row_number(distinct, [F.desc("surprise"), "warehouses"], "group_rank")
-        .withColumn("member", F.explode("members"))
-        .select("group_rank", "member.node_id", F.col("member.orders").alias("member_orders"), *groups.columns[1:])
-    )
-
-
-def _habits(flows: DataFrame, traffic: DataFrame, warehouse_count: int, rule: CollusionRule) -> DataFrame:
-    """Each seller that has several habits, with the bounded and sorted array of them."""
-    regular = flows.where(F.col("order_count") >= rule.min_orders)
-    totals = flows.groupBy("source_node_id").agg(F.sum("order_count").alias("seller_orders"))
-    habitual = lookup_join(regular, totals, "source_node_id").where(
-        F.col("order_count") / F.col("seller_orders") >= rule.min_habit_share
+        at_busiest = self._links.rows.select("seller", "warehouse", F.col("orders").alias("more"))
+        members = (
+            brought.agg(F.count("*").alias("links"), F.sum("orders").alias("orders"))
+            .join(at_busiest, ["seller", "warehouse"], "left")
+            .where(self._is_dense("links + int(more IS NOT NULL)"))
+            .selectExpr("block", "seller", "seller_orders", "orders + coalesce(more, 0) AS orders")
+        )
+        return self._intense(members, self._rule.min_sellers)
+
+    def _is_dense(self, links: str) -> str:
+        return f"{links} >= greatest(2, {self._rule.min_density} * size)"
+
+    def _dense(self, used: DataFrame, *node: str) -> DataFrame:
+        totals = used.groupBy("block", "size", *node).agg(F.count("*").alias("links"), F.sum("orders").alias("orders"))
+        return totals.where(self._is_dense("links")).drop("size", "links")
+
+    def _intense(self, nodes: DataFrame, core_size: int) -> Materialized:
+        """Drop blocks with fewer than ``core_size`` nodes, and nodes far less busy than the last of the busiest."""
+        stored = materialize(nodes)
+        place = F.row_number().over(Window.partitionBy("block").orderBy(F.desc("orders")))
+        core = stored.rows.select("block", F.col("orders").alias("core_orders"), place.alias("place"))
+        sizes = {"lookup_count": stored.count // core_size, "row_count": stored.count}
+        compared = lookup_join(stored.rows, core.where(F.col("place") == core_size), "block", **sizes)
+        kept = materialize(compared.where(f"orders >= {self._rule.min_intensity} * core_orders").select(nodes.columns))
+        stored.release()
+        return kept
+
+    def _distinct(self, side: Materialized, node: str) -> Materialized:
+        """Name each block after its set of nodes, which merges the blocks that have the same."""
+        totals = [F.expr(f"bit_xor(xxhash64({node})) AS name"), F.count("*").alias("size")]
+        named = with_group_totals(side.rows.drop("orders", "seller_orders"), "block", *totals, row_count=side.count)
+        merged = named.drop("block").withColumnRenamed("name", "block").distinct()
+        saved = self._sides[node].save(merged, digest=F.expr(f"bit_xor(xxhash64(block, {node}))"))
+        side.release()
+        return saved
+
+
+def _report(members: Materialized, warehouses: Materialized, rings: DataFrame, rule: CollusionRule) -> DataFrame:
+    entity = F.coalesce("wcc_entity", "seller")
+    busiest = F.expr("max(struct(orders, seller, seller_orders)) AS member")
+    owners = rings.selectExpr("node_id AS seller", "wcc_entity")
+    unrelated = lookup_join(members.rows, owners, "seller", "left", row_count=members.count).groupBy("block", entity)
+    sellers = materialize(unrelated.agg(busiest).select("block", "member.*"))
+    by_sellers = sellers.rows.groupBy("block").agg(
+        F.count("*").alias("seller_count"),
+        F.sum("orders").alias("order_count"),
+        F.sum("seller_orders").alias("seller_orders"),
+        F.expr("exp(avg(ln(orders))) AS typical_orders"),
+        F.expr("bit_xor(xxhash64(seller)) AS roster"),
     )
-    habit = F.struct("target_node_id", "order_count", "traffic")
-    return (
-        lookup_join(habitual, traffic, "target_node_id", lookup_count=warehouse_count, sample=regular)
-        .groupBy(F.col("source_node_id").alias("node_id"), "seller_orders")
-        .agg(F.sort_array(F.collect_list(habit)).alias("habits"))
-        .where("size(habits) > 1")
+    by_warehouses = warehouses.rows.groupBy("block").agg(
+        F.count("*").alias("warehouse_count"), F.sum("traffic").alias("traffic"), F.sum("market_share").alias("market")
     )
-
-
-def _candidate_members(habits: DataFrame, rings: DataFrame) -> DataFrame:
-    """One row per set of two or three warehouses and entity that has them as habits."""
-    shingles = (
-        habits.join(rings, "node_id", "left")
-        .selectExpr("*", "posexplode(habits) AS (at, first)")
-        .selectExpr("*", "posexplode(slice(habits, at + 2, size(habits))) AS (skip, second)")
-        .selectExpr("*", "explode(array_append(slice(habits, at + skip + 3, size(habits)), NULL)) AS third")
-        .selectExpr(
-            "array_compact(array(first, second, third).target_node_id) AS warehouses",
-            "first.traffic + second.traffic + coalesce(third.traffic, 0) AS traffic",
-            "first.order_count + second.order_count + coalesce(third.order_count, 0) AS orders",
-            "coalesce(wcc_entity, node_id) AS entity",
-            "node_id",
-            "seller_orders",
-        )
+    groups = by_sellers.join(by_warehouses, "block").selectExpr(
+        "roster",
+        "block",
+        "seller_count",
+        "warehouse_count",
+        "order_count",
+        "order_count / seller_orders AS seller_share",
+        "order_count / traffic AS warehouse_share",
+        "round(seller_share / market, 6) AS lift",
+        "round(typical_orders * (ln(lift) - 1 + 1 / greatest(lift, 1e-6)), 6) AS surprise",
     )
-    busiest = F.max_by(F.struct("node_id", "orders", "seller_orders"), F.struct("orders", "node_id"))
-    return shingles.groupBy("warehouses", "traffic", "entity").agg(busiest.alias("member"))
-
-
-def _blocks(members: DataFrame, rule: CollusionRule) -> DataFrame:
-    """The warehouse sets with a small group of members. They are counted first, so no large one is gathered."""
-    stored = materialize(members)
-    small = stored.rows.groupBy("warehouses").count().where(F.col("count").between(rule.min_sellers, rule.max_sellers))
-    return (
-        lookup_join(stored.rows, small.select("warehouses"), "warehouses", row_count=stored.count)
-        .groupBy("warehouses", "traffic")
-        .agg(
-            F.sort_array(F.collect_list("member")).alias("members"),
-            F.sum("member.orders").alias("order_count"),
-            F.sum("member.seller_orders").alias("seller_orders"),
-        )
+    suspicious = groups.where(
+        (F.col("seller_count") >= rule.min_sellers)
+        & (F.col("seller_share") >= rule.min_seller_share)
+        & (F.col("lift") >= rule.min_lift)
     )
+    # The same sellers can meet under several sets of warehouses; the most surprising set describes them.
+    best = F.max_by(F.struct(*groups.columns[1:]), F.struct("surprise", "block")).alias("group")
+    distinct = suspicious.groupBy("roster").agg(best).select("group.*")
+    ranked = with_row_number(distinct, [F.desc("surprise"), "block"], "group_rank")
+    nodes = [
+        side.rows.selectExpr("block", f"'{node}' AS node_type", f"{node} AS node_id")
+        for node, side in (("seller", sellers), ("warehouse", warehouses))
+    ]
+    listed = lookup_join(nodes[0].union(nodes[1]), ranked, "block", lookup_count=sellers.count // rule.min_sellers)
+    return listed.select("group_rank", "node_type", "node_id", *groups.columns[2:])

@@ -68,10 +68,18 @@ def similar_seller_routes(spark: SparkSession, data_dir: str, min_similarity: fl
     return similarity.similar_seller_routes(known_flows(graph), min_similarity, route_count=graph.link_count)
 
 
-def collusion_group_search(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Small, overlapping groups of sellers that share no account but crowd into the same warehouses."""
-    tables = Marketplace(spark, data_dir)
+def _collusion_groups(tables: Marketplace) -> DataFrame:
     graph, rings = in_parallel(
-        spark, lambda: order_graph(tables), lambda: ring_members(account_holdings(tables.sellers))
+        tables.spark, lambda: order_graph(tables), lambda: ring_members(account_holdings(tables.sellers))
     )
     return collusion.collusion_group_search(known_flows(graph), rings)
+
+
+def collusion_group_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Overlapping groups of sellers that share no account but crowd into the same warehouses."""
+    return _collusion_groups(Marketplace(spark, data_dir))
+
+
+def channel_collusion_groups(spark: SparkSession, data_dir: str, channel: str = "channel_orders") -> DataFrame:
+    """The same search in the orders of a second sales channel, which the risk score never sees."""
+    return _collusion_groups(Marketplace(spark, data_dir).on_channel(channel))

@@ -4,7 +4,7 @@ import random
 from bisect import bisect_left, bisect_right
 from collections import Counter
 from fractions import Fraction
-from itertools import combinations
+from itertools import combinations, islice
 
 import pytest
 
@@ -15,6 +15,7 @@ from ringwatch.operators.similarity import similar_seller_routes
 from ringwatch.queries import orders as queries
 from ringwatch.queries.shared_sql import RISK
 from ringwatch.runtime.literals import local_table
+from ringwatch.runtime.scratch import materialize
 from ringwatch.sources.tables import Marketplace
 from tests.builders import awkward_tables, edge_table, frame, rows_of
 from tests.comparison import connect
@@ -91,21 +92,29 @@ def test_the_similarity_join_misses_no_pair(either, similarity, shared):
     assert rows_of(similar_seller_routes(routes, float(similarity), shared)) == expected
 
 
-def test_planted_groups_are_found_and_crowds_and_rings_are_not(either):
-    rng = random.Random(0)
-    flows = Counter((rng.randrange(300), rng.randrange(1000, 1060)) for _ in range(3000))
-    planted = {
-        "first group": ([1, 2, 3, 4, 5], [1001, 1002, 1003]),
-        "overlapping group": ([5, 6, 7, 8], [1010, 1011]),
-        "one entity": ([20, 21, 22, 23], [1020, 1021]),
-        "popular route": (range(100, 140), [1030, 1031]),
-    }
-    for members, depots in planted.values():
-        flows.update({(member, depot): 40 for member in members for depot in depots})
+def groups_by_rank(found):
+    groups = {}
+    for rank, node_type, node in rows_of(found, "group_rank", "node_type", "node_id"):
+        groups.setdefault(rank, {"seller": [], "warehouse": []})[node_type].append(node)
+    return [(sides["seller"], sides["warehouse"]) for sides in groups.values()]
+
+
+def test_groups_of_any_shape_are_found_above_popular_routes_and_without_outsiders_or_rings(either):
+    rng, sellers, depots = random.Random(0), iter(range(3000)), iter(range(5000, 5600))
+    flows = Counter((rng.randrange(3000), rng.randrange(5000, 5600)) for _ in range(30_000))
+    shapes = [(5, 3), (20, 3), (21, 3), (5, 7), (5, 11), (5, 2), (60, 4), (3, 35), (4, 2), (80, 2)]
+    *planted, one_entity, popular_route = [(list(islice(sellers, n)), list(islice(depots, m))) for n, m in shapes]
+    planted.append(([planted[0][0][-1], *islice(sellers, 3)], list(islice(depots, 2))))
+    for members, used in (*planted, one_entity, popular_route):
+        flows.update({(member, depot): 40 for member in members for depot in used})
+    flows.update({(outsider, depot): 3 for outsider in islice(sellers, 16) for depot in planted[5][1]})
     rows = [(*pair, count) for pair, count in flows.items()]
     table = local_table(either, rows, "source_node_id long, target_node_id long, order_count long")
-    rings = local_table(either, [(node, 20) for node in (20, 21, 22, 23)], "node_id long, wcc_entity long")
-    assert rows_of(collusion_group_search(table, rings), "group_rank", "node_id", "warehouses") == [
-        *[(1, node, "1001,1002,1003") for node in (1, 2, 3, 4, 5)],
-        *[(2, node, "1010,1011") for node in (5, 6, 7, 8)],
-    ]
+    rings = local_table(either, [(node, one_entity[0][0]) for node in one_entity[0]], "node_id long, wcc_entity long")
+    *groups, last = groups_by_rank(collusion_group_search(materialize(table).rows, rings))
+    assert (sorted(groups), last) == (sorted(planted), popular_route)
+
+
+def test_overlapping_circles_are_found_even_where_they_make_up_most_of_a_channel(spark, sample_data):
+    groups = groups_by_rank(queries.channel_collusion_groups(spark, str(sample_data / "sf0.001")))
+    assert sorted((len(members), len(used)) for members, used in groups) == [(4, 7), (6, 4), (8, 3)]
