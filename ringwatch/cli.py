@@ -8,15 +8,16 @@ import logging
 from collections.abc import Callable, Sequence
 from datetime import datetime
 from functools import partial
+from itertools import product
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ringwatch.functions.risk import DEFAULT_POLICY, RiskPolicy
-from ringwatch.graph.marketplace import order_graph
+from ringwatch.functions.risk import DEFAULT_POLICY, LEVELS, RiskPolicy
 from ringwatch.graph.projection import NATURAL, UNDIRECTED
-from ringwatch.operators.reports import risk_distribution
-from ringwatch.plans import alerting, dashboards, graph_tables, loading, scores, training
+from ringwatch.operators.reports import ALL, risk_distribution
+from ringwatch.plans import alerting, dashboards, graph_tables, loading, scores, serving, training
 from ringwatch.queries.catalog import QUERIES
+from ringwatch.runtime import files
 from ringwatch.runtime.session import build_session
 from ringwatch.sources import synthetic
 from ringwatch.sources.schemas import ALERT_LOG, BASE_TABLES, ORDERS, SCHEMAS, SELLERS
@@ -40,6 +41,8 @@ STREAMS = {
     "return-bursts": ([ORDERS], [orders.start_return_bursts]),
     "exposure": ([SELLERS, ORDERS], [orders.start_high_risk_exposure]),
 }
+SCORING_STREAMS = ("risk", "risk-counts", "alerts", "exposure")
+POLICY_OPTIONS = ("--weights", "--thresholds", "--orientation")
 
 
 def _tables(store: Store, args: argparse.Namespace) -> Marketplace:
@@ -47,7 +50,7 @@ def _tables(store: Store, args: argparse.Namespace) -> Marketplace:
 
 
 def _policy(args: argparse.Namespace) -> RiskPolicy:
-    return RiskPolicy(*args.weights, *args.thresholds)
+    return RiskPolicy(*args.weights, *args.thresholds, args.orientation)
 
 
 def _stored_risk(store: Store, live: bool) -> DataFrame:
@@ -64,8 +67,8 @@ def generate(store: Store, args: argparse.Namespace) -> DataFrame:
 
 
 def load(store: Store, args: argparse.Namespace) -> DataFrame:
-    """Check a delivery against the schemas and append it to the stored tables."""
-    loading.load_delivery(_tables(store, args), store, args.tables)
+    """Check a delivery against the schemas and append it to the stored tables, once however often this runs."""
+    loading.load_delivery(_tables(store, args), store, args.tables, args.delivery_id)
     return loading.stored_row_counts(store, args.tables)
 
 
@@ -89,13 +92,39 @@ def export_graphs(store: Store, args: argparse.Namespace) -> DataFrame:
 
 def refresh(store: Store, args: argparse.Namespace) -> DataFrame:
     """Publish a new version of the PageRank, community and entity tables (every 15 minutes)."""
-    project = partial(order_graph, orientation=args.orientation)
-    return table_row_counts(scores.refresh_graph_scores(partial(_tables, store, args), store, project))
+    published = scores.refresh_graph_scores(partial(_tables, store, args), store, orientation=args.orientation)
+    return table_row_counts(published)
 
 
 def score(store: Store, args: argparse.Namespace) -> DataFrame:
     """Refresh the graph scores and replace the risk table."""
-    return risk_distribution(scores.build_risk_master(_tables(store, args), store, _policy(args), args.orientation))
+    return risk_distribution(scores.build_risk_master(_tables(store, args), store, _policy(args)))
+
+
+def rescore(store: Store, args: argparse.Namespace) -> DataFrame:
+    """Replace the risk table under another policy, keeping the published communities and entities."""
+    return risk_distribution(scores.change_policy(_tables(store, args), store, _policy(args)))
+
+
+def sellers(store: Store, args: argparse.Namespace) -> DataFrame:
+    """List the sellers of a platform and level from the stored risk table, riskiest first."""
+    answers = serving.answer_requests(_stored_risk(store, args.live), list(product(args.platform, args.level)))
+    for (platform, level), count in answers.counts.items():
+        print(f"{platform}, {level}: {count} sellers")
+    if args.output:
+        answers.rows.write.parquet(args.output)
+    return answers.rows.orderBy("display_rank", "platform_choice", "level_choice")
+
+
+def duplicates(store: Store, args: argparse.Namespace) -> DataFrame:
+    """Publish the entities with several accounts from the stored risk table, ranked by fraud count."""
+    return serving.publish_duplicate_groups(_stored_risk(store, args.live), store).orderBy("display_rank")
+
+
+def queue(store: Store, args: argparse.Namespace) -> DataFrame:
+    """Publish the ranked work list of entities to investigate or monitor, from the stored risk table."""
+    current, tables = _stored_risk(store, args.live), _tables(store, args)
+    return serving.publish_investigation_queue(current, tables, store).orderBy("queue_rank")
 
 
 def alert(store: Store, args: argparse.Namespace) -> None:
@@ -130,6 +159,8 @@ def cycle(store: Store, args: argparse.Namespace) -> None:
 def stream(store: Store, args: argparse.Namespace) -> None:
     """Keep a table current from the rows that arrive in the input folder."""
     names, jobs = STREAMS[args.job]
+    if args.job in SCORING_STREAMS:
+        jobs = [partial(job, policy=_policy(args)) for job in jobs]
     streams = [read_stream(store.spark, args.input or store.root, name) for name in names]
     sinks.await_all(*[job(*streams, store, every=sinks.CATCH_UP if args.catch_up else args.every) for job in jobs])
 
@@ -157,9 +188,10 @@ def query(store: Store, args: argparse.Namespace) -> DataFrame:
 
 
 def superseded(store: Store, args: argparse.Namespace) -> None:
-    """Print the data folders of a stored result that its last 30 versions do not use. Nothing is deleted."""
-    for path in store.table(args.name).superseded_folders():
-        print(path)
+    """Print the data folders of stored results that their last 30 versions do not use. Nothing is deleted."""
+    for name in args.names or files.list_names(store.spark, store.root):
+        for path in store.table(name).superseded_folders():
+            print(path)
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -193,24 +225,32 @@ def _parser() -> argparse.ArgumentParser:
     sub = command(load)
     sub.add_argument("--input", required=True, help="folder of the delivery")
     sub.add_argument("--tables", nargs="+", choices=list(SCHEMAS), default=BASE_TABLES)
+    sub.add_argument("--delivery-id", help="what makes this delivery the same as another; by default its files")
     command(merge_sellers, "--input")
     command(validate, "--input")
     command(export_graphs, "--input")
     command(refresh, "--input", "--orientation")
-    command(score, "--input", "--orientation", "--weights", "--thresholds")
+    command(score, "--input", *POLICY_OPTIONS)
+    command(rescore, "--input", *POLICY_OPTIONS)
+    sub = command(sellers, "--live")
+    sub.add_argument("--platform", nargs="+", default=[ALL], help=f"exact names, or {ALL}")
+    sub.add_argument("--level", nargs="+", choices=[ALL, *LEVELS], default=[ALL])
+    sub.add_argument("--output", help="a new folder for the whole answer, as Parquet")
+    command(duplicates, "--live")
+    command(queue, "--input", "--live")
     command(alert, "--as-of", "--live")
     command(digest, "--as-of")
     command(dashboard, "--input", "--live")
     command(network, "--input", "--live")
-    command(cycle, "--as-of", "--weights", "--thresholds").add_argument("--input", required=True, help="the inbox")
-    sub = command(stream, "--input")
+    command(cycle, "--as-of", *POLICY_OPTIONS).add_argument("--input", required=True, help="the inbox")
+    sub = command(stream, "--input", *POLICY_OPTIONS)
     sub.add_argument("job", choices=list(STREAMS))
     sub.add_argument("--every", default=sinks.EVERY_MINUTE, help="trigger interval")
     sub.add_argument("--catch-up", action="store_true", help="process what has arrived, then stop")
     command(train, "model", "--input").add_argument("--cutoff", type=datetime.fromisoformat, required=True)
     command(predict, "model", "--input").add_argument("--cutoff", type=datetime.fromisoformat)
     command(query, "--input").add_argument("name", choices=list(QUERIES), metavar="name", help=", ".join(QUERIES))
-    command(superseded).add_argument("name", help="a stored result, such as graph_scores")
+    command(superseded).add_argument("names", nargs="*", help="such as graph_scores; by default all but the reports")
     return parser
 
 

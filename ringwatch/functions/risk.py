@@ -7,19 +7,22 @@ from dataclasses import dataclass
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from ringwatch.graph.projection import NATURAL
+
 HIGH, MEDIUM, LOW = "HIGH", "MEDIUM", "LOW"
 LEVELS = (HIGH, MEDIUM, LOW)
 
 
 @dataclass(frozen=True)
 class RiskPolicy:
-    """The weights of the three inputs, and the sums that a seller must exceed to reach each level."""
+    """The weights of the three inputs, the sum to exceed for each level, and how orders run for PageRank."""
 
     return_rate_weight: float = 30
     pagerank_weight: float = 20
     fraud_flag_weight: float = 50
     high_above: float = 60
     medium_above: float = 30
+    orientation: str = NATURAL
 
 
 DEFAULT_POLICY = RiskPolicy()

@@ -6,7 +6,8 @@ and puts missing values last, and groupings leave out sellers whose key is missi
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import operator
+from collections.abc import Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -17,9 +18,13 @@ from ringwatch.functions.risk import HIGH, LEVELS, MEDIUM
 from ringwatch.operators.identity import shared_pair_count
 from ringwatch.operators.ordering import top_rows, with_row_number
 from ringwatch.operators.skew import lookup_join
+from ringwatch.runtime.literals import local_table
 
 ALL = "All"
 WATCHED_LEVELS = (HIGH, MEDIUM)
+CHOICES = ("platform_choice", "level_choice")
+
+_CHOSEN_COLUMNS = ("platform", "risk_level")
 
 # The columns of the risk table that may be shown widely: no seller id and no bank account.
 PUBLIC_COLUMNS = (
@@ -41,12 +46,35 @@ def riskiest_first() -> list[Column]:
     return [F.desc_nulls_last("risk_score"), F.asc("node_id")]
 
 
+def _is_chosen(platform: str, level: str) -> Column:
+    wanted = [F.col(column) == choice for column, choice in zip(_CHOSEN_COLUMNS, (platform, level)) if choice != ALL]
+    return reduce(operator.and_, wanted, F.lit(True))
+
+
 def filter_risk_table(risk: DataFrame, platform: str = ALL, level: str = ALL) -> DataFrame:
     """The public columns of the sellers on one platform and at one level; ``ALL`` switches a filter off."""
-    for column, wanted in (("platform", platform), ("risk_level", level)):
-        if wanted != ALL:
-            risk = risk.where(F.col(column) == wanted)
-    return risk.select(*PUBLIC_COLUMNS)
+    return risk.where(_is_chosen(platform, level)).select(*PUBLIC_COLUMNS)
+
+
+def matching_requests(risk: DataFrame, requests: Sequence[tuple[str, str]]) -> DataFrame:
+    """``filter_risk_table`` with ids, for several ``(platform, level)`` in one scan. Rows carry their ``CHOICES``."""
+    tests = {request: _is_chosen(*request) for request in requests}
+    answered = [
+        F.when(is_chosen, F.struct(*[F.lit(choice).alias(name) for name, choice in zip(CHOICES, request)]))
+        for request, is_chosen in tests.items()
+    ]
+    wanted = risk.where(reduce(operator.or_, tests.values()))
+    return wanted.select(F.inline(F.array_compact(F.array(*answered))), "node_id", *PUBLIC_COLUMNS)
+
+
+def in_display_order(matches: DataFrame, counts: Mapping[tuple[str, str], int]) -> DataFrame:
+    """Rank the ``matching_requests`` from 1 within each request, riskiest first, and add its ``sellers_shown``."""
+    schema = f"{CHOICES[0]} string, {CHOICES[1]} string, sellers_shown long"
+    shown = local_table(matches.sparkSession, [(*request, count) for request, count in counts.items()], schema)
+    ranked = with_row_number(matches, riskiest_first(), "display_rank", CHOICES, row_count=max(counts.values()))
+    return ranked.join(F.broadcast(shown), list(CHOICES)).select(
+        *CHOICES, "display_rank", "sellers_shown", "node_id", *PUBLIC_COLUMNS
+    )
 
 
 def filter_risk_levels(risk: DataFrame, levels: Sequence[str] = WATCHED_LEVELS) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from ringwatch.functions.risk import DEFAULT_POLICY, RiskPolicy, raw_risk, risk_level, risk_score
 from ringwatch.graph.pagerank import base_rank
+from ringwatch.graph.projection import NATURAL
 from ringwatch.operators.history import as_of_join, latest_rows
 from ringwatch.operators.ordering import with_previous
 
@@ -28,6 +29,8 @@ def with_risk(rows: DataFrame, policy: RiskPolicy = DEFAULT_POLICY) -> DataFrame
 
 def with_directed_risk(rows: DataFrame, policy: RiskPolicy = DEFAULT_POLICY) -> DataFrame:
     """Score each row by its own values and the directed PageRank, for which no order has to be read."""
+    if policy.orientation != NATURAL:
+        raise ValueError(f"A job that reads no graph scores can only follow the {NATURAL} orientation.")
     return with_risk(rows.withColumn("pagerank_score", F.lit(DIRECTED_SELLER_RANK)), policy)
 
 

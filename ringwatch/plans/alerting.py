@@ -38,7 +38,10 @@ def logged_since(earlier_log: DataFrame, store: Store) -> DataFrame:
 
 
 def compose_digest(store: Store, as_of: datetime | None = None) -> None:
-    """Add the digest of the last ten minutes to the outbox table, from which a mailer can send it."""
+    """Add the digest of the last ten minutes to the outbox table, from which a mailer can send it.
+
+    There is one digest for each ``as_of``, so a run that is repeated leaves no second one.
+    """
     as_of = as_utc(as_of)
     digest = alert_digest(store.read(ALERT_LOG), as_of)
-    store.table(DIGEST_OUTBOX).add(digest.select(instant(as_of).alias("digest_time"), "*"))
+    store.table(DIGEST_OUTBOX).upsert(digest.select(instant(as_of).alias("digest_time"), "*"), ["digest_time"])

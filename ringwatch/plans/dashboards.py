@@ -26,24 +26,26 @@ HEADLINE = "headline"
 def publish_snapshot_dashboard(risk: DataFrame, tables: Marketplace, store: Store) -> dict[str, DataFrame]:
     """The headline figures and the network, ring, analytics, centrality and table tabs for a batch snapshot."""
     with scratch_scope():
-        network, fraud_rings = in_parallel(
+        network, fraud_rings, groups, ranked = in_parallel(
             store.spark,
             lambda: views.top_risk_subgraph(risk, tables.warehouses, tables.orders),
             lambda: views.fraud_ring_subgraph(risk, tables.sellers),
+            lambda: rings.ranked_identity_groups(risk),
+            lambda: reports.ranked_sellers(risk.select("node_id", *reports.PUBLIC_COLUMNS)),
         )
         return store.table_set(SNAPSHOT_DASHBOARD).publish(
             {
                 HEADLINE: reports.risk_kpis(risk, tables.sellers),
                 "top_risk_subgraph": network.as_table(),
                 "fraud_ring_subgraph": fraud_rings.as_table(),
-                "duplicate_identity_groups": rings.duplicate_identity_groups(risk),
+                "duplicate_identity_groups": groups,
                 "risk_by_platform": reports.risk_by_platform(risk),
                 "risk_by_city": reports.risk_by_city(risk),
                 "risk_distribution": reports.risk_distribution(risk),
                 "top_communities": communities.top_communities(risk),
                 "centrality_vs_risk": reports.centrality_vs_risk(risk),
                 "top_pagerank_sellers": reports.top_pagerank_sellers(risk),
-                "risk_table": reports.filter_risk_table(risk),
+                "risk_table": ranked.drop("node_id"),
             }
         )
 
@@ -64,7 +66,7 @@ def publish_live_dashboard(
                 HEADLINE: headline,
                 "network_nodes": views.network_nodes(risk, tables.warehouses),
                 "order_flows": order_flows(tables.orders),
-                "watch_list": reports.filter_risk_levels(risk),
+                "watch_list": reports.ranked_sellers(reports.filter_risk_levels(risk)),
                 "centrality_vs_risk": reports.centrality_vs_risk(risk, required=()),
                 "risk_by_city": reports.risk_by_city(risk),
                 "risk_distribution": reports.risk_distribution(risk),

@@ -24,14 +24,20 @@ VALIDATED_EDGES = "validated_edges"
 QUARANTINE = "quarantine"
 
 
-def load_delivery(delivery: Marketplace, store: Store, names: Sequence[str] = BASE_TABLES) -> dict[str, int]:
-    """Append a delivery to the stored base tables, unchanged, and return the rows written per table.
+def load_delivery(
+    delivery: Marketplace, store: Store, names: Sequence[str] = BASE_TABLES, delivery_id: str | None = None
+) -> dict[str, int]:
+    """Append a delivery to the stored base tables, unchanged, and return its number of rows per table.
 
-    All its files are checked first, so a delivery with one misfit is refused before anything is written.
+    All its files are checked first, so a delivery with one misfit is refused before anything is written. A load
+    that died can simply be run again: each table takes a ``delivery_id`` once. By default the files identify it.
     """
+
+    def append(name: str) -> int:
+        return store.append_table(name, delivery.table(name), delivery_id or delivery.fingerprint(name))
+
     in_parallel(store.spark, *[partial(check_files, store.spark, delivery.folder, name) for name in names])
-    counts = in_parallel(store.spark, *[partial(store.append_table, name, delivery.table(name)) for name in names])
-    written = dict(zip(names, counts))
+    written = dict(zip(names, in_parallel(store.spark, *[partial(append, name) for name in names])))
     log.info("Loaded %s.", written)
     return written
 

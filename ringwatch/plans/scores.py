@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Callable, Mapping, Sequence
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,10 +11,10 @@ from ringwatch.functions.risk import DEFAULT_POLICY, RiskPolicy
 from ringwatch.graph.louvain import louvain
 from ringwatch.graph.marketplace import SELLER, of_type, order_graph
 from ringwatch.graph.pagerank import page_rank
-from ringwatch.graph.projection import NATURAL, Graph
+from ringwatch.graph.projection import NATURAL, UNDIRECTED, Graph
 from ringwatch.operators.history import latest_rows
 from ringwatch.operators.identity import resolve_entities
-from ringwatch.operators.scoring import seller_risk_master
+from ringwatch.operators.scoring import current_risk, seller_risk_master
 from ringwatch.runtime.literals import empty_table
 from ringwatch.runtime.parallel import in_parallel
 from ringwatch.runtime.scratch import scratch_scope
@@ -53,10 +52,14 @@ def order_graph_scores(graph: Graph) -> dict[str, DataFrame]:
     return {PAGERANK: of_type(ranks, SELLER, "pagerank"), COMMUNITIES: of_type(communities, SELLER, "community")}
 
 
-def graph_scores(tables: Marketplace, project: Projection = order_graph) -> dict[str, DataFrame]:
+def graph_scores(
+    tables: Marketplace, project: Projection = order_graph, orientation: str = NATURAL
+) -> dict[str, DataFrame]:
     """The three score tables. The order graph and the shared-bank graph are worked on side by side."""
     by_orders, components = in_parallel(
-        tables.spark, lambda: order_graph_scores(project(tables)), lambda: seller_components(tables.sellers)
+        tables.spark,
+        lambda: order_graph_scores(project(tables).undirected() if orientation == UNDIRECTED else project(tables)),
+        lambda: seller_components(tables.sellers),
     )
     return {**by_orders, ENTITIES: components}
 
@@ -79,8 +82,18 @@ def risk_table(tables: Marketplace, entities: bool = True) -> DataFrame:
     return score_sellers(latest_rows(tables.sellers), scores)
 
 
+def risk_with_communities(tables: Marketplace) -> DataFrame:
+    """The standard risk table with ``louvain_community``, for which Louvain is the only algorithm that has to run."""
+    labels = of_type(louvain(order_graph(tables)), SELLER, "community")
+    return current_risk(tables.sellers).join(labels.withColumnRenamed("community", "louvain_community"), "node_id")
+
+
 def refresh_graph_scores(
-    open_tables: Callable[[], Marketplace], store: Store, project: Projection = order_graph, retries: int = 1
+    open_tables: Callable[[], Marketplace],
+    store: Store,
+    project: Projection = order_graph,
+    orientation: str = NATURAL,
+    retries: int = 1,
 ) -> dict[str, DataFrame]:
     """Rebuild the graphs and publish the three score tables as one new version; meant to run every 15 minutes.
 
@@ -90,7 +103,8 @@ def refresh_graph_scores(
     while True:
         try:
             with scratch_scope():
-                return store.table_set(GRAPH_SCORES).publish(graph_scores(open_tables(), project))
+                scores = graph_scores(open_tables(), project, orientation)
+                return store.table_set(GRAPH_SCORES).publish(scores, orientation=orientation)
         except Exception as error:
             if retries <= 0:
                 raise
@@ -98,9 +112,21 @@ def refresh_graph_scores(
             log.warning("Refreshing the graph scores failed and is tried again: %s", str(error).partition("\n")[0])
 
 
-def build_risk_master(
-    tables: Marketplace, store: Store, policy: RiskPolicy = DEFAULT_POLICY, orientation: str = NATURAL
-) -> DataFrame:
+def build_risk_master(tables: Marketplace, store: Store, policy: RiskPolicy = DEFAULT_POLICY) -> DataFrame:
     """The whole batch job: publish the score tables, replace the risk table, and return it as stored."""
-    scores = refresh_graph_scores(lambda: tables, store, partial(order_graph, orientation=orientation), retries=0)
+    scores = refresh_graph_scores(lambda: tables, store, orientation=policy.orientation, retries=0)
+    return store.replace_table(RISK_MASTER, score_sellers(latest_rows(tables.sellers), scores, policy))
+
+
+def change_policy(tables: Marketplace, store: Store, policy: RiskPolicy) -> DataFrame:
+    """Replace the risk table under another policy, from the same tables as the published scores.
+
+    Communities and entities do not depend on the policy, and PageRank runs again only for another orientation.
+    """
+    published = store.table_set(GRAPH_SCORES)
+    scores = published.read()
+    if published.manifest().tags.get("orientation") != policy.orientation:
+        with scratch_scope():
+            ranks = of_type(page_rank(order_graph(tables, policy.orientation)), SELLER, "pagerank")
+            scores = published.publish({**scores, PAGERANK: ranks}, orientation=policy.orientation)
     return store.replace_table(RISK_MASTER, score_sellers(latest_rows(tables.sellers), scores, policy))

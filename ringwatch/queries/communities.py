@@ -11,8 +11,7 @@ from ringwatch.graph.marketplace import SELLER, of_type, order_graph
 from ringwatch.graph.metrics import modularity_by_group
 from ringwatch.operators import communities, rings
 from ringwatch.operators.identity import account_holdings, ring_members
-from ringwatch.operators.scoring import current_risk
-from ringwatch.plans.scores import COMMUNITIES, write_node_results
+from ringwatch.plans.scores import COMMUNITIES, risk_with_communities, write_node_results
 from ringwatch.queries.quarter import LAST_MONTH
 from ringwatch.runtime.parallel import in_parallel
 from ringwatch.sources.store import Store
@@ -23,12 +22,6 @@ def _seller_communities(tables: Marketplace) -> DataFrame:
     return of_type(louvain(order_graph(tables)), SELLER, "community")
 
 
-def _risk_with_communities(spark: SparkSession, data_dir: str) -> DataFrame:
-    tables = Marketplace(spark, data_dir)
-    labels = _seller_communities(tables).withColumnRenamed("community", "louvain_community")
-    return current_risk(tables.sellers).join(labels, "node_id")
-
-
 def order_graph_communities(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """The Louvain community of every seller and warehouse. The sellers' labels are stored."""
     labels = louvain(order_graph(Marketplace(spark, data_dir)))
@@ -44,17 +37,17 @@ def community_modularity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def community_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     """Size, mean risk and HIGH sellers of every community, ranked by mean risk."""
-    return communities.community_risk(_risk_with_communities(spark, data_dir))
+    return communities.community_risk(risk_with_communities(Marketplace(spark, data_dir)))
 
 
 def top_communities(spark: SparkSession, data_dir: str, k: int = 15) -> DataFrame:
     """The communities with the highest mean risk."""
-    return communities.top_communities(_risk_with_communities(spark, data_dir), k)
+    return communities.top_communities(risk_with_communities(Marketplace(spark, data_dir)), k)
 
 
 def community_members(spark: SparkSession, data_dir: str) -> DataFrame:
     """The numbered sellers of every community."""
-    return communities.community_members(_risk_with_communities(spark, data_dir))
+    return communities.community_members(risk_with_communities(Marketplace(spark, data_dir)))
 
 
 def community_tracking(spark: SparkSession, data_dir: str, cutoff: datetime = LAST_MONTH) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ringwatch.operators import views
 from ringwatch.operators.scoring import current_risk
 from ringwatch.plans import dashboards
-from ringwatch.plans.scores import build_risk_master, risk_table
+from ringwatch.plans.scores import build_risk_master, risk_table, risk_with_communities
 from ringwatch.queries.streams import seller_risk_realtime
 from ringwatch.runtime.scratch import materialize
 from ringwatch.sources.store import Store
@@ -43,4 +43,4 @@ def top_risk_subgraph(spark: SparkSession, data_dir: str, k: int = 80) -> DataFr
 def fraud_ring_subgraph(spark: SparkSession, data_dir: str) -> DataFrame:
     """The flagged sellers and the shared-bank links among them."""
     tables = Marketplace(spark, data_dir)
-    return views.fraud_ring_subgraph(risk_table(tables, entities=False), tables.sellers).as_table()
+    return views.fraud_ring_subgraph(risk_with_communities(tables), tables.sellers).as_table()

@@ -10,6 +10,7 @@ from ringwatch.operators.history import latest_rows
 from ringwatch.operators.scoring import current_risk
 from ringwatch.plans.scores import ENTITIES, seller_components
 from ringwatch.runtime.parallel import in_parallel
+from ringwatch.runtime.scratch import materialize
 from ringwatch.sources.store import Store
 from ringwatch.sources.tables import Marketplace
 
@@ -53,7 +54,9 @@ def hops_to_flagged_seller(spark: SparkSession, data_dir: str) -> DataFrame:
 def duplicate_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each entity with several accounts: its fraud count, mean return rate and three riskiest names."""
     tables = Marketplace(spark, data_dir)
-    return rings.duplicate_identity_groups(current_risk(tables.sellers).join(_rings(tables), "node_id"))
+    members = current_risk(tables.sellers).join(_rings(tables), "node_id")
+    shown = members.select("node_id", "wcc_entity", "seller_name", "fraud_flag", "return_rate", "risk_score")
+    return rings.duplicate_identity_groups(materialize(shown).rows)
 
 
 def shared_bank_rescoring(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,16 +3,19 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import product
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ringwatch.functions.risk import HIGH
+from ringwatch.functions.risk import HIGH, LEVELS
 from ringwatch.graph.marketplace import SELLER, of_type, order_graph
 from ringwatch.graph.pagerank import page_rank
 from ringwatch.graph.projection import NATURAL, UNDIRECTED, Graph
 from ringwatch.operators import reports, scoring
 from ringwatch.operators.history import latest_rows
+from ringwatch.operators.identity import resolve_entities
+from ringwatch.plans import serving
 from ringwatch.plans.scores import build_risk_master, risk_table
 from ringwatch.sources.store import Store
 from ringwatch.sources.tables import Marketplace
@@ -38,6 +41,26 @@ def filter_risk_table(spark: SparkSession, data_dir: str, platform: str = "Zentr
     return reports.filter_risk_table(risk_table(Marketplace(spark, data_dir)), platform, level)
 
 
+def serve_risk_table(
+    spark: SparkSession,
+    data_dir: str,
+    store_dir: str | None = None,
+    platforms: Sequence[str] = ("Zentrova", "Kirabazo", "Olmishop"),
+) -> DataFrame:
+    """Store the risk table once, then answer every choice of platform and level from it, riskiest first."""
+    store = Store(spark, store_dir)
+    risk = build_risk_master(Marketplace(spark, data_dir), store)
+    serving.publish_duplicate_groups(risk, store)
+    return serving.answer_requests(risk, list(product([reports.ALL, *platforms], [reports.ALL, *LEVELS]))).rows
+
+
+def investigation_queue(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Store the ranked list of entities that still need investigation or monitoring, with the evidence."""
+    tables = Marketplace(spark, data_dir)
+    risk = scoring.current_risk(tables.sellers).join(resolve_entities(tables.sellers), "node_id")
+    return serving.publish_investigation_queue(risk, tables, Store(spark, store_dir))
+
+
 def filter_risk_levels(spark: SparkSession, data_dir: str, levels: Sequence[str] = reports.WATCHED_LEVELS) -> DataFrame:
     """The watch list: the sellers at the chosen levels."""
     return reports.filter_risk_levels(_current_risk(spark, data_dir), levels).drop("pagerank_score")

@@ -1,6 +1,6 @@
 """The results of the risk queries in DuckDB SQL."""
 
-from ringwatch.queries.shared_sql import BANK_PAIRS, MASTER, RISK, latest, scored, two_way_page_rank
+from ringwatch.queries.shared_sql import BANK_PAIRS, ENTITIES, MASTER, RISK, latest, scored, two_way_page_rank
 
 SELLER_RISK_MASTER = f"""
 WITH RECURSIVE {MASTER}
@@ -34,6 +34,38 @@ SELECT DISTINCT node_id, loaded.seller_name, loaded.platform, loaded.city, loade
        pagerank_score, louvain_community, wcc_entity, risk_score, risk_level
 FROM sellers AS loaded JOIN master USING (node_id)"""
 
+SERVE_RISK_TABLE = f"""
+WITH RECURSIVE {MASTER}
+SELECT platform_choice, level_choice,
+       row_number() OVER (request ORDER BY risk_score DESC NULLS LAST, node_id) AS display_rank,
+       count(*) OVER request AS sellers_shown, node_id, seller_name, platform, city, risk_level, risk_score,
+       pagerank_score, louvain_community, wcc_entity, return_rate, fraud_flag
+FROM master
+JOIN unnest(['All', 'Zentrova', 'Kirabazo', 'Olmishop']) p(platform_choice) ON platform_choice IN ('All', platform)
+JOIN unnest(['All', 'HIGH', 'MEDIUM', 'LOW']) l(level_choice) ON level_choice IN ('All', risk_level)
+WINDOW request AS (PARTITION BY platform_choice, level_choice)"""
+
+INVESTIGATION_QUEUE = f"""
+WITH RECURSIVE {RISK}, {ENTITIES},
+members AS MATERIALIZED (FROM risk JOIN entities USING (node_id)),
+pending AS (
+    SELECT *, count(*) OVER entity AS pending_sellers, max(raw) OVER entity > 60 AS is_urgent
+    FROM members ANTI JOIN case_outcomes
+        ON seller_node_id = node_id AND confirmed_fraud IN (0, 1) AND closed_at >= loaded_at
+    WHERE raw > 30
+    WINDOW entity AS (PARTITION BY wcc_entity)
+    QUALIFY row_number() OVER (entity ORDER BY risk_score DESC, node_id) = 1)
+SELECT row_number() OVER (ORDER BY is_urgent DESC, risk_score DESC, wcc_entity) AS queue_rank, wcc_entity,
+       if(is_urgent, 'Immediate investigation', 'Enhanced monitoring') AS action, pending_sellers,
+       node_id AS lead_node_id, risk_score AS lead_score, accounts,
+       (SELECT count(*) FROM case_outcomes JOIN members m ON seller_node_id = m.node_id
+        WHERE m.wcc_entity = p.wcc_entity AND confirmed_fraud = 1) AS confirmed_cases,
+       (SELECT min(alert_time) FROM fraud_alert_log JOIN members m ON seller_node_id = m.node_id
+        WHERE m.wcc_entity = p.wcc_entity) AS first_alert_time,
+       (SELECT coalesce(sum(order_value), 0) FROM seller_orders JOIN members m ON source_node_id = m.node_id
+        WHERE m.wcc_entity = p.wcc_entity AND return_claimed = 1) AS returned_value
+FROM pending p"""
+
 RANKED_SELLERS = f"""
 WITH {RISK}
 SELECT row_number() OVER (ORDER BY risk_score DESC NULLS LAST, node_id) AS risk_rank,

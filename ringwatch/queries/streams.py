@@ -14,8 +14,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ringwatch.functions.clock import instant, utc_date
+from ringwatch.functions.risk import RiskPolicy
+from ringwatch.graph.projection import UNDIRECTED
 from ringwatch.plans.alerting import logged_since
-from ringwatch.plans.scores import RISK_MASTER, refresh_graph_scores
+from ringwatch.plans.scores import RISK_MASTER, build_risk_master, change_policy, refresh_graph_scores
 from ringwatch.queries.quarter import LAST_MONTH, QUARTER_END, SECOND_MONTH
 from ringwatch.sources.schemas import ALERT_LOG, ORDERS, SELLERS, WAREHOUSES
 from ringwatch.sources.store import Store
@@ -25,6 +27,8 @@ from ringwatch.streaming.monitor import run_cycle
 from ringwatch.streaming.replay import Replay
 from ringwatch.streaming.sinks import capture
 
+CENTRALITY_POLICY = RiskPolicy(45, 5, 50, high_above=70, medium_above=25, orientation=UNDIRECTED)
+
 
 def _replayed(
     spark: SparkSession, data_dir: str, store_dir: str | None, table: str, *jobs: Callable[..., StreamingQuery]
@@ -59,7 +63,7 @@ def stream_order_upsert(spark: SparkSession, data_dir: str, store_dir: str | Non
 
 def stream_return_bursts(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """The hours in which a seller's orders turned into return claims in bulk, revised as late rows arrive."""
-    return _replayed(spark, data_dir, store_dir, ORDERS, orders.start_return_bursts).read(orders.RETURN_BURSTS)
+    return orders.return_bursts(_replayed(spark, data_dir, store_dir, ORDERS, orders.start_return_bursts))
 
 
 def stream_high_risk_exposure(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
@@ -87,7 +91,7 @@ def stream_high_risk_alerts(spark: SparkSession, data_dir: str, store_dir: str |
     """An alert for the first HIGH row of every seller that the alert log does not hold."""
     history, store = Marketplace(spark, data_dir), Store(spark, store_dir)
     store.seed_table(ALERT_LOG, history.alert_log)
-    return Replay(history, SELLERS).run(store, alerts.start_high_risk_alerts).read(alerts.INSTANT_ALERTS)
+    return Replay(history, SELLERS, whole=True).run(store, alerts.start_high_risk_alerts).read(alerts.INSTANT_ALERTS)
 
 
 def stream_alert_digests(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
@@ -109,6 +113,28 @@ def seller_risk_realtime(
     return risk.realtime_risk(store)
 
 
+def risk_policy_rollout(
+    spark: SparkSession, data_dir: str, store_dir: str | None = None, policy: RiskPolicy = CENTRALITY_POLICY
+) -> DataFrame:
+    """Switch the batch and the live risk table to a new ``policy`` while sellers stream in, and compare the two.
+
+    ``standard_level`` is the level that the seller has under the policy before.
+    """
+    tables, store = Marketplace(spark, data_dir), Store(spark, store_dir)
+    standard, keep_live = build_risk_master(tables, store), risk.start_realtime_risk
+    replay = Replay(tables, SELLERS, cuts=[SECOND_MONTH, LAST_MONTH])
+    for delivery in replay.deliveries():
+        replay.catch_up(store, keep_live)
+        if delivery == 2:
+            change_policy(tables, store, policy)
+            keep_live = partial(risk.start_realtime_risk, policy=policy)
+    batch = store.read(RISK_MASTER).selectExpr(
+        "node_id", "pagerank_score", "risk_score AS batch_score", "risk_level AS batch_level"
+    )
+    live = risk.realtime_risk(store).selectExpr("node_id", "risk_score AS live_score", "risk_level AS live_level")
+    return batch.join(live, "node_id").join(standard.selectExpr("node_id", "risk_level AS standard_level"), "node_id")
+
+
 def continuous_fraud_monitor(
     spark: SparkSession,
     data_dir: str,

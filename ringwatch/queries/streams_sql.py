@@ -2,7 +2,17 @@
 
 from ringwatch.queries.identity_sql import SHARED_BANK_EDGES
 from ringwatch.queries.risk_sql import RISK_BY_CITY
-from ringwatch.queries.shared_sql import DIGEST_MESSAGE, ENTITIES, MARCH, MASTER, RISK, entities, latest, scored
+from ringwatch.queries.shared_sql import (
+    DIGEST_MESSAGE,
+    ENTITIES,
+    MARCH,
+    MASTER,
+    RISK,
+    entities,
+    latest,
+    scored,
+    two_way_page_rank,
+)
 
 ORDERS_STREAM = """
 SELECT (loaded_at AT TIME ZONE 'UTC')::DATE AS load_date, count(*) AS row_count, sum(order_value) AS total_order_value
@@ -79,3 +89,15 @@ alerted AS (
     FROM levels ANTI JOIN fraud_alert_log ON seller_node_id = node_id WHERE level = 'HIGH' GROUP BY node_id)
 SELECT node_id, louvain_community, wcc_entity, risk_score, risk_level, alert_cycle
 FROM master LEFT JOIN alerted USING (node_id)"""
+
+RISK_POLICY_ROLLOUT = f"""
+WITH {RISK}, {two_way_page_rank()},
+rescored AS (
+    SELECT node_id, pagerank, risk_level,
+           (45 * return_rate + 5 * pagerank + 50 * fraud_flag)::DECIMAL(38, 8) AS new_raw,
+           round(new_raw, 2)::DOUBLE AS score,
+           CASE WHEN new_raw > 70 THEN 'HIGH' WHEN new_raw > 25 THEN 'MEDIUM' ELSE 'LOW' END AS level
+    FROM risk JOIN ranks USING (node_id) WHERE node_type = 'seller')
+SELECT node_id, pagerank AS pagerank_score, score AS batch_score, level AS batch_level, score AS live_score,
+       level AS live_level, risk_level AS standard_level
+FROM rescored"""

@@ -28,7 +28,8 @@ def run_cycle(inbox: str, store: Store, as_of: datetime | None = None, policy: R
     as_of = as_utc(as_of)
     await_all(*[capture(read_stream(store.spark, inbox, name), store, name, CATCH_UP) for name in (SELLERS, ORDERS)])
     await_all(start_order_flows(orders_stream(store.spark, store.root), store, CATCH_UP))
-    scores = refresh_graph_scores(store.marketplace, store, partial(flow_graph, flows=store.read(ORDER_FLOWS)))
+    from_flows = partial(flow_graph, flows=store.read(ORDER_FLOWS))
+    scores = refresh_graph_scores(store.marketplace, store, from_flows, policy.orientation)
     risk = store.replace_table(RISK_MASTER, score_sellers(latest_rows(store.read(SELLERS)), scores, policy))
     new_alerts = log_new_alerts(risk, store, as_of)
     compose_digest(store, as_of)

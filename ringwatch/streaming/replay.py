@@ -26,14 +26,22 @@ def _arrival_time(name: str) -> str:
 class Replay:
     """Delivers all rows of some tables, unchanged, to an inbox, in the order in which they once arrived.
 
-    Deliveries are split at ``cuts``, by default into ``deliveries`` periods of equal length.
+    Deliveries are split at ``cuts``, by default into ``deliveries`` periods of equal length. The files of a delivery
+    are in no order of time, so a job that depends on that order asks for ``whole`` deliveries as its batches. Other
+    jobs keep their usual limit on the bytes of a batch.
     """
 
     def __init__(
-        self, history: Marketplace, *names: str, cuts: Sequence[datetime] | None = None, deliveries: int = 3
+        self,
+        history: Marketplace,
+        *names: str,
+        cuts: Sequence[datetime] | None = None,
+        deliveries: int = 3,
+        whole: bool = False,
     ) -> None:
         self._history = history
         self._names = names
+        self._whole = whole
         self._cuts = list(cuts) if cuts is not None else self._even_cuts(deliveries)
         self.inbox = scratch_folder(history.spark, "inbox").path
 
@@ -55,8 +63,8 @@ class Replay:
         append_table(in_period(self._history.table(name), since, before, _arrival_time(name)), self.inbox, name)
 
     def streams(self) -> list[DataFrame]:
-        """The tables as streams. A delivery is one batch, since its files are in no order of time."""
-        return [read_stream(self._history.spark, self.inbox, name, bounded=False) for name in self._names]
+        """The tables as streams."""
+        return [read_stream(self._history.spark, self.inbox, name, bounded=not self._whole) for name in self._names]
 
     def catch_up(self, store: Store, *jobs: Callable[..., StreamingQuery]) -> None:
         """Start each ``job(*streams, store)`` from its checkpoint, and stop it when it has read the inbox."""

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from dataclasses import asdict
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -15,6 +16,7 @@ from ringwatch.operators.history import latest_rows, newer_rows
 from ringwatch.operators.scoring import SELLER_DETAILS, with_directed_risk
 from ringwatch.plans.scores import GRAPH_SCORES, no_scores, score_sellers
 from ringwatch.runtime import files
+from ringwatch.runtime.literals import empty_table
 from ringwatch.runtime.scratch import materialize
 from ringwatch.sources.store import Store
 from ringwatch.streaming.sinks import EVERY_MINUTE, for_each_batch
@@ -37,6 +39,9 @@ def start_realtime_risk(
     A batch scores only the sellers it changes. The query also follows the manifests of the score tables, so a
     new version triggers a batch of its own, which scores every stored seller again. Until a seller has a
     PageRank its score is null and its level LOW. Rows are stamped with ``as_of``, by default the batch's time.
+
+    The table records its policy. Started under another one, the job first replaces it whole, so that no reader
+    sees two policies at once. Scores of the new orientation must have been published by then.
     """
     spark = store.spark
     risk, published = store.table(REALTIME_RISK), store.table_set(GRAPH_SCORES)
@@ -45,18 +50,29 @@ def start_realtime_risk(
     def scored(current: DataFrame, scores: Mapping[str, DataFrame]) -> DataFrame:
         return score_sellers(current, scores, policy, extra=["loaded_at"]).withColumn("last_refreshed", instant(as_of))
 
-    def refresh(batch: DataFrame, batch_id: int) -> None:
-        version = published.version()
+    def usable_version() -> int:
+        """The newest scores if they have the policy's orientation, else those already in use."""
+        newest, in_use = published.manifest(), risk.manifest().tags
+        if newest.tags.get("orientation", policy.orientation) == policy.orientation:
+            return newest.version
+        if in_use.get("orientation") == policy.orientation:
+            return in_use["scores_version"]
+        raise ValueError(f"Refresh the graph scores with the {policy.orientation} orientation first.")
+
+    def refresh(batch: DataFrame, batch_id: int | None) -> None:
+        version = usable_version()
         scores = published.read(version) if version else no_scores(spark)
         stored = risk.read_or_empty(versions.schema).select(versions.columns)
         arrived = batch.where("node_id IS NOT NULL")
-        if risk.manifest().tags.get("scores_version") != version:
-            risk.replace(scored(latest_rows(arrived.unionByName(stored)), scores), batch_id, scores_version=version)
+        if risk.manifest().tags != (basis := {**asdict(policy), "scores_version": version}):
+            risk.replace(scored(latest_rows(arrived.unionByName(stored)), scores), batch_id, **basis)
         else:
             changed = materialize(newer_rows(arrived, stored).drop("replaced")).rows
             their_scores = {name: table.join(changed, "node_id", "left_semi") for name, table in scores.items()}
             risk.upsert(scored(changed, their_scores), ["node_id"], batch_id)
 
+    if risk.version() and not asdict(policy).items() <= risk.manifest().tags.items():
+        refresh(empty_table(spark, versions.schema), batch_id=None)
     files.ensure_folder(spark, published.manifest_folder)
     publications = spark.readStream.text(published.manifest_folder).select()
     events = versions.unionByName(publications, allowMissingColumns=True)

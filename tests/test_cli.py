@@ -8,7 +8,7 @@ import pytest
 from ringwatch.cli import main
 from ringwatch.plans.dashboards import HEADLINE, LIVE_DASHBOARD
 from ringwatch.queries.catalog import QUERIES
-from tests.builders import day, rows_of
+from tests.builders import day, rows_of, seller, write_tables
 
 
 def test_from_a_generated_delivery_to_alerts_and_a_live_dashboard(spark, store, tmp_path, capsys):
@@ -20,6 +20,7 @@ def test_from_a_generated_delivery_to_alerts_and_a_live_dashboard(spark, store,
         ["alert", "--as-of", "2025-01-02"],
         ["digest", "--as-of", "2025-01-02T00:10"],
         ["stream", "risk", "--catch-up"],
+        ["queue"],
         ["dashboard", "--live"],
         ["query", "risk_kpis"],
     ):
@@ -31,6 +32,23 @@ def test_from_a_generated_delivery_to_alerts_and_a_live_dashboard(spark, store,
     assert store.table_set(LIVE_DASHBOARD).read()[HEADLINE].first().high_risk == figures.high_risk
 
 
+def test_batch_and_stream_follow_one_policy_and_requests_only_read_the_result(spark, store, tmp_path, capsys, written):
+    sellers = [seller(1, rate=0.3), seller(2, rate=0.9), seller(3), seller(4, rate=0.8, platform="Olmishop")]
+    folder, answer = write_tables(tmp_path / "input", sellers=sellers), str(tmp_path / "answer")
+    policy = ["--weights", "100", "0", "0", "--thresholds", "20", "5", "--orientation", "UNDIRECTED"]
+    for command in (["score"], ["rescore", *policy], ["stream", "risk", "--catch-up", *policy]):
+        main([*command, "--input", folder, "--store", store.root], spark)
+    batch = store.read("seller_risk_master")
+    assert rows_of(store.read("seller_risk_realtime"), *batch.columns) == rows_of(batch)
+
+    written.clear()
+    request = ["--platform", "Zentrova", "--level", "HIGH", "LOW", "--output", answer]
+    main(["sellers", *request, "--store", store.root], spark)
+    assert "Zentrova, HIGH: 2 sellers\nZentrova, LOW: 0 sellers" in capsys.readouterr().out
+    assert rows_of(spark.read.parquet(answer), "display_rank", "node_id", "risk_score") == [(1, 2, 90.0), (2, 1, 30.0)]
+    assert written == [] and store.table("seller_risk_master").version() == 2
+
+
 def test_an_unknown_query_is_refused_before_spark_starts(capsys):
     with pytest.raises(SystemExit):
         main(["query", "nothing", "--store", "unused"])

@@ -1,14 +1,18 @@
 """What the batch jobs leave in the store, also when they run twice or fail."""
 
+from itertools import count
 from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
+from ringwatch.functions.risk import RiskPolicy
 from ringwatch.graph.projection import UNDIRECTED
 from ringwatch.operators.alerts import alert_digest, has_new_high_risk
-from ringwatch.plans import alerting, dashboards, graph_tables, loading, scores
+from ringwatch.plans import alerting, dashboards, graph_tables, loading, scores, serving
+from ringwatch.queries.catalog import QUERIES
+from ringwatch.runtime import files
 from ringwatch.sources.schemas import BASE_TABLES, SchemaMismatch
 from ringwatch.sources.store import Store
 from ringwatch.sources.tables import Marketplace
@@ -32,6 +36,30 @@ def test_loaded_tables_hold_exactly_the_delivered_rows(spark, tables, store):
         assert rows_of(store.read(name)) == rows_of(tables.table(name))
 
 
+@pytest.mark.parametrize("step", ["create_text", "move"])
+def test_a_load_that_dies_halfway_can_be_run_again(spark, store, tmp_path, monkeypatch, step):
+    delivery = Marketplace(spark, write_tables(tmp_path / "delivery", files=2, **awkward_tables()))
+    calls, working = count(), getattr(files, step)
+
+    def dying(*arguments):
+        if next(calls) >= 3:
+            raise OSError("made-up failure")
+        working(*arguments)
+
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="made-up failure"):
+        patch.setattr(files, step, dying)
+        loading.load_delivery(delivery, store)
+    reports = [loading.load_delivery(delivery, Store(spark, store.root)) for _ in range(2)]
+    assert reports == [{name: delivery.table(name).count() for name in BASE_TABLES}] * 2
+    assert all(rows_of(store.read(name)) == rows_of(delivery.table(name)) for name in BASE_TABLES)
+
+
+def test_the_same_files_are_loaded_again_under_another_delivery_id(tables, store):
+    for delivery_id in ("monday/1", "tuesday", "monday/1"):
+        loading.load_delivery(tables, store, ["warehouses"], delivery_id)
+    assert store.read("warehouses").count() == 2 * tables.warehouses.count()
+
+
 @pytest.mark.parametrize("misfit", [{"courier": [1]}, {"carrier": ["x"]}], ids=["wrong type", "unknown column"])
 def test_a_delivery_with_one_misfit_file_is_refused_whole(spark, store, tmp_path, misfit):
     folder = write_tables(tmp_path / "delivery", sellers=[seller(1)])
@@ -67,6 +95,28 @@ def test_exports_are_replaced_on_a_rerun_and_keep_isolated_nodes(tables, store):
     assert nodes.count() == first["sellers_graph"].count() + first["warehouses_graph"].count()
 
 
+def test_the_pairs_of_a_huge_account_go_straight_to_the_writer(spark, store, tmp_path, written):
+    holders = [seller(node, "AGENT", flag=1) for node in range(3000)]
+    second_account = [seller(node, "OTHER", flag=1, loaded_at=day(1)) for node in (1, 2)]
+    folder, pairs = write_tables(tmp_path / "input", sellers=holders + second_account), 3000 * 2999 // 2
+    edges = QUERIES["project_graph"](spark, folder)
+    assert rows_of(edges.groupBy("weight").count()) == [(1, 2 * pairs - 2), (2, 2)]
+    assert rows_of(edges.where("weight = 2"), "source_node_id", "target_node_id") == [(1, 2), (2, 1)]
+    counts = dict(rows_of(QUERIES["build_graph_tables"](spark, folder)))
+    assert counts["shared_bank_edges"] == counts["shared_bank_edges_graph"] == pairs + 1
+    assert QUERIES["fraud_ring_subgraph"](spark, folder).where("kind = 'edge'").count() == pairs
+    assert max(written) == 3002
+
+
+@pytest.mark.parametrize(
+    ("name", "table"), [("order_graph_pagerank", scores.PAGERANK), ("order_graph_communities", scores.COMMUNITIES)]
+)
+def test_an_algorithm_stores_only_the_sellers_and_replaces_them_on_a_rerun(spark, tables, store, tmp_path, name, table):
+    QUERIES[name](spark, write_tables(tmp_path / "earlier", sellers=[seller(12345)]), store.root)
+    result = QUERIES[name](spark, tables.folder, store.root)
+    assert rows_of(store.read(table)) == rows_of(result.where("node_type = 'seller'").drop("node_type"))
+
+
 def test_a_failed_refresh_keeps_the_old_scores_and_is_retried_once(spark, tables, store, tmp_path):
     published = store.table_set(scores.GRAPH_SCORES)
     old = scores.refresh_graph_scores(lambda: Marketplace(spark, tables.folder, before=day(31)), store)
@@ -82,7 +132,7 @@ def test_a_failed_refresh_keeps_the_old_scores_and_is_retried_once(spark, tables
 
 
 def test_the_undirected_job_gives_sellers_different_ranks(tables, store, risk):
-    undirected = scores.build_risk_master(tables, store, orientation=UNDIRECTED)
+    undirected = scores.build_risk_master(tables, store, RiskPolicy(orientation=UNDIRECTED))
     assert set(rows_of(risk, "pagerank_score")) == {(0.15,)}
     assert len(set(rows_of(undirected, "pagerank_score"))) > 10
     assert rows_of(undirected, "node_id", "louvain_community") == rows_of(risk, "node_id", "louvain_community")
@@ -101,9 +151,9 @@ def test_a_seller_is_alerted_once_ever_and_a_null_in_the_log_blocks_nobody(spark
     assert rows_of(has_new_high_risk(risk, store.read("fraud_alert_log"))) == [(False,)]
 
 
-def test_the_digest_includes_its_lower_bound_and_is_composed_for_zero(spark, store):
+def test_the_digest_includes_its_lower_bound_and_is_composed_once_and_for_zero(spark, store):
     store.append_table("fraud_alert_log", frame(spark, "fraud_alert_log", [{"alert_time": day()}] * 2))
-    for seconds in (600, 601):
+    for seconds in (600, 600, 601, 601):
         alerting.compose_digest(store, day(seconds=seconds))
     assert rows_of(store.read(alerting.DIGEST_OUTBOX), "digest_time", "message") == [
         (day(seconds=600), "High-risk sellers in system: 2. Check FRAUD_ALERT_LOG for details."),
@@ -122,6 +172,23 @@ def test_the_tabs_of_the_snapshot_dashboard_agree_with_its_headline(tables, risk
     assert all("bank_account" not in rows.columns for rows in tabs.values())
 
 
+def test_requests_are_counted_even_without_a_match_and_groups_are_ranked_by_fraud(risk, store):
+    answers = serving.answer_requests(risk, [("All", "All"), ("zentrova", "All")])
+    assert answers.counts == {("All", "All"): risk.count(), ("zentrova", "All"): 0}
+    assert rows_of(answers.rows, "display_rank") == [(rank + 1,) for rank in range(risk.count())]
+    serving.publish_duplicate_groups(risk, store)
+    groups = rows_of(store.read(serving.DUPLICATE_GROUPS), "display_rank", "groups_shown", "fraud_count")
+    by_fraud = sorted((fraud_count for *_, fraud_count in groups), reverse=True)
+    assert groups == [(rank, len(groups), fraud) for rank, fraud in enumerate(by_fraud, 1)] and len(set(by_fraud)) > 1
+
+
+def test_the_queue_is_replaced_on_a_rerun(tables, risk, store):
+    full = serving.publish_investigation_queue(risk, tables, store)
+    serving.publish_investigation_queue(risk.where("risk_level <> 'HIGH'"), tables, store)
+    assert len(set(rows_of(full, "action"))) == 2
+    assert set(rows_of(store.read(serving.INVESTIGATION_QUEUE), "action")) == {("Enhanced monitoring",)}
+
+
 def test_connections_add_up_to_the_exported_edges(tables, risk, store):
     network = dashboards.publish_network_view(risk, tables, store)
     edge_count = store.table_set(dashboards.NETWORK_VIEW).row_counts()["edges"]

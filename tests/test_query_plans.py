@@ -3,11 +3,13 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from ringwatch.operators import reports
 from ringwatch.operators.scoring import current_risk
 from ringwatch.queries.catalog import QUERIES
 from ringwatch.sources.tables import Marketplace
+from tests.builders import order, seller, warehouse, write_tables
 
 
 @pytest.fixture
@@ -45,6 +47,32 @@ def test_filters_reach_the_scan(spark, sample_data, store, plan):
     assert "GreaterThanOrEqual(alert_time" in plan("alert_digest")
     risk = store.replace_table("risk", current_risk(Marketplace(spark, str(sample_data / "sf0.001")).sellers))
     assert "In(risk_level, [HIGH,MEDIUM])" in plan(reports.filter_risk_levels(risk))
+    complete = risk.withColumns({"louvain_community": F.lit(0), "wcc_entity": F.lit(0)})
+    requested = plan(reports.matching_requests(complete, [("Olmishop", "LOW")]))
+    assert "EqualTo(platform,Olmishop), EqualTo(risk_level,LOW)" in requested
+
+
+@pytest.mark.parametrize(
+    ("name", "scans"),
+    [("graph_size", 1), ("seller_risk_master", 1), ("network_view", 2), ("warehouse_risk_exposure", 1)],
+)
+def test_orders_are_scanned_once_per_use_even_without_broadcasts(cramped, tmp_path, monkeypatch, name, scans):
+    orders = [order(1, 9)] * 30
+    folder = write_tables(tmp_path, sellers=[seller(1)], warehouses=[warehouse(9)], seller_orders=orders)
+    rows_read = cramped.sparkContext.accumulator(0)
+    is_counted = F.udf(lambda: rows_read.add(1) or True, "boolean").asNondeterministic()
+    counted = Marketplace(cramped, folder).orders.where(is_counted())
+    monkeypatch.setattr(Marketplace, "orders", counted)
+    QUERIES[name](cramped, folder).collect()
+    assert rows_read.value == scans * len(orders)
+
+
+def test_reading_an_accumulated_table_regroups_only_the_changed_keys(spark, store, plan):
+    for keys in (spark.range(1000), spark.range(998, 1002)):
+        store.table("totals").accumulate(keys.withColumn("total", F.lit(1).cast("long")), {"total": "sum"})
+    text = plan(store.read("totals"))
+    assert len(re.findall(r"\(\d+\) Exchange", text)) == 1
+    assert re.search("BroadcastHashJoin LeftAnti.*HashAggregate.*BroadcastHashJoin LeftSemi", text, re.DOTALL)
 
 
 def test_the_names_of_a_huge_entity_are_limited_before_the_shuffle(plan):

@@ -6,6 +6,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+from ringwatch.functions.risk import RiskPolicy
 from ringwatch.graph.projection import UNDIRECTED
 from ringwatch.plans.scores import build_risk_master
 from ringwatch.sources.tables import Marketplace
@@ -40,7 +41,7 @@ def losing_executors(spark: SparkSession, first_pause: float) -> Iterator[None]:
 
 def test_the_batch_job_survives_lost_shuffles_and_caches(spark, sample_data, store):
     tables = Marketplace(spark, str(sample_data / "sf0.001"))
-    undisturbed = build_risk_master(tables, store, orientation=UNDIRECTED)
+    undisturbed = build_risk_master(tables, store, RiskPolicy(orientation=UNDIRECTED))
     with losing_executors(spark, first_pause=0.5):
-        disturbed = build_risk_master(tables, store, orientation=UNDIRECTED)
+        disturbed = build_risk_master(tables, store, RiskPolicy(orientation=UNDIRECTED))
     assert_same_table(disturbed, undisturbed)

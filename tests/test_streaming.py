@@ -5,11 +5,15 @@ from pathlib import Path
 
 import pytest
 
+from ringwatch.functions.risk import RiskPolicy
+from ringwatch.graph.projection import NATURAL, UNDIRECTED
 from ringwatch.plans import alerting, scores
+from ringwatch.plans.dashboards import LIVE_DASHBOARD
 from ringwatch.queries import dashboards, streams, streams_sql
 from ringwatch.runtime.literals import local_table
 from ringwatch.sources.store import Store
 from ringwatch.streaming import alerts, identity, orders, risk
+from ringwatch.streaming.monitor import run_cycle
 from ringwatch.streaming.sinks import CATCH_UP, await_all, capture
 from ringwatch.streaming.sources import alerts_stream, orders_stream, sellers_stream
 from tests.builders import awkward_tables, day, deliver, frame, order, rows_of, seller, warehouse, write_tables
@@ -33,7 +37,7 @@ EXPECTED = {
     orders.ORDER_FLOWS: streams_sql.STREAM_ORDER_FLOWS,
     orders.CURRENT_ORDERS: streams_sql.STREAM_ORDER_UPSERT,
     orders.UNIDENTIFIED_ORDERS: "FROM seller_orders WHERE order_id IS NULL",
-    orders.RETURN_BURSTS: streams_sql.STREAM_RETURN_BURSTS,
+    orders.HOURLY_RETURNS: streams_sql.STREAM_RETURN_BURSTS,
     orders.HIGH_RISK_EXPOSURE: streams_sql.STREAM_HIGH_RISK_EXPOSURE,
     identity.SELLER_REGISTER: streams_sql.SELLERS_STREAM,
     identity.BANK_LINKS: streams_sql.STREAM_SHARED_BANK_EDGES,
@@ -42,7 +46,11 @@ EXPECTED = {
     alerts.DIGEST_SERIES: streams_sql.STREAM_ALERT_DIGESTS,
     "seller_orders": "FROM seller_orders",
 }
-READERS = {orders.CURRENT_ORDERS: orders.current_orders, identity.SELLER_ENTITIES: identity.current_entities}
+READERS = {
+    orders.CURRENT_ORDERS: orders.current_orders,
+    orders.HOURLY_RETURNS: orders.return_bursts,
+    identity.SELLER_ENTITIES: identity.current_entities,
+}
 
 
 def forget_last_commits(store):
@@ -76,7 +84,7 @@ def test_arrival_order_and_replays_do_not_change_the_final_table(shuffled_run, t
 
 def test_state_is_kept_on_disk_and_the_session_is_left_as_it_was(spark, shuffled_run):
     store, _ = shuffled_run
-    assert "RocksDB" in Path(store.checkpoint_path(orders.RETURN_BURSTS), "offsets", "0").read_text()
+    assert "RocksDB" in Path(store.checkpoint_path(orders.HOURLY_RETURNS), "offsets", "0").read_text()
     assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
 
 
@@ -93,9 +101,9 @@ def feed(spark, store, tmp_path):
     return run
 
 
-def publish_scores(store, *rows):
+def publish_scores(store, *rows, orientation=NATURAL):
     table = local_table(store.spark, rows, "node_id long, pagerank double, community long, component long")
-    store.table_set(scores.GRAPH_SCORES).publish(dict.fromkeys(scores.SCORE_SCHEMAS, table))
+    store.table_set(scores.GRAPH_SCORES).publish(dict.fromkeys(scores.SCORE_SCHEMAS, table), orientation=orientation)
 
 
 def test_late_orders_withdraw_a_burst_and_corrections_restore_it(feed, store):
@@ -104,7 +112,16 @@ def test_late_orders_withdraw_a_burst_and_corrections_restore_it(feed, store):
 
     for rows, expected in [(placed([0, 1, 2, 2], 1), [(3, 3)]), (placed(range(7), 0), []), (placed([6], 1), [(7, 4)])]:
         feed(orders.start_return_bursts, "seller_orders", rows)
-        assert rows_of(store.read(orders.RETURN_BURSTS), "order_count", "returned_orders") == expected
+        assert rows_of(orders.return_bursts(store), "order_count", "returned_orders") == expected
+
+
+def test_copies_of_an_order_are_merged_in_the_jvm_before_the_only_stateful_shuffle(spark, store, tmp_path, capsys):
+    deliver(tmp_path, "seller_orders", [order(1, 9, order_id="O1")] * 50)
+    query = orders.start_return_bursts(orders_stream(spark, str(tmp_path)), store, CATCH_UP)
+    await_all(query)
+    query.explain()
+    plan = capsys.readouterr().out
+    assert "partial_min" in plan and plan.count("Exchange") == 1 and "Arrow" not in plan and "Python" not in plan
 
 
 def test_a_bridge_rewrites_only_the_sellers_it_renames(feed, store):
@@ -142,6 +159,21 @@ def test_the_risk_table_follows_both_sellers_and_scores(feed, store):
     ]
 
 
+def test_a_new_policy_rescores_every_seller_at_once_and_only_with_scores_of_its_orientation(feed, store):
+    def scores_after(rows, **policy):
+        feed(partial(risk.start_realtime_risk, policy=RiskPolicy(**policy)), "sellers", rows)
+        return [score for _, score in rows_of(risk.realtime_risk(store), "node_id", "risk_score")]
+
+    publish_scores(store, (1, 0.15, 0, 1), (2, 0.15, 0, 2))
+    assert scores_after([seller(1), seller(2)]) == [6.0, 6.0]
+    assert scores_after([], return_rate_weight=100) == [13.0, 13.0]
+    with pytest.raises(ValueError, match="Refresh the graph scores"):
+        scores_after([], orientation=UNDIRECTED)
+    publish_scores(store, (1, 1.0, 0, 1), (2, 2.0, 0, 2), orientation=UNDIRECTED)
+    assert scores_after([seller(2, flag=1, loaded_at=day(1))], return_rate_weight=100) == [13.0, 63.0]
+    assert scores_after([], orientation=UNDIRECTED) == [23.0, 93.0]
+
+
 def test_a_running_query_rescores_when_only_the_scores_change(spark, store, tmp_path):
     deliver(tmp_path, "sellers", [seller(1)])
     query = risk.start_realtime_risk(sellers_stream(spark, str(tmp_path)), store, every="100 milliseconds")
@@ -195,6 +227,20 @@ def test_the_monitor_alerts_each_seller_in_its_first_high_cycle(spark, quarter,
     assert (store.read("sellers").count(), store.table_set(scores.GRAPH_SCORES).version()) == (8, 3)
 
 
-def test_the_live_dashboard_shows_sellers_newer_than_the_scores_as_low(spark, quarter):
-    (header,) = rows_of(dashboards.live_dashboard(spark, quarter))
+def test_a_cycle_that_runs_twice_leaves_one_digest(spark, quarter, store):
+    assert [run_cycle(quarter, Store(spark, store.root), day(90)) for _ in range(2)] == [4, 0]
+    assert rows_of(store.read(alerting.DIGEST_OUTBOX), "digest_time", "alert_count") == [(day(90), 4)]
+
+
+def test_the_live_tabs_agree_with_the_header_and_show_sellers_newer_than_the_scores_as_low(spark, quarter, store):
+    (header,) = rows_of(dashboards.live_dashboard(spark, quarter, store.root))
     assert header[:5] == (5, 3, 0, 2, 2) and header[5] is not None
+    tabs, levels = store.table_set(LIVE_DASHBOARD).read(), [("HIGH", 3), ("LOW", 2)]
+    assert rows_of(tabs["network_nodes"].groupBy("risk_level").count()) == [*levels, (None, 1)]
+    assert rows_of(tabs["centrality_vs_risk"].groupBy("risk_level").count()) == levels
+    assert rows_of(tabs["risk_by_city"], "risk_level", "seller_count") == levels
+    assert rows_of(tabs["risk_distribution"], "risk_level", "seller_count") == levels
+    assert rows_of(tabs["community_risk"].groupBy().sum("seller_count", "high_risk")) == [(4, 3)]
+    assert rows_of(tabs["watch_list"], "risk_rank", "node_id") == [(1, 1), (2, 3), (3, 4)]
+    assert rows_of(tabs["order_flows"]) == [(1, 9, 10.0, 1), (5, 9, 10.0, 1)]
+    assert rows_of(tabs["recent_alerts"], "seller_node_id") == [(3,), (None,)]
