@@ -9,7 +9,7 @@ are merged. No seller is ever compared with another, and no block is gathered in
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -49,16 +49,16 @@ def collusion_group_search(flows: DataFrame, rings: DataFrame, rule: CollusionRu
     of the two for a typical member, and ``group_rank`` follows it. A route that is merely popular has a large market
     share and so ranks low. ``seller_share`` and ``warehouse_share`` say how much of each side's traffic the block is.
     """
-    links = _regular_links(flows, rule)
-    search = _Search(links, rule)
+    search = _Search(_regular_links(flows, rule), rule)
     sellers, seen = search.seeds(), set()
     # Blocks nearly always come to rest, but a few may alternate between two shapes.
     while True:
         warehouses = search.warehouses_of(sellers)
-        if (state := (sellers.count, sellers.metrics["digest"])) in seen or not warehouses.count:
-            return _report(search.members_of(warehouses), warehouses, rings, rule)
-        seen.add(state)
-        sellers = search.sellers_of(warehouses)
+        members = search.members_of(warehouses)
+        sellers = search.merged(members, "seller")
+        if not sellers.count or sellers.metrics["digest"] in seen:
+            return _report(members, warehouses, rings, rule)
+        seen.add(sellers.metrics["digest"])
 
 
 def _regular_links(flows: DataFrame, rule: CollusionRule) -> Materialized:
@@ -77,6 +77,7 @@ class _Search:
 
     def __init__(self, links: Materialized, rule: CollusionRule) -> None:
         self._links, self._rule = links, rule
+        self._candidates = Checkpoints()
         self._sides = {"seller": Checkpoints(), "warehouse": Checkpoints()}
 
     def seeds(self) -> Materialized:
@@ -87,15 +88,12 @@ class _Search:
         first = by_use.selectExpr("seller", "warehouse AS other", "orders AS more", next_places)
         pair = "xxhash64(least(warehouse, other), greatest(warehouse, other)) AS block"
         pairs = first.join(by_use, ["seller", "place"]).selectExpr(pair, "seller", "orders + more AS orders")
-        return self._distinct(self._intense(pairs, self._rule.min_sellers), "seller")
+        return self.merged(self._intense(pairs, self._rule.min_sellers), "seller")
 
     def warehouses_of(self, sellers: Materialized) -> Materialized:
         """The warehouses that most sellers of each block use."""
         used = tiled_join(sellers.rows, self._links.rows, "seller")
-        return self._distinct(self._intense(self._dense(used, "warehouse", "traffic", "market_share"), 2), "warehouse")
-
-    def sellers_of(self, warehouses: Materialized) -> Materialized:
-        return self._distinct(self.members_of(warehouses), "seller")
+        return self.merged(self._intense(self._dense(used, "warehouse", "traffic", "market_share"), 2), "warehouse")
 
     def members_of(self, warehouses: Materialized) -> Materialized:
         """The sellers that use most warehouses of each block, with their ``orders`` there.
@@ -127,23 +125,20 @@ class _Search:
 
     def _intense(self, nodes: DataFrame, core_size: int) -> Materialized:
         """Drop blocks with fewer than ``core_size`` nodes, and nodes far less busy than the last of the busiest."""
-        stored = materialize(nodes)
+        stored = self._candidates.save(nodes)
         place = F.row_number().over(Window.partitionBy("block").orderBy(F.desc("orders")))
         core = stored.rows.select("block", F.col("orders").alias("core_orders"), place.alias("place"))
         sizes = {"lookup_count": stored.count // core_size, "row_count": stored.count}
         compared = lookup_join(stored.rows, core.where(F.col("place") == core_size), "block", **sizes)
-        kept = materialize(compared.where(f"orders >= {self._rule.min_intensity} * core_orders").select(nodes.columns))
-        stored.release()
-        return kept
+        kept = compared.where(f"orders >= {self._rule.min_intensity} * core_orders")
+        return replace(stored, rows=kept.select(nodes.columns))
 
-    def _distinct(self, side: Materialized, node: str) -> Materialized:
+    def merged(self, side: Materialized, node: str) -> Materialized:
         """Name each block after its set of nodes, which merges the blocks that have the same."""
         totals = [F.expr(f"bit_xor(xxhash64({node})) AS name"), F.count("*").alias("size")]
         named = with_group_totals(side.rows.drop("orders", "seller_orders"), "block", *totals, row_count=side.count)
         merged = named.drop("block").withColumnRenamed("name", "block").distinct()
-        saved = self._sides[node].save(merged, digest=F.expr(f"bit_xor(xxhash64(block, {node}))"))
-        side.release()
-        return saved
+        return self._sides[node].save(merged, digest=F.expr(f"bit_xor(xxhash64(block, {node}))"))
 
 
 def _report(members: Materialized, warehouses: Materialized, rings: DataFrame, rule: CollusionRule) -> DataFrame:
