@@ -54,7 +54,9 @@ def byte_batches(texts: pa.Array, limit: int) -> Iterator[pa.Array]:
         yield texts[rows]
 
 
-def whole_groups(batches: Iterable[pa.RecordBatch], keys: Sequence[str], payload: str, limit: int) -> Iterator[pa.Table]:
+def whole_groups(
+    batches: Iterable[pa.RecordBatch], keys: Sequence[str], payload: str, limit: int
+) -> Iterator[pa.Table]:
     """Recut rows that are sorted by ``keys`` into tables of about ``limit`` payload bytes that split no group."""
     held: list[pa.RecordBatch] = []
     for batch in batches:

@@ -79,7 +79,7 @@ def find_personal_data(docs: DataFrame, min_confidence: float = 0.8, generations
 def with_spans(docs: DataFrame, found: PersonalData) -> DataFrame:
     """Add ``spans`` to every row, replacing a column of that name.
 
-    It lists ``(start, end, kind)`` by start, in code points with the end excluded. Spans of different kinds may overlap.
+    It lists ``(start, end, kind)`` by start, in code points with the end excluded. Different kinds may overlap.
     """
     joined = join_by_row(docs.drop("spans"), found.spans, "left")
     return joined.withColumn("spans", F.coalesce(found.spans["spans"], F.array()))

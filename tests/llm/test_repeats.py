@@ -32,7 +32,9 @@ def test_pointers_order_the_suffixes_to_the_given_depth(parts, depth):
     assert len(dict(buckets)) == len(buckets)
 
 
-@pytest.mark.parametrize("session, min_bytes, bucket_rows", [("spark", 100, 2000), ("cramped", 100, 2), ("spark", 13, 5)])
+@pytest.mark.parametrize(
+    "session, min_bytes, bucket_rows", [("spark", 100, 2000), ("cramped", 100, 2), ("spark", 13, 5)]
+)
 def test_removal_equals_brute_force(request, session, min_bytes, bucket_rows):
     chance, passage = random.Random(min_bytes), prose(80, "passage")
     texts = [prose(20, i) + passage[chance.randrange(60) : chance.randrange(90, 400)] + prose(9, -i) for i in range(60)]

@@ -8,7 +8,7 @@ from ringwatch.llm.tokens import count_tokens
 from tests.llm.brute_force import tokenizer_file, whole_text_counter
 from tests.llm.corpora import corpus, in_order, prose, tuples
 
-PIECES = [*" \n\t\r'sé7!語😀", "  ", "\n\n", "the", "'ll", "<|endoftext|>", "\u00a0", "\u0085", "\u2003", "\u3000", "\x1c"]
+PIECES = [*" \n\t\r'sé7!語😀", "  ", "\n\n", "the", "'ll", "<|endoftext|>", *"\u00a0\u0085\u2003\u3000\x1c"]
 
 
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json", "piece_bpe_32k.model"])
