@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -29,9 +30,14 @@ def row_key(docs: DataFrame) -> list[Column]:
 
 
 def join_by_row(docs: DataFrame, found: DataFrame, how: str) -> DataFrame:
-    """Join documents to a stored table that carries their ``ROW_KEY``. Their other columns may have any names."""
-    same_row = [key == found[name] for key, name in zip(row_key(docs), ROW_KEY)]
-    return docs.join(found, same_row, how).drop(*[found[name] for name in ROW_KEY])
+    """Join documents to a stored table that carries their ``ROW_KEY``. Their other columns may have any names.
+
+    The keys are computed before the join, so a shuffle carries the text only if the caller goes on to use it.
+    """
+    unused = [f"{name}_{uuid.uuid4().hex}" for name in ROW_KEY]
+    keyed = docs.withColumns(dict(zip(unused, row_key(docs))))
+    joined = keyed.join(found, [keyed[own] == found[name] for own, name in zip(unused, ROW_KEY)], how)
+    return joined.drop(*unused).drop(*[found[name] for name in ROW_KEY])
 
 
 def stored_lookup(rows: DataFrame, payload_bytes: Column | None = None) -> Lookup:
