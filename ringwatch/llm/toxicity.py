@@ -34,7 +34,7 @@ _PRIMER = bytes(32)
 _FILLER = b"\1"
 
 _FOLDS = 3
-_MIN_TEXTS, _MIN_LIFT, _MIN_COVER = 3, 20, 1.0
+_MIN_TEXTS, _MIN_LIFT, _MIN_COVER = 3, 20, 0.25
 _MAX_WORD_BYTES = 64
 _RIDGE = 0.1
 

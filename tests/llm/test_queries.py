@@ -87,9 +87,12 @@ def test_token_counts(spark, folder, texts):
     assert tuples(queries.token_counts(spark, folder)) == expected
 
 
-def test_toxicity_scores(spark, folder, texts):
+def test_toxicity_scores(spark, sample_data):
+    """Only the largest sample has enough toxic labels to cover the vocabulary of all four languages."""
+    folder = str(sample_data / "sf0.1")
     labels, rows = column(folder, "labels", "toxic"), queries.toxicity_scores(spark, folder).collect()
     judged = [(row.predicted, labels[row.doc_id]) for row in rows if row.held_out and row.doc_id in labels]
+    assert sorted(row.doc_id for row in rows) == list(column(folder, "documents", "lang"))
     assert all(row.held_out == (zlib.crc32(b"%d" % row.doc_id) % 4 == 2) for row in rows)
-    assert len(rows) == len(texts) and all(row.predicted == (row.score >= 0.3) for row in rows)
-    assert 2 * judged.count((1, 1)) / sum(map(sum, judged)) >= 0.8
+    assert all(row.predicted == (row.score >= 0.3) for row in rows)
+    assert 2 * judged.count((1, 1)) / sum(map(sum, judged)) >= 0.9
