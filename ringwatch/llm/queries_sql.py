@@ -24,13 +24,13 @@ WITH sites (verdict, host, path) AS (
            ('||adult^', '^([^/?]*\.)?adult([^A-Za-z0-9]|$)'), ('^pills^', '(^|[^A-Za-z0-9])pills([^A-Za-z0-9]|$)'),
            ('||spam^', '^([^/?]*\.)?spam([^A-Za-z0-9]|$)'), ('||ads^', '^([^/?]*\.)?ads([^A-Za-z0-9]|$)'),
            ('/login^', '/login([^A-Za-z0-9]|$)'), ('/cart/*?', '(?s)/cart/.*\?'), ('.exe|', '\.exe$')
-), urls AS (
-    SELECT page_id,
-           regexp_extract(coalesce(url, ''), '://([^/?#]*)([^?#]*)([^#]*)', ['host', 'path', 'query']) AS part,
-           translate(part.host, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS host,
-           part.path AS path,
-           part.query AS query
+), parsed AS (
+    SELECT page_id, regexp_extract(coalesce(url, ''), '://([^/?#]*)([^?#]*)([^#]*)', ['host', 'path', 'query']) AS url
     FROM pages
+), urls AS (
+    SELECT page_id, translate(url.host, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS host,
+           url.path AS path, url.query AS query
+    FROM parsed
 ), judged AS (
     SELECT page_id, host, path,
            (SELECT max({'length': length(s.host || s.path), 'rule': s.host || s.path, 'verdict': s.verdict})

@@ -12,7 +12,7 @@ from tests.llm.corpora import shingles_of, words_of
 
 
 def all_links(rows, threshold=0.8):
-    sets = {doc_id: shingles_of(words_of(text)) for doc_id, text in rows}
+    sets = {doc_id: shingles_of(words_of(text)) or {tuple(words_of(text)) or text} for doc_id, text in rows}
     scores = {(a, b): len(sets[a] & sets[b]) / len(sets[a] | sets[b]) for a, b in combinations(sorted(sets), 2)}
     return {pair: score for pair, score in scores.items() if score >= threshold}
 
