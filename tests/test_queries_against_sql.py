@@ -46,7 +46,7 @@ def outcomes(request, spark, cramped, sample_data, tmp_path_factory):
 
     chosen = [item.callspec.params for item in request.session.items if item.module is request.module]
     names = [params["name"] for params in chosen if params["outcomes"] == request.param]
-    pool = ThreadPoolExecutor(4)
+    pool = ThreadPoolExecutor(6)
     partitions = pool.map(communities, [None, LAST_MONTH])
     results = {name: pool.submit(run, name) for name in names}
     database = connect(folder)
