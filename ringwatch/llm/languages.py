@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from ringwatch.llm.arrays import bounds_of, byte_batches, packed_words, unpacked
 from ringwatch.llm.documents import excerpt
+from ringwatch.runtime.scratch import materialize
 
 UNDETERMINED = "und"
 MAX_LANGUAGES = 500
@@ -45,16 +46,19 @@ def fit_languages(labelled: DataFrame, sample_rows: int = 512, reference_bytes:
     ``sample_rows`` documents chosen by hash. The order of the rows does not matter.
     """
     usable = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
-    drawn = usable.select("lang", F.xxhash64("doc_id").alias("draw"), "text")
+    drawn = usable.select("lang", (F.xxhash64("doc_id", "text") / 2.0**64 + 0.5).alias("draw"), "text")
+    # Draws are uniform, so a language's count tells below which one its sample lies. No other text is shuffled.
+    cutoff = F.greatest(F.min("draw"), (2 * sample_rows + 20) / F.count("*")).alias("cutoff")
+    cutoffs = materialize(drawn.groupBy("lang").agg(cutoff))
+    if cutoffs.count > MAX_LANGUAGES:
+        raise ValueError(f"There are more than {MAX_LANGUAGES} language labels.")
+    drawn = drawn.join(F.broadcast(cutoffs.rows), "lang").where("draw <= cutoff")
     place = F.row_number().over(Window.partitionBy("lang").orderBy("draw", "text"))
     sample = drawn.withColumn("place", place).where(F.col("place") <= sample_rows)
     sample = sample.select("lang", "place", excerpt(F.col("text"), reference_bytes).alias("text"))
     per_language = sample.groupBy("lang")
     references = per_language.applyInArrow(lambda rows: _reference(rows, reference_bytes), "lang string, text binary")
-    found = references.orderBy("lang").limit(MAX_LANGUAGES + 1).collect()
-    if len(found) > MAX_LANGUAGES:
-        raise ValueError(f"There are more than {MAX_LANGUAGES} language labels.")
-    return LanguageModel({language: bytes(text) for language, text in found})
+    return LanguageModel({language: bytes(text) for language, text in sorted(references.collect())})
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
