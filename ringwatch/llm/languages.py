@@ -1,7 +1,7 @@
 """Language identification by cross-parsing entropy (Ziv and Merhav, 1993).
 
-A text is cut greedily into the longest phrases that occur in a language's reference text, by walking the suffix
-automaton of that reference. A phrase costs the bits that locate it there, which evens out references of different
+A text is cut greedily into the longest phrases that occur in a language's specimen text, by walking the suffix
+automaton of that specimen. A phrase costs the bits that locate it there, which evens out specimens of different
 lengths, and the language with the lowest cost wins.
 """
 
@@ -34,15 +34,15 @@ _PADDING, _UNSEEN = 0, 1
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """The normalised reference text of each language."""
+    """The normalised specimen text of each language."""
 
-    references: Mapping[str, bytes]
+    specimens: Mapping[str, bytes]
 
 
-def fit_languages(labelled: DataFrame, sample_rows: int = 512, reference_bytes: int = 32_768) -> LanguageModel:
+def fit_languages(labelled: DataFrame, sample_rows: int = 512, specimen_bytes: int = 32_768) -> LanguageModel:
     """Learn from ``(doc_id, text, lang)``, skipping rows without a language or a letter.
 
-    The sample is bounded: per language, ``reference_bytes`` of distinct passages, taken in turns from at most
+    The sample is bounded: per language, ``specimen_bytes`` of distinct passages, taken in turns from at most
     ``sample_rows`` documents chosen by hash. The order of the rows does not matter.
     """
     usable = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
@@ -55,10 +55,10 @@ def fit_languages(labelled: DataFrame, sample_rows: int = 512, reference_bytes:
     drawn = drawn.join(F.broadcast(cutoffs.rows), "lang").where("draw <= cutoff")
     place = F.row_number().over(Window.partitionBy("lang").orderBy("draw", "text"))
     sample = drawn.withColumn("place", place).where(F.col("place") <= sample_rows)
-    sample = sample.select("lang", "place", excerpt(F.col("text"), reference_bytes).alias("text"))
+    sample = sample.select("lang", "place", excerpt(F.col("text"), specimen_bytes).alias("text"))
     per_language = sample.groupBy("lang")
-    references = per_language.applyInArrow(lambda rows: _reference(rows, reference_bytes), "lang string, text binary")
-    return LanguageModel({language: bytes(text) for language, text in sorted(references.collect())})
+    specimens = per_language.applyInArrow(lambda rows: _specimen(rows, specimen_bytes), "lang string, text binary")
+    return LanguageModel({language: bytes(text) for language, text in sorted(specimens.collect())})
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -68,11 +68,11 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     winner saves: 0 for a tie, which goes to the language that sorts first, and 1 without a rival. A text that is null
     or has no letter, and any text under an empty model, is ``und`` with score 0. Every row is kept.
     """
-    names = [*sorted(model.references), UNDETERMINED]
+    names = [*sorted(model.specimens), UNDETERMINED]
 
     @F.arrow_udf("language string, score double")
     def identify(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        parsers = [PhraseParser(model.references[name]) for name in names[:-1]]
+        parsers = [PhraseParser(model.specimens[name]) for name in names[:-1]]
         for texts in chain.from_iterable(byte_batches(batch, _BATCH_BYTES) for batch in batches):
             winner, score = _cheapest(parsers, texts)
             yield pa.StructArray.from_arrays([pa.array(names).take(winner), score], ["language", "score"])
@@ -82,17 +82,17 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
 
 class PhraseParser:
-    """The suffix automaton of a reference as a flat table in which a missing transition starts a new phrase.
+    """The suffix automaton of a specimen as a flat table in which a missing transition starts a new phrase.
 
     States are stored as offsets into the table. The first rows, one per symbol, stand for "this symbol has just
     opened a phrase", so counting phrases is counting visits to those rows.
     """
 
-    def __init__(self, reference: bytes) -> None:
-        alphabet = {byte: symbol for symbol, byte in enumerate(sorted(set(reference)), _UNSEEN + 1)}
+    def __init__(self, specimen: bytes) -> None:
+        alphabet = {byte: symbol for symbol, byte in enumerate(sorted(set(specimen)), _UNSEEN + 1)}
         self._symbols = bytes([_PADDING, *(alphabet.get(byte, _UNSEEN) for byte in range(1, 256))])
         self._width = root = len(alphabet) + 2
-        transitions = suffix_automaton(reference.translate(self._symbols))
+        transitions = suffix_automaton(specimen.translate(self._symbols))
         table = np.tile(np.arange(self._width, dtype=np.int32), (root + len(transitions), 1))
         for state, moves in enumerate(transitions, root):
             for symbol, target in moves.items():
@@ -101,7 +101,7 @@ class PhraseParser:
             table[symbol] = table[root + target]
         table[:, _PADDING] = root
         self._table = table.ravel() * self._width
-        self.bits_per_phrase = np.log2(len(reference) + 1) + _LENGTH_BITS
+        self.bits_per_phrase = np.log2(len(specimen) + 1) + _LENGTH_BITS
 
     def count(self, lanes: np.ndarray) -> np.ndarray:
         """The phrases in each column of a matrix of bytes. Zeros pad the columns."""
@@ -141,7 +141,7 @@ def suffix_automaton(text: bytes) -> list[dict[int, int]]:
     return moves
 
 
-def _reference(sample: pa.Table, size: int) -> pa.Table:
+def _specimen(sample: pa.Table, size: int) -> pa.Table:
     texts = sample.sort_by("place")["text"].combine_chunks()
     passages = [
         [text[start : start + _PASSAGE_BYTES] for start in range(0, len(text), _PASSAGE_BYTES)]

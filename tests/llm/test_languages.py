@@ -19,18 +19,18 @@ def model(spark):
     sizes = {"aa": 300, "bb": 10, "cc": 3}
     rows = [(i, prose(60, i, LANGUAGES[name]), name) for name, size in sizes.items() for i in range(size)]
     rows += [(None, None, "aa"), (None, "123", "digits"), (7, "unlabelled", None), rows[0]]
-    return fit_languages(with_extras(local_table(spark, rows, SCHEMA), "place", "draw"), 100, reference_bytes=8000)
+    return fit_languages(with_extras(local_table(spark, rows, SCHEMA), "place", "draw"), 100, specimen_bytes=8000)
 
 
 @given(st.text("abc", min_size=1, max_size=40), st.text("abcd", max_size=40))
 @settings(deadline=None)
-def test_phrases_are_the_longest_matches(reference, text):
+def test_phrases_are_the_longest_matches(specimen, text):
     phrases, start = 0, 0
     while start < len(text):
-        longest = max(end for end in range(start, len(text) + 1) if text[start:end] in reference)
+        longest = max(end for end in range(start, len(text) + 1) if text[start:end] in specimen)
         phrases, start = phrases + 1, max(longest, start + 1)
     lane = np.frombuffer(text.encode() + bytes(3), np.uint8)[:, None]
-    assert PhraseParser(reference.encode()).count(lane).tolist() == [phrases]
+    assert PhraseParser(specimen.encode()).count(lane).tolist() == [phrases]
 
 
 def test_unseen_texts_are_recognised_from_a_bounded_sample(spark, model):
@@ -39,7 +39,7 @@ def test_unseen_texts_are_recognised_from_a_bounded_sample(spark, model):
     found = tuples(identify_languages(docs, model), "doc_id", "lang_pred", "lang_score")
     assert [language for _, language, _ in found] == names
     assert all(0 < score < 1 for *_, score in found)
-    assert list(model.references) == list(LANGUAGES) and len(model.references["aa"]) == 8000
+    assert list(model.specimens) == list(LANGUAGES) and len(model.specimens["aa"]) == 8000
 
 
 def test_odd_rows_and_whole_texts(spark, model):
@@ -52,10 +52,10 @@ def test_odd_rows_and_whole_texts(spark, model):
 
 
 @pytest.mark.parametrize(
-    "references, verdict", [({"b": b"x", "a": b"x"}, ("a", 0.0)), ({"a": b"x"}, ("a", 1.0)), ({}, ("und", 0.0))]
+    "specimens, verdict", [({"b": b"x", "a": b"x"}, ("a", 0.0)), ({"a": b"x"}, ("a", 1.0)), ({}, ("und", 0.0))]
 )
-def test_ties_and_missing_rivals(spark, references, verdict):
-    found = identify_languages(corpus(spark, [(1, "text")]), LanguageModel(references))
+def test_ties_and_missing_rivals(spark, specimens, verdict):
+    found = identify_languages(corpus(spark, [(1, "text")]), LanguageModel(specimens))
     assert tuples(found, "lang_pred", "lang_score") == [verdict]
 
 
