@@ -27,12 +27,13 @@ from ringwatch.llm.arrays import byte_batches, mix, run_heads, whole_groups
 from ringwatch.llm.documents import one_row_per_id, stored_lookup
 from ringwatch.llm.lsh_forest import Forest, ForestSearch, prefix_hashes, shingles, signatures
 from ringwatch.operators.skew import lookup_join, spread_by, with_group_totals
-from ringwatch.runtime.limits import TILE_ROWS
+from ringwatch.runtime.limits import TILE_ROWS, shuffle_partitions
 from ringwatch.runtime.scratch import Materialized, materialize
 
 _BATCH_BYTES = 1024 * 1024
-# A block of a tile holds TILE_ROWS texts of up to this many shingles, or fewer longer ones.
+# In the blocks of a tile, a text with more shingles than this counts as several rows.
 _SHINGLES_PER_ROW = 300
+_MIN_BLOCK_ROWS = 200
 _TILE = ("leader", "low_block", "high_block")
 
 
@@ -122,7 +123,7 @@ class _Corpus:
             .groupBy("leader", F.col("representative").alias("doc_id"), "copies", "size")
             .agg(F.expr("bit_or(shiftleft(1L, tree)) AS trees"))
         )
-        capacity = TILE_ROWS.of(leaves.sparkSession) * _SHINGLES_PER_ROW
+        capacity = _block_rows(seats) * _SHINGLES_PER_ROW
         blocks = F.expr(f"ceil(sum(greatest(size, {_SHINGLES_PER_ROW})) / {capacity}) AS blocks")
         plan = stored_lookup(with_group_totals(seats.rows, "leader", blocks, row_count=seats.count).drop("size"))
         shared.release()
@@ -137,6 +138,12 @@ class _Corpus:
         return spread_by(tiled, *_TILE).sortWithinPartitions(*_TILE, "doc_id")
 
 
+def _block_rows(seats: Materialized) -> int:
+    """At most ``TILE_ROWS``, and fewer if a tile would dwarf an average partition and keep the others waiting."""
+    spark = seats.rows.sparkSession
+    return min(TILE_ROWS.of(spark), max(_MIN_BLOCK_ROWS, 2 * seats.count // shuffle_partitions(spark)))
+
+
 def _classes(corpus: _Corpus, forest: Forest) -> Materialized:
     """``(representative, class_id, links)`` for the representatives that are linked to another."""
     summaries = materialize(corpus.tiles().mapInArrow(partial(_summaries, forest), "src long, dst long, links long"))
