@@ -79,7 +79,7 @@ def fit_toxicity(
     known.release()
 
     texts, is_toxic = _one_per_family(sample.sort_by("doc_id"))
-    vocabularies = [frozenset(text.split()) for text in texts]
+    vocabularies = _vocabularies(texts)
     savings = np.zeros((len(texts), 2))
     for fold in range(_FOLDS):
         seen = [row for row in range(len(texts)) if row % _FOLDS != fold]
@@ -128,7 +128,7 @@ class Savings:
         return max(best, default=0), sum(best) / _BEST_WINDOWS
 
 
-def train_dictionaries(vocabularies: Sequence[frozenset[bytes]], is_toxic: np.ndarray, size: int) -> Dictionaries:
+def train_dictionaries(vocabularies: Sequence[Sequence[bytes]], is_toxic: np.ndarray, size: int) -> Dictionaries:
     """Train on the distinct words of each labelled text; each class contributes at most ``size`` bytes."""
     holders: dict[bytes, list[int]] = defaultdict(list)
     ordinary_counts: Counter[bytes] = Counter()
@@ -220,6 +220,12 @@ def _one_per_family(sample: pa.Table) -> tuple[list[bytes], np.ndarray]:
     return [families[family] for family in by_label], np.array([label for label, _ in by_label], bool)
 
 
+def _vocabularies(texts: Sequence[bytes]) -> list[list[bytes]]:
+    """The distinct words of each text. A word is held in memory once, however many texts have it."""
+    shared: dict[bytes, bytes] = {}
+    return [[shared.setdefault(word, word) for word in set(text.split())] for text in texts]
+
+
 def _logistic(log_odds: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(log_odds, -30, 30)))
 
