@@ -106,7 +106,10 @@ def _compiled(rules: DataFrame, rule: Column, regex: Column, outline: Column, is
 
 def _candidates(tokens: DataFrame, rules: DataFrame) -> DataFrame:
     """The URLs' tokens, each with the rules that are filed under it."""
-    options = rules.withColumn("token", F.explode("tokens")).join(tokens.groupBy("token").count(), "token", "left")
+    options = rules.withColumn("token", F.explode("tokens"))
+    wanted = stored_lookup(options.select("token").distinct(), F.octet_length("token"))
+    counted = tokens.join(wanted.rows, "token", "left_semi") if wanted.is_small else tokens
+    options = options.join(counted.groupBy("token").count(), "token", "left")
     rarest = F.min(F.struct(F.coalesce("count", F.lit(0)), -F.length("token"), "token"))["token"]
     filed = options.groupBy("rule", "is_site", "verdict", "regex").agg(rarest.alias("token"))
     index = stored_lookup(filed, F.octet_length(F.concat("token", "rule", "verdict", "regex")))
