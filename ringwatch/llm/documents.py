@@ -18,7 +18,7 @@ _MAX_SALTED_KEYS = 10_000
 
 
 @dataclass(frozen=True)
-class Lookup(Materialized):
+class StoredLookup(Materialized):
     """A stored table whose ``rows`` are marked for broadcast if it is small."""
 
     is_small: bool
@@ -40,7 +40,7 @@ def join_by_row(docs: DataFrame, found: DataFrame, how: str) -> DataFrame:
     return joined.drop(*unused).drop(*[found[name] for name in ROW_KEY])
 
 
-def stored_lookup(rows: DataFrame, payload_bytes: Column | None = None) -> Lookup:
+def stored_lookup(rows: DataFrame, payload_bytes: Column | None = None) -> StoredLookup:
     """Store a table, and mark it for broadcast if the size measured while writing it allows that.
 
     ``payload_bytes`` is what a row holds in strings and arrays. A larger table is joined through a shuffle.
@@ -49,10 +49,10 @@ def stored_lookup(rows: DataFrame, payload_bytes: Column | None = None) -> Looku
     size = 8 * (len(rows.columns) + 1) * stored.count + (stored.metrics["payload"] or 0)
     is_small = size <= BROADCAST_BYTES.of(rows.sparkSession)
     marked = F.broadcast(stored.rows) if is_small else stored.rows
-    return Lookup(marked, stored.count, stored.metrics, stored.folder, is_small)
+    return StoredLookup(marked, stored.count, stored.metrics, stored.folder, is_small)
 
 
-def salted_join(probes: DataFrame, index: Lookup, key: str, salt: Column) -> DataFrame:
+def salted_join(probes: DataFrame, index: StoredLookup, key: str, salt: Column) -> DataFrame:
     """An inner join to an index with any number of rows per key.
 
     If the index is too large to broadcast, the probes are counted first, and those of a hot key are dealt out over
