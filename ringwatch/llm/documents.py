@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import uuid
 from dataclasses import dataclass
 
@@ -15,6 +16,7 @@ ROW_KEY = ("id_hash", "text_hash")
 
 # Any key beyond the hottest 10,000 holds under a ten-thousandth of the rows, and is joined in the plain way.
 _MAX_SALTED_KEYS = 10_000
+_MIN_PART_BYTES = 1024 * 1024
 
 
 @dataclass(frozen=True)
@@ -52,6 +54,23 @@ def stored_lookup(rows: DataFrame, payload_bytes: Column | None = None) -> Store
     return StoredLookup(marked, stored.count, stored.metrics, stored.folder, is_small)
 
 
+def broadcast_parts(table: Materialized) -> list[DataFrame]:
+    """Cut distinct rows of fixed width into parts that are counted to be within the broadcast limit, or one MiB.
+
+    Joining to one part after another leaves the other side where it is, however large the table.
+    """
+    limit = max(BROADCAST_BYTES.of(table.rows.sparkSession), _MIN_PART_BYTES)
+    part_rows = limit // (8 * (len(table.rows.columns) + 1))
+    if table.count <= part_rows:
+        return [F.broadcast(table.rows)]
+    parts = math.ceil(table.count / part_rows)
+    while True:
+        part = F.pmod(F.xxhash64(*table.rows.columns), F.lit(parts))
+        if table.rows.groupBy(part).count().agg(F.max("count")).first()[0] <= part_rows:
+            return [F.broadcast(table.rows.where(part == number)) for number in range(parts)]
+        parts += 1 + parts // 16
+
+
 def salted_join(probes: DataFrame, index: StoredLookup, key: str, salt: Column) -> DataFrame:
     """An inner join to an index with any number of rows per key.
 
