@@ -9,6 +9,10 @@
    belongs to the first tree in which it meets, so it is verified once.
 
 No group is capped. For classes, a tile returns counts and a spanning forest, so its links are never written out.
+
+Dropping copies needs no counts, and a link between texts that are already connected changes no class. There a large
+group first meets a few of its texts, its scouts, which connects most of a family. Only the texts left outside the
+group's largest class then meet all the others. The classes are the same, and a family costs its size, not its square.
 """
 
 from __future__ import annotations
@@ -35,6 +39,8 @@ _BATCH_BYTES = 1024 * 1024
 _SHINGLES_PER_ROW = 300
 _MIN_BLOCK_ROWS = 200
 _TILE = ("leader", "low_block", "high_block")
+_PAIR_SCHEMA = "left_id long, right_id long, similarity double"
+_SUMMARY_SCHEMA = "src long, dst long, links long"
 
 
 def near_duplicate_classes(docs: DataFrame, forest: Forest = Forest()) -> DataFrame:
@@ -65,13 +71,16 @@ def similar_pairs(docs: DataFrame, forest: Forest = Forest()) -> DataFrame:
     Copies are not expanded: each is paired with its representative only, and representatives with each other.
     """
     corpus = _Corpus.of(docs, forest)
-    pairs = corpus.tiles().mapInArrow(partial(_pairs, forest), "left_id long, right_id long, similarity double")
+    pairs = corpus.tiles(corpus.seats()).mapInArrow(partial(_pairs, forest), _PAIR_SCHEMA)
     return pairs.union(corpus.members().where("doc_id <> representative").selectExpr("representative", "doc_id", "1D"))
 
 
 def drop_near_duplicates(docs: DataFrame, forest: Forest = Forest()) -> DataFrame:
     """The row with the smallest id of each class, unchanged, and all rows without an id."""
-    surplus = stored_lookup(near_duplicate_classes(docs, forest).where("doc_id <> class_id").select("doc_id")).rows
+    corpus = _Corpus.of(docs, forest)
+    copies = corpus.members().where("doc_id <> representative").select("doc_id")
+    near_copies = _with_class_ids(_scouted_labels(corpus, forest)).where("id <> class_id").select("id")
+    surplus = stored_lookup(copies.union(near_copies)).rows
     named = one_row_per_id(docs)
     kept = named.join(surplus, named["doc_id"] == surplus["doc_id"], "left_anti")
     return kept.union(docs.where(docs["doc_id"].isNull()))
@@ -113,8 +122,8 @@ class _Corpus:
             "doc_id", "coalesce(representative, doc_id) AS representative", "coalesce(copies, 1) AS copies"
         )
 
-    def tiles(self) -> DataFrame:
-        """The texts that share a subtree, sorted by tile. ``trees`` marks where a text's subtree is in this group."""
+    def seats(self) -> Materialized:
+        """The texts that share a subtree, by ``leader``. ``trees`` marks where a text's subtree is in that group."""
         leaves = self.distinct.rows.selectExpr("representative", "copies", "size", "posexplode(nodes) AS (tree, node)")
         subtrees = leaves.groupBy("node").agg(F.min("representative").alias("leader"), F.count("*").alias("texts"))
         shared = materialize(subtrees.where("texts > 1").drop("texts"))
@@ -123,39 +132,101 @@ class _Corpus:
             .groupBy("leader", F.col("representative").alias("doc_id"), "copies", "size")
             .agg(F.expr("bit_or(shiftleft(1L, tree)) AS trees"))
         )
-        capacity = _block_rows(seats) * _SHINGLES_PER_ROW
-        blocks = F.expr(f"ceil(sum(greatest(size, {_SHINGLES_PER_ROW})) / {capacity}) AS blocks")
-        plan = stored_lookup(with_group_totals(seats.rows, "leader", blocks, row_count=seats.count).drop("size"))
         shared.release()
-        seats.release()
+        return seats
+
+    def tiles(self, seats: Materialized, searches: str = "true") -> DataFrame:
+        """The seated texts, sorted by tile. A text that ``searches`` meets its whole group; two others never meet."""
+        blocks = [_blocks(seats, searches).alias("searching"), _blocks(seats, f"NOT {searches}").alias("waiting")]
+        plan = stored_lookup(
+            with_group_totals(seats.rows, "leader", *blocks, row_count=seats.count)
+            .where("searching > 0")
+            .selectExpr(
+                *("leader", "doc_id", "copies", "trees"),
+                f"if({searches}, 0, searching) + pmod(xxhash64(doc_id), if({searches}, searching, waiting)) AS block",
+                f"searching + if({searches}, waiting, 0) AS partners",
+            )
+        )
         tiled = (
             self.texts.join(plan.rows, "doc_id")
-            .withColumn("block", F.expr("pmod(xxhash64(doc_id), blocks)"))
-            .withColumn("other", F.expr("explode(sequence(0, blocks - 1))"))
+            .withColumn("other", F.expr("explode(sequence(0, partners - 1))"))
             .withColumns({"low_block": F.least("block", "other"), "high_block": F.greatest("block", "other")})
-            .drop("blocks", "other")
+            .drop("partners", "other")
         )
         return spread_by(tiled, *_TILE).sortWithinPartitions(*_TILE, "doc_id")
 
 
-def _block_rows(seats: Materialized) -> int:
-    """At most ``TILE_ROWS``, and fewer if a tile would dwarf an average partition and keep the others waiting."""
+def _blocks(seats: Materialized, condition: str = "true") -> Column:
+    """The number of blocks that a group needs for its texts that meet the condition.
+
+    A block has at most ``TILE_ROWS``, and fewer if a tile would dwarf an average partition and keep the others waiting.
+    """
     spark = seats.rows.sparkSession
-    return min(TILE_ROWS.of(spark), max(_MIN_BLOCK_ROWS, 2 * seats.count // shuffle_partitions(spark)))
+    rows = min(TILE_ROWS.of(spark), max(_MIN_BLOCK_ROWS, 2 * seats.count // shuffle_partitions(spark)))
+    return F.expr(f"ceil(sum(if({condition}, greatest(size, {_SHINGLES_PER_ROW}), 0)) / {rows * _SHINGLES_PER_ROW})")
 
 
 def _classes(corpus: _Corpus, forest: Forest) -> Materialized:
     """``(representative, class_id, links)`` for the representatives that are linked to another."""
-    summaries = materialize(corpus.tiles().mapInArrow(partial(_summaries, forest), "src long, dst long, links long"))
+    tiles = corpus.tiles(seats := corpus.seats())
+    seats.release()
+    summaries = materialize(tiles.mapInArrow(partial(_summaries, forest, every_link=True), _SUMMARY_SCHEMA))
     labels = component_labels(summaries.rows.where("src <> dst"), summaries.count)
-    named = with_group_totals(labels.rows, "label", F.min("id").alias("class_id"), row_count=labels.count)
     degrees = summaries.rows.groupBy(F.col("src").alias("id")).agg(F.sum("links").alias("links"))
-    classes = materialize(named.join(degrees, "id").selectExpr("id AS representative", "class_id", "links"))
+    named = _with_class_ids(labels).join(degrees, "id")
+    classes = materialize(named.selectExpr("id AS representative", "class_id", "links"))
     summaries.release()
     labels.release()
     return classes
 
 
+def _scouted_labels(corpus: _Corpus, forest: Forest) -> Materialized:
+    """``(id, label)`` for the linked representatives.
+
+    Of any two texts in a group, one is a scout, or one is a stray, or both are in the group's largest class already.
+    """
+    seats = corpus.seats()
+    sized = with_group_totals(seats.rows, "leader", _blocks(seats).alias("blocks"), row_count=seats.count)
+    # A group that fits one block is all scouts, and a larger one has about half a block of them.
+    is_scout = F.expr("doc_id = leader OR pmod(xxhash64(leader, doc_id), 2 * blocks - 1) = 0")
+    scouting = materialize(sized.withColumn("is_scout", is_scout).drop("blocks"), others=F.count_if(~F.col("is_scout")))
+    seats.release()
+    labels = _connected(forest, corpus.tiles(scouting, "is_scout"))
+    if scouting.metrics["others"]:
+        others = materialize(_with_strays(scouting, labels), strays=F.count_if("is_stray"))
+        if others.metrics["strays"]:
+            scouted, labels = labels, _connected(forest, corpus.tiles(others, "is_stray"), labels)
+            scouted.release()
+        others.release()
+    scouting.release()
+    return labels
+
+
+def _with_strays(scouting: Materialized, labels: Materialized) -> DataFrame:
+    """The seats of all but the scouts. A text ``is_stray`` if it is not in the largest class of its group."""
+    sizes = {"lookup_count": labels.count, "row_count": scouting.count}
+    others = scouting.rows.where("NOT is_scout").drop("is_scout")
+    labelled = lookup_join(others, labels.rows.toDF("doc_id", "label"), "doc_id", "left", **sizes)
+    labelled = labelled.withColumn("label", F.coalesce("label", "doc_id"))
+    class_sizes = labelled.groupBy("leader", "label").count()
+    largest = class_sizes.groupBy("leader").agg(F.max_by("label", F.struct("count", "label")).alias("largest"))
+    compared = lookup_join(labelled, largest, "leader", lookup_count=scouting.metrics["others"], sample=others)
+    return compared.selectExpr(*others.columns, "label <> largest AS is_stray")
+
+
+def _connected(forest: Forest, tiles: DataFrame, earlier: Materialized | None = None) -> Materialized:
+    """``(id, label)`` for the texts that these tiles link, or that ``earlier`` labels did."""
+    found = tiles.mapInArrow(partial(_summaries, forest, every_link=False), _SUMMARY_SCHEMA).drop("links")
+    links = materialize((found.union(earlier.rows) if earlier else found).where("src <> dst"))
+    labels = component_labels(links.rows, links.count)
+    links.release()
+    return labels
+
+
+def _with_class_ids(labels: Materialized) -> DataFrame:
+    return with_group_totals(labels.rows, "label", F.min("id").alias("class_id"), row_count=labels.count)
+
+
 def _sketch(forest: Forest, texts: pa.Array) -> pa.Array:
     """A 128-bit digest of each text's shingles, their number, and the text's subtree in every tree."""
     hashes, bounds = shingles(texts, forest.shingle_words)
@@ -165,12 +236,19 @@ def _sketch(forest: Forest, texts: pa.Array) -> pa.Array:
     return pa.StructArray.from_arrays([*digests, np.diff(bounds), nodes], ["digest", "check", "size", "nodes"])
 
 
-def _links(forest: Forest, tiles: pa.Table) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """Each row with the later rows that it is linked to, for the pairs that belong to these tiles."""
+def _links(
+    forest: Forest, tiles: pa.Table, root: np.ndarray | None = None
+) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """Each row with the later rows that it is linked to, for the pairs that belong to these tiles.
+
+    Rows with the same ``root``, which the caller may update as it goes, are not compared.
+    """
     leader, low, high, block, trees = (tiles[name].to_numpy() for name in (*_TILE, "block", "trees"))
     search = ForestSearch(forest, tiles["text"].combine_chunks(), np.cumsum(run_heads(leader, low, high)))
     for row, met, first_tree in search.candidates():
         is_due = (met > row) & (block[met] == low[row] + high[row] - block[row]) & (trees[row] >> first_tree & 1 == 1)
+        if root is not None:
+            is_due &= root[met] != root[row]
         if is_due.any():
             yield row, *search.verify(row, met[is_due])
 
@@ -183,12 +261,12 @@ def _pairs(forest: Forest, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Rec
             yield pa.record_batch(list(map(np.concatenate, zip(*found))), ["left_id", "right_id", "similarity"])
 
 
-def _summaries(forest: Forest, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Per tile, each linked text with the first text that it is connected to and its number of partners."""
+def _summaries(forest: Forest, batches: Iterator[pa.RecordBatch], every_link: bool) -> Iterator[pa.RecordBatch]:
+    """Per tile, each linked text with the first text that it is connected to and the number of partners found."""
     for tiles in whole_groups(batches, _TILE, "text", _BATCH_BYTES):
         ids, copies = tiles["doc_id"].to_numpy(), tiles["copies"].to_numpy()
         root, links = np.arange(len(ids)), np.zeros(len(ids), np.int64)
-        for row, others, _ in _links(forest, tiles):
+        for row, others, _ in _links(forest, tiles, None if every_link else root):
             links[row] += copies[others].sum()
             links[others] += copies[row]
             if (root[others] != root[row]).any():

@@ -23,17 +23,39 @@ def families():
     return [(i * 37 % 101 - 20, text) for i, text in enumerate(texts)]
 
 
-def test_classes_and_link_counts_equal_brute_force(either):
-    rows = families()
-    links, names = all_links(rows), {doc_id: doc_id for doc_id, _ in rows}
+def class_names(rows, links):
+    names = {doc_id: doc_id for doc_id, _ in rows}
     for pair in links:
         low, high = sorted(names[doc_id] for doc_id in pair)
         names = {doc_id: low if name == high else name for doc_id, name in names.items()}
+    return names
+
+
+def test_classes_and_link_counts_equal_brute_force(either):
+    rows = families()
+    links = all_links(rows)
+    names = class_names(rows, links)
     degrees = Counter(doc_id for pair in links for doc_id in pair)
     expected = sorted((doc_id, name, degrees[doc_id]) for doc_id, name in names.items())
     assert tuples(near_duplicate_classes(corpus(either, rows))) == expected
 
 
+def test_dropping_keeps_one_text_per_class_even_if_no_scout_reaches_it(either):
+    crowd = [edited(prose(150, "crowd"), 1, i) for i in range(40)]
+    # Each outlier is close enough to share the crowd's subtrees, but is linked to little more than its own twin.
+    outliers = [edited(crowd[i], 3 + i % 2, -i) for i in range(1, 15)]
+    texts = [*crowd, *outliers, *[f"{text} twin" for text in outliers]]
+    rows = [*families(), *enumerate(texts, 1000)]
+    expected = sorted({(name,) for name in class_names(rows, all_links(rows)).values()})
+    assert tuples(drop_near_duplicates(corpus(either, rows)), "doc_id") == expected
+
+
+def test_dropping_a_large_family_writes_far_fewer_rows_than_it_has_pairs(cramped, written):
+    rows = [(i, f"{prose(400, 'family')} ending{i}") for i in range(600)]
+    assert tuples(drop_near_duplicates(corpus(cramped, rows)), "doc_id") == [(0,)]
+    assert max(written) < 10 * len(rows)
+
+
 def test_each_pair_is_listed_once_with_its_exact_similarity_at_any_threshold(cramped):
     rows = list({text: (doc_id, text) for doc_id, text in families()}.values())
     expected = [(*pair, score) for pair, score in all_links(rows, 0.5).items()]
@@ -65,6 +87,7 @@ def test_odd_rows(spark):
 
 def test_an_empty_table_has_no_classes(spark):
     assert near_duplicate_classes(corpus(spark, [])).collect() == []
+    assert drop_near_duplicates(corpus(spark, [])).collect() == []
 
 
 def test_an_unreachable_recall_is_refused():
