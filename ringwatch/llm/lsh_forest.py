@@ -7,7 +7,6 @@ trie whose nodes are runs of neighbours. Two texts of similarity ``s`` share a n
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -17,6 +16,7 @@ from ringwatch.llm.arrays import SPACE, bounds_of, eight_grams, mix, packed_byte
 
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 _ROUNDING = 1e-9
+_CODE_BITS = 0xFFFFFFFF
 
 
 @dataclass(frozen=True)
@@ -92,42 +92,45 @@ class ForestSearch:
     def __init__(self, forest: Forest, texts: pa.Array, group: np.ndarray) -> None:
         self._forest = forest
         hashes, bounds = shingles(texts, forest.shingle_words)
-        distinct, codes = np.unique(hashes, return_inverse=True)
-        held = np.sort(np.repeat(np.arange(len(texts)), np.diff(bounds)) << 32 | codes)
+        group, holder = np.cumsum(run_heads(group)) - 1, np.repeat(np.arange(len(texts)), np.diff(bounds))
+        distinct, codes = np.unique(hashes + group[holder].astype(np.uint64), return_inverse=True)
+        held = np.sort(holder << 32 | codes)
         held = held[run_heads(held)]
-        self._codes, self._sizes = held & 0xFFFFFFFF, np.bincount(held >> 32)
-        self._bounds = bounds_of(self._sizes)
-        self._marked = np.zeros(len(distinct), np.int32)
+        self._sizes = np.bincount(held >> 32)
+        edits = _edits(held, group)
+        self._edits, self._edit_counts = edits & _CODE_BITS, np.bincount(edits >> 32, minlength=len(texts))
+        self._bounds = bounds_of(self._edit_counts)
+        self._marked = np.zeros(len(distinct), bool)
 
         labels = signatures(hashes, bounds, forest.trees, forest.depth)
-        self._order = np.lexsort([*labels[::-1], np.broadcast_to(group, labels.shape[1:])])
-        labels = np.take_along_axis(labels, self._order[None], axis=2)
+        order = np.lexsort([*labels[::-1], np.broadcast_to(group, labels.shape[1:])])
+        labels = np.take_along_axis(labels, order[None], axis=2)
         agrees = (labels[:, :, 1:] == labels[:, :, :-1]) & (group[1:] == group[:-1])
         shared_with_previous = np.pad(np.logical_and.accumulate(agrees).sum(axis=0), [(0, 0), (1, 0)])
+        self._leaves = (np.argsort(order, axis=1).T + len(texts) * np.arange(forest.trees)).astype(np.uint32, order="C")
         self._node_starts, self._node_sizes = self._climb(shared_with_previous.ravel())
 
-    def candidates(self) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-        """Each text, the others that its search meets, and the first tree in which it meets them."""
-        leaves, (trees, count) = self._order.ravel(), self._order.shape
-        first_tree = np.full(count, trees)
-        for text in np.flatnonzero(self._node_sizes.max(axis=1) > 1):
-            places = ranges(self._node_starts[text], self._node_sizes[text])
-            met, tree = leaves[places], places // count
-            np.minimum.at(first_tree, met, tree)
-            first = (first_tree[met] == tree) & (met != text)
-            first_tree[met] = trees
-            yield text, met[first], tree[first]
+    def candidates(self, text: int, among: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Those ``among`` the given texts that lie under a node at which the text stopped, and the first such tree."""
+        # A leaf before the node's first one wraps around to a huge distance.
+        is_under = self._leaves[among] - self._node_starts[text] < self._node_sizes[text]
+        first_tree = is_under.argmax(axis=1)
+        is_met = is_under[:, 0] | (first_tree > 0)
+        return among[is_met], first_tree[is_met]
 
     def verify(self, text: int, others: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Those of the others whose exact Jaccard similarity to the text reaches the threshold, and that similarity."""
+        """Those of the others whose exact Jaccard similarity to the text reaches the threshold, and that similarity.
+
+        Two texts of a group differ in just the shingles in which their edits differ, and near copies have few edits.
+        """
         size, sizes, threshold = self._sizes[text], self._sizes[others], self._forest.threshold - _ROUNDING
-        possible = np.minimum(size, sizes) >= threshold * np.maximum(size, sizes)
-        others, sizes = others[possible], sizes[possible]
-        own = self._codes[self._bounds[text] : self._bounds[text + 1]]
-        self._marked[own] = 1
-        shared = np.add.reduceat(self._marked[self._codes[ranges(self._bounds[others], sizes)]], bounds_of(sizes)[:-1])
-        self._marked[own] = 0
-        similarity = shared / (size + sizes - shared)
+        others = others[np.minimum(size, sizes) >= threshold * np.maximum(size, sizes)]
+        own, counts = self._edits[self._bounds[text] : self._bounds[text + 1]], self._edit_counts[others]
+        self._marked[own] = True
+        same_so_far = bounds_of(self._marked[self._edits[ranges(self._bounds[others], counts)]])
+        self._marked[own] = False
+        differing, both = len(own) + counts - 2 * np.diff(same_so_far[bounds_of(counts)]), size + self._sizes[others]
+        similarity = (both - differing) / (both + differing)
         return others[similarity >= threshold], similarity[similarity >= threshold]
 
     def _climb(self, shared_with_previous: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -135,14 +138,12 @@ class ForestSearch:
 
         Returns the first leaf and the number of leaves of the node at which it stops, as ``[text, tree]``.
         """
-        trees, count = self._order.shape
-        leaf = np.argsort(self._order, axis=1).T + count * np.arange(trees)
-        starts, sizes = np.zeros_like(leaf), np.zeros_like(leaf)
-        weakest, climbing = self._weakest_similarities(), np.ones(count, bool)
+        starts, sizes = np.zeros_like(self._leaves), np.zeros_like(self._leaves)
+        weakest, climbing = self._weakest_similarities(), np.ones(len(self._leaves), bool)
         for depth in range(self._forest.depth, self._forest.shortest_prefix - 1, -1):
             opens_node = shared_with_previous < depth
             bounds = np.append(np.flatnonzero(opens_node), len(opens_node))
-            node = (np.cumsum(opens_node) - 1)[leaf[climbing]]
+            node = (np.cumsum(opens_node) - 1)[self._leaves[climbing]]
             starts[climbing], sizes[climbing] = bounds[node], np.diff(bounds)[node]
             climbing &= self._forest.recall_at(depth, weakest) < self._forest.recall
         return starts, sizes
@@ -156,6 +157,20 @@ class ForestSearch:
         return np.minimum.reduceat(shared / np.floor(shared / threshold), bounds_of(sizes - fewest + 1)[:-1])[which]
 
 
+def _edits(held: np.ndarray, group: np.ndarray) -> np.ndarray:
+    """The shingles that each text has or lacks unlike most of its group. Like ``held``, as ``text << 32 | code``.
+
+    Every code belongs to one group. There are never more edits than shingles.
+    """
+    holders = np.bincount(held & _CODE_BITS)
+    owner = np.empty_like(holders)
+    owner[held & _CODE_BITS] = group[held >> 32]
+    usual = np.flatnonzero(2 * holders > np.bincount(group)[owner])
+    usual, counts = usual[np.argsort(owner[usual])], np.bincount(owner[usual], minlength=group[-1] + 1)
+    texts = np.repeat(np.arange(len(group)), counts[group])
+    return np.setxor1d(held, texts << 32 | usual[ranges(bounds_of(counts)[group], counts[group])], assume_unique=True)
+
+
 def _hash_strings(content: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """A 64-bit hash of each non-empty stretch of bytes, read eight bytes at a time."""
     chunk_counts = (lengths + 7) // 8

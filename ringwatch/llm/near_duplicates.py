@@ -244,13 +244,17 @@ def _links(
     Rows with the same ``root``, which the caller may update as it goes, are not compared.
     """
     leader, low, high, block, trees = (tiles[name].to_numpy() for name in (*_TILE, "block", "trees"))
-    search = ForestSearch(forest, tiles["text"].combine_chunks(), np.cumsum(run_heads(leader, low, high)))
-    for row, met, first_tree in search.candidates():
-        is_due = (met > row) & (block[met] == low[row] + high[row] - block[row]) & (trees[row] >> first_tree & 1 == 1)
+    tile = np.cumsum(run_heads(leader, low, high))
+    search = ForestSearch(forest, tiles["text"].combine_chunks(), tile)
+    ends, opposite = np.searchsorted(tile, tile, "right"), low + high - block
+    for row in np.flatnonzero(tile[1:] == tile[:-1]):
+        later = slice(row + 1, ends[row])
+        is_due = block[later] == opposite[row]
         if root is not None:
-            is_due &= root[met] != root[row]
-        if is_due.any():
-            yield row, *search.verify(row, met[is_due])
+            is_due &= root[later] != root[row]
+        met, first_tree = search.candidates(row, row + 1 + np.flatnonzero(is_due))
+        if len(met := met[trees[row] >> first_tree & 1 == 1]):
+            yield row, *search.verify(row, met)
 
 
 def _pairs(forest: Forest, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -68,12 +68,29 @@ def test_prefixes_are_shortened_until_the_target_recall(recall):
     texts = [" ".join(words(104, pair)[:length]) for pair in range(1500) for length in (104, 84)]
     forest = Forest(recall=recall, trees=8)
     search = ForestSearch(forest, pa.array(texts), np.zeros(len(texts), int))
-    found = [search.verify(text, met)[1].tolist() for text, met, _ in search.candidates()]
+    everyone = np.arange(len(texts))
+    candidates = [search.candidates(text, np.delete(everyone, text))[0] for text in everyone]
+    found = [search.verify(text, met)[1].tolist() for text, met in enumerate(candidates) if len(met)]
     assert all(scores == [0.8] for scores in found)
     assert len(found) / len(texts) == pytest.approx(forest.recall_at(forest.shortest_prefix, 0.8), abs=0.03)
     assert forest.recall_at(forest.shortest_prefix + 1, 0.8) < recall <= forest.recall_at(forest.shortest_prefix, 0.8)
 
 
+def test_similarities_from_edits_equal_those_of_whole_shingle_sets():
+    base = prose(60, "base")
+    groups = [[edited(base, i % 6, i) for i in range(15)], [base, base], [base], [prose(9, 1), prose(9, 2), base[:90]]]
+    texts, group = [text for members in groups for text in members], np.repeat([3, 4, 8, 9], list(map(len, groups)))
+    search = ForestSearch(Forest(threshold=0.3), pa.array(texts), group)
+    found = {
+        (text, other): similarity
+        for text in range(len(texts))
+        for other, similarity in zip(*search.verify(text, np.flatnonzero(group == group[text])))
+        if text < other
+    }
+    links = all_links(list(enumerate(texts)), 0.3)
+    assert found == {(low, high): score for (low, high), score in links.items() if group[low] == group[high]}
+
+
 def test_odd_rows(spark):
     long = prose(200_000, "long")
     kept = [(1, None), (2, None), (3, ""), (4, ""), (5, "Two words"), (7, "?!"), (9, "!?"), (10, long), (13, "zz")]
