@@ -1,14 +1,16 @@
 """Exact token counts, from a ``tokenizers`` file (``.json``) or a SentencePiece model (``.model``).
 
 Texts reach Python in Arrow batches and only lengths come back. The batches are recut by bytes, so a few long texts
-cannot swell a task's memory. A byte-level tokenizer never joins a visible character with the white space after it,
-so its texts are split at every such boundary, and a piece that recurs is encoded only once. Other tokenizers promise
-no such boundary and are given whole texts.
+cannot swell a task's memory. A byte-level tokenizer never joins a visible character with the white space after it, nor
+a letter or digit with the punctuation after it. Its texts are split at those boundaries, which minified code and
+Chinese prose have too, and a piece that recurs is encoded only once. Other tokenizers promise no such boundary and are
+given whole texts.
 """
 
 from __future__ import annotations
 
 import os
+import string
 from collections.abc import Iterator
 from pathlib import Path
 
@@ -25,6 +27,8 @@ from ringwatch.llm.arrays import SPACE, balanced_slices, bounds_of, byte_batches
 _SPLIT_BYTES = 4 * 1024 * 1024
 _ENCODE_BYTES = 64 * 1024
 _REMEMBERED_BYTES = 16 * 1024 * 1024
+_PUNCTUATION = string.punctuation + "、。，"
+_IS_ALPHANUMERIC = np.array([bytes([byte]).isalnum() for byte in range(256)])
 
 
 def count_tokens(docs: DataFrame, tokenizer_file: str) -> DataFrame:
@@ -46,7 +50,7 @@ def count_tokens(docs: DataFrame, tokenizer_file: str) -> DataFrame:
     return docs.withColumn("n_tokens", token_count("text"))
 
 
-def safe_boundaries(content: np.ndarray) -> np.ndarray:
+def space_boundaries(content: np.ndarray) -> np.ndarray:
     """The positions in UTF-8 bytes of each space or line feed that follows a character known to be no white space."""
     gaps = np.flatnonzero((content == SPACE) | (content == ord("\n")))
     last, second_last, third_last = (content.take(gaps - back, mode="clip") for back in (1, 2, 3))
@@ -57,6 +61,19 @@ def safe_boundaries(content: np.ndarray) -> np.ndarray:
     return gaps[visible]
 
 
+def punctuation_boundaries(content: np.ndarray, marks: str) -> np.ndarray:
+    """The positions in UTF-8 bytes of each of the ``marks`` that follows a character known to be a letter or digit."""
+    encoded = [mark.encode() for mark in marks]
+    opens_mark = np.zeros(256, bool)
+    opens_mark[[mark[0] for mark in encoded]] = True
+    starts = np.flatnonzero(opens_mark[content])
+    last, third_last = (content.take(starts - back, mode="clip") for back in (1, 3))
+    # All of U+5000 to U+8FFF are ideographs.
+    starts = starts[_IS_ALPHANUMERIC[last] | (0xE5 <= third_last) & (third_last <= 0xE8)]
+    first, second, third = (content.take(starts + ahead, mode="clip").astype(np.int32) for ahead in (0, 1, 2))
+    return starts[(first < 0x80) | np.isin(first << 16 | second << 8 | third, list(map(int.from_bytes, encoded)))]
+
+
 class _TokenizersFile:
     def __init__(self, definition: bytes) -> None:
         # Spark gives a task one core.
@@ -65,24 +82,29 @@ class _TokenizersFile:
         tokenizer.no_truncation()
         tokenizer.no_padding()
         splitter, added = tokenizer.pre_tokenizer, tokenizer.get_added_tokens_decoder().values()
-        self.is_splittable = (
+        self._marks = "".join(mark for mark in _PUNCTUATION if not any(mark in token.content for token in added))
+        self._is_splittable = (
             tokenizer.normalizer is None
             and isinstance(splitter, tokenizers.pre_tokenizers.ByteLevel)
             and splitter.use_regex
             and not splitter.add_prefix_space
-            and not any(token.rstrip or " " in token.content or "\n" in token.content for token in added)
+            and not any(token.rstrip or token.single_word or {" ", "\n"} & set(token.content) for token in added)
         )
 
+    def safe_boundaries(self, content: np.ndarray) -> list[np.ndarray]:
+        return [space_boundaries(content), punctuation_boundaries(content, self._marks)] if self._is_splittable else []
+
     def lengths(self, texts: list[str]) -> list[int]:
         return [len(encoding) for encoding in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
 
 class _SentencePieceFile:
-    is_splittable = False
-
     def __init__(self, definition: bytes) -> None:
         self._processor = sentencepiece.SentencePieceProcessor(model_proto=definition)
 
+    def safe_boundaries(self, content: np.ndarray) -> list[np.ndarray]:
+        return []
+
     def lengths(self, texts: list[str]) -> list[int]:
         return [len(ids) for ids in self._processor.encode(texts, num_threads=1)]
 
@@ -99,8 +121,8 @@ class _Counter:
         content, bounds = packed_bytes(texts)
         is_cut = np.zeros(len(content) + 1, bool)
         is_cut[bounds] = True
-        if self._encoder.is_splittable:
-            is_cut[safe_boundaries(content)] = True
+        for boundaries in self._encoder.safe_boundaries(content):
+            is_cut[boundaries] = True
         cuts = np.flatnonzero(is_cut)
         tokens_before = bounds_of(self._lengths(unpacked(content, cuts)))
         return pa.array(np.diff(tokens_before[np.searchsorted(cuts, bounds)]))

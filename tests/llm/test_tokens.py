@@ -2,9 +2,10 @@
 
 import random
 
+import numpy as np
 import pytest
 
-from ringwatch.llm.tokens import count_tokens
+from ringwatch.llm.tokens import count_tokens, punctuation_boundaries
 from tests.llm.brute_force import tokenizer_file, whole_text_counter
 from tests.llm.corpora import corpus, in_order, prose, tuples
 
@@ -19,6 +20,16 @@ def test_counts_equal_those_of_whole_texts(spark, name):
     assert tuples(found, "doc_id", "n_tokens") == [(doc_id, count(text)) for doc_id, text in rows]
 
 
+def test_texts_without_spaces_are_split_at_punctuation_and_keep_their_counts(spark):
+    content = np.frombuffer('{"a1":[2,b]}語。。é,語ア'.encode(), np.uint8)
+    assert punctuation_boundaries(content, '",:。').tolist() == [4, 8, 15]
+    path, chance = tokenizer_file("byte_bpe_50k.json"), random.Random(0)
+    pieces = [*PIECES, *"。、，ア中国_-.,/+=\"{}<|>", "'s", "'re", "42", "endoftext"]
+    rows, count = [(i, "".join(chance.choices(pieces, k=i % 40))) for i in range(20_000)], whole_text_counter(path)
+    found = count_tokens(corpus(spark, rows), path)
+    assert tuples(found, "doc_id", "n_tokens") == [(doc_id, count(text)) for doc_id, text in rows]
+
+
 def test_odd_rows(spark):
     path = tokenizer_file("byte_bpe_50k.json")
     rows = [(None, None), (1, ""), (2, "twice"), (2, "twice"), (3, prose(900, 1) * 1000), (4, "語" * 20_000), (5, " a")]
