@@ -14,15 +14,16 @@ from ringwatch.runtime.scratch import Checkpoints, Materialized, materialize
 def component_labels(links: DataFrame, link_count: int) -> Materialized:
     """``(id, label)`` for every end of the stored ``links``; the label is some member of the component.
 
-    In each pass every node picks the neighbour, or itself, with the lowest hash, and nodes whose picks have the
-    same pick merge. That shrinks any graph by a constant factor on average, long chains included, and is an
-    aggregation that a hub cannot unbalance. Passes go on until no link is left.
+    In each pass every node picks the neighbour with the lowest hash, and takes the lower of its pick and its pick's
+    pick as its label. Nodes with the same label merge. That shrinks any graph by a constant factor on average, long
+    chains included, and a star of any size to one node. It is an aggregation that a hub cannot unbalance. Passes go
+    on until no link is left.
     """
     remaining, checkpoints = Links(links.select("src", "dst"), link_count), Checkpoints()
     passes: list[tuple[Materialized, DataFrame]] = []
     while remaining.count or not passes:
         picks = materialize(_picks(remaining.rows, seed=len(passes)))
-        passes.append((picks, _followed(picks.rows, picks.count, picks.rows, picks.count)))
+        passes.append((picks, _merges(picks, seed=len(passes))))
         contracted = checkpoints.save(remaining.between_groups(passes[-1][1], picks.count))
         remaining = Links(contracted.rows, contracted.count)
 
@@ -43,9 +44,13 @@ def _followed(labels: DataFrame, label_count: int, onward: DataFrame, onward_cou
 
 
 def _picks(links: DataFrame, seed: int) -> DataFrame:
-    lower = F.expr(f"if(xxhash64({seed}, dst) < xxhash64({seed}, src), dst, src)")
-    pick = F.min_by(lower, F.xxhash64(F.lit(seed), lower))
-    return both_ways(links).groupBy(F.col("src").alias("id")).agg(pick.alias("label"))
+    return both_ways(links).groupBy(F.col("src").alias("id")).agg(F.expr(f"min_by(dst, xxhash64({seed}, dst)) AS pick"))
+
+
+def _merges(picks: Materialized, seed: int) -> DataFrame:
+    sizes = {"lookup_count": picks.count, "row_count": picks.count}
+    joined = lookup_join(picks.rows, picks.rows.toDF("pick", "next"), "pick", **sizes)
+    return joined.selectExpr("id", f"if(xxhash64({seed}, next) < xxhash64({seed}, pick), next, pick) AS label")
 
 
 def wcc(graph: Graph) -> DataFrame:

@@ -6,7 +6,7 @@ from itertools import combinations
 import pytest
 from pyspark.sql import functions as F
 
-from ringwatch.graph.components import wcc
+from ringwatch.graph.components import component_labels, wcc
 from ringwatch.graph.cores import k_core
 from ringwatch.graph.marketplace import identity_graph
 from ringwatch.graph.metrics import degrees, graph_size
@@ -80,6 +80,13 @@ def test_components_of_a_long_chain_a_star_and_strays(either):
     assert found == [(node, name, list(expected.values()).count(name)) for node, name in sorted(expected.items())]
 
 
+def test_stars_of_any_size_contract_in_one_pass(spark, written):
+    stars = spark.range(5000).selectExpr("id AS src", "-1 - bigint(sqrt(id)) AS dst")
+    labels = component_labels(stars, 5000)
+    assert labels.rows.select("label").distinct().count() == 71
+    assert written == [5071, 0, 5071]
+
+
 def test_entities_equal_the_components_of_the_graph_of_all_pairs(spark, sample_data):
     tables = Marketplace(spark, str(sample_data / "sf0.01"))
     assert rows_of(resolve_entities(tables.sellers)) == rows_of(
