@@ -97,12 +97,21 @@ class _Sweep:
     modularity: float
     open_gain: float
 
-    def state(self, when: str) -> DataFrame:
-        return self.rows.selectExpr("id", "degree", f"{when} AS label")
+    @property
+    def members_before(self) -> DataFrame:
+        return self.rows.selectExpr("id", "degree", "before AS label", "total")
+
+    @property
+    def state_after(self) -> DataFrame:
+        return self.rows.selectExpr("id", "degree", "after AS label")
 
 
 class _Search:
-    """One run over a graph. A ``state`` is a table of ``(id, degree, label)`` for the nodes of a level."""
+    """One run over a graph.
+
+    A ``state`` is a table of ``(id, degree, label)`` for the nodes of a level. ``members`` also have the ``total``
+    degree of their community, which is the same on every level, and so is handed down instead of added up again.
+    """
 
     def __init__(self, tolerance: float) -> None:
         self._tolerance = tolerance
@@ -119,7 +128,7 @@ class _Search:
             return nodes.rows.selectExpr("id", "id AS label")
         self._volume = float(nodes.metrics["volume"])
         links = Links(links.where("src <> dst"), graph.link_count).with_ends(nodes.rows.drop("side"), nodes.count)
-        return self._partition(_Level.of(0, nodes, self._keep_links(links), graph.is_bipartite)).drop("degree")
+        return self._partition(_Level.of(0, nodes, self._keep_links(links), graph.is_bipartite)).select("id", "label")
 
     def release(self) -> None:
         for table in self._tables:
@@ -136,12 +145,12 @@ class _Search:
         return sweep.open_gain <= max(self._tolerance * abs(sweep.modularity), _ROUNDING)
 
     def _partition(self, level: _Level) -> DataFrame:
-        """The settled state of a level."""
+        """The settled members of a level."""
         if level.bipartite:
             return self._refine(level, self._merge_communities(level, self._join_best_target(level)))
         opening = self._opening_sweep(level)
         if self._is_settled(opening):
-            return opening.state("before")
+            return opening.members_before
         return self._refine(level, self._merge_communities(level, self._follow_picks(level, opening)))
 
     def _opening_sweep(self, level: _Level) -> _Sweep:
@@ -168,8 +177,9 @@ class _Search:
         return self._keep(level.nodes.where("side = 1").selectExpr("id", "degree", "id AS label").union(sources)).rows
 
     def _merge_communities(self, level: _Level, state: DataFrame) -> DataFrame:
-        """The state after partitioning the graph that has one node for each of its communities."""
-        ends = level.links.with_ends(_with_totals(level, state).drop("degree"), level.node_count)
+        """The members after partitioning the graph that has one node for each of the state's communities."""
+        members = _with_totals(level, state)
+        ends = level.links.with_ends(members.drop("degree"), level.node_count)
         links = (
             ends.where("src_label <> dst_label")
             .selectExpr(
@@ -185,28 +195,28 @@ class _Search:
         nodes = state.groupBy(F.expr("label AS id")).agg(F.expr("sum(degree) AS degree"))
         nodes, links = in_parallel(state.sparkSession, partial(self._keep, nodes), partial(self._keep_links, links))
         if not links.count:
-            return state
+            return members
         merged = self._partition(_Level.of(level.depth + 1, nodes, links))
         sizes = {"lookup_count": nodes.count, "row_count": level.node_count}
-        relabelled = lookup_join(state, merged.selectExpr("id AS label", "label AS merged"), "label", **sizes)
-        return relabelled.selectExpr("id", "degree", "merged AS label")
+        relabelled = lookup_join(state, merged.selectExpr("id AS label", "label AS merged", "total"), "label", **sizes)
+        return relabelled.selectExpr("id", "degree", "merged AS label", "total")
 
-    def _refine(self, level: _Level, state: DataFrame) -> DataFrame:
+    def _refine(self, level: _Level, members: DataFrame) -> DataFrame:
         """Sweep until settled. A sweep that lost modularity is undone, and fewer nodes move from then on."""
-        best_state, best_modularity, one_in = state, float("-inf"), 1 if level.bipartite else 2
+        best_members, best_modularity, one_in = members, float("-inf"), 1 if level.bipartite else 2
         with ExitStack() as caches:
             sizes = (2 * level.links.count, level.node_count)
             sides = cycle([caches.enter_context(PlacedEdges(edges, *sizes)) for edges in level.edges_by_side()])
             for turn in range(MAX_SWEEPS):
-                members = _with_totals(level, state)
                 offers = next(sides).join(members.selectExpr("id AS src", "label", "total"), level.node_count)
                 sweep = self._move(level, members, offers, f"pmod(xxhash64(id, {level.depth}, {turn}), {one_in}) = 0")
                 if sweep.modularity < best_modularity - _ROUNDING:
-                    state, one_in = best_state, 2 * one_in
+                    members, one_in = best_members, 2 * one_in
                 elif self._is_settled(sweep):
-                    return sweep.state("before")
+                    return sweep.members_before
                 else:
-                    best_state, best_modularity, state = sweep.state("before"), sweep.modularity, sweep.state("after")
+                    best_members, best_modularity = sweep.members_before, sweep.modularity
+                    members = _with_totals(level, sweep.state_after)
         raise RuntimeError(f"Level {level.depth} of Louvain has not settled after {MAX_SWEEPS} sweeps.")
 
     def _move(self, level: _Level, members: DataFrame, offers: DataFrame, has_turn: str = "true") -> _Sweep:
@@ -223,7 +233,7 @@ class _Search:
             .groupBy("id", "degree")
             .agg(
                 F.expr(f"min(struct(-({score}) AS loss, NOT is_own, xxhash64(option), option, pull)) AS best"),
-                F.expr(f"max(if(is_own, struct(option, {score} AS score, {share} AS share), NULL)) AS own"),
+                F.expr(f"max(if(is_own, struct(option, total, {score} AS score, {share} AS share), NULL)) AS own"),
             )
         )
         swept = self._keep(
@@ -231,6 +241,7 @@ class _Search:
                 "id",
                 "degree",
                 "own.option AS before",
+                "own.total AS total",
                 f"if({has_turn}, best.option, own.option) AS after",
                 f"double(degree) * degree / {volume} > {_HEAVY_SHARE} * best.pull AS is_heavy",
                 f"bigint(own.share * {_UNITS}) AS modularity",
