@@ -58,5 +58,9 @@ def in_order(rows: Iterable[tuple]) -> list[tuple]:
     return sorted(rows, key=lambda row: [(value is not None, value) for value in row])
 
 
+def plan_of(rows: DataFrame) -> str:
+    return rows._jdf.queryExecution().executedPlan().toString()
+
+
 def runs_python(rows: DataFrame) -> bool:
-    return bool(PYTHON_NODES.search(rows._jdf.queryExecution().executedPlan().toString()))
+    return bool(PYTHON_NODES.search(plan_of(rows)))
