@@ -3,8 +3,10 @@
 Toxic text is mostly ordinary text, so two dictionaries trained on their own differ by chance far more than by
 toxicity. They are therefore trained against each other. The toxic one gets the words that cover the toxic sample and
 are rare in the ordinary one. The ordinary one gets the ordinary words that resemble those, and is appended to the
-toxic one, so that a harmless look-alike saves nothing. A logistic curve, fitted on texts that the dictionaries had
-not seen, turns the bytes saved in a text's best windows into a probability.
+toxic one, so that a harmless look-alike saves nothing.
+
+A logistic curve turns the bytes saved in a text's best windows into a probability. It is calibrated on all labelled
+texts, each measured by dictionaries that were trained without its family of copies.
 """
 
 from __future__ import annotations
@@ -12,18 +14,19 @@ from __future__ import annotations
 import heapq
 import zlib
 from collections import Counter, defaultdict
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ringwatch.llm.arrays import byte_batches, packed_words, unpacked
-from ringwatch.llm.documents import excerpt
-from ringwatch.runtime.scratch import materialize
+from ringwatch.llm.documents import excerpt, stored_lookup
+from ringwatch.llm.lsh_forest import shingles
 
 _BATCH_BYTES = 1024 * 1024
 _WINDOW_BYTES, _STEP_BYTES = 48, 32
@@ -34,6 +37,7 @@ _PRIMER = bytes(32)
 _FILLER = b"\1"
 
 _FOLDS = 3
+_FAMILY_WORDS = 5
 _MIN_TEXTS, _MIN_LIFT, _MIN_COVER = 3, 20, 0.25
 _MAX_WORD_BYTES = 64
 _RIDGE = 0.1
@@ -64,30 +68,25 @@ def fit_toxicity(
 ) -> ToxicityModel:
     """Learn from the documents that ``labels(doc_id, toxic)`` marks 0 or 1.
 
-    The sample is bounded: ``sample_rows`` documents of each class, chosen by hash, with at most ``sample_chars`` of
-    each. The share of toxic documents is counted over all labels. Null labels and ids are skipped, and a document is
-    toxic if any of its labels says so. Without examples of both classes every text scores about that share; without
-    any labels, about 0.
+    The dictionaries come from a bounded sample: ``sample_rows`` documents of each class, chosen by hash, with at most
+    ``sample_chars`` of each. The calibration reads every labelled text whole, and counts copies once. Null labels and
+    ids are skipped, and a document is toxic if any of its labels says so. If all labels are toxic, every text scores
+    about 1; if none is, about 0.
     """
+    docs = docs.select("doc_id", "text")
     known = labels.where(F.col("toxic").isin(0, 1)).groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic"))
-    known = materialize(known.join(docs.select("doc_id"), "doc_id", "left_semi"), toxic=F.expr("count_if(toxic = 1)"))
-    ordinary, toxic = (
-        known.rows.where(F.col("toxic") == label).orderBy(F.xxhash64("doc_id")).limit(sample_rows) for label in (0, 1)
-    )
-    drawn = docs.select("doc_id", "text").join(F.broadcast(ordinary.union(toxic)), "doc_id")
-    sample = drawn.groupBy("doc_id", "toxic").agg(F.max(excerpt(F.col("text"), sample_chars)).alias("text")).toArrow()
-    known.release()
+    known = stored_lookup(known.join(docs.select("doc_id"), "doc_id", "left_semi"))
+    sample = _training_sample(docs, known.rows, sample_rows, sample_chars)
+    vocabularies = _vocabularies(_plain_texts(sample["text"].combine_chunks()))
+    is_toxic, folds = sample["toxic"].to_numpy() == 1, sample["family"].to_numpy() % _FOLDS
 
-    texts, is_toxic = _one_per_family(sample.sort_by("doc_id"))
-    vocabularies = _vocabularies(texts)
-    savings = np.zeros((len(texts), 2))
-    for fold in range(_FOLDS):
-        seen = [row for row in range(len(texts)) if row % _FOLDS != fold]
-        meter = Savings(train_dictionaries([vocabularies[row] for row in seen], is_toxic[seen], dictionary_bytes))
-        for row in range(fold, len(texts), _FOLDS):
-            savings[row] = meter.of(texts[row])
-    calibration = _calibrate(savings, is_toxic, known.metrics["toxic"] / max(known.count, 1))
-    return ToxicityModel(train_dictionaries(vocabularies, is_toxic, dictionary_bytes), calibration)
+    def trained_without(fold: int) -> Dictionaries:
+        seen = np.flatnonzero(folds != fold)
+        return train_dictionaries([vocabularies[row] for row in seen], is_toxic[seen], dictionary_bytes)
+
+    tally = _held_out_savings(docs.join(known.rows, "doc_id"), [trained_without(fold) for fold in range(_FOLDS)])
+    known.release()
+    return ToxicityModel(train_dictionaries(vocabularies, is_toxic, dictionary_bytes), _calibrate(tally))
 
 
 def toxicity(text: Column, model: ToxicityModel) -> Column:
@@ -209,18 +208,42 @@ def _plain_texts(texts: pa.Array) -> Iterator[bytes]:
         yield from unpacked(*packed_words(batch)).to_pylist()
 
 
-def _one_per_family(sample: pa.Table) -> tuple[list[bytes], np.ndarray]:
-    """Thin out near copies, known by their lowest hash of five words, or their every word would look telling."""
-    families: dict[tuple[int, int], bytes] = {}
-    for text, label in zip(_plain_texts(sample["text"].combine_chunks()), sample["toxic"].to_pylist()):
-        words = text.split()
-        lowest = min(zlib.crc32(b" ".join(words[start : start + 5])) for start in range(max(1, len(words) - 4)))
-        families.setdefault((label, lowest), text)
-    by_label = sorted(families)
-    return [families[family] for family in by_label], np.array([label for label, _ in by_label], bool)
+def _families(texts: pa.Array) -> np.ndarray:
+    """Each text's lowest shingle hash, which its copies and most of its near copies share."""
+    # With a trailing space, even an empty text has a shingle.
+    filled = pc.binary_join_element_wise(texts.cast(pa.string()).fill_null(""), "", " ")
+    hashed = (shingles(batch, _FAMILY_WORDS) for batch in byte_batches(filled, _BATCH_BYTES))
+    return np.concatenate([np.minimum.reduceat(hashes, bounds[:-1]) for hashes, bounds in hashed]).view(np.int64)
+
+
+def _training_sample(docs: DataFrame, known: DataFrame, rows: int, chars: int) -> pa.Table:
+    """``(toxic, family, text)``, with one text per family, or every word of a much-copied text would look telling."""
+    ordinary, toxic = (known.where(f"toxic = {label}").orderBy(F.xxhash64("doc_id")).limit(rows) for label in (0, 1))
+    family = F.arrow_udf(lambda texts: pa.array(_families(texts)), "long")
+    drawn = docs.join(F.broadcast(ordinary.union(toxic)), "doc_id").withColumn("family", family("text"))
+    sample = drawn.groupBy("toxic", "family").agg(F.max(excerpt(F.col("text"), chars)).alias("text"))
+    return sample.toArrow().sort_by([("toxic", "ascending"), ("family", "ascending")])
+
+
+def _held_out_savings(labelled: DataFrame, by_fold: Sequence[Dictionaries]) -> pa.Table:
+    """How many families of each class show each pair of savings, as ``(toxic, best, mean, count)``.
+
+    A saving is a whole number of bytes within one window, so the table is small whatever the number of labels.
+    """
+
+    @F.arrow_udf("family long, best double, mean double")
+    def measured(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        meters = [Savings(dictionaries) for dictionaries in by_fold]
+        for batch in batches:
+            families = _families(batch)
+            savings = [meters[fold].of(plain) for fold, plain in zip(families % _FOLDS, _plain_texts(batch))]
+            yield pa.StructArray.from_arrays([families, *np.array(savings, float).T], ["family", "best", "mean"])
+
+    evidence = labelled.select("toxic", measured("text").alias("found")).select("toxic", "found.*").distinct()
+    return evidence.groupBy("toxic", "best", "mean").count().toArrow()
 
 
-def _vocabularies(texts: Sequence[bytes]) -> list[list[bytes]]:
+def _vocabularies(texts: Iterable[bytes]) -> list[list[bytes]]:
     """The distinct words of each text. A word is held in memory once, however many texts have it."""
     shared: dict[bytes, bytes] = {}
     return [[shared.setdefault(word, word) for word in set(text.split())] for text in texts]
@@ -230,13 +253,14 @@ def _logistic(log_odds: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(log_odds, -30, 30)))
 
 
-def _calibrate(savings: np.ndarray, is_toxic: np.ndarray, toxic_share: float) -> list[float]:
-    """Logistic regression by Newton's method, with the classes weighted back to their share among all labels."""
-    share = np.clip(toxic_share, 1e-6, 1 - 1e-6)
+def _calibrate(tally: pa.Table) -> list[float]:
+    """Logistic regression on the counted savings, by Newton's method. Sorting them makes every sum repeatable."""
+    tally = tally.sort_by([(name, "ascending") for name in tally.column_names])
+    is_toxic, best, mean, weights = (tally[name].to_numpy() for name in ("toxic", "best", "mean", "count"))
+    share = np.clip(weights @ is_toxic / max(weights.sum(), 1), 1e-6, 1 - 1e-6)
     coefficients = np.array([np.log(share / (1 - share)), 0.0, 0.0])
     if is_toxic.any() and not is_toxic.all():
-        inputs = np.column_stack([np.ones(len(savings)), savings])
-        weights = np.where(is_toxic, share / is_toxic.mean(), (1 - share) / (1 - is_toxic.mean()))
+        inputs = np.column_stack([np.ones(len(tally)), best, mean])
         ridge = np.diag([1e-6, _RIDGE, _RIDGE])
         for _ in range(200):
             fitted = _logistic(inputs @ coefficients)

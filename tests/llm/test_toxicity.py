@@ -39,6 +39,17 @@ def test_held_out_texts_are_told_apart(spark, model):
     assert sum(score for _, score in scores) / 500 == pytest.approx(0.2, abs=0.03)
 
 
+def test_labels_beyond_the_sample_calibrate_the_scores_and_copies_count_once(spark):
+    """Every toxic text holds an insult, but so do as many of the far more numerous ordinary ones."""
+    insulting = [(i, f"{prose(30, i)} blatherkin {prose(30, -i)}") for i in range(1, 241)]
+    plain = [(i, prose(30, i)) for i in range(241, 12_000)]
+    copies = [(i, insulting[0][1]) for i in range(-200, 0)]
+    rows = [*insulting, *plain, *copies]
+    model = fit_toxicity(corpus(spark, rows), labels(spark, [(i, int(i <= 120)) for i, _ in rows]), sample_rows=400)
+    scores = [score for (score,) in tuples(score_toxicity(corpus(spark, insulting), model), "toxicity")]
+    assert sum(scores) / len(scores) == pytest.approx(0.5, abs=0.05)
+
+
 def test_odd_rows_and_whole_texts(spark, model):
     long = prose(100_000, "long")
     clean = [(None, None), (1, ""), (2, "twice"), (2, "twice"), (3, long)]
