@@ -66,21 +66,22 @@ def mix_sources(
     weights: Mapping[str | None, float],
     block_size: int = 8,
     size: Column | None = None,
-    max_epochs: int = 4,
+    max_epochs: int | None = None,
     seed: int = 0,
 ) -> DataFrame:
     """The documents with their place in the mixture; sorting by ``position`` gives the training order.
 
     Weights and ``block_size`` count documents, or units of ``size`` such as tokens. A document belongs to the block
-    in which it starts. The mixture ends once every document has been served. Until then smaller sources start over,
-    in up to ``max_epochs`` passes; after that their slots stay empty, and the others keep their ratios.
+    in which it starts. The mixture ends once every document has been served. Until then smaller sources start over
+    as often as their weights ask for. If ``max_epochs`` is given, a source stops after so many passes: its slots then
+    stay empty, it falls behind its weight, and the others keep their ratios.
 
     Adds ``weight``, ``epoch``, ``block``, ``release``, ``deadline``, ``slot`` and ``position``, replacing columns
     of those names. Null is a source like any other. A source without a positive weight is not mixed: its rows are
     returned once, with a null slot. A null or empty size counts as 1. Repeated rows each get a place, and ids may be
     null. Equal deadlines go to the source that sorts first. An empty table gives an empty mixture.
     """
-    if block_size < 1 or max_epochs < 1:
+    if block_size < 1 or (max_epochs is not None and max_epochs < 1):
         raise ValueError("block_size and max_epochs must be positive.")
     spark = docs.sparkSession
     slice_bits = (_SLICES_PER_PARTITION * shuffle_partitions(spark)).bit_length()
@@ -104,11 +105,17 @@ def mix_sources(
     last_blocks = slices.join(timetable, "stream").withColumn("block", F.expr(f"(total - 1) div {block_size}"))
     last_slot = last_blocks.agg(F.max(F.expr(_SLOT))).first()[0]
 
+    # A document comes round again for as long as it falls into a block that is released by the last slot.
+    released = f"({(last_slot or 0) + 1}L * share + period - 1) div period"
+    last_epoch = F.expr(f"greatest((({released}) * {block_size} - 1 - offset) div total, 0)")
+    if max_epochs is not None:
+        last_epoch = F.least(last_epoch, F.lit(max_epochs - 1))
+
     placed = (
         drawn.join(slices, ["stream", "slice"])
         .withColumn("offset", F.col("before") + _units_before(["stream", "slice"], ["draw", "units"]))
         .join(timetable, "stream", "left")
-        .withColumn("epoch", F.explode(F.sequence(F.lit(0), F.lit(max_epochs - 1))))
+        .withColumn("epoch", F.explode(F.sequence(F.lit(0), last_epoch.cast("int"))))
         .withColumn("offset", F.expr("offset + epoch * total"))
         .withColumn("block", F.expr(f"offset div {block_size}"))
         .withColumn("slot", F.expr(_SLOT))

@@ -45,6 +45,19 @@ def test_every_prefix_is_within_one_block_of_the_weights(spark):
         assert all(abs(served[name] - (row.slot + 1) * share / 31) < 1 for name, share in shares.items())
 
 
+@pytest.mark.parametrize("block_size", [1, 8])
+def test_a_tiny_source_keeps_up_with_its_weight_to_the_end(spark, block_size):
+    docs = sources(spark, large=6000, small=300, tiny=5)
+    weights = temperature_weights(docs)
+    rows = mix_sources(docs, weights, block_size).orderBy("position").collect()
+    assert [row.position for row in rows] == list(range(len(rows)))
+    assert sorted(row.doc_id for row in rows if row.epoch == 0) == list(range(6305))
+    served, period = Counter(), sum(weights.values())
+    for row in rows[::block_size]:
+        served[row.source] += 1
+        assert all(abs(served[name] - (row.slot + 1) * share / period) < 1 for name, share in weights.items())
+
+
 def test_the_order_depends_on_the_seed_and_not_on_partitioning(spark, cramped):
     def order(session, partitions, seed):
         docs = sources(session, a=60, b=25).repartition(partitions)
