@@ -9,11 +9,13 @@ from itertools import combinations, islice
 import pytest
 
 from ringwatch.operators import sketches
-from ringwatch.operators.collusion import collusion_group_search
+from ringwatch.operators.collusion import CollusionRule, collusion_group_search
 from ringwatch.operators.orders import edge_sample
 from ringwatch.operators.similarity import similar_seller_routes
 from ringwatch.queries import orders as queries
 from ringwatch.queries.shared_sql import RISK
+from ringwatch.operators.skew import tiled_join
+from ringwatch.runtime.limits import TILE_ROWS
 from ringwatch.runtime.literals import local_table
 from ringwatch.runtime.scratch import materialize
 from ringwatch.sources.tables import Marketplace
@@ -115,6 +117,27 @@ def test_groups_of_any_shape_are_found_above_popular_routes_and_without_outsider
     assert (sorted(groups), last) == (sorted(planted), popular_route)
 
 
+def test_a_seller_in_every_group_does_not_bring_all_its_warehouses_to_each(spark, monkeypatch):
+    session, matches = spark.newSession(), []
+    session.conf.set(TILE_ROWS.setting, "50")
+
+    def counted(*arguments):
+        joined = tiled_join(*arguments)
+        matches.append(joined.count())
+        return joined
+
+    monkeypatch.setattr("ringwatch.operators.collusion.tiled_join", counted)
+    planted = [([0, 1, *range(10 * n, 10 * n + 3)], [10 * n, 10 * n + 1]) for n in range(1, 101)]
+    rows = [(member, depot, 10) for members, used in planted for member in members for depot in used]
+    rows.append((5000, 5000, 100_000))
+    table = local_table(session, rows, "source_node_id long, target_node_id long, order_count long")
+    rings = local_table(session, [], "node_id long, wcc_entity long")
+    # Sellers 0 and 1 ship everywhere, so a group holds only 100 of its members' 4,060 orders.
+    found = collusion_group_search(materialize(table).rows, rings, CollusionRule(min_seller_share=0.02))
+    assert sorted(groups_by_rank(found)) == planted
+    assert max(matches) <= len(rows)
+
+
 def test_overlapping_circles_are_found_even_where_they_make_up_most_of_a_channel(spark, sample_data):
     groups = groups_by_rank(queries.channel_collusion_groups(spark, str(sample_data / "sf0.001")))
     assert sorted((len(members), len(used)) for members, used in groups) == [(4, 7), (6, 4), (8, 3)]
