@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from ringwatch.graph.links import Links, PlacedEdges, both_ways
 from ringwatch.graph.projection import Graph
 from ringwatch.operators.ordering import Order, with_row_number
-from ringwatch.operators.skew import lookup_join, with_group_sum
+from ringwatch.operators.skew import SHARD, lookup_join, with_group_sum
 from ringwatch.runtime.parallel import in_parallel
 from ringwatch.runtime.scratch import Materialized, materialize
 
@@ -225,10 +225,15 @@ class _Search:
         score = f"pull - double(degree) * (total - if(is_own, degree, 0)) / {volume}"
         share = f"({2 if level.bipartite else 1} * pull - degree / {volume} * total) / {volume}"
         # A weightless offer to itself makes staying an option for every node.
+        stays = members.selectExpr("id", "degree", "label AS option", "total", "0 AS weight", "true AS is_own")
+        moves = offers.selectExpr("dst", "dst_degree", "label", "total", "weight", "false")
+        options, place = stays.union(moves), ["id"]
+        if hubs := level.links.hubs:
+            options, place = hubs.named("id").spread_on(options, "option"), ["id", SHARD]
+        # One shuffle brings a node's options together, so they are added up and compared without being moved again.
         chosen = (
-            members.selectExpr("id", "degree", "label AS option", "total", "0 AS weight", "true AS is_own")
-            .union(offers.selectExpr("dst", "dst_degree", "label", "total", "weight", "false"))
-            .groupBy("id", "degree", "option", "total")
+            options.repartition(*place)
+            .groupBy(*place, "degree", "option", "total")
             .agg(F.expr("sum(weight) AS pull"), F.expr("max(is_own) AS is_own"))
             .groupBy("id", "degree")
             .agg(

@@ -48,6 +48,11 @@ class Manifest:
     def folders(self) -> list[str]:
         return [*self.base, *self.changes]
 
+    @property
+    def has_many_changes(self) -> bool:
+        """Whether the changes have reached a quarter of the base's size."""
+        return 4 * sum(self.changes.values()) >= sum(self.base.values())
+
 
 class _Versioned:
     """The numbered manifests of one stored name."""
@@ -225,7 +230,7 @@ class Table(_Versioned):
 
     def _compacted(self, manifest: Manifest) -> Manifest:
         """Merge the change sets into one. The base is rewritten only once they reach a quarter of its size."""
-        if 4 * sum(manifest.changes.values()) >= sum(manifest.base.values()):
+        if manifest.has_many_changes:
             return replace(manifest, base=self._write(self._rows(manifest)), changes={})
         return replace(manifest, changes=self._write(self._net_changes(manifest)))
 
@@ -246,8 +251,11 @@ class Table(_Versioned):
             return rows
         if not manifest.keys:
             return rows.union(self._scan(manifest.changes, rows.schema))
-        # Spark knows the size of a plain scan, and broadcasts small changes instead of shuffling the base.
         changes = self._scan(manifest.changes, rows.schema)
+        if manifest.combine and manifest.has_many_changes:
+            # Picking out the changed keys would shuffle more than regrouping all of them once.
+            return _combined(rows.union(changes), manifest).select(rows.columns)
+        # Spark knows the size of a plain scan, and broadcasts small changes instead of shuffling the base.
         is_changed = [rows[key].eqNullSafe(changes[key]) for key in manifest.keys]
         if manifest.combine:
             touched = _combined(rows.join(changes, is_changed, "left_semi").union(changes), manifest)

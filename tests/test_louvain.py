@@ -9,6 +9,7 @@ from ringwatch.graph.louvain import consecutive_ids, louvain
 from ringwatch.graph.marketplace import logistics_graph, order_graph
 from ringwatch.graph.metrics import modularity_by_group
 from ringwatch.runtime.literals import local_table
+from ringwatch.runtime.scratch import materialize
 from ringwatch.sources.tables import Marketplace
 from tests import brute_force
 from tests.builders import plain_graph, rows_of, two_sided_graph
@@ -42,6 +43,18 @@ def test_two_bridged_triangles_and_lone_nodes(spark):
     assert sum(share for (share,) in shares) == pytest.approx(5 / 14)
 
 
+def test_a_sweep_shuffles_the_options_of_its_nodes_once(spark, monkeypatch, capsys):
+    def explained(rows, **metrics):
+        if "open_gain" in metrics:
+            rows.explain()
+        return materialize(rows, **metrics)
+
+    monkeypatch.setattr("ringwatch.graph.louvain.materialize", explained)
+    assert communities(plain_graph(spark, [(1, 2), (3, 4)])) == {1: 0, 2: 0, 3: 1, 4: 1}
+    opening = capsys.readouterr().out.split("== Physical Plan ==")[1]
+    assert opening.count("Exchange hashpartitioning") == 1
+
+
 def test_disjoint_pairs_do_not_chase_each_other(spark):
     found = communities(plain_graph(spark, [(2 * pair, 2 * pair + 1) for pair in range(1000)]))
     assert found == {node: node // 2 for node in range(2000)}

@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from ringwatch.operators import reports
 from ringwatch.operators.scoring import current_risk
 from ringwatch.queries.catalog import QUERIES
+from ringwatch.sources.store import Store
 from ringwatch.sources.tables import Marketplace
-from tests.builders import order, seller, warehouse, write_tables
+from tests.builders import order, rows_of, seller, warehouse, write_tables
 
 
 @pytest.fixture
@@ -75,6 +76,14 @@ def test_reading_an_accumulated_table_regroups_only_the_changed_keys(spark, stor
     assert re.search("BroadcastHashJoin LeftAnti.*HashAggregate.*BroadcastHashJoin LeftSemi", text, re.DOTALL)
 
 
+def test_reading_an_accumulated_table_with_many_changes_shuffles_it_once(cramped, plan):
+    totals = Store(cramped).table("totals")
+    for keys in (cramped.range(100), cramped.range(50, 150)):
+        totals.accumulate(keys.withColumn("total", F.lit(1).cast("long")), {"total": "sum"})
+    assert len(re.findall(r"\(\d+\) Exchange", plan(totals.read()))) == 1
+    assert rows_of(totals.read()) == [(key, 2 if 50 <= key < 100 else 1) for key in range(150)]
+
+
 def test_the_names_of_a_huge_entity_are_limited_before_the_shuffle(plan):
     assert re.search(r"row_number\(\), 3, Partial", plan("duplicate_identity_groups"))
 
