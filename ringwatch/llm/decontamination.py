@@ -1,10 +1,10 @@
-"""Find benchmark items inside documents, with the result of comparing every item with every window of its length.
+"""Find benchmark items inside documents by SimHash (Charikar, 2002) and multi-index hashing (Norouzi et al., 2012).
 
-1. The heaviest shingles of an item are its anchors: so many that all the others together stay below the threshold.
-   Every leak therefore holds an anchor word for word, wherever it was edited or cut (Chaudhuri et al., 2006).
-2. Windows no longer than a shingle slide over every document, so densely that each shingle holds one. Each gets the
-   64-bit SimHash of its words (Charikar, 2002) and is looked up among those of the anchors by multi-index hashing
-   (Norouzi et al., 2012). The anchor that a leak holds is unedited, so it is at distance 0.
+1. An item is indexed by the 64-bit SimHash of every window of nearly its own length, and of its anchors. Those are
+   its heaviest shingles, so many that all the others together stay below the threshold (Chaudhuri et al., 2006).
+2. Windows of the same lengths slide over every document, and one search finds all fingerprints within the Hamming
+   ``radius``. An edit can push a long window out of any radius, but every leak holds an anchor word for word, at
+   distance 0. So the result is that of comparing every item with every window of its length.
 3. The passage around each hit is cut in the same pass. Every window of the item's length in it is compared with the
    item by weighted shingles. Only those passages are shuffled, never the corpus.
 
@@ -31,10 +31,13 @@ _LANES = range(8)
 _WORDS_PER_METHOD = 9
 _EACH_BYTE = 0x0101010101010101
 _WORD = r"[\p{L}\p{M}\p{N}]+"
+_SHORT_WORD_BYTES = 3
 _DECIMALS = 9
 
 
-def find_leaks(docs: DataFrame, benchmark: DataFrame, threshold: float = 0.8, shingle_words: int = 5) -> DataFrame:
+def find_leaks(
+    docs: DataFrame, benchmark: DataFrame, threshold: float = 0.8, shingle_words: int = 5, radius: int = 7
+) -> DataFrame:
     """``(doc_id, item_id, similarity, first_word)`` for each item of ``benchmark(item_id, text)`` in a document.
 
     Words are lower-case runs of letters and digits. The similarity is the weighted share of the item's distinct
@@ -43,32 +46,42 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, threshold: float = 0.8, sh
 
     Items shorter than a shingle or two words are ignored, and null or empty texts hold nothing. Texts of any length
     are searched whole. Ids may be null or repeated: each distinct row is reported once. Other columns are ignored,
-    and either table may be empty. A pair that shares no shingle is never reported.
+    and either table may be empty. A pair that shares no shingle is never reported. A passage is compared with an item
+    if two of their fingerprints differ in at most ``radius`` bits.
     """
-    return _leaks(docs, benchmark, threshold, shingle_words).drop(*ROW_KEY)
+    return _leaks(docs, benchmark, threshold, shingle_words, radius).drop(*ROW_KEY)
 
 
 def drop_contaminated(
-    docs: DataFrame, benchmark: DataFrame, threshold: float = 0.8, shingle_words: int = 5
+    docs: DataFrame, benchmark: DataFrame, threshold: float = 0.8, shingle_words: int = 5, radius: int = 7
 ) -> DataFrame:
     """The rows in which ``find_leaks`` finds nothing, unchanged and with their repeats."""
-    leaking = stored_lookup(_leaks(docs, benchmark, threshold, shingle_words).select(*ROW_KEY).distinct())
+    leaking = stored_lookup(_leaks(docs, benchmark, threshold, shingle_words, radius).select(*ROW_KEY).distinct())
     return join_by_row(docs, leaking.rows, "left_anti")
 
 
 def window_fingerprints(texts: DataFrame, lengths: Sequence[int], stride: int) -> DataFrame:
-    """Replace the hashed ``words`` by ``word_count`` and the ``start``, ``length`` and ``simhash`` of each window.
+    """Replace the hashed ``words`` by ``word_count`` and the ``start``, ``length`` and ``simhash`` of each window."""
+    rows = _with_simhashes(_with_starts(texts, min(lengths), stride), "words", lengths)
+    return _by_window(rows, [name for name in texts.columns if name != "words"], _simhashes(lengths), lengths)
+
+
+def _with_starts(texts: DataFrame, shortest: int, stride: int) -> DataFrame:
+    starts = f"explode(sequence(0, greatest(size(words) - {shortest}, 0), {stride})) AS start"
+    return texts.selectExpr("*", "size(words) AS word_count", starts)
+
+
+def _with_simhashes(rows: DataFrame, voters: str, lengths: Sequence[int]) -> DataFrame:
+    """Add ``simhash<length>`` for the ``voters`` from ``start`` on.
 
     The 64 votes are counted eight at a time, in the bytes of eight numbers, and each length carries on from the
     count of the one before it.
     """
-    kept = [*(name for name in texts.columns if name != "words"), "word_count", "start"]
-    starts = f"explode(sequence(0, greatest(size(words) - {min(lengths)}, 0), {stride})) AS start"
-    rows = texts.selectExpr("*", "size(words) AS word_count", starts, *(f"0L AS votes{lane}" for lane in _LANES))
-    carried, counted = [*kept, "words"], 0
-    for length in (n for n in STRIDES if n in lengths or _WORDS_PER_METHOD <= n < max(lengths)):
+    carried, counted = rows.columns, 0
+    rows = rows.selectExpr("*", *(f"0L AS votes{lane}" for lane in _LANES))
+    for length in (n for n in STRIDES if n in lengths or _WORDS_PER_METHOD <= n < max(lengths, default=0)):
         added = range(counted, length)
-        rows = rows.selectExpr("*", *(f"coalesce(get(words, start + {at}), 0L) AS word{at}" for at in added))
+        rows = rows.selectExpr("*", *(f"coalesce(get({voters}, start + {at}), 0L) AS word{at}" for at in added))
         ballots = {lane: " + ".join(f"(word{at} >> {lane} & {_EACH_BYTE})" for at in added) for lane in _LANES}
         rows = rows.selectExpr(*carried, *(f"votes{lane} + {ballots[lane]} AS votes{lane}" for lane in _LANES))
         # The bias lifts a byte to 64 or more just if the ones have the majority.
@@ -76,13 +89,23 @@ def window_fingerprints(texts: DataFrame, lengths: Sequence[int], stride: int) -
         simhash = " | ".join(f"((votes{lane} + {bias} >> 6 & {_EACH_BYTE}) << {lane})" for lane in _LANES)
         # The generator ends a method of the generated code. One method for all lengths would be too long to compile.
         rows = rows.select("*", F.explode(F.array(F.expr(simhash))).alias(f"simhash{length}"))
-        carried, counted = [*carried, f"simhash{length}"], length
-    by_length = F.posexplode(F.array(*[f"simhash{length}" for length in lengths])).alias("rung", "simhash")
-    windows = rows.select(*kept, by_length).withColumn("length", _numbers(lengths)[F.col("rung")])
+        carried, counted = [*carried, f"simhash{length}"] if length in lengths else carried, length
+    return rows.select(carried)
+
+
+def _simhashes(lengths: Sequence[int]) -> Column:
+    return F.array(*[f"simhash{length}" for length in lengths])
+
+
+def _by_window(rows: DataFrame, kept: Sequence[str], simhashes: Column, lengths: Sequence[int]) -> DataFrame:
+    windows = rows.select(*kept, "word_count", "start", F.posexplode(simhashes).alias("rung", "simhash"))
+    windows = windows.withColumn("length", _numbers(lengths)[F.col("rung")])
     return windows.where("start + length <= word_count").drop("rung")
 
 
-def hamming_join(probes: DataFrame, targets: DataFrame, radius: int, columns: Sequence[str] = ("*",)) -> DataFrame:
+def hamming_join(
+    probes: DataFrame, targets: DataFrame, radius: int, columns: Sequence[str] = ("*",), exact_length: int = 0
+) -> DataFrame:
     """All pairs of one ``length`` whose ``simhash`` and ``target`` differ in at most ``radius`` bits.
 
     A fingerprint is cut into four blocks. Two within the radius differ in at most a quarter of it in one block, and
@@ -92,19 +115,24 @@ def hamming_join(probes: DataFrame, targets: DataFrame, radius: int, columns: Se
     count once. The probes of a corpus outweigh its text many times, so they are never shuffled: the index comes to
     them. A small index holds the variants of its blocks. For a larger one the probes try the variants instead, and
     are computed once more for each further part that the index has to be cut into. ``columns`` are the expressions
-    to keep of a pair, so that wide probes are narrowed before anything is stored.
+    to keep of a pair, so that wide probes are narrowed before anything is stored. Fingerprints of
+    ``exact_length`` words only pair if they are equal, for windows so short that many are near by chance.
     """
     flips = [mask for mask in range(2**_BLOCK_BITS) if mask.bit_count() <= radius // _BLOCKS]
+    is_exact = F.expr(f"(key >> {_BLOCK_BITS}) div {_BLOCKS} = {exact_length}")
 
     def varied(rows: DataFrame) -> DataFrame:
-        return rows.withColumn("flip", F.explode(_numbers(flips))).withColumn("key", F.expr("key ^ flip")).drop("flip")
+        flip = F.explode(F.when(is_exact, _numbers([0])).otherwise(_numbers(flips)))
+        return rows.withColumn("flip", flip).withColumn("key", F.expr("key ^ flip")).drop("flip")
 
     def near(asked: DataFrame, held: DataFrame) -> DataFrame:
-        pairs = asked.join(held, "key").where(f"bit_count(simhash ^ target) <= {radius}")
+        allowed = f"if(length = {exact_length}, 0, {radius})"
+        pairs = asked.join(held, "key").where(f"bit_count(simhash ^ target) <= {allowed}")
         return pairs.drop("key").selectExpr(*columns)
 
-    probes = probes.withColumn("key", _block_keys("simhash", radius))
-    index = materialize(targets.distinct().withColumn("key", _block_keys("target", radius)).drop("length"))
+    probes = probes.withColumn("key", _block_keys("simhash", radius, exact_length))
+    targets = targets.distinct().withColumn("key", _block_keys("target", radius, exact_length))
+    index = materialize(targets.drop("length"))
     if fits_broadcast(index.rows, index.count * len(flips)):
         return near(probes, F.broadcast(varied(index.rows)))
     # Storing each pass keeps the parts from being in memory together.
@@ -117,21 +145,27 @@ def _numbers(values: Sequence[int]) -> Column:
     return F.expr(f"array({', '.join(map(str, values))})")
 
 
-def _block_keys(fingerprint: str, radius: int) -> Column:
+def _block_keys(fingerprint: str, radius: int, exact_length: int) -> Column:
     """One row per block that the radius needs, holding the window length, the block's number and its bits."""
     blocks = range(min(radius + 1, _BLOCKS))
     bits = [f"({fingerprint} >> {block * _BLOCK_BITS} & {2**_BLOCK_BITS - 1})" for block in blocks]
-    keys = [f"(length * {_BLOCKS} + {block} << {_BLOCK_BITS}) | {bits[block]}" for block in blocks]
-    return F.explode(F.array(*map(F.expr, keys)))
+    keys = [F.expr(f"(length * {_BLOCKS} + {block} << {_BLOCK_BITS}) | {bits[block]}") for block in blocks]
+    return F.explode(F.when(F.col("length") == exact_length, F.array(keys[0])).otherwise(F.array(*keys)))
 
 
 def _words() -> Column:
     return F.regexp_extract_all(F.lower(F.coalesce("text", F.lit(""))), F.lit(_WORD), 0).alias("words")
 
 
-def _voters(texts: DataFrame) -> DataFrame:
+def _lone_voters() -> Column:
     """Hash each of the ``words`` alone, so that a fingerprint does not depend on what surrounds its window."""
-    return texts.withColumn("words", F.expr("transform(words, word -> xxhash64(word))"))
+    return F.expr("transform(words, word -> xxhash64(word))")
+
+
+def _paired_voters() -> Column:
+    """Hash a short word together with the next one, or all long windows full of "the" and "of" would look alike."""
+    partner = f"if(octet_length(word) <= {_SHORT_WORD_BYTES}, get(words, at + 1), NULL)"
+    return F.expr(f"transform(words, (word, at) -> xxhash64(word, {partner}))")
 
 
 def _shingles(words: str, width: int) -> Column:
@@ -139,12 +173,16 @@ def _shingles(words: str, width: int) -> Column:
     return F.expr(f"transform({starts}, (word, at) -> slice({words}, at + 1, {width}))")
 
 
-def _leaks(docs: DataFrame, benchmark: DataFrame, threshold: float, shingle_words: int) -> DataFrame:
+def _leaks(docs: DataFrame, benchmark: DataFrame, threshold: float, shingle_words: int, radius: int) -> DataFrame:
     listed = benchmark.select("item_id", _words()).where(F.size("words") >= max(shingle_words, 2))
-    listed = materialize(listed.withColumn("item", F.xxhash64("words"))).rows
-    shingles = materialize(_weighted_shingles(listed.drop("item_id").distinct(), shingle_words)).rows
-
-    hits = materialize(_hits(docs, _anchors(shingles, threshold), shingle_words)).rows
+    fitting = [F.when(F.size("words") >= length + stride, length) for length, stride in STRIDES.items()]
+    listed = listed.withColumns({"item": F.xxhash64("words"), "own_length": F.greatest(*fitting)})
+    stored = materialize(listed, lengths=F.collect_set("own_length"))
+    listed, items = stored.rows, stored.rows.drop("item_id").distinct()
+    shingles = materialize(_weighted_shingles(items, shingle_words)).rows
+
+    anchors = _anchors(shingles, threshold)
+    hits = materialize(_hits(docs, items, stored.metrics["lengths"], anchors, shingle_words, radius)).rows
     best = _best_windows(hits, shingles, shingle_words).where(F.col("similarity") >= threshold)
     names = stored_lookup(listed.select("item", "item_id").distinct(), F.octet_length(F.expr("string(item_id)")))
     named = salted_join(best, names, "item", F.col("id_hash"))
@@ -171,17 +209,38 @@ def _anchors(shingles: DataFrame, threshold: float) -> DataFrame:
     return reached.where(F.col("reached") >= threshold - 10**-_DECIMALS).select("item", "item_words", "words")
 
 
-def _hits(docs: DataFrame, anchors: DataFrame, width: int) -> DataFrame:
-    """The distinct passages that hold every window around an anchor: three item lengths, with the hit in the second."""
-    length = max(n for n in STRIDES if n <= width)
-    stride = min(STRIDES[length], width - length + 1)
-    targets = window_fingerprints(_voters(anchors), [length], stride=1)
-    targets = targets.selectExpr("item", "item_words", "length", "simhash AS target")
-    texts = docs.select("doc_id", *row_key(docs), _words()).withColumn("spelled", F.col("words"))
-    probes = window_fingerprints(_voters(texts), [length], stride).drop("word_count")
+def _hits(
+    docs: DataFrame, items: DataFrame, own_lengths: Sequence[int], anchors: DataFrame, width: int, radius: int
+) -> DataFrame:
+    """The distinct passages with a fingerprint near one of an item's: three item lengths, the hit in the second."""
+    short = max(n for n in STRIDES if n <= width)
+    lengths = sorted(n for n in own_lengths if n > short)
+    indexed = ["item", "item_words", "length", "simhash AS target"]
+    targets = window_fingerprints(anchors.withColumn("words", _lone_voters()), [short], stride=1).selectExpr(*indexed)
+    if lengths:
+        whole = items.withColumns({"item_words": F.size("words"), "words": _paired_voters()})
+        windows = window_fingerprints(whole, lengths, stride=1).where("length = own_length")
+        targets = targets.union(windows.selectExpr(*indexed))
+    probes = _probes(docs, lengths, short, min(STRIDES[short], width - short + 1))
     begin = "int(greatest(start div item_words - 1, 0) * item_words)"
     place = [f"{begin} AS passage_start", f"slice(spelled, {begin} + 1, 3 * item_words) AS passage"]
-    return hamming_join(probes, targets, 0, ["doc_id", *ROW_KEY, "item", "item_words", *place]).distinct()
+    return hamming_join(probes, targets, radius, ["doc_id", *ROW_KEY, "item", "item_words", *place], short).distinct()
+
+
+def _probes(docs: DataFrame, lengths: Sequence[int], short: int, short_stride: int) -> DataFrame:
+    """In one pass, the windows of all ``lengths`` at their own strides, and ``short`` ones in every shingle."""
+    texts = docs.select("doc_id", *row_key(docs), _words())
+    texts = texts.withColumns({"spelled": F.col("words"), "paired": _paired_voters(), "words": _lone_voters()})
+    step = STRIDES[min(lengths)] if lengths else short_stride
+    rows = _with_simhashes(_with_starts(texts, short, step), "paired", lengths).withColumnRenamed("start", "step")
+    rows = rows.withColumn("ahead", F.explode(_numbers(range(0, step, short_stride))))
+    rows = _with_simhashes(rows.withColumn("start", F.expr("step + ahead")), "words", [short])
+    # Strides grow with the lengths and divide each other, so the lengths that are due are always the first ones.
+    due = _simhashes([short])
+    for stride in sorted({STRIDES[length] for length in lengths}):
+        fitting = _simhashes([short, *(length for length in lengths if STRIDES[length] <= stride)])
+        due = F.when(F.col("start") % stride == 0, fitting).otherwise(due)
+    return _by_window(rows, ["doc_id", *ROW_KEY, "spelled"], due, [short, *lengths]).drop("word_count")
 
 
 def _best_windows(hits: DataFrame, shingles: DataFrame, width: int) -> DataFrame:

@@ -5,7 +5,7 @@ from collections import Counter
 
 import pytest
 
-from ringwatch.llm import documents
+from ringwatch.llm import decontamination, documents
 from ringwatch.llm.decontamination import STRIDES, drop_contaminated, find_leaks, hamming_join, window_fingerprints
 from ringwatch.runtime import scratch
 from ringwatch.runtime.literals import local_table
@@ -127,6 +127,21 @@ def test_verbatim_items_are_always_found_and_most_edited_ones(spark):
     assert len(found) - len(items) >= 0.9 * (len(expected) - len(items)) > 30
 
 
+def test_the_radius_finds_copies_in_which_every_window_of_the_items_length_is_edited(spark, monkeypatch):
+    anchors = decontamination._anchors
+    monkeypatch.setattr(decontamination, "_anchors", lambda *arguments: anchors(*arguments).limit(0))
+    # The items and their damaged copies are made up for the test.
+    items, docs = [(i, prose(40 + i % 20, i)) for i in range(100)], []
+    for i, text in items:
+        parts = text.split()
+        parts[len(parts) // 2] = "edit"
+        docs.append((i, " ".join([prose(i % 11, ("a", i)), *parts, prose(9, ("b", i))])))
+    tables = corpus(spark, docs), benchmark(spark, items)
+    found = tuples(find_leaks(*tables), "doc_id", "item_id")
+    assert len(found) >= 90 and all(doc_id == item_id for doc_id, item_id in found)
+    assert find_leaks(*tables, radius=0).count() < 30
+
+
 def test_every_edited_or_shortened_copy_that_reaches_the_threshold_is_found(spark):
     # The items and their damaged copies are made up for the test.
     items, copies = [(n, prose(n, n)) for n in (15, 24, 29, 33, 36, 47, 59)], []
