@@ -3,6 +3,7 @@
 import pytest
 
 import corpus_pipeline
+from ringwatch.llm.decontamination import hamming_join
 from ringwatch.runtime.literals import local_table
 from tests.llm.corpora import edited, in_order, prose, tuples, with_extras
 from tests.test_recovery import losing_executors
@@ -35,6 +36,21 @@ def test_every_stage_takes_effect_and_spares_the_clean_rows_while_executors_are_
     assert set(tuples(mixture, *EXTRAS)) == {("mine",) * len(EXTRAS)}
 
 
+def test_decontamination_searches_item_length_windows_within_a_radius(spark, tmp_path, monkeypatch):
+    searches = []
+
+    def recorded(probes, targets, radius, *others):
+        searches.append((radius, tuples(targets.select("length").distinct())))
+        return hamming_join(probes, targets, radius, *others)
+
+    monkeypatch.setattr("ringwatch.llm.decontamination.hamming_join", recorded)
+    item = prose(40, "item")
+    folder = write_tables(spark, tmp_path, [(1, edited(item, 1, 0)), (2, prose(40, 2))], items=[(1, item)])
+    kept = corpus_pipeline.remove_contaminated(spark, spark.read.parquet(f"{folder}/documents.parquet"), folder)
+    assert tuples(kept, "doc_id") == [(2,)]
+    assert searches == [(7, [(5,), (29,)])]
+
+
 @pytest.mark.parametrize("name, stage", corpus_pipeline.STAGES)
 def test_a_stage_keeps_the_columns_of_an_empty_table(spark, tmp_path, name, stage):
     folder = write_tables(spark, tmp_path, [])
