@@ -49,7 +49,12 @@ def page_rank(
         ranks = _alternate_sides(graph, links, damping, iterations)
     else:
         ranks = _update_all(graph, bases.toDF("src", "pagerank"), damping, iterations)
-    return graph.with_values(ranks.toDF("id", "pagerank")).withColumn("pagerank", F.coalesce("pagerank", base))
+    ranked = graph.with_values(ranks.toDF("id", "pagerank")).withColumn("pagerank", F.coalesce("pagerank", base))
+    if not graph.is_single_hop:
+        return ranked
+    # Types that no edge points to keep their base. As a branch of their own, they can be read without the edges.
+    receives = F.col("node_type").isin([kind.target_type for kind in graph.relationships.values()])
+    return ranked.where(receives).unionByName(graph.vertices.where(~receives).withColumn("pagerank", base))
 
 
 def _update_all(graph: Graph, ranks: DataFrame, damping: float, iterations: int) -> DataFrame:

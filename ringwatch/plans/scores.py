@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Callable, Mapping, Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,7 +12,7 @@ from ringwatch.functions.risk import DEFAULT_POLICY, RiskPolicy
 from ringwatch.graph.louvain import louvain
 from ringwatch.graph.marketplace import SELLER, of_type, order_graph
 from ringwatch.graph.pagerank import page_rank
-from ringwatch.graph.projection import NATURAL, UNDIRECTED, Graph
+from ringwatch.graph.projection import NATURAL, Graph
 from ringwatch.operators.history import latest_rows
 from ringwatch.operators.identity import resolve_entities
 from ringwatch.operators.scoring import current_risk, seller_risk_master
@@ -52,13 +53,18 @@ def order_graph_scores(graph: Graph) -> dict[str, DataFrame]:
     return {PAGERANK: of_type(ranks, SELLER, "pagerank"), COMMUNITIES: of_type(communities, SELLER, "community")}
 
 
+def _oriented(graph: Graph, orientation: str) -> Graph:
+    kinds = {name: replace(kind, orientation=orientation) for name, kind in graph.relationships.items()}
+    return graph if orientation == NATURAL else replace(graph, relationships=kinds)
+
+
 def graph_scores(
     tables: Marketplace, project: Projection = order_graph, orientation: str = NATURAL
 ) -> dict[str, DataFrame]:
     """The three score tables. The order graph and the shared-bank graph are worked on side by side."""
     by_orders, components = in_parallel(
         tables.spark,
-        lambda: order_graph_scores(project(tables).undirected() if orientation == UNDIRECTED else project(tables)),
+        lambda: order_graph_scores(_oriented(project(tables), orientation)),
         lambda: seller_components(tables.sellers),
     )
     return {**by_orders, ENTITIES: components}
@@ -112,21 +118,26 @@ def refresh_graph_scores(
             log.warning("Refreshing the graph scores failed and is tried again: %s", str(error).partition("\n")[0])
 
 
-def build_risk_master(tables: Marketplace, store: Store, policy: RiskPolicy = DEFAULT_POLICY) -> DataFrame:
+def build_risk_master(
+    tables: Marketplace, store: Store, policy: RiskPolicy = DEFAULT_POLICY, project: Projection = order_graph
+) -> DataFrame:
     """The whole batch job: publish the score tables, replace the risk table, and return it as stored."""
-    scores = refresh_graph_scores(lambda: tables, store, orientation=policy.orientation, retries=0)
+    scores = refresh_graph_scores(lambda: tables, store, project, policy.orientation, retries=0)
     return store.replace_table(RISK_MASTER, score_sellers(latest_rows(tables.sellers), scores, policy))
 
 
-def change_policy(tables: Marketplace, store: Store, policy: RiskPolicy) -> DataFrame:
+def change_policy(
+    tables: Marketplace, store: Store, policy: RiskPolicy, project: Projection = order_graph
+) -> DataFrame:
     """Replace the risk table under another policy, from the same tables as the published scores.
 
     Communities and entities do not depend on the policy, and PageRank runs again only for another orientation.
+    A caller that still has the directed order graph hands it over through ``project``, and no order is read again.
     """
     published = store.table_set(GRAPH_SCORES)
     scores = published.read()
     if published.manifest().tags.get("orientation") != policy.orientation:
         with scratch_scope():
-            ranks = of_type(page_rank(order_graph(tables, policy.orientation)), SELLER, "pagerank")
+            ranks = of_type(page_rank(_oriented(project(tables), policy.orientation)), SELLER, "pagerank")
             scores = published.publish({**scores, PAGERANK: ranks}, orientation=policy.orientation)
     return store.replace_table(RISK_MASTER, score_sellers(latest_rows(tables.sellers), scores, policy))

@@ -15,6 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ringwatch.functions.clock import instant, utc_date
 from ringwatch.functions.risk import RiskPolicy
+from ringwatch.graph.marketplace import order_graph
 from ringwatch.graph.projection import UNDIRECTED
 from ringwatch.plans.alerting import logged_since
 from ringwatch.plans.scores import RISK_MASTER, build_risk_master, change_policy, refresh_graph_scores
@@ -121,12 +122,13 @@ def risk_policy_rollout(
     ``standard_level`` is the level that the seller has under the policy before.
     """
     tables, store = Marketplace(spark, data_dir), Store(spark, store_dir)
-    standard, keep_live = build_risk_master(tables, store), risk.start_realtime_risk
+    graph = order_graph(tables)
+    standard, keep_live = build_risk_master(tables, store, project=lambda _: graph), risk.start_realtime_risk
     replay = Replay(tables, SELLERS, cuts=[SECOND_MONTH, LAST_MONTH])
     for delivery in replay.deliveries():
         replay.catch_up(store, keep_live)
         if delivery == 2:
-            change_policy(tables, store, policy)
+            change_policy(tables, store, policy, project=lambda _: graph)
             keep_live = partial(risk.start_realtime_risk, policy=policy)
     batch = store.read(RISK_MASTER).selectExpr(
         "node_id", "pagerank_score", "risk_score AS batch_score", "risk_level AS batch_level"

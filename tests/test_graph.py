@@ -48,6 +48,13 @@ def test_size_and_degree_count_distinct_neighbours(spark):
     assert rows_of(degrees(graph), "node_id", "connections") == [(1, 1), (2, 2), (3, 1), (9, 0)]
 
 
+def test_ranks_of_a_type_that_no_edge_points_to_are_read_without_the_edges(spark):
+    graph = two_sided_graph(spark, [(1, 8), (1, 9), (2, 9)])
+    ranks = page_rank(graph)
+    assert dict(rows_of(ranks, "node_id", "pagerank")) == pytest.approx({1: 0.15, 2: 0.15, 8: 0.21375, 9: 0.34125})
+    assert set(ranks.where(ranks.node_type == graph.node_types[0]).inputFiles()) == set(graph.vertices.inputFiles())
+
+
 def test_page_rank_by_hand(spark):
     ranks = page_rank(two_sided_graph(spark, [(1, 10), (1, 10), (1, 11), (2, 10)]))
     assert dict(rows_of(ranks, "node_id", "pagerank")) == pytest.approx({1: 0.15, 2: 0.15, 10: 0.3625, 11: 0.1925})

@@ -6,7 +6,8 @@ from pathlib import Path
 import pytest
 
 from ringwatch.functions.risk import RiskPolicy
-from ringwatch.graph.projection import NATURAL, UNDIRECTED
+from ringwatch.graph import marketplace
+from ringwatch.graph.projection import NATURAL, UNDIRECTED, project_graph
 from ringwatch.plans import alerting, scores
 from ringwatch.plans.dashboards import LIVE_DASHBOARD
 from ringwatch.queries import dashboards, streams, streams_sql
@@ -227,6 +228,14 @@ def test_the_monitor_alerts_each_seller_in_its_first_high_cycle(spark, quarter,
     assert (store.read("sellers").count(), store.table_set(scores.GRAPH_SCORES).version()) == (8, 3)
 
 
+def test_a_policy_rollout_builds_the_order_graph_once(spark, quarter, store, monkeypatch):
+    built = []
+    monkeypatch.setattr(marketplace, "project_graph", lambda *tables: built.append(tables) or project_graph(*tables))
+    found = streams.risk_policy_rollout(spark, quarter, store.root)
+    assert len(built) == 1
+    assert rows_of(found, "node_id", "batch_level") == rows_of(found, "node_id", "live_level") != []
+
+
 def test_a_cycle_that_runs_twice_leaves_one_digest(spark, quarter, store):
     assert [run_cycle(quarter, Store(spark, store.root), day(90)) for _ in range(2)] == [4, 0]
     assert rows_of(store.read(alerting.DIGEST_OUTBOX), "digest_time", "alert_count") == [(day(90), 4)]
