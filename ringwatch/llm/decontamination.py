@@ -3,8 +3,8 @@
 1. An item is indexed by the 64-bit SimHash of every window of nearly its own length, and of its anchors. Those are
    its heaviest shingles, so many that all the others together stay below the threshold (Chaudhuri et al., 2006).
 2. Windows of the same lengths slide over every document, and one search finds all fingerprints within the Hamming
-   ``radius``. An edit can push a long window out of any radius, but every leak holds an anchor word for word, at
-   distance 0. So the result is that of comparing every item with every window of its length.
+   ``radius``, whatever their length. An edit can push a window out of any radius, but every leak holds an unedited
+   anchor. So the result is that of comparing every item with every window of its length.
 3. The passage around each hit is cut in the same pass. Every window of the item's length in it is compared with the
    item by weighted shingles. Only those passages are shuffled, never the corpus.
 
@@ -60,9 +60,9 @@ def drop_contaminated(
     return join_by_row(docs, leaking.rows, "left_anti")
 
 
-def window_fingerprints(texts: DataFrame, lengths: Sequence[int], stride: int) -> DataFrame:
+def window_fingerprints(texts: DataFrame, lengths: Sequence[int], stride: int, by_place: bool = False) -> DataFrame:
     """Replace the hashed ``words`` by ``word_count`` and the ``start``, ``length`` and ``simhash`` of each window."""
-    rows = _with_simhashes(_with_starts(texts, min(lengths), stride), "words", lengths)
+    rows = _with_simhashes(_with_starts(texts, min(lengths), stride), "words", lengths, by_place)
     return _by_window(rows, [name for name in texts.columns if name != "words"], _simhashes(lengths), lengths)
 
 
@@ -71,17 +71,23 @@ def _with_starts(texts: DataFrame, shortest: int, stride: int) -> DataFrame:
     return texts.selectExpr("*", "size(words) AS word_count", starts)
 
 
-def _with_simhashes(rows: DataFrame, voters: str, lengths: Sequence[int]) -> DataFrame:
+def _with_simhashes(rows: DataFrame, voters: str, lengths: Sequence[int], by_place: bool = False) -> DataFrame:
     """Add ``simhash<length>`` for the ``voters`` from ``start`` on.
 
     The 64 votes are counted eight at a time, in the bytes of eight numbers, and each length carries on from the
-    count of the one before it.
+    count of the one before it. ``by_place`` hashes each voter with its place in the window. Short windows need that,
+    or a repeated word would carry the vote and bring all windows that repeat it near each other.
     """
+
+    def voter(at: int) -> str:
+        word = f"get({voters}, start + {at})"
+        return f"xxhash64({word}, {at})" if by_place else f"coalesce({word}, 0L)"
+
     carried, counted = rows.columns, 0
     rows = rows.selectExpr("*", *(f"0L AS votes{lane}" for lane in _LANES))
     for length in (n for n in STRIDES if n in lengths or _WORDS_PER_METHOD <= n < max(lengths, default=0)):
         added = range(counted, length)
-        rows = rows.selectExpr("*", *(f"coalesce(get({voters}, start + {at}), 0L) AS word{at}" for at in added))
+        rows = rows.selectExpr("*", *(f"{voter(at)} AS word{at}" for at in added))
         ballots = {lane: " + ".join(f"(word{at} >> {lane} & {_EACH_BYTE})" for at in added) for lane in _LANES}
         rows = rows.selectExpr(*carried, *(f"votes{lane} + {ballots[lane]} AS votes{lane}" for lane in _LANES))
         # The bias lifts a byte to 64 or more just if the ones have the majority.
@@ -103,9 +109,7 @@ def _by_window(rows: DataFrame, kept: Sequence[str], simhashes: Column, lengths:
     return windows.where("start + length <= word_count").drop("rung")
 
 
-def hamming_join(
-    probes: DataFrame, targets: DataFrame, radius: int, columns: Sequence[str] = ("*",), exact_length: int = 0
-) -> DataFrame:
+def hamming_join(probes: DataFrame, targets: DataFrame, radius: int, columns: Sequence[str] = ("*",)) -> DataFrame:
     """All pairs of one ``length`` whose ``simhash`` and ``target`` differ in at most ``radius`` bits.
 
     A fingerprint is cut into four blocks. Two within the radius differ in at most a quarter of it in one block, and
@@ -115,24 +119,19 @@ def hamming_join(
     count once. The probes of a corpus outweigh its text many times, so they are never shuffled: the index comes to
     them. A small index holds the variants of its blocks. For a larger one the probes try the variants instead, and
     are computed once more for each further part that the index has to be cut into. ``columns`` are the expressions
-    to keep of a pair, so that wide probes are narrowed before anything is stored. Fingerprints of
-    ``exact_length`` words only pair if they are equal, for windows so short that many are near by chance.
+    to keep of a pair, so that wide probes are narrowed before anything is stored.
     """
     flips = [mask for mask in range(2**_BLOCK_BITS) if mask.bit_count() <= radius // _BLOCKS]
-    is_exact = F.expr(f"(key >> {_BLOCK_BITS}) div {_BLOCKS} = {exact_length}")
 
     def varied(rows: DataFrame) -> DataFrame:
-        flip = F.explode(F.when(is_exact, _numbers([0])).otherwise(_numbers(flips)))
-        return rows.withColumn("flip", flip).withColumn("key", F.expr("key ^ flip")).drop("flip")
+        return rows.withColumn("flip", F.explode(_numbers(flips))).withColumn("key", F.expr("key ^ flip")).drop("flip")
 
     def near(asked: DataFrame, held: DataFrame) -> DataFrame:
-        allowed = f"if(length = {exact_length}, 0, {radius})"
-        pairs = asked.join(held, "key").where(f"bit_count(simhash ^ target) <= {allowed}")
+        pairs = asked.join(held, "key").where(f"bit_count(simhash ^ target) <= {radius}")
         return pairs.drop("key").selectExpr(*columns)
 
-    probes = probes.withColumn("key", _block_keys("simhash", radius, exact_length))
-    targets = targets.distinct().withColumn("key", _block_keys("target", radius, exact_length))
-    index = materialize(targets.drop("length"))
+    probes = probes.withColumn("key", _block_keys("simhash", radius))
+    index = materialize(targets.distinct().withColumn("key", _block_keys("target", radius)).drop("length"))
     if fits_broadcast(index.rows, index.count * len(flips)):
         return near(probes, F.broadcast(varied(index.rows)))
     # Storing each pass keeps the parts from being in memory together.
@@ -145,12 +144,12 @@ def _numbers(values: Sequence[int]) -> Column:
     return F.expr(f"array({', '.join(map(str, values))})")
 
 
-def _block_keys(fingerprint: str, radius: int, exact_length: int) -> Column:
+def _block_keys(fingerprint: str, radius: int) -> Column:
     """One row per block that the radius needs, holding the window length, the block's number and its bits."""
     blocks = range(min(radius + 1, _BLOCKS))
     bits = [f"({fingerprint} >> {block * _BLOCK_BITS} & {2**_BLOCK_BITS - 1})" for block in blocks]
     keys = [F.expr(f"(length * {_BLOCKS} + {block} << {_BLOCK_BITS}) | {bits[block]}") for block in blocks]
-    return F.explode(F.when(F.col("length") == exact_length, F.array(keys[0])).otherwise(F.array(*keys)))
+    return F.explode(F.array(*keys))
 
 
 def _words() -> Column:
@@ -216,15 +215,18 @@ def _hits(
     short = max(n for n in STRIDES if n <= width)
     lengths = sorted(n for n in own_lengths if n > short)
     indexed = ["item", "item_words", "length", "simhash AS target"]
-    targets = window_fingerprints(anchors.withColumn("words", _lone_voters()), [short], stride=1).selectExpr(*indexed)
+    items = items.withColumn("item_words", F.size("words"))
+    short_items = items.where(F.col("own_length") <= short).select(anchors.columns)
+    pieces = anchors.union(short_items).withColumn("words", _lone_voters())
+    targets = window_fingerprints(pieces, [short], stride=1, by_place=True).selectExpr(*indexed)
     if lengths:
-        whole = items.withColumns({"item_words": F.size("words"), "words": _paired_voters()})
+        whole = items.withColumn("words", _paired_voters())
         windows = window_fingerprints(whole, lengths, stride=1).where("length = own_length")
         targets = targets.union(windows.selectExpr(*indexed))
     probes = _probes(docs, lengths, short, min(STRIDES[short], width - short + 1))
     begin = "int(greatest(start div item_words - 1, 0) * item_words)"
     place = [f"{begin} AS passage_start", f"slice(spelled, {begin} + 1, 3 * item_words) AS passage"]
-    return hamming_join(probes, targets, radius, ["doc_id", *ROW_KEY, "item", "item_words", *place], short).distinct()
+    return hamming_join(probes, targets, radius, ["doc_id", *ROW_KEY, "item", "item_words", *place]).distinct()
 
 
 def _probes(docs: DataFrame, lengths: Sequence[int], short: int, short_stride: int) -> DataFrame:
@@ -234,7 +236,7 @@ def _probes(docs: DataFrame, lengths: Sequence[int], short: int, short_stride: i
     step = STRIDES[min(lengths)] if lengths else short_stride
     rows = _with_simhashes(_with_starts(texts, short, step), "paired", lengths).withColumnRenamed("start", "step")
     rows = rows.withColumn("ahead", F.explode(_numbers(range(0, step, short_stride))))
-    rows = _with_simhashes(rows.withColumn("start", F.expr("step + ahead")), "words", [short])
+    rows = _with_simhashes(rows.withColumn("start", F.expr("step + ahead")), "words", [short], by_place=True)
     # Strides grow with the lengths and divide each other, so the lengths that are due are always the first ones.
     due = _simhashes([short])
     for stride in sorted({STRIDES[length] for length in lengths}):

@@ -142,6 +142,29 @@ def test_the_radius_finds_copies_in_which_every_window_of_the_items_length_is_ed
     assert find_leaks(*tables, radius=0).count() < 30
 
 
+def test_a_short_item_is_indexed_by_all_its_windows_and_not_by_its_anchors_alone(spark, monkeypatch):
+    anchors = decontamination._anchors
+    monkeypatch.setattr(decontamination, "_anchors", lambda *arguments: anchors(*arguments).limit(0))
+    items = [(n, prose(n, n)) for n in range(5, 15)]
+    docs = [(n, f"{prose(n, ('a', n))} {text} {prose(3, ('b', n))}") for n, text in items]
+    found = find_leaks(corpus(spark, docs), benchmark(spark, items))
+    assert tuples(found) == in_order((n, n, 1.0, n) for n, _ in items)
+
+
+def test_a_frequent_word_does_not_bring_unrelated_short_windows_within_the_radius(spark, monkeypatch):
+    compared, best_windows = [], decontamination._best_windows
+
+    def recorded(hits, *others):
+        compared.extend(tuples(hits, "doc_id"))
+        return best_windows(hits, *others)
+
+    monkeypatch.setattr(decontamination, "_best_windows", recorded)
+    item = "the more the merrier the"
+    docs = [(0, item), *((i, f"the the the {prose(2, i)}") for i in range(1, 100))]
+    assert tuples(find_leaks(corpus(spark, docs), benchmark(spark, [(7, item)]))) == [(0, 7, 1.0, 0)]
+    assert compared == [(0,)]
+
+
 def test_every_edited_or_shortened_copy_that_reaches_the_threshold_is_found(spark):
     # The items and their damaged copies are made up for the test.
     items, copies = [(n, prose(n, n)) for n in (15, 24, 29, 33, 36, 47, 59)], []

@@ -51,6 +51,27 @@ def test_decontamination_searches_item_length_windows_within_a_radius(spark, tmp
     assert searches == [(7, [(5,), (29,)])]
 
 
+def test_decontamination_searches_the_shortest_windows_within_the_radius_too(either, tmp_path, monkeypatch):
+    near, compared = [], []
+
+    def recorded(probes, targets, *others):
+        pairs = probes.join(targets, "length").selectExpr("doc_id", "item", "bit_count(simhash ^ target) AS distance")
+        near.extend(tuples(pairs.where("distance <= 7")))
+        found = hamming_join(probes, targets, *others)
+        compared.extend(tuples(found, "doc_id", "item"))
+        return found
+
+    monkeypatch.setattr("ringwatch.llm.decontamination.hamming_join", recorded)
+    # The items and their damaged copies are made up for the test.
+    items = [(i, prose(5, i)) for i in range(200)]
+    texts = [(i, " ".join([*text.split()[:-1], "edit"])) for i, text in items]
+    folder = write_tables(either, tmp_path, [*texts, (200, items[0][1])], items=items)
+    kept = corpus_pipeline.remove_contaminated(either, either.read.parquet(f"{folder}/documents.parquet"), folder)
+    assert sum(distance > 0 for *_, distance in near) >= 5
+    assert set(compared) == {(doc_id, item) for doc_id, item, _ in near}
+    assert tuples(kept, "doc_id", "text") == in_order(texts)
+
+
 @pytest.mark.parametrize("name, stage", corpus_pipeline.STAGES)
 def test_a_stage_keeps_the_columns_of_an_empty_table(spark, tmp_path, name, stage):
     folder = write_tables(spark, tmp_path, [])
